@@ -119,11 +119,13 @@ def resolve_link(base: ColumnOrName, href: ColumnOrName) -> Column:
         F.when(href.startswith("//"), F.substring_index(base, "/", 1))
         .when(href.startswith("/"), origin)
         .when(href.rlike(_ANY_SCHEME), "")
-        .when(href.startswith("?"), location)
-        .when(href.startswith("#"), address)
         .otherwise(folder)
     )
-    return let(F.concat(inherited, href), _without_dot_segments)
+    return (
+        F.when(href.startswith("?"), F.concat(location, href))
+        .when(href.startswith("#"), F.concat(address, href))
+        .otherwise(let(F.concat(inherited, href), _without_dot_segments))
+    )
 
 
 def matches_any_pattern(host: ColumnOrName, patterns: Sequence[str]) -> Column:

@@ -130,7 +130,8 @@ def health_errors(probes: DataFrame, components: Sequence[str] = CORE_COMPONENTS
         .when(status != ACTIVE, F.array(_message(f"Cluster status is %s, not {ACTIVE}", status)))
         .otherwise(F.array_compact(findings))
     )
-    return explode_numbered(_with_listing_findings(probes, components), messages, "error_no", "message", ["probe_id"])
+    judged = _with_listing_findings(probes, components).withColumn("messages", messages)
+    return explode_numbered(judged, or_empty("messages"), "error_no", "message", keep=["probe_id"])
 
 
 def fleet_verdicts(executions: DataFrame, probes: DataFrame) -> DataFrame:
