@@ -4,12 +4,12 @@ import statistics
 
 import numpy as np
 
-from tests.brute_force.pages import seed_keys
-from tests.brute_force.sites import sitemap_seed_generation
+from tests.brute_force.pages import links, seed_keys
+from tests.brute_force.sites import is_admitted, robots_verdicts, sitemap_seed_generation
 from tests.brute_force.text import load_json, url_host, url_key
 from tests.support.tables import grouped
 
-JOBS = ("spot_feed_flatten", "spot_feed_profile", "catalog_table_audit", "crawl_iteration")
+JOBS = ("spot_feed_flatten", "spot_feed_profile", "catalog_table_audit", "crawl_iteration", "link_seed_generation")
 
 
 def leaves(members, prefix=""):
@@ -65,3 +65,13 @@ def crawl_iteration(tables):
     counted = seeds, seeds & pages, pages, pages - stored.keys(), updated, next_seeds
     for host, keys in grouped(seeds | pages | next_seeds, lambda key: url_host(key) or "").items():
         yield host, *(len(members.intersection(keys)) for members in counted)
+
+
+def link_seed_generation(tables):
+    crawled = {row["url_key"] for row in tables["stored_pages"]} | usable_fetches(tables).keys()
+    hidden = {row["fetch_id"] for row in tables["page_fetches"] if row["hidden"]}
+    links_to = grouped(links(tables), lambda link: link[1])
+    for key, allowed, _ in robots_verdicts(tables, links_to.keys() - crawled):
+        sources, _, fetches = map(set, zip(*links_to[key]))
+        if allowed and is_admitted(url_host(key)):
+            yield key, url_host(key), bool(fetches & hidden), len(sources)

@@ -40,6 +40,11 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def null_if_nan(number: ColumnOrName) -> Column:
+    """The number, or null if it is NaN."""
+    return F.nanvl(number, F.lit(None))
+
+
 def trim_blanks(text: ColumnOrName) -> Column:
     """The text without surrounding spaces and tabs."""
     return F.btrim(text, F.lit(" \t"))

@@ -44,8 +44,9 @@ def without_boilerplate(html: ColumnOrName) -> Column:
 
 def plain_text(markup: ColumnOrName) -> Column:
     """Markup as one line of text: tags become spaces, entities are decoded and white space is collapsed."""
-    untagged = F.regexp_replace(markup, r"\G([^<]*+)<[^>]*+>", "$1 ")
-    return F.trim(F.regexp_replace(decode_entities(untagged), r"\s{2,}+|[\t-\r]", " "))
+    untagged = F.regexp_replace(markup, r"\G((?>[^<]*))<(?>[^>]*)>", "$1 ")
+    # A lone space, by far the most common white space, is not matched and so not rewritten.
+    return F.trim(F.regexp_replace(decode_entities(untagged), r"\s(?:\s++|(?<! ))", " "))
 
 
 def word_count(text: ColumnOrName) -> Column:

@@ -21,6 +21,16 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
 
 
+def as_instant(ts: ColumnOrName) -> Column:
+    """The same moment as a `timestamp`, the only type that a watermark accepts."""
+    return F.timestamp_seconds((as_column(ts) - _epoch()).cast("decimal(18, 6)"))
+
+
+def as_utc_time(instant: ColumnOrName) -> Column:
+    """The inverse of `as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def add_seconds(ts: ColumnOrName, seconds: Column | int) -> Column:
     """The time `seconds` later; null if that is out of range."""
     return F.try_add(ts, F.lit(seconds).try_cast("interval second"))

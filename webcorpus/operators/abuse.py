@@ -26,18 +26,11 @@ def address_detections(events: DataFrame) -> DataFrame:
     return events.where(is_detection() & F.col("ip").isNotNull())
 
 
-def combine_blocked_ips(blocked: DataFrame) -> DataFrame:
-    """Reduce the `blocked_ips` of disjoint loads to one row per address."""
-    last = F.max(F.struct("last_seen", "last_event_id", "last_cluster", "last_node")).alias("last")
-    return (
-        blocked.groupBy("ip")
-        .agg(F.min("first_seen").alias("first_seen"), F.sum("detections").alias("detections"), last)
-        .select("ip", "first_seen", "detections", "last.*")
-    )
-
+def blocked_ips(events: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Per flagged address: its first detection, their number, and the last one with its cluster and node.
 
-def blocked_ips(events: DataFrame) -> DataFrame:
-    """Per flagged address: its first detection, their number, and the last one with its cluster and node."""
+    `earlier` results of this function, for other events, are merged in.
+    """
     sightings = each_once(address_detections(events), "ip", "ts", "cluster_name", "node").select(
         "ip",
         F.col("ts").alias("first_seen"),
@@ -47,7 +40,13 @@ def blocked_ips(events: DataFrame) -> DataFrame:
         F.col("cluster_name").alias("last_cluster"),
         F.col("node").alias("last_node"),
     )
-    return combine_blocked_ips(sightings)
+    last = F.max(F.struct("last_seen", "last_event_id", "last_cluster", "last_node")).alias("last")
+    return (
+        stack(sightings, *earlier)
+        .groupBy("ip")
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("detections").alias("detections"), last)
+        .select("ip", "first_seen", "detections", "last.*")
+    )
 
 
 def without_blocked(fetches: DataFrame, events: DataFrame) -> DataFrame:

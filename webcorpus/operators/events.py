@@ -7,11 +7,11 @@ columns have been narrowed, and minima and maxima do not need to.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import or_zero
+from webcorpus.functions.basics import null_if_nan, or_zero
 from webcorpus.functions.times import HOUR, date_of, seconds_between
 from webcorpus.operators.frames import lookup_join, stack
-from webcorpus.operators.ordered import top_per_group
-from webcorpus.operators.profile import describe_values
+from webcorpus.operators.ordered import SlicedGroups, exact_quantile, top_per_group
+from webcorpus.operators.requests import active_tiers, larger_tier
 
 SUCCESS = 0
 IP_ABUSE = 2
@@ -135,17 +135,38 @@ def daily_history(events: DataFrame, days: int) -> DataFrame:
 
 def pod_performance(events: DataFrame) -> DataFrame:
     """Per execution and cluster: pods, success rate, nodes, and exact statistics of the pods' run times."""
-    keys = ["execution_id", "cluster_name"]
-    exits = each_once(events.where(is_exit()), *keys, "node", "exit_code", "duration_s")
-    volume = exits.groupBy(*keys).agg(
-        F.count("*").alias("pods"),
-        (F.count_if(F.col("exit_code") == SUCCESS) / F.count("*")).alias("success_rate"),
-        F.count_distinct("node").alias("nodes"),
+    keys, seconds = ["execution_id", "cluster_name"], F.col("seconds")
+    exits = each_once(events.where(is_exit()), *keys, "node", "exit_code", null_if_nan("duration_s").alias("seconds"))
+    ranked = SlicedGroups.of(exits, keys, [seconds, "event_id"]).with_totals(timed=seconds.isNotNull().cast("int"))
+    return (
+        ranked.rows()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("pods"),
+            (F.count_if(F.col("exit_code") == SUCCESS) / F.count("*")).alias("success_rate"),
+            F.count_distinct("node").alias("nodes"),
+            F.avg(seconds).alias("mean_s"),
+            exact_quantile(seconds, 0.5, "timed").alias("median_s"),
+            exact_quantile(seconds, 0.95, "timed").alias("p95_s"),
+            F.max(seconds).alias("max_s"),
+        )
     )
-    times = describe_values(exits, keys, "duration_s", {"median_s": 0.5, "p95_s": 0.95}).select(
-        *keys, F.col("mean").alias("mean_s"), "median_s", "p95_s", F.col("max_value").alias("max_s")
+
+
+def resize_advice(events: DataFrame, executions: DataFrame, tolerance: float) -> DataFrame:
+    """Per execution and cluster: the share of pods that ran out of memory, and the size tier to use next.
+
+    Above the `tolerance` that is the next larger tier, if there is one. It is null if the present tier is unknown.
+    """
+    out_of_memory = F.count_if(F.col("exit_code") == OOM_KILLED)
+    shares = (
+        each_once(events.where(is_exit()), "execution_id", "cluster_name", "exit_code")
+        .groupBy("execution_id", "cluster_name")
+        .agg(F.count("*").alias("pods"), out_of_memory.alias("oom_killed"))
+        .withColumn("oom_share", F.col("oom_killed") / F.col("pods"))
     )
-    return volume.join(times, keys, "left")
+    advised = F.when(F.col("oom_share") > tolerance, larger_tier(F.col("tier"))).otherwise(F.col("tier"))
+    return lookup_join(shares, active_tiers(executions), ["execution_id"]).withColumn("advised_tier", advised)
 
 
 def node_costs(events: DataFrame) -> DataFrame:
@@ -156,7 +177,7 @@ def node_costs(events: DataFrame) -> DataFrame:
         .agg(
             (seconds_between(F.min("ts"), F.max("ts")) / HOUR).alias("hours"),
             or_zero(seconds_between(F.min(F.when(is_detection(), F.col("ts"))), F.max("ts")) / HOUR).alias("wasted"),
-            F.max(F.when(~F.isnan("hourly_price"), F.col("hourly_price"))).alias("price"),
+            F.max(null_if_nan("hourly_price")).alias("price"),
         )
     )
     return nodes.groupBy("execution_id", "cluster_name").agg(

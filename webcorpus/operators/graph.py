@@ -4,14 +4,16 @@ State is written to shared storage between steps, so lineage stays short, a lost
 knows the true size of each side when it chooses between a broadcast and a shuffle.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_zero
 from webcorpus.operators.frames import stack
-from webcorpus.sources.scratch import materialize
+from webcorpus.sources.scratch import ScratchTable, materialize
 
-_LAYERS_BEFORE_MERGING = 8
+_LAYERS_PER_TABLE = 8
 _STEPS_PER_CHECK = 6
 
 
@@ -19,21 +21,29 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search without a depth limit: every reachable `node` with the fewest `hops` to it.
 
     `starts` has the column `node`. Its other columns, if any, label searches that run side by side.
+
+    Web graphs have a few wide layers and a long, thin tail. Every few layers a single search therefore drops the
+    edges into visited nodes and sets those nodes aside, so that a step of the tail reads only what is still open.
     """
     edges = materialize(edges.select("source", "target").where(F.col("source") != F.col("target")).distinct())
     labels = [name for name in starts.columns if name != "node"]
-    identity = [*labels, "node"]
-    frontier = materialize(starts.select(*identity).distinct().withColumn("hops", F.lit(0)))
-    layers, hops = [frontier], 0
+    first = starts.select(*labels, "node", F.lit(0).alias("hops")).distinct()
+    visited, settled = ScratchTable(first.sparkSession, first.schema), []
+    frontier = visited.add(first)
     while not frontier.isEmpty():
-        hops += 1
-        if len(layers) > _LAYERS_BEFORE_MERGING:
-            layers = [materialize(stack(*layers))]
-        reached = frontier.join(edges, F.col("node") == F.col("source")).select(*labels, F.col("target").alias("node"))
-        fresh = reached.distinct().join(stack(*layers), identity, "left_anti")
-        frontier = materialize(fresh.withColumn("hops", F.lit(hops)))
-        layers.append(frontier)
-    return stack(*layers)
+        reached = frontier.join(edges, F.col("node") == F.col("source")).select(
+            *labels, F.col("target").alias("node"), (F.col("hops") + 1).alias("hops")
+        )
+        known = visited.read()
+        if len(visited.pieces) == _LAYERS_PER_TABLE:
+            visited = ScratchTable(first.sparkSession, first.schema)
+            if labels:
+                visited.add(known)
+            else:
+                settled.append(known)
+                edges = materialize(edges.join(known, F.col("target") == F.col("node"), "left_anti"))
+        frontier = visited.add(reached.distinct().join(known, [*labels, "node"], "left_anti"))
+    return stack(*settled, visited.read())
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -54,9 +64,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """The `degrees` of each node and its PageRank `score`, within a relative error of `tolerance` for every node.
 
     PageRank is proportional to the solution w of `w = 1 + damping * (what flows in along the edges)`, so nodes
-    without outgoing edges need no global term. If a step moves no node by more than d, every weight is within the
-    share d of that solution, which is the stopping rule. At each check the weights are rescaled to the total that
-    the solution must have, which removes the slowest part of the error.
+    without outgoing edges need no global term. At each check the weights are rescaled to the total that the
+    solution must have, which removes the slowest part of the error.
+
+    The stopping rule is a proof and not a guess: if a step moves no node by more than `d * (1 + w / reach)`, every
+    weight is within the share 2d of the solution. `reach` bounds the mean length of the paths that feed a node.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -64,7 +76,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     nodes = materialize(degrees(edges))
     shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
     links = materialize(edges.where(F.col("source") != F.col("target")).join(shares, "source"))
-    weight = 1 + or_zero("inflow")
+    weight, count = 1 + or_zero("inflow"), nodes.count()
+    if count == 0:
+        return nodes.withColumn("score", F.lit(0.0))
+    reach = (math.log(count) + 1 / (1 - damping)) / (1 - damping)
 
     def step(inflows: DataFrame) -> DataFrame:
         sent = links.join(inflows, F.col("source") == F.col("node"), "left")
@@ -79,11 +94,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         state = materialize(nodes.join(step(inflows), "node", "left").join(before, "node", "left"))
         moved = F.abs(or_zero("inflow") - or_zero("previous"))
         leaving = weight * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
-        count, total, lost, largest, movement = state.agg(
-            F.count("*"), F.sum(weight), F.sum(leaving), F.max(moved), F.sum(moved)
+        total, lost, error, movement = state.agg(
+            F.sum(weight), F.sum(leaving), 2 * F.max(moved / (1 + weight / reach)), F.sum(moved)
         ).first()
-        if count == 0 or largest <= tolerance / (2 + tolerance):
-            return state.select("node", "in_degree", "out_degree", (weight / (total or 1.0)).alias("score"))
+        # Dividing by the total, which has the same error, can double it.
+        if error <= tolerance / (2 + tolerance):
+            return state.select("node", "in_degree", "out_degree", (weight / total).alias("score"))
         # Plain steps always converge, so rescaling goes on only while it keeps up with them.
         scale = count / lost if movement < least_movement * damping else 1.0
         least_movement = min(least_movement, movement)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from webcorpus.functions.basics import ColumnOrName, or_empty, or_false
 from webcorpus.functions.jsons import json_integer, parse_document
 from webcorpus.operators.events import node_taints
-from webcorpus.operators.frames import explode_numbered, latest_per_key, lookup_join, with_computed
+from webcorpus.operators.frames import explode_numbered, latest_per_key, lookup_join
 from webcorpus.operators.requests import cluster_list, requested_workspaces, with_settings
 
 ACTIVE = "ACTIVE"
@@ -79,7 +79,7 @@ def _with_listing_findings(probes: DataFrame, components: Sequence[str]) -> Data
         lambda component: ~or_false(F.exists(core_pods, lambda pod: pod["metadata"]["name"].contains(component))),
     )
     nodes_readable = F.col("node_list").isNotNull()
-    return with_computed(probes, node_list=_listing("nodes"), pod_list=_listing("pods")).withColumns(
+    return probes.withColumns({"node_list": _listing("nodes"), "pod_list": _listing("pods")}).withColumns(
         {
             "unready_nodes": F.when(nodes_readable, unready["metadata"]["name"]),
             "failing_components": F.when(nodes_readable & F.col("pod_list").isNotNull(), failing),
@@ -130,8 +130,7 @@ def health_errors(probes: DataFrame, components: Sequence[str] = CORE_COMPONENTS
         .when(status != ACTIVE, F.array(_message(f"Cluster status is %s, not {ACTIVE}", status)))
         .otherwise(F.array_compact(findings))
     )
-    judged = _with_listing_findings(probes, components).withColumn("messages", messages)
-    return explode_numbered(judged, or_empty("messages"), "error_no", "message", keep=["probe_id"])
+    return explode_numbered(_with_listing_findings(probes, components), messages, "error_no", "message", ["probe_id"])
 
 
 def fleet_verdicts(executions: DataFrame, probes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_zero
-from webcorpus.functions.times import MINUTE, period_of, seconds_between
+from webcorpus.functions.times import MINUTE, as_instant, as_utc_time, period_of, seconds_between
 from webcorpus.operators.events import is_heartbeat
 
 SILENCE_LIMIT = 10 * MINUTE
@@ -106,3 +106,18 @@ def silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> DataFr
         )
         .where(F.col("silent_s") > limit_seconds)
     )
+
+
+def heartbeat_runs(events: DataFrame, lateness_seconds: int, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
+    """Each cluster's unbroken runs of heartbeats, from `beating_since` to the last beat, `silent_from`.
+
+    On a stream a run is emitted once the newest heartbeat of any cluster is more than the limit plus the lateness
+    past its last beat, and its state is then released.
+    """
+    beats = events.where(is_heartbeat()).select("cluster_name", as_instant("ts").alias("beat"))
+    return (
+        beats.withWatermark("beat", f"{lateness_seconds} seconds")
+        .groupBy("cluster_name", F.session_window("beat", f"{limit_seconds} seconds"))
+        .agg(as_utc_time(F.min("beat")).alias("beating_since"), as_utc_time(F.max("beat")).alias("silent_from"))
+        .drop("session_window")
+    )

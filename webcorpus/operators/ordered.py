@@ -82,6 +82,20 @@ def _all_slices() -> WindowSpec:
     return _earlier_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def exact_quantile(value: Column, q: float, counted: str) -> Column:
+    """Aggregate for the value at position q * (n - 1) of a group, interpolated linearly.
+
+    The rows come from `SlicedGroups` in order of `value`, and `counted` names their totals of values.
+    """
+    position = (F.col(f"{counted}_total") - 1) * q
+
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col(f"{counted}_so_far") > index, value))
+
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int | None, rank: str
 ) -> DataFrame:

@@ -4,27 +4,16 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from webcorpus.functions.basics import or_zero
 from webcorpus.functions.decoders import json_leaves
 from webcorpus.operators.frames import explode_numbered, literal_rows
-from webcorpus.operators.ordered import SlicedGroups
+from webcorpus.operators.ordered import SlicedGroups, exact_quantile
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def _quantile(q: float) -> Column:
-    """Interpolate at position q * (n - 1), from rows that each stand for a run of equal values."""
-    position = (F.col("n_total") - 1) * q
-
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("n_so_far") > index, F.col("value")))
-
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
-
-
 def describe_values(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -47,20 +36,32 @@ def describe_values(
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(F.sum(count * (number - mean) ** 2), F.sum(count) - 1)).alias("std"),
         F.min(number).alias("min_value"),
-        *(_quantile(q).alias(name) for name, q in quantiles.items()),
+        *(exact_quantile(number, q, "n").alias(name) for name, q in quantiles.items()),
         F.max(number).alias("max_value"),
     )
 
 
+def _cells(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+    """Columns in long form, `column_name` and `value`. Their names may hold dots."""
+    quoted = ["`{}`".format(name.replace("`", "``")) for name in columns]
+    return rows.select(*(F.col(name).cast(value_type) for name in quoted)).unpivot([], quoted, "column_name", "value")
+
+
+def _for_every_column(described: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give the columns without any value a row too, in which the `counts` are 0."""
+    names = literal_rows(described.sparkSession, [{"column_name": name} for name in columns], "column_name string")
+    return names.join(described, "column_name", "left").fillna(0, list(counts))
+
+
 def numeric_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Numeric columns in long form, `column_name` and `value`, so that one scan serves them all."""
-    return rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], columns, "column_name", "value")
+    return _cells(rows, columns, "double")
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: non-null values, distinct values, and the most frequent one (the least among ties)."""
     described = (
-        rows.unpivot([], list(columns), "column_name", "value")
+        _cells(rows, columns, "string")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .count()
@@ -72,8 +73,15 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("count").alias("top_count"),
         )
     )
-    names = literal_rows(rows.sparkSession, [{"column_name": name} for name in columns], "column_name string")
-    return names.join(described, "column_name", "left").fillna(0)
+    return _for_every_column(described, columns, ["n", "n_unique", "top_count"])
+
+
+def describe(rows: DataFrame) -> DataFrame:
+    """Describe any table: its numeric columns if it has some, and otherwise all its columns as text."""
+    numeric = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+    if not numeric:
+        return describe_text(rows, rows.columns)
+    return _for_every_column(describe_values(numeric_cells(rows, numeric), ["column_name"], "value"), numeric, ["n"])
 
 
 def column_completeness(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What an execution asked for: the raw JSON and lists of `crawl_executions`, parsed and checked."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,17 @@ def instance_tiers(executions: DataFrame) -> DataFrame:
     )
 
 
+def active_tiers(executions: DataFrame) -> DataFrame:
+    """Per execution, the size `tier` that its settings choose; null unless it is one of the `TIERS`."""
+    level = F.col("settings.cluster_level")
+    return with_settings(executions).select("execution_id", F.when(level.isin(*TIERS), level).alias("tier"))
+
+
+def larger_tier(tier: Column) -> Column:
+    """The next larger size tier; the largest stays as it is."""
+    return F.coalesce(*(F.when(tier == smaller, larger) for smaller, larger in pairwise(TIERS)), tier)
+
+
 def cleanup_tag_keys(executions: DataFrame) -> DataFrame:
     """Per execution, the tag `keys` that mark its resources: the JSON list if it is one, else the older single key."""
     listed = F.filter(json_strings(parse_document("tag_keys", "array<variant>")), lambda key: key.rlike(r"\S"))

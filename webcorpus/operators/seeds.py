@@ -1,4 +1,4 @@
-"""Seeds: the URL lists that start a crawl, and the next crawl's seeds from sitemaps."""
+"""Seeds: the URL lists that start a crawl, and the next crawl's seeds from sitemaps and links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from webcorpus.functions.basics import or_false
 from webcorpus.operators.fetches import with_url_keys
 from webcorpus.operators.frames import lookup_join, with_computed
 from webcorpus.operators.ordered import top_per_group
+from webcorpus.operators.robots import apply_policies
 from webcorpus.sources.schemas import CSV_DIALECT, SEED_LIST
 
 DEFAULT_PRIORITY = 0.5
@@ -72,16 +73,34 @@ def listed_urls(entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_stored(keyed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add `stored`, which is true or null, to rows with distinct keys."""
+    return keyed.join(pages.select("url_key", F.lit(True).alias("stored")), "url_key", "left")
+
+
+def _not_stored(keyed: DataFrame, pages: DataFrame) -> DataFrame:
+    """No anti join: Spark would move it below the aggregate that made the keys distinct, where they can be hot."""
+    return _with_stored(keyed, pages).where(F.col("stored").isNull()).drop("stored")
+
+
 def next_seeds(entries: DataFrame, pages: DataFrame, patterns: urls.DomainPatterns) -> DataFrame:
     """Listed URLs of admitted domains that are not in the page table yet."""
-    return (
-        listed_urls(entries)
-        .where(patterns.admits("domain"))
-        .join(pages.select("url_key", F.lit(True).alias("stored")), "url_key", "left")
-        # Spark would move an anti join below the aggregate, where a URL that is listed very often is a hot key.
-        .where(F.col("stored").isNull())
-        .select("url_key", "domain", "hidden", "lastmod", "priority")
+    admitted = listed_urls(entries).where(patterns.admits("domain"))
+    return _not_stored(admitted, pages).select("url_key", "domain", "hidden", "lastmod", "priority")
+
+
+def linked_seeds(links: DataFrame, pages: DataFrame, policies: DataFrame, patterns: urls.DomainPatterns) -> DataFrame:
+    """Link targets of admitted domains that are not in the page table yet and that the robots `policies` allow.
+
+    A seed is hidden if a hidden page links to it.
+    """
+    targets = (
+        links.groupBy(F.col("target_key").alias("url_key"), F.col("target_host").alias("host"))
+        .agg(or_false(F.bool_or("hidden")).alias("hidden"), F.count_distinct("source_key").alias("linking_pages"))
+        .where(patterns.admits("host"))
     )
+    allowed = apply_policies(_not_stored(targets, pages), policies).where("allowed")
+    return allowed.select("url_key", F.col("host").alias("domain"), "hidden", "linking_pages")
 
 
 def prioritise(seeds: DataFrame, budget: int | None) -> DataFrame:
@@ -98,8 +117,7 @@ def sitemap_coverage(entries: DataFrame, pages: DataFrame, patterns: urls.Domain
     """Per domain: how many URLs its sitemaps list, how many are stored, and how many become seeds."""
     listed, stored = F.count("*"), F.count("stored")
     return (
-        listed_urls(entries)
-        .join(pages.select("url_key", F.lit(True).alias("stored")), "url_key", "left")
+        _with_stored(listed_urls(entries), pages)
         .groupBy("domain")
         .agg(
             F.sum("entries").alias("entries"),

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webcorpus.operators import health, inventory, offers
 from webcorpus.sources.outputs import Outputs
-from webcorpus.sources.tables import read_table
+from webcorpus.sources.tables import read_for_parsing, read_table
 
 
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cluster_probes")
+    return read_for_parsing(spark, data_dir, "cluster_probes")
 
 
 def _cloud_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cloud_pages")
+    return read_for_parsing(spark, data_dir, "cloud_pages")
 
 
 def cluster_health_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,7 +27,8 @@ def cluster_health_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_health_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether all the clusters that an execution asked for are healthy."""
-    return health.fleet_verdicts(read_table(spark, data_dir, "crawl_executions"), _probes(spark, data_dir))
+    executions = read_table(spark, data_dir, "crawl_executions")
+    return health.fleet_verdicts(executions, read_table(spark, data_dir, "cluster_probes"))
 
 
 def pod_dump_exit_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def orphan_network_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_discovery_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the security groups and subnets whose discovery tag is left over from an earlier network."""
-    return inventory.stale_tags(_cloud_pages(spark, data_dir), _probes(spark, data_dir))
+    return inventory.stale_tags(_cloud_pages(spark, data_dir), read_table(spark, data_dir, "cluster_probes"))
 
 
 def termination_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,8 +63,8 @@ def termination_check(spark: SparkSession, data_dir: str, output: str | None = N
     outputs, executions = Outputs(spark, output), read_table(spark, data_dir, "crawl_executions")
     checkpoints = read_table(spark, data_dir, "stage_checkpoints")
     pages = inventory.pages_after_teardown(_cloud_pages(spark, data_dir), checkpoints)
-    outputs.publish("unreadable_pages", inventory.unreadable_pages(pages))
-    leftovers = outputs.publish("leftovers", inventory.leftover_resources(pages, executions))
+    with outputs.publishing(unreadable_pages=inventory.unreadable_pages(pages)):
+        leftovers = outputs.publish("leftovers", inventory.leftover_resources(pages, executions))
     outputs.publish("orphan_counts", inventory.orphan_counts(leftovers))
     return leftovers
 

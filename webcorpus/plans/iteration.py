@@ -12,7 +12,7 @@ from webcorpus.plans.seeds import generate_seeds, ingest_seed_lists
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.dataset import environment_folder
 from webcorpus.sources.outputs import Outputs
-from webcorpus.sources.tables import read_table
+from webcorpus.sources.tables import read_for_parsing, read_table
 from webcorpus.sources.versioned import Batch
 
 STAGES = ("ingest_seeds", "merge_results", "generate_seeds")
@@ -20,9 +20,10 @@ STAGES = ("ingest_seeds", "merge_results", "generate_seeds")
 
 def host_summary(seeds: DataFrame, pages: DataFrame, next_seeds: DataFrame) -> DataFrame:
     """Per host: the seeds that went in, the pages that are stored now, and the seeds that came out."""
+    ops = [(F.col("op") == op).alias(op) for op in ("insert", "update")]
     keys = stack(
         seeds.select("url_key", F.lit(True).alias("seed")),
-        pages.select("url_key", F.lit(True).alias("page"), *((F.col("op") == op).alias(op) for op in ("insert", "update"))),
+        pages.select("url_key", F.lit(True).alias("page"), *ops),
         next_seeds.select("url_key", F.lit(True).alias("next")),
     )
     return (
@@ -72,7 +73,7 @@ def crawl_iteration(
 
     if is_due("ingest_seeds"):
         with log.stage("ingest_seeds"):
-            ingest_seed_lists(read_table(spark, data_dir, "url_lists"), outputs)
+            ingest_seed_lists(read_for_parsing(spark, data_dir, "url_lists"), outputs)
     if is_due("merge_results"):
         with log.stage("merge_results") as record:
             store = open_page_store(spark, data_dir, home)

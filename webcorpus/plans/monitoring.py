@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from webcorpus.functions.times import week_of
 from webcorpus.operators import abuse, events, heartbeats, metrics
-from webcorpus.operators.frames import stack
 from webcorpus.sources.outputs import Outputs, distinct_partitions
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table
@@ -53,6 +52,11 @@ def crawler_performance(spark: SparkSession, data_dir: str, output: str | None =
     return Outputs(spark, output).publish("crawler_metrics", events.pod_performance(_events(spark, data_dir)))
 
 
+def cluster_resize_advice(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Advise a larger size tier for the clusters in which too many pods ran out of memory."""
+    return events.resize_advice(_events(spark, data_dir), read_table(spark, data_dir, "crawl_executions"), tolerance)
+
+
 def monitor_alarms(
     spark: SparkSession, data_dir: str, output: str | None = None, alarms: Sequence[metrics.Alarm] = metrics.ALARMS
 ) -> DataFrame:
@@ -69,13 +73,14 @@ def merge_blocked_ips(table: VersionedTable, load: DataFrame, batch: Batch | Non
     """Add a load of events to the table of blocked addresses, unless that batch is in it already."""
     if not table.has_applied(batch):
         known = [table.read()] if table.exists() else []
-        table.replace(abuse.combine_blocked_ips(stack(abuse.blocked_ips(load), *known)), batch=batch)
+        table.replace(abuse.blocked_ips(load, *known), batch=batch)
 
 
 def blocked_ip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge detections into `blocked_ips`, one load per week of arrival. Weeks that are in the table are skipped."""
     table = Outputs(spark, output).table("blocked_ips")
-    detections = materialize(abuse.address_detections(_events(spark, data_dir)).withColumn("week", week_of("received_at")))
+    flagged = abuse.address_detections(_events(spark, data_dir))
+    detections = materialize(flagged.withColumn("week", week_of("received_at")))
     for monday in distinct_partitions(detections, "week"):
         merge_blocked_ips(table, detections.where(F.col("week") == monday), Batch("weekly", monday.toordinal()))
     blocked = table.read() if table.exists() else abuse.blocked_ips(detections)

@@ -31,8 +31,8 @@ def html_chars() -> Column:
 
 def merge_results(results: DataFrame, store: PageStore, outputs: Outputs, batch: Batch | None = None) -> DataFrame:
     """Merge results into the store, write `unusable_fetches` and `merge_counts`, and return the merged pages."""
-    outputs.publish("unusable_fetches", fetches.unusable_fetches(results))
-    store.merge(results, batch)
+    with outputs.publishing(unusable_fetches=fetches.unusable_fetches(results)):
+        store.merge(results, batch)
     merged = store.read_merged()
     outputs.publish("merge_counts", merged.groupBy("op").agg(F.count("*").alias("pages")))
     return merged
@@ -84,7 +84,8 @@ def page_store_zorder(
 
 def content_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per host how often a page differs from its previous version, to decide how often to recrawl."""
-    return changes.change_rates(read_table(spark, data_dir, "stored_pages"), read_table(spark, data_dir, "page_fetches"))
+    pages = read_table(spark, data_dir, "stored_pages")
+    return changes.change_rates(pages, read_table(spark, data_dir, "page_fetches"))
 
 
 def url_change_model(

@@ -4,34 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_false
-from webcorpus.functions.urls import host_of_valid
 from webcorpus.operators import fetches, graph, pages, seeds
 from webcorpus.sources.outputs import Outputs, visibility
 from webcorpus.sources.scratch import cached
-from webcorpus.sources.tables import read_table
+from webcorpus.sources.tables import read_for_parsing, read_table
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "page_fetches")
 
 
 def page_content_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce each fetched page to its title, heading, language and text. Writes `page_content`."""
-    content = pages.page_content(read_table(spark, data_dir, "page_fetches"))
+    content = pages.page_content(_fetches(spark, data_dir))
     return Outputs(spark, output).publish_apart("page_content", content, visibility=visibility())
 
 
 def page_meta_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the meta tags of each fetched page as keys and values."""
-    return pages.meta_tags(read_table(spark, data_dir, "page_fetches"))
+    return pages.meta_tags(_fetches(spark, data_dir))
 
 
 def page_json_ld(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the JSON-LD items of each fetched page. Writes `json_ld_items`, with their JSON, and `malformed_json_ld`."""
     outputs = Outputs(spark, output)
-    with cached(pages.json_ld_blocks(read_table(spark, data_dir, "page_fetches"))) as blocks:
-        outputs.publish("malformed_json_ld", pages.malformed_json_ld(blocks))
+    with (
+        cached(pages.json_ld_blocks(_fetches(spark, data_dir))) as blocks,
+        outputs.publishing(malformed_json_ld=pages.malformed_json_ld(blocks)),
+    ):
         return outputs.publish("json_ld_items", pages.json_ld_items(blocks)).drop("item_json")
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_links(read_table(spark, data_dir, "page_fetches"))
+    return pages.page_links(_fetches(spark, data_dir))
 
 
 def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_rounds_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many crawl iterations it takes to reach each URL from the seed lists by following links."""
-    accepted = seeds.accepted_seeds(seeds.parse_seed_lines(read_table(spark, data_dir, "url_lists")))
+    accepted = seeds.accepted_seeds(seeds.parse_seed_lines(read_for_parsing(spark, data_dir, "url_lists")))
     edges = _links(spark, data_dir).withColumnsRenamed({"source_key": "source", "target_key": "target"})
     reached = graph.hops_from(accepted.select(F.col("url_key").alias("node")), edges)
     usable = fetches.usable_fetches(read_table(spark, data_dir, "page_fetches"))
@@ -53,7 +58,5 @@ def crawl_rounds_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_link_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Score hosts by PageRank over the links between them, as a guide to which to crawl first."""
-    edges = _links(spark, data_dir).select(
-        host_of_valid("source_key").alias("source"), host_of_valid("target_key").alias("target")
-    )
+    edges = _links(spark, data_dir).withColumnsRenamed({"source_host": "source", "target_host": "target"})
     return graph.page_rank(edges, damping, tolerance).toDF("host", "in_hosts", "out_hosts", "score")

@@ -9,7 +9,7 @@ from webcorpus.operators import profile
 from webcorpus.operators.frames import literal_rows, stack
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.scratch import cached
-from webcorpus.sources.tables import read_table, register_tables
+from webcorpus.sources.tables import read_for_parsing, read_table, register_tables
 
 CRAWL_TABLES = ("url_lists", "page_fetches", "site_fetches", "stored_pages")
 TEXT_COLUMNS = ("domain", "url", "ip", "content_type")
@@ -19,11 +19,15 @@ NUMERIC_COLUMNS = {
 }
 
 
-def catalog_table_audit(spark: SparkSession, data_dir: str, tables: Sequence[str] = CRAWL_TABLES) -> DataFrame:
+def catalog_table_audit(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CRAWL_TABLES, database: str | None = None
+) -> DataFrame:
     """Register tables for SQL after checking their schemas, and count the nulls in each column."""
-    register_tables(spark, data_dir, tables)
-    audits = (profile.column_completeness(spark.table(name)) for name in tables)
-    return stack(*(audit.select(F.lit(name).alias("table_name"), "*") for name, audit in zip(tables, audits)))
+    audits = [
+        profile.column_completeness(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in register_tables(spark, data_dir, tables, database).items()
+    ]
+    return stack(*audits)
 
 
 def fetch_numeric_profile(
@@ -47,7 +51,7 @@ def fetch_text_profile(spark: SparkSession, data_dir: str, columns: Sequence[str
 
 
 def _feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    copies = read_table(spark, data_dir, "cloud_pages").where(F.col("kind") == "spot_feed")
+    copies = read_for_parsing(spark, data_dir, "cloud_pages").where(F.col("kind") == "spot_feed")
     return profile.parse_documents(copies, "dump_id", "body")
 
 
@@ -58,6 +62,9 @@ def spot_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_feed_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Describe the numbers found under each path of the spot-market feed. Writes `unreadable_feeds`."""
-    with cached(_feed_copies(spark, data_dir)) as copies:
-        Outputs(spark, output).publish("unreadable_feeds", copies.where(F.col("leaves").isNull()).select("dump_id"))
+    outputs = Outputs(spark, output)
+    with (
+        cached(_feed_copies(spark, data_dir)) as copies,
+        outputs.publishing(unreadable_feeds=copies.where(F.col("leaves").isNull()).select("dump_id")),
+    ):
         return profile.describe_values(profile.leaf_rows(copies), ["path"], "number_value")

@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webcorpus.functions.urls import DomainPatterns
-from webcorpus.operators import seeds, sitemaps
+from webcorpus.operators import robots, seeds, sitemaps
+from webcorpus.operators.fetches import usable_fetches
+from webcorpus.operators.pages import page_links
 from webcorpus.sources.outputs import Outputs, visibility
-from webcorpus.sources.scratch import cached
-from webcorpus.sources.tables import read_table
+from webcorpus.sources.scratch import cached, materialize
+from webcorpus.sources.tables import read_for_parsing, read_table
 
 
 def ingest_seed_lists(url_lists: DataFrame, outputs: Outputs) -> DataFrame:
     """Write `seeds`, hidden and visible apart, and `rejected_lines`; return the seeds."""
     lines = seeds.parse_seed_lines(url_lists)
-    outputs.publish("rejected_lines", seeds.rejected_lines(lines))
-    return outputs.publish_apart("seeds", seeds.accepted_seeds(lines), visibility=visibility())
+    with outputs.publishing(rejected_lines=seeds.rejected_lines(lines)):
+        return outputs.publish_apart("seeds", seeds.accepted_seeds(lines), visibility=visibility())
 
 
 def generate_seeds(responses: DataFrame, pages: DataFrame, patterns: DomainPatterns, outputs: Outputs) -> DataFrame:
     """Write `next_seeds`, `unreadable_sitemaps` and `invalid_urls`; return the seeds. Sitemaps are parsed once."""
     with cached(sitemaps.parse_sitemaps(responses)) as documents:
         entries = sitemaps.sitemap_entries(documents)
-        outputs.publish("unreadable_sitemaps", sitemaps.unreadable_sitemaps(documents))
-        outputs.publish("invalid_urls", seeds.invalid_sitemap_urls(entries))
-        return outputs.publish("next_seeds", seeds.next_seeds(entries, pages, patterns))
+        unreadable, invalid = sitemaps.unreadable_sitemaps(documents), seeds.invalid_sitemap_urls(entries)
+        with outputs.publishing(unreadable_sitemaps=unreadable, invalid_urls=invalid):
+            return outputs.publish("next_seeds", seeds.next_seeds(entries, pages, patterns))
 
 
 def _sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def _sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_list_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn raw CSV seed lists into one valid seed per execution and URL. Writes `seeds` and `rejected_lines`."""
-    return ingest_seed_lists(read_table(spark, data_dir, "url_lists"), Outputs(spark, output))
+    return ingest_seed_lists(read_for_parsing(spark, data_dir, "url_lists"), Outputs(spark, output))
 
 
 def sitemap_seed_generation(
@@ -45,12 +47,29 @@ def sitemap_seed_generation(
     return found
 
 
+def link_seed_generation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patterns: DomainPatterns = DomainPatterns(),
+    agent: str = robots.CRAWLER_AGENT,
+) -> DataFrame:
+    """Make seeds of the linked URLs that robots.txt allows and no crawl has brought back. Writes CSV `seed_lists`."""
+    outputs, fetched = Outputs(spark, output), usable_fetches(read_table(spark, data_dir, "page_fetches"))
+    known = read_table(spark, data_dir, "stored_pages").select("url_key").union(fetched.select("url_key")).distinct()
+    links = page_links(read_for_parsing(spark, data_dir, "page_fetches"))
+    policies = robots.host_policies(read_table(spark, data_dir, "site_fetches"), agent)
+    found = outputs.publish("linked_seeds", seeds.linked_seeds(links, known, policies, patterns))
+    outputs.publish_seed_lists("seed_lists", found.withColumnRenamed("url_key", "url"))
+    return found
+
+
 def seed_prioritisation(
     spark: SparkSession, data_dir: str, budget: int | None = 100, patterns: DomainPatterns = DomainPatterns()
 ) -> DataFrame:
     """Rank each domain's next seeds and keep as many as its crawl budget allows."""
     found = seeds.next_seeds(_sitemap_entries(spark, data_dir), read_table(spark, data_dir, "stored_pages"), patterns)
-    return seeds.prioritise(found, budget)
+    return seeds.prioritise(materialize(found), budget)
 
 
 def seed_counts_by_domain(spark: SparkSession, data_dir: str, patterns: DomainPatterns = DomainPatterns()) -> DataFrame:

@@ -11,8 +11,10 @@ from webcorpus.sources.tables import read_table
 def sitemap_entry_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the entries of all sitemaps, plain or compressed. Writes `sitemap_entries` and `unreadable_sitemaps`."""
     outputs = Outputs(spark, output)
-    with cached(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches"))) as documents:
-        outputs.publish("unreadable_sitemaps", sitemaps.unreadable_sitemaps(documents))
+    with (
+        cached(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches"))) as documents,
+        outputs.publishing(unreadable_sitemaps=sitemaps.unreadable_sitemaps(documents)),
+    ):
         entries = sitemaps.sitemap_entries(documents).drop("sitemap_url")
         return outputs.publish_apart("sitemap_entries", entries, visibility=visibility())
 

@@ -24,8 +24,10 @@ def storage_cleanup_plan(spark: SparkSession, data_dir: str, output: str | None
 def storage_cleanup_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell whether each scheduled folder was emptied. Writes the verdicts, `remaining_objects` and `confirmations`."""
     outputs, schedules = Outputs(spark, output), _schedules(spark, data_dir)
-    with cached(cleanup.object_fates(read_table(spark, data_dir, "object_listings"), schedules)) as fates:
-        outputs.publish("remaining_objects", cleanup.remaining_objects(fates))
+    with (
+        cached(cleanup.object_fates(read_table(spark, data_dir, "object_listings"), schedules)) as fates,
+        outputs.publishing(remaining_objects=cleanup.remaining_objects(fates)),
+    ):
         verdicts = outputs.publish("folder_verdicts", cleanup.folder_verdicts(fates, schedules))
     outputs.publish("confirmations", cleanup.confirmations(verdicts))
     return verdicts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webcorpus.operators import wordpress
 from webcorpus.sources.outputs import Outputs, visibility
 from webcorpus.sources.scratch import cached
-from webcorpus.sources.tables import read_table
+from webcorpus.sources.tables import read_for_parsing, read_table
 
 
 def wordpress_site_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,6 +30,8 @@ def wordpress_api_targets(
 def wordpress_post_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest version of each post in the crawled API answers. Writes `posts` and `rejected_posts`."""
     outputs = Outputs(spark, output)
-    with cached(wordpress.post_versions(read_table(spark, data_dir, "site_fetches"))) as versions:
-        outputs.publish("rejected_posts", wordpress.rejected_posts(versions))
+    with (
+        cached(wordpress.post_versions(read_for_parsing(spark, data_dir, "site_fetches"))) as versions,
+        outputs.publishing(rejected_posts=wordpress.rejected_posts(versions)),
+    ):
         return outputs.publish_apart("posts", wordpress.current_posts(versions), visibility=visibility())

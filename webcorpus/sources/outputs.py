@@ -1,7 +1,10 @@
 """The tables that a job writes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +55,19 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    @contextmanager
+    def publishing(self, **tables: DataFrame) -> Iterator[None]:
+        """Publish tables while the `with` block runs other Spark jobs, so that neither leaves the cluster idle.
+
+        The block ends when all of them are published, and fails if one of them does.
+        """
+        in_callers_job_group = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(in_callers_job_group(self.table(name).replace), rows) for name, rows in tables.items()]
+            yield
+            for write in writes:
+                write.result()
+
     def publish_apart(self, name: str, rows: DataFrame, **label: Column) -> DataFrame:
         """Like `publish`, with a separate folder for each of the few values of a label. It takes one pass."""
         table = self.table(name)

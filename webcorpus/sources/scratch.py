@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from webcorpus.sources.filesystem import Location
 
@@ -26,15 +27,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder("webcorpus").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back.
+class ScratchTable:
+    """A temporary Parquet table on shared storage that grows piece by piece.
 
-    This cuts the lineage, and the files give the optimiser the true size when it chooses a join strategy.
+    Writing rows down cuts their lineage, and the files give the optimiser their true size when it plans a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self.folder = scratch_folder(spark)
+        self.pieces: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write one more piece and return it as it is stored."""
+        path = f"{self.folder}/{len(self.pieces)}"
+        rows.write.parquet(path)
+        self.pieces.append(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """All pieces, in one scan."""
+        return self.spark.read.schema(self.schema).parquet(*self.pieces)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to a `ScratchTable` of their own and read them back."""
+    return ScratchTable(rows.sparkSession, rows.schema).add(rows)
 
 
 @contextmanager

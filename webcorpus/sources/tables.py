@@ -8,6 +8,10 @@ from webcorpus.session import prepare
 from webcorpus.sources.filesystem import Location
 from webcorpus.sources.schemas import SCHEMAS
 
+# Spark makes no split smaller than the first; parsing the second already keeps a core busy for a while.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_A_TASK_BYTES = 256 << 10
+
 
 class SchemaMismatchError(ValueError):
     """Stored columns or types differ from the declared ones."""
@@ -28,6 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for rows that cost far more to parse than to read.
+
+    A table too small to give every core a split is dealt out over the cores first. A larger one is not shuffled.
+    """
+    rows, size = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
     path = table_path(data_dir, name)
@@ -45,10 +59,22 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise SchemaMismatchError(f"{name} lacks {sorted(declared - stored)} and has {sorted(stored - declared)}")
 
 
-def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(SCHEMAS)) -> None:
-    """Make tables available to `spark.sql` under their names. If one has the wrong schema, none is registered."""
-    names = list(names)
-    for name in names:
+def register_tables(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(SCHEMAS), database: str | None = None
+) -> dict[str, DataFrame]:
+    """Make tables available to `spark.sql` under their names, and return them as SQL sees them.
+
+    They become views of this session or, in a `database`, external tables that all users of the catalog share. A
+    table that the database already has is left as it is. If one has the wrong schema, none is registered.
+    """
+    registered = {name: f"{database}.{name}" if database else name for name in names}
+    for name in registered:
         check_schema(spark, data_dir, name)
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    for name, sql_name in registered.items():
+        rows = read_table(spark, data_dir, name)
+        if not database:
+            rows.createOrReplaceTempView(sql_name)
+        elif not spark.catalog.tableExists(sql_name):
+            path = Location(spark, table_path(data_dir, name)).qualified()
+            spark.catalog.createTable(sql_name, path, "parquet", rows.schema)
+    return {name: spark.table(sql_name) for name, sql_name in registered.items()}

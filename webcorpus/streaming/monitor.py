@@ -1,7 +1,8 @@
 """The exit-code monitor as stream jobs.
 
-Each job keeps a result table up to date, and returns that table when its stream ends. Events count by their own
-time however late they arrive, so results do not depend on arrival order, batch boundaries or restarts.
+Each job keeps a result table up to date, and returns that table when its stream ends. In the tables that are
+revised, events count by their own time however late they arrive, so they do not depend on arrival order, batch
+boundaries or restarts. Taint orders and silence alerts are acted upon, so they are only ever appended.
 """
 
 from collections.abc import Callable
@@ -13,11 +14,10 @@ from webcorpus.functions.times import DAY, MINUTE, add_seconds, date_of, period_
 from webcorpus.operators import heartbeats, metrics
 from webcorpus.operators.events import has_node, is_detection, is_exit
 from webcorpus.operators.frames import stack
-from webcorpus.sources.filesystem import Location
 from webcorpus.sources.outputs import Outputs, arrange_files
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch, empty_frame
-from webcorpus.streaming.runner import Pace, for_each_batch, run_to_end
+from webcorpus.streaming.runner import Pace, append_to_folder, for_each_batch
 from webcorpus.streaming.state import CLUSTER_BUCKET, EVENT_DATE, ClusterBuckets, EventLog
 
 LATENESS_ALLOWANCE = 10 * MINUTE
@@ -163,14 +163,27 @@ def stream_node_taints(spark: SparkSession, data_dir: str, output: str | None =
 
     The state store holds one key per tainted node. It has no watermark, because an expired key would be ordered again.
     """
-    outputs = Outputs(spark, output)
-    folder = outputs.path("taint_orders")
     orders = (
         _events(spark, data_dir, pace)
         .where(is_detection() & has_node())
         .select("cluster_name", "node", "event_id", "ts", "ip")
         .dropDuplicates(["cluster_name", "node"])
     )
-    run_to_end(orders.writeStream.format("parquet").option("path", folder), outputs, pace)
-    written = Location(spark, folder).names()
-    return spark.read.schema(orders.schema).parquet(folder) if written else empty_frame(spark, orders.schema)
+    return append_to_folder("taint_orders", orders, Outputs(spark, output), pace)
+
+
+def stream_silence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    limit_seconds: int = heartbeats.SILENCE_LIMIT,
+    allowance_seconds: int = LATENESS_ALLOWANCE,
+) -> DataFrame:
+    """Append an alert to the Parquet folder `silence_alerts` whenever a cluster's heartbeats stop.
+
+    This is the pager beside the record that `stream_monitor_down` keeps. It goes by the clock of the whole fleet,
+    so it also notices a cluster that sends nothing at all, and it waits only `allowance_seconds` for late beats.
+    """
+    alerts = heartbeats.heartbeat_runs(_events(spark, data_dir, pace), allowance_seconds, limit_seconds)
+    return append_to_folder("silence_alerts", alerts, Outputs(spark, output), pace)

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from webcorpus.sources.filesystem import Location
 from webcorpus.sources.outputs import Outputs
-from webcorpus.sources.scratch import cached
-from webcorpus.sources.versioned import Batch
+from webcorpus.sources.versioned import Batch, empty_frame
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -28,7 +28,7 @@ class Pace:
     every: str | None = None
 
 
-def run_to_end(writer: DataStreamWriter, outputs: Outputs, pace: Pace) -> None:
+def _run_to_end(writer: DataStreamWriter, outputs: Outputs, pace: Pace) -> None:
     """Start a stream from its checkpoint and wait for it to end."""
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", outputs.path("stream_checkpoint")).start()
@@ -44,7 +44,15 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, Batch], None],
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint counts from 0 again, but as another writer.
         writer = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or outputs.folder
-        with cached(rows):
-            apply(rows, Batch(writer, number))
+        apply(rows, Batch(writer, number))
 
-    run_to_end(stream.writeStream.foreachBatch(handle), outputs, pace)
+    _run_to_end(stream.writeStream.foreachBatch(handle), outputs, pace)
+
+
+def append_to_folder(name: str, stream: DataFrame, outputs: Outputs, pace: Pace) -> DataFrame:
+    """Append each row of a stream to a Parquet folder exactly once, and return all that the folder holds."""
+    spark, folder = outputs.spark, outputs.path(name)
+    _run_to_end(stream.writeStream.format("parquet").option("path", folder), outputs, pace)
+    if not Location(spark, folder).names():
+        return empty_frame(spark, stream.schema)
+    return spark.read.schema(stream.schema).parquet(folder)

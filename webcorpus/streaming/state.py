@@ -7,6 +7,7 @@ holds the same history on shared storage, and a batch opens only the partitions
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import date_of
@@ -19,7 +20,11 @@ CLUSTER_BUCKET = "cluster_bucket"
 
 
 class EventLog:
-    """Every event once, by date. Copies of an event share its time, so only that date is searched for them."""
+    """Every event once, by date and in order of id.
+
+    Copies of an event share its time and id. So a batch is compared only with its own dates, and within them only
+    with the row groups whose ids overlap its own.
+    """
 
     def __init__(self, table: VersionedTable, max_writes_per_date: int = 32):
         self.table = table
@@ -32,7 +37,8 @@ class EventLog:
         fresh = events.distinct().withColumn(EVENT_DATE, date_of("ts"))
         if self.table.exists():
             self._compact()
-            known = self.table.read(distinct_partitions(events, date_of("ts")))
+            dates, first, last = events.agg(F.collect_set(date_of("ts")), F.min("event_id"), F.max("event_id")).first()
+            known = self.table.read(dates).where(F.col("event_id").between(first, last))
             fresh = fresh.join(known, "event_id", "left_anti").select(*fresh.columns)
         self.table.append(arrange_files(fresh, [EVENT_DATE], ["event_id"]), [EVENT_DATE], batch=batch)
 
