@@ -1,8 +1,9 @@
 """The Spark session, the data sets, and job results that several tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from tests.support import odd_crawl, odd_fleet
 from tests.support.tables import Tables, rows_of, sample_dir, seeded_tables, write_tables
 from webcorpus.jobs import all_jobs
 from webcorpus.session import build_session
+from webcorpus.sources.outputs import Outputs
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,18 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture
+def inputs(spark, tmp_path) -> Callable[..., str]:
+    """Writes the given rows as input tables, or adds them as further files, and returns their folder."""
+    return partial(write_tables, tmp_path / "data")
+
+
+@pytest.fixture
+def outputs(spark, tmp_path) -> Outputs:
+    """An empty folder for a job's tables."""
+    return Outputs(spark, tmp_path / "output")
+
+
 @dataclass(frozen=True)
 class JobRun:
     """What a job returned for some input tables."""

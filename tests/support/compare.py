@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from numbers import Number
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ def _as_tuples(rows: DataFrame | Iterable) -> list[tuple]:
 
 def _sort_key(row: tuple) -> list:
     def cell_key(cell: object) -> tuple:
-        return (1, round(cell, 6), "") if isinstance(cell, int | float) else (0, 0, repr(cell))
+        return (1, round(cell, 6), "") if isinstance(cell, Number) else (0, 0, repr(cell))
 
     return [cell_key(cell) for cell in row]
 

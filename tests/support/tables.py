@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,7 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Mapping | tuple]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(ddl)), ddl)
 
 
-def add_file(data_dir: Path, name: str, rows: Sequence[Mapping]) -> None:
-    """Let one more file of an input table arrive."""
+def _add_file(data_dir: Path, name: str, rows: Sequence[Mapping]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
@@ -54,9 +54,10 @@ def add_file(data_dir: Path, name: str, rows: Sequence[Mapping]) -> None:
 
 
 def write_tables(data_dir: Path, **tables: Sequence[Mapping]) -> str:
-    """Write every input table; those not given are empty."""
+    """Add a file to each of the given input tables. The others are created empty if they are missing."""
     for name in SCHEMAS:
-        add_file(data_dir, name, tables.get(name, []))
+        if name in tables or not (data_dir / f"{name}.parquet").exists():
+            _add_file(data_dir, name, tables.get(name, []))
     return str(data_dir)
 
 
@@ -88,6 +89,13 @@ class Tables:
     def arrow(self, name: str) -> pa.Table:
         return pq.read_table(f"{self.data_dir}/{name}.parquet")
 
+    def query(self, sql: str) -> pa.Table:
+        """Run DuckDB SQL in which the tables go by their names."""
+        with duckdb.connect() as database:
+            for name in SCHEMAS:
+                database.register(name, self.arrow(name))
+            return database.sql(sql).to_arrow_table()
+
     def once(self, name: str) -> list[dict]:
         """The rows of a table whose first column identifies them, without copies."""
         return list({next(iter(row.values())): row for row in self[name]}.values())

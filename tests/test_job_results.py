@@ -1,12 +1,10 @@
 """Every job with a fixed result gives the rows of its SQL or of its brute-force version."""
 
-import duckdb
 import pytest
 
 from tests.brute_force import MODELS
 from tests.support.compare import assert_same_rows
 from webcorpus.jobs import all_jobs, equivalent_sql
-from webcorpus.sources.schemas import SCHEMAS
 
 SQL = {name: sql for name, job in all_jobs().items() if (sql := equivalent_sql(job))}
 
@@ -15,12 +13,9 @@ pytestmark = pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 
 @pytest.mark.parametrize("job", SQL)
 def test_job_matches_its_sql(job_run, job, data):
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.register(name, job_run.tables.arrow(name))
-        expected = database.sql(SQL[job])
-        assert job_run.columns == expected.columns
-        assert_same_rows(job_run.rows, expected.fetchall())
+    expected = job_run.tables.query(SQL[job])
+    assert job_run.columns == expected.column_names
+    assert_same_rows(job_run.rows, expected.to_pylist())
     assert job_run.rows or data == "empty"
 
 
