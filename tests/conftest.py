@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import odd_crawl, odd_fleet
+from tests.support.plans import as_if_large
 from tests.support.tables import Tables, rows_of, sample_dir, seeded_tables, write_tables
 from webcorpus.jobs import all_jobs
 from webcorpus.session import build_session
@@ -20,6 +21,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone is not UTC and has daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the optimising compiler would only take cores away.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -68,7 +73,8 @@ def started_runs(request, spark, data_dirs) -> Iterator[dict]:
     jobs = all_jobs()
 
     def execute(job: str, data: str) -> JobRun:
-        result = jobs[job](spark.newSession(), data_dirs[data])
+        session = as_if_large(spark) if data == "odd" else spark.newSession()
+        result = jobs[job](session, data_dirs[data])
         return JobRun(Tables(data_dirs[data]), result.columns, rows_of(result))
 
     asked = (item.callspec.params for item in request.session.items if "job_run" in item.fixturenames)

@@ -29,7 +29,7 @@ class SlicedGroups:
         """Slice rows whose `order` is total within each group. Null keys are equal."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         # Range boundaries come from a sample, so the slices are written down before they are read twice.
-        return cls(materialize(ranged).withColumn("_group", F.struct(*keys) if keys else F.lit(True)), order)
+        return cls(materialize(ranged).withColumn("_group", F.struct(*keys)), order)
 
     def with_totals(self, **amounts: ColumnOrName) -> "SlicedGroups":
         """For each non-null amount add `<name>_so_far`, its running sum with this row, and `<name>_total`."""

@@ -123,7 +123,7 @@ def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row: `examples`, `positives` and the exact `auc`, ties counting half; null unless both outcomes occur."""
     outcome = F.col(label)
     levels = scored.groupBy(score).agg(F.count_if(outcome).alias("yes"), F.count_if(~outcome).alias("no"))
-    ranked = SlicedGroups.of(levels, [], [score]).with_totals(no="no").rows()
+    ranked = SlicedGroups.of(levels.withColumn("curve", F.lit(score)), ["curve"], [score]).with_totals(no="no").rows()
     yes, no = F.col("yes"), F.col("no")
     return ranked.agg(
         or_zero(F.sum(yes + no)).alias("examples"),
