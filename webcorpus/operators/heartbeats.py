@@ -1,10 +1,10 @@
 """Gaps in the monitor's heartbeats.
 
-Events are reduced to one summary per cluster and period before any window runs over a cluster, so a busy cluster
-costs no more there than a quiet one.
+Events are reduced to one summary per cluster and stretch of time before any window runs over a cluster, so the size
+of a window depends on how long the cluster lives and not on how busy it is.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_zero
@@ -13,51 +13,52 @@ from webcorpus.operators.events import is_heartbeat
 
 SILENCE_LIMIT = 10 * MINUTE
 
+_SLOT_SECONDS = 10
 
-def _timeline() -> WindowSpec:
-    return Window.partitionBy("cluster_name").orderBy("period")
 
+def _timeline(*finer: Column) -> WindowSpec:
+    return Window.partitionBy("cluster_name").orderBy("period", *finer)
 
-def heartbeat_reliability(events: DataFrame, period_seconds: int = SILENCE_LIMIT) -> DataFrame:
-    """Per cluster: its heartbeats, the periods without one, and the longest run of those and gap between two."""
-    beat = F.col("beat")
-    # Each heartbeat keeps its own row, and all other events of a period shrink to one.
-    marks = events.select(
-        "cluster_name",
-        period_of("ts", period_seconds).alias("period"),
-        F.when(is_heartbeat(), F.col("event_id")).alias("beat_id"),
-        F.when(is_heartbeat(), F.col("ts")).alias("beat"),
-    )
-    previous_beat = F.lag(beat).over(Window.partitionBy("cluster_name", "period").orderBy(beat))
-    periods = (
-        marks.groupBy("cluster_name", "period", beat)
-        .agg(F.count_distinct("beat_id").alias("beats"))
-        .withColumn("gap", seconds_between(previous_beat, beat))
-        .groupBy("cluster_name", "period")
+
+def _beat_slots(events: DataFrame, period_seconds: int) -> DataFrame:
+    """Per cluster, period and slot: the `beats`, the first and the last, and the longest `gap` between them.
+
+    All other events of a period shrink to one row without a slot.
+    """
+    slot, beat = ["cluster_name", "period", "slot"], F.when(is_heartbeat(), F.col("ts"))
+    marks = {"period": period_of("ts", period_seconds), "slot": period_of(beat, _SLOT_SECONDS), "beat": beat}
+    return (
+        events.withColumns(marks)
+        .groupBy(*slot, "beat")
+        .agg(F.count_distinct(F.when(is_heartbeat(), F.col("event_id"))).alias("beats"))
+        .withColumn("gap", seconds_between(F.lag("beat").over(Window.partitionBy(*slot).orderBy("beat")), "beat"))
+        .groupBy(*slot)
         .agg(
             F.sum("beats").alias("beats"),
-            F.min(beat).alias("first_beat"),
-            F.max(beat).alias("last_beat"),
+            F.min("beat").alias("first_beat"),
+            F.max("beat").alias("last_beat"),
             F.max("gap").alias("gap"),
         )
     )
+
+
+def heartbeat_reliability(events: DataFrame, period_seconds: int = SILENCE_LIMIT) -> DataFrame:
+    """Per cluster: its heartbeats, the periods without one, and the longest run of those and gap between two."""
     period, has_beat = F.col("period"), F.col("beats") > 0
-    earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
-    last_with_beat = F.coalesce(F.max(F.when(has_beat, period)).over(earlier), F.min(period).over(_timeline()) - 1)
-    span = F.max(period) - F.min(period) + 1
+    timeline = _timeline(F.asc_nulls_last("slot"))
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    last_with_beat = F.coalesce(F.max(F.when(has_beat, period)).over(earlier), F.min(period).over(timeline) - 1)
+    gap = F.greatest("gap", seconds_between(F.max("last_beat").over(earlier), "first_beat"))
+    span, periods_on = F.max(period) - F.min(period) + 1, F.col("periods_on")
     return (
-        periods.withColumns(
-            {
-                "missed_run": period - last_with_beat - has_beat.cast("int"),
-                "gap": F.greatest("gap", seconds_between(F.max("last_beat").over(earlier), "first_beat")),
-            }
-        )
+        _beat_slots(events, period_seconds)
+        .withColumns({"periods_on": period - last_with_beat, "gap": gap})
         .groupBy("cluster_name")
         .agg(
             F.sum("beats").alias("heartbeats"),
             span.alias("periods"),
-            (span - F.count_if(has_beat)).alias("missed_periods"),
-            F.max("missed_run").alias("longest_missed_run"),
+            (span - F.count_if(has_beat & (periods_on > 0))).alias("missed_periods"),
+            F.max(periods_on - has_beat.cast("int")).alias("longest_missed_run"),
             F.when(F.sum("beats") > 1, or_zero(F.max("gap"))).alias("longest_gap_s"),
         )
     )

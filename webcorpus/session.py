@@ -4,8 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# A JSON object may repeat a key (the last one counts); by default Spark's variant parser refuses such documents.
-RESULT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+JOB_SETTINGS = {
+    # A JSON object may repeat a key (the last one counts); by default Spark's variant parser refuses such documents.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Session windows shrink a hot key before the shuffle, as other aggregates do by default.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 TUNING_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,11 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("webcorpus")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**TUNING_SETTINGS, **RESULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**TUNING_SETTINGS, **JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session that was started elsewhere."""
-    for key, value in RESULT_SETTINGS.items():
+    """Apply the settings that the jobs depend on to a session that was started elsewhere."""
+    for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
     return spark

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import DAY, MINUTE, add_seconds, date_of, period_of, period_start
 from webcorpus.operators import heartbeats, metrics
 from webcorpus.operators.events import has_node, is_detection, is_exit
@@ -22,6 +23,8 @@ from webcorpus.streaming.state import CLUSTER_BUCKET, EVENT_DATE, ClusterBuckets
 
 LATENESS_ALLOWANCE = 10 * MINUTE
 
+_NODE_SALTS = 256
+
 
 def _events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "monitor_events", pace.files_per_batch)
@@ -161,12 +164,16 @@ def stream_tainted_alarm(
 def stream_node_taints(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append one order to the Parquet folder `taint_orders` for each node, in the batch that first shows abuse on it.
 
-    The state store holds one key per tainted node. It has no watermark, because an expired key would be ordered again.
+    The state store holds a few keys per tainted node. It has no watermark, because an expired node would be ordered
+    again. Dropping duplicates has no step before the shuffle, so a first, salted pass thins out a hot node.
     """
     orders = (
         _events(spark, data_dir, pace)
         .where(is_detection() & has_node())
         .select("cluster_name", "node", "event_id", "ts", "ip")
+        .withColumn("salt", hash_bucket("event_id", _NODE_SALTS))
+        .dropDuplicates(["cluster_name", "node", "salt"])
+        .drop("salt")
         .dropDuplicates(["cluster_name", "node"])
     )
     return append_to_folder("taint_orders", orders, Outputs(spark, output), pace)
