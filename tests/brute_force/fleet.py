@@ -202,7 +202,8 @@ def ties(tags):
 def live_cluster_instances(tables):
     found = {}
     for seen in mentions(tables, "instances"):
-        for cluster, tie in ties(seen["tags"]) if seen["state"] in ("running", "pending", "stopping", "stopped") else ():
+        is_live = seen["state"] in ("running", "pending", "stopping", "stopped")
+        for cluster, tie in ties(seen["tags"]) if is_live else ():
             found.setdefault((seen["execution_id"], seen["listed_at"], seen["id"], cluster), set()).add(tie)
     return [(*key, "owned" in held, "shared" in held, "discovered" in held) for key, held in found.items()]
 
@@ -234,7 +235,8 @@ def stale_discovery_tags(tables):
 
 
 def termination_check(tables):
-    teardowns = [c for c in tables["stage_checkpoints"] if (c["stage"], c["status"]) == ("cluster_destroy", "SUCCEEDED")]
+    successes = [checkpoint for checkpoint in tables["stage_checkpoints"] if checkpoint["status"] == "SUCCEEDED"]
+    teardowns = [checkpoint for checkpoint in successes if checkpoint["stage"] == "cluster_destroy"]
     own = {(e["execution_id"], dig(c, "name")) for e in tables["crawl_executions"] for c in clusters_of(e).values()}
     last = {
         (seen["execution_id"], seen["kind"], seen["id"]): seen

@@ -40,8 +40,9 @@ def wordpress_post_ingest(tables):
             post_id = dig(post, "id", kind=int)
             if post_id is None or abs(post_id) >= 2**63:
                 continue
-            times = [parse_time(dig(post, key), r"\d{4}(-\d\d){2}T\d\d(:\d\d){2}") for key in ("date_gmt", "modified_gmt")]
-            texts = [dig(post, *path) for path in (["link"], ["status"], ["title", "rendered"], ["content", "rendered"])]
+            stamps = dig(post, "date_gmt"), dig(post, "modified_gmt")
+            times = [parse_time(stamp, r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d") for stamp in stamps]
+            texts = [dig(post, *path.split(".")) for path in ("link", "status", "title.rendered", "content.rendered")]
             order = times[1] or datetime.min, answer["fetched_at"], answer["response_id"], place
             versions.append((order, (answer["domain"], post_id, *texts, *times, bool(answer["hidden"]))))
     return [max(group)[1] for group in grouped(versions, lambda version: version[1][:2]).values()]
@@ -89,7 +90,8 @@ def sitemap_entry_extraction(tables):
 
 
 def listed_pages(tables):
-    return [entry for entry in sitemap_entry_extraction(tables) if entry["entry_kind"] == "url" and url_key(entry["loc"])]
+    entries = sitemap_entry_extraction(tables)
+    return [entry for entry in entries if entry["entry_kind"] == "url" and url_key(entry["loc"])]
 
 
 def is_admitted(host):
@@ -101,7 +103,8 @@ def sitemap_seed_generation(tables):
     stored = {row["url_key"] for row in tables["stored_pages"]}
     for key, entries in grouped(listed_pages(tables), lambda entry: url_key(entry["loc"])).items():
         if key not in stored and is_admitted(url_host(key)):
-            greatest = (max(known(e[name] for e in entries), default=None) for name in ("hidden", "lastmod", "priority"))
+            stated = [known(entry[name] for entry in entries) for name in ("hidden", "lastmod", "priority")]
+            greatest = (max(values, default=None) for values in stated)
             yield key, url_host(key), *greatest
 
 

@@ -24,7 +24,8 @@ def spot_feed_flatten(tables):
     types = {int: "number", float: "number", str: "string", bool: "boolean", list: "array", type(None): "null"}
     for page in tables["cloud_pages"]:
         feed = load_json(page["body"], object_pairs_hook=tuple)
-        for path, value in dict(leaves(feed) if page["kind"] == "spot_feed" and isinstance(feed, tuple) else ()).items():
+        is_feed = page["kind"] == "spot_feed" and isinstance(feed, tuple)
+        for path, value in dict(leaves(feed if is_feed else ())).items():
             kind = types[type(value)]
             text = {"string": value, "boolean": str(value).lower()}.get(kind)
             number, length = float(value) if kind == "number" else None, len(value) if kind == "array" else None
@@ -49,7 +50,8 @@ def catalog_table_audit(tables):
 def usable_fetches(tables):
     """The usable fetches of each URL key, oldest first."""
     usable = (row for row in tables.once("page_fetches") if row["status"] == 200 and url_key(row["url"]))
-    return grouped(sorted(usable, key=lambda row: (row["fetched_at"], row["fetch_id"])), lambda row: url_key(row["url"]))
+    in_order = sorted(usable, key=lambda row: (row["fetched_at"], row["fetch_id"]))
+    return grouped(in_order, lambda row: url_key(row["url"]))
 
 
 def crawl_iteration(tables):

@@ -30,7 +30,13 @@ BROKEN_URLS = (
     "httpſ://a.example/",
     "https://a.example/" + "é" * 2031,
 )
-EDGE_URLS = ("https://a.example/" + "😀" * 2030, "http://a.example:443", "https://a.example:0443/", "http://.", "http://a.b?/")
+EDGE_URLS = (
+    "https://a.example/" + "😀" * 2030,
+    "http://a.example:443",
+    "https://a.example:0443/",
+    "http://.",
+    "http://a.b?/",
+)
 
 HREFS = (
     "/news/1",
@@ -99,7 +105,8 @@ def some_url(random: Random) -> str | None:
 def some_page(random: Random) -> str | None:
     if random.random() < 0.4:
         return random.choice([None, "", "<p>same</p>", "<p>same</p>", "<p>Same</p>"])
-    script = random.choice(['<script type="application/ld+json">{}</script>', "<SCRIPT TYPE='Application/LD+JSON'>{}</SCRIPT>"])
+    scripts = ['<script type="application/ld+json">{}</script>', "<SCRIPT TYPE='Application/LD+JSON'>{}</SCRIPT>"]
+    script = random.choice(scripts)
     parts = [
         *random.choices(MARKUP, k=5),
         *(f'<a href="{href}">x</a>' for href in random.choices(HREFS, k=3)),
@@ -155,7 +162,8 @@ def stored_pages(random: Random) -> list[dict]:
 
 
 def url_lists(random: Random) -> list[dict]:
-    shapes = ["{},d,true", "{},,", "{},d, FALSE \r", '"{}","a,""b""","True"', '"{},""",,""', "{},d", "{},d,true,", "{},d,yes"]
+    shapes = ["{},d,true", "{},,", "{},d, FALSE \r", '"{}","a,""b""","True"', '"{},""",,""']
+    shapes += ["{},d", "{},d,true,", "{},d,yes"]
     shapes += ['{},d"e,', '{},"d" ,', '"{},d,true', "{},d,\r\r", "{},d,\ttrue", "#{},d,", "{},\\,"]
     others = [None, "", "  ", "\r", "\t", "url,domain,hidden", ",,"]
     return [
@@ -171,7 +179,7 @@ def url_lists(random: Random) -> list[dict]:
 
 def some_robots_file(random: Random) -> str:
     agents = ["User-agent: *", "user-agent:QuillFetch # ours", "USER-AGENT:\tother", "User-agent: *", "User-agent:"]
-    values = ["", "/", "/news", "/news/1$", "/*.pdf$", "/*a*b", "*", "/é", "/a+b(", "/$", "/do$cs", "/**?*=1$", "$", "/news"]
+    values = ["", *"/ /news /news/1$ /*.pdf$ /*a*b * /é /a+b( /$ /do$cs /**?*=1$ $ /news".split()]
     others = ["", "# comment", "Crawl-delay: 5", "Disallow /x", "Sitemap:", "Allow#: /"]
     lines = [
         random.choice(
@@ -190,7 +198,8 @@ def some_robots_file(random: Random) -> str:
 def some_sitemap(random: Random) -> str:
     def entry() -> str:
         url = some_url(random) or ""
-        loc = random.choice([f"<loc>\n {url.replace('&', '&amp;')}</loc>", f"<s:loc><![CDATA[{url}]]><!-- c --></s:loc>"])
+        escaped = url.replace("&", "&amp;")
+        loc = random.choice([f"<loc>\n {escaped}</loc>", f"<s:loc><![CDATA[{url}]]><!-- c --></s:loc>"])
         lastmod = random.choice(["2025-03-01", "2024-02-29T23:00:00-05:00", "2025-02-30", "0000-00-00", "2025-3-1", ""])
         priority = random.choice(["0.5", "1", "0", "1.01", "-0.2", "1e-1", "NaN", " 0.80 ", "0,5"])
         return random.choice(
@@ -202,13 +211,15 @@ def some_sitemap(random: Random) -> str:
             ]
         )
 
-    shapes = ["<urlset>{}</urlset>", '<?xml version="1.0" encoding="UTF-8"?><sitemapindex xmlns="urn:x">{}</sitemapindex>\n']
+    prolog = '<?xml version="1.0" encoding="UTF-8"?>'
+    shapes = ["<urlset>{}</urlset>", prolog + '<sitemapindex xmlns="urn:x">{}</sitemapindex>\n']
     broken = ["<urlset>{}", "<html>{}</html>", "<urlset>{}&nbsp;</urlset>", "<urlset>{}</urlset>junk", "Not found", ""]
     return random.choice(shapes * 6 + broken).format("".join(entry() for _ in range(random.randrange(12))))
 
 
 def some_api_answer(random: Random) -> str:
-    times = ["2025-03-01T10:00:00", "2025-03-02T00:00:00", "0000-00-00T00:00:00", "2025-02-30T10:00:00", "2025-03-01", 5]
+    times = ["2025-03-01T10:00:00", "2025-03-02T00:00:00"]
+    times += ["0000-00-00T00:00:00", "2025-02-30T10:00:00", "2025-03-01", 5]
     fields = {
         "id": [1, 2, 3, 3, -4, 2**40, "5", 1.5, True, None],
         "link": ["https://a.example/?p=1", 7, None],
@@ -218,7 +229,7 @@ def some_api_answer(random: Random) -> str:
         "title": [{"rendered": "A &amp; <b>é</b>"}, {"rendered": 1}, "bare", []],
         "content": [{"rendered": f"<p>{random.random()}</p>", "protected": False}, {}],
     }
-    posts = [{name: random.choice(values) for name, values in fields.items() if random.random() < 0.9} for _ in range(4)]
+    posts = [{key: random.choice(values) for key, values in fields.items() if random.random() < 0.9} for _ in range(4)]
     text = json.dumps(posts + random.choice([[], [None], [3, "x", [posts[0]]]]))
     return random.choice([text] * 6 + [text[:-1], text + "]", "[]", json.dumps(posts[0]), "<html>"])
 

@@ -4,6 +4,7 @@ All of it, the deliberately corrupted JSON and the lock ids included, is made up
 """
 
 import json
+from datetime import timedelta
 from random import Random
 
 from tests.support.odd_crawl import with_copies
@@ -23,7 +24,8 @@ def some_fields(random: Random, **choices: list) -> dict:
 
 def some_json(random: Random, document: object) -> str | None:
     text = json.dumps(document, indent=random.choice([None, 1]))
-    return text if random.random() < 0.85 else random.choice([None, "", text[:-1], text + "}", f"[{text}]", "null", "{}"])
+    spoiled = [None, "", text[:-1], text + "}", f"[{text}]", "null", "{}"]
+    return text if random.random() < 0.85 else random.choice(spoiled)
 
 
 def some_execution(random: Random) -> int:
@@ -97,7 +99,7 @@ def stage_checkpoints(random: Random) -> list[dict]:
 
 
 def object_listings(random: Random) -> list[dict]:
-    keys = ("update/seed/a", "update/seed/", "update/seeds/b", "Update/seed/a", "update/c", "test/_%d", "test/xyd", "e", "//f")
+    keys = "update/seed/a update/seed/ update/seeds/b Update/seed/a update/c test/_%d test/xyd e //f".split()
     rows = [
         {
             "object_key": key,
@@ -122,7 +124,7 @@ def monitor_events(random: Random) -> list[dict]:
             "cluster_name": cluster,
             "kind": random.choice(kinds),
             "ts": ts,
-            "received_at": ts + (random.choice([at(), at(minutes=10), at(minutes=10, microseconds=1), at(days=9)]) - at()),
+            "received_at": ts + timedelta(seconds=random.choice([0, 600, 600.000001, 9 * 86400])),
             "node": random.choice(NODES),
             "ip": random.choice(["10.0.0.1", "10.0.0.2", "10.0.0.3", None]),
             "exit_code": random.choice(codes),
@@ -195,7 +197,8 @@ def cluster_probes(random: Random) -> list[dict]:
 
 def some_listing(random: Random, kind: str) -> dict:
     def resources(id_field: str, tag_field: str = "Tags", **fields: list) -> list[dict]:
-        tags = [{"Key": f"kubernetes.io/cluster/{c}", "Value": v} for c in CLUSTERS for v in ("owned", "shared", "Owned")]
+        ties = ("owned", "shared", "Owned")
+        tags = [{"Key": f"kubernetes.io/cluster/{cluster}", "Value": tie} for cluster in CLUSTERS for tie in ties]
         tags += [{"Key": "karpenter.sh/discovery", "Value": cluster} for cluster in (*CLUSTERS, None)] * 2
         tags += [{"Key": "team"}, {"Key": " pad", "Value": ""}, {"Key": " "}, {"Value": "owned"}]
         choices = {id_field: ["x1", "x2", "x3", None], "VpcId": ["v1", "v2", None], **fields}
@@ -203,7 +206,8 @@ def some_listing(random: Random, kind: str) -> dict:
 
     if kind == "instances":
         states = [{"Name": name} for name in ("running", "stopped", "terminated", "shutting-down", "Running", None)]
-        return {"Reservations": [some_fields(random, Instances=[resources("InstanceId", State=states)]) for _ in range(2)]}
+        reservations = [some_fields(random, Instances=[resources("InstanceId", State=states)]) for _ in range(2)]
+        return {"Reservations": reservations}
     if kind == "interfaces":
         return {"NetworkInterfaces": resources("NetworkInterfaceId", "TagSet", Status=["available", "terminated"])}
     if kind == "offers":
@@ -225,7 +229,7 @@ def cloud_pages(random: Random) -> list[dict]:
     kinds = random.choices(["instances", "interfaces", "security_groups", "subnets", "offers"], k=300)
     bodies = [(kind, some_json(random, some_listing(random, kind))) for kind in kinds]
     values = [1, 1, -2.5, 1e12, 10**20, "7", True, None, [], [1, {"a": 2}], {}, {"": {"x": 3}}]
-    feeds = [{"a": some_fields(random, b=values, B=values), **some_fields(random, **{"a.b": values})} for _ in range(30)]
+    feeds = [{"a": some_fields(random, b=values, B=values)} | some_fields(random, **{"a.b": values}) for _ in range(30)]
     bodies += [("spot_feed", some_json(random, feed)) for feed in feeds]
     bodies += [("spot_feed", '{"z.y": 1, "z": {"y": 2}, "k": 1, "k": "last"}'), ("spot_feed", '{"n": NaN}')]
     return [

@@ -3,6 +3,10 @@
 from tests.support.tables import at
 
 
+def seed_list(*lines: str) -> list[dict]:
+    return [{"list_id": 7, "line_no": no, "execution_id": 1, "csv_line": line} for no, line in enumerate(lines, 1)]
+
+
 def fetch(fetch_id: int, url: str | None = "https://a.example/", **columns) -> dict:
     defaults = {"execution_id": 1, "domain": "a.example", "fetched_at": at(), "status": 200, "html": "<p>page</p>"}
     return {"fetch_id": fetch_id, "url": url, **defaults, **columns}

@@ -69,12 +69,15 @@ def test_domain_patterns_match_whole_hosts_literally(apply):
 
 
 def test_only_whole_json_documents_are_parsed(apply):
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", '{"a": 1,}', '[{"a": 1}]', "", None]
+    with_more = ['{"a": 1}' + rest for rest in (" x", '{"a": 2}', ", 2", "]")]
+    broken = [*with_more, "{'a': 1}", '{"a": 1,}', '[{"a": 1}]', "", None]
     values = {**dict.fromkeys(broken), ' {"a": 1}\n': 1, '{"a": 1, "a": 2}': 2, '{"b": 1, "a": 3}': 3}
     assert apply(lambda text: parse_document(text, "struct<b: array<int>, a: int>")["a"], values) == values
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<a b='x' ", "<!--", "<script>", "<h1>", "<title ", "</head ", "="])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<a b='x' ", "<!--", "<script>", "<h1>", "<title ", "</head ", "="]
+)
 def test_hostile_pages_are_scanned_in_linear_time(spark, piece):
     page = F.col("page")
     scans = [

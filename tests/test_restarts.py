@@ -4,11 +4,12 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_creating, stopped_before_publishing
-from tests.support.rows import event, fetch, sitemap, stored
-from tests.support.tables import at, frame, rows_of
+from tests.support.rows import event, fetch, seed_list, sitemap, stored
+from tests.support.tables import at, frame, rows_of, write_tables
 from webcorpus.plans.iteration import crawl_iteration
 from webcorpus.plans.monitoring import blocked_ip_upsert
 from webcorpus.plans.page_table import crawl_results_upsert, incremental_upsert
+from webcorpus.plans.urls import approx_urls_per_domain
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.page_store import PageStore
 
@@ -20,7 +21,7 @@ SUMMARY = [("a.example", 2, 1, 4, 1, 1, 1)]
 def crawl(inputs) -> str:
     lines = ["url,domain,hidden", f"{SITE}/new,,", f"{SITE}/gone,,", "rejected"]
     return inputs(
-        url_lists=[{"list_id": 1, "line_no": n, "execution_id": 1, "csv_line": line} for n, line in enumerate(lines, 1)],
+        url_lists=seed_list(*lines),
         stored_pages=[stored(f"{SITE}/{name}") for name in ("same", "edited", "idle")],
         page_fetches=[
             fetch(1, f"{SITE}/same"),
@@ -46,8 +47,9 @@ def test_an_upsert_reports_and_can_be_repeated(spark, crawl, outputs):
     assert_same_rows(outputs.read("unusable_fetches").select("fetch_id", "reason"), reasons)
     assert_same_rows(outputs.read("pages").where("op = 'update'").select("html"), [["third"]])
 
-    second = crawl_results_upsert(spark, crawl, outputs.folder)
+    second = crawl_results_upsert(spark, crawl, outputs.folder, optimize=True)
     assert_same_rows(second.drop("op"), first.drop("op"))
+    assert_same_rows(outputs.read("pages").select("url_key", "fetch_id"), first.select("url_key", "fetch_id"))
     assert_same_rows(outputs.read("merge_counts"), [("unchanged", 3), ("keep", 1)])
 
 
@@ -63,7 +65,7 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_
     pages = rows_of(store.read())
     store.optimize(files=12)
     assert_same_rows(store.read(), pages)
-    assert_same_rows(store.read_host("7.EXAMPLE").select("url_key"), [["https://7.example/"], ["https://7.example/new"]])
+    assert_same_rows(store.read_host("7.EXAMPLE").select("fetch_id"), [[0], [1]])
 
 
 def test_weekly_upserts_resume_at_the_first_missing_week(spark, crawl, outputs):
@@ -76,6 +78,12 @@ def test_weekly_upserts_resume_at_the_first_missing_week(spark, crawl, outputs):
         assert outputs.table("pages").version.number == 3
 
 
+def test_a_week_that_has_grown_is_merged_again(spark, inputs, outputs):
+    incremental_upsert(spark, inputs(page_fetches=[fetch(1)]), outputs.folder)
+    pages = incremental_upsert(spark, inputs(page_fetches=[fetch(2, f"{SITE}/late")]), outputs.folder)
+    assert_same_rows(pages.select("fetch_id", "changes"), [(1, 1), (2, 1)])
+
+
 def test_replayed_loads_of_detections_count_once(spark, inputs, outputs):
     detections = [event(n, "exit", -n, exit_code=2, ip="10.0.0.1", received_at=at(weeks=n)) for n in range(3)]
     data_dir = inputs(monitor_events=detections * 2)
@@ -85,6 +93,17 @@ def test_replayed_loads_of_detections_count_once(spark, inputs, outputs):
         blocked = blocked_ip_upsert(spark, data_dir, outputs.folder)
         assert_same_rows(blocked, [("10.0.0.1", at(minutes=-2), at(), 3, "north", None)])
 
+    later_that_week = detections[2] | {"event_id": 3, "received_at": at(weeks=2, microseconds=1)}
+    blocked = blocked_ip_upsert(spark, inputs(monitor_events=[detections[2], later_that_week]), outputs.folder)
+    assert_same_rows(blocked.select("detections"), [[4]])
+
+
+def test_url_sketches_outlive_the_results_they_were_made_from(spark, tmp_path, outputs):
+    monday = write_tables(tmp_path / "monday", page_fetches=[fetch(1), fetch(2, f"{SITE}/once")])
+    tuesday = write_tables(tmp_path / "tuesday", page_fetches=[fetch(1), fetch(3, fetched_at=at(days=1))])
+    approx_urls_per_domain(spark, monday, outputs.folder)
+    assert_same_rows(approx_urls_per_domain(spark, tuesday, outputs.folder), [("a.example", 2, 2)])
+
 
 def test_an_iteration_stopped_in_every_stage_ends_like_an_unbroken_one(spark, crawl, outputs):
     stops = [

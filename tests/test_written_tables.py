@@ -11,11 +11,22 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import checkpoint, cloud_page, event, fetch, response, sitemap, stored
+from tests.support.rows import checkpoint, cloud_page, event, fetch, response, seed_list, sitemap, stored
 from tests.support.tables import at, frame
 from webcorpus.functions.urls import DomainPatterns
 from webcorpus.operators.metrics import Alarm
-from webcorpus.plans import executions, fleet, monitoring, pages, profiling, results, seeds, sitemaps, storage, wordpress
+from webcorpus.plans import (
+    executions,
+    fleet,
+    monitoring,
+    pages,
+    profiling,
+    results,
+    seeds,
+    sitemaps,
+    storage,
+    wordpress,
+)
 from webcorpus.sources.dataset import ResultStore
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.raw_files import read_seed_lists
@@ -34,8 +45,7 @@ def csv_lines(outputs: Outputs, table: str, label: str) -> list[dict]:
 
 def test_seed_ingest_splits_quarantines_and_replaces_its_output(spark, inputs, outputs):
     lines = ["url,domain,hidden", "https://a.example/,,true", "https://b.example/,,", "nowhere,,", "", "a,b"]
-    rows = [{"list_id": 7, "line_no": no, "execution_id": 1, "csv_line": line} for no, line in enumerate(lines, 1)]
-    data_dir = inputs(url_lists=rows)
+    data_dir = inputs(url_lists=seed_list(*lines))
     for _ in range(2):
         seeds.seed_list_ingest(spark, data_dir, outputs.folder)
     assert_same_rows(folder(outputs, "seeds", "hidden").select("url_key"), [["https://a.example/"]])
@@ -161,7 +171,11 @@ def test_notices_and_requests_are_written_apart(spark, inputs, outputs):
     request = {"started_at": at(), "input_json": '{"notifications_enabled": true}', "settings_json": "{}"}
     data_dir = inputs(
         crawl_executions=[{"execution_id": 1, "clusters_env": " ", **request}, {"execution_id": 2, **request}],
-        stage_checkpoints=[checkpoint(1, "a", "RUNNING"), checkpoint(2, "a", "SUCCEEDED"), checkpoint(3, "b", "FAILED")],
+        stage_checkpoints=[
+            checkpoint(1, "a", "RUNNING"),
+            checkpoint(2, "a", "SUCCEEDED"),
+            checkpoint(3, "b", "FAILED"),
+        ],
     )
     for job in (executions.stage_notices, executions.execution_request_validation, executions.execution_resume_points):
         job(spark, data_dir, outputs.folder)
@@ -189,7 +203,8 @@ def test_alarms_that_cannot_be_evaluated_are_refused(definition):
 
 
 def test_cleanup_reports_totals_leftovers_and_confirmations(spark, inputs, outputs):
-    listed = [("a/1", "before", 5), ("a/2", "before", 7), ("b/1", "before", 1), ("a/2", "after", 7), ("a/3", "after", 2)]
+    listed = [("a/1", "before", 5), ("a/2", "before", 7), ("b/1", "before", 1)]
+    listed += [("a/2", "after", 7), ("a/3", "after", 2)]
     data_dir = inputs(
         crawl_executions=[{"execution_id": 1, "input_json": '{"s3_deletion_config": {"folders": ["a/", "b/"]}}'}],
         stage_checkpoints=[checkpoint(0, "schedule_s3_deletion", "SUCCEEDED")],

@@ -105,7 +105,8 @@ def confirmations(verdicts: DataFrame) -> DataFrame:
     """One record per execution that sums up its `folder_verdicts`."""
     totals = (F.sum(name).alias(name) for name in ("planned", "remaining", "appeared", "bytes_left"))
     # Verdicts sort from best to worst: clean, not_clean, unchecked.
-    return verdicts.groupBy("execution_id").agg(F.count("*").alias("folders"), *totals, F.max("verdict").alias("verdict"))
+    worst = F.max("verdict").alias("verdict")
+    return verdicts.groupBy("execution_id").agg(F.count("*").alias("folders"), *totals, worst)
 
 
 def usage_by_folder(listings: DataFrame, executions: DataFrame) -> DataFrame:

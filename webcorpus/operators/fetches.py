@@ -100,12 +100,11 @@ def content_groups(fetches: DataFrame) -> DataFrame:
     return (
         fetched_pages(fetches)
         .where(F.col("html") != "")
-        .select(F.sha2("html", 256).alias("content_sha256"), "fetch_id", "url", "domain")
-        .distinct()
+        .withColumn("content_sha256", F.sha2("html", 256))
         .groupBy("content_sha256")
         .agg(
             F.min("fetch_id").alias("kept_fetch_id"),
-            F.count("*").alias("copies"),
+            F.count_distinct("fetch_id").alias("copies"),
             F.count_distinct("url").alias("urls"),
             F.count_distinct("domain").alias("domains"),
         )
@@ -115,7 +114,7 @@ def content_groups(fetches: DataFrame) -> DataFrame:
 def kept_fetches(fetches: DataFrame, groups: DataFrame) -> DataFrame:
     """The fetch that each of the `content_groups` keeps, with all its columns."""
     kept = groups.select(F.col("kept_fetch_id").alias("fetch_id"))
-    return fetched_pages(fetches).dropDuplicates(["fetch_id"]).join(kept, "fetch_id")
+    return fetched_pages(fetches).dropDuplicates(["fetch_id"]).join(kept, "fetch_id", "left_semi")
 
 
 def daily_url_sketches(fetches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
@@ -124,6 +123,11 @@ def daily_url_sketches(fetches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame
     return days.agg(F.hll_sketch_agg("url_key", bits).alias("sketch"))
 
 
+def combine_sketches(sketches: DataFrame) -> DataFrame:
+    """Reduce `daily_url_sketches` of several runs to one per host and day. Fetches that they share count once."""
+    return sketches.groupBy("host", "crawl_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def urls_from_sketches(sketches: DataFrame) -> DataFrame:
     """Per host: its days and an estimate of its distinct URL keys, from any selection of daily sketches."""
     return sketches.groupBy("host").agg(

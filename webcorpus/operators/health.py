@@ -110,7 +110,7 @@ def health_errors(probes: DataFrame, components: Sequence[str] = CORE_COMPONENTS
     """The error messages of each probe, numbered in the order in which the checks run."""
 
     def group_errors(group: Column) -> Column:
-        texts = F.transform(or_empty(group["issues"]), lambda issue: F.coalesce(issue["message"], F.lit("Unknown issue")))
+        texts = F.transform(or_empty(group["issues"]["message"]), lambda text: F.coalesce(text, F.lit("Unknown issue")))
         return F.transform(texts, lambda text: _message("Node group %s: %s", group["name"], text))
 
     status, auth_code = F.col("status"), F.col("auth.exit_code")

@@ -132,7 +132,8 @@ def leftover_resources(pages: DataFrame, executions: DataFrame) -> DataFrame:
     clusters = F.array_distinct(tags.cluster_ties("tags")["cluster_name"]).alias("clusters")
     mentions = resource_mentions(pages, TEARDOWN_KINDS).select(*resource, *order, "state", clusters)
     terminated = (F.col("resource_kind") == "instance") & or_false(F.col("state") == "terminated")
-    left = latest_per_key(mentions, resource, order).where(~terminated).withColumn("cluster_name", F.explode("clusters"))
+    last_mentions = latest_per_key(mentions, resource, order)
+    left = last_mentions.where(~terminated).withColumn("cluster_name", F.explode("clusters"))
     own_clusters = workspaces(executions).select("execution_id", F.col("cluster.name").alias("cluster_name"))
     return lookup_join(left, own_clusters, ["execution_id", "cluster_name"], "left_semi").select(
         "execution_id", "cluster_name", "resource_kind", "resource_id", "state"

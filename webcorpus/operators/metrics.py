@@ -135,7 +135,7 @@ def first_and_last_times(events: DataFrame) -> DataFrame:
 
 
 def cluster_gauges(ends: DataFrame, lives: DataFrame) -> DataFrame:
-    """Only the gauges of `cluster_metrics`, for which a cluster's `first_and_last_times` can stand in for its events."""
+    """Only the gauges of `cluster_metrics`, which need no more of the events than `first_and_last_times`."""
     periods = ends.select("cluster_name", period_of("ts", METRIC_PERIOD).alias("period"))
     return cluster_metrics(periods.withColumns(dict.fromkeys(COUNTERS, F.lit(0))), lives).drop(*COUNTERS)
 

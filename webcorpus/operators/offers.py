@@ -57,7 +57,8 @@ def matching_offers(
         offers = offers.where(requirement.is_met())
     candidates = (
         offers.where(F.col("InstanceType").isNotNull())
-        .groupBy("execution_id", F.col("Zone").alias("zone"), F.col("InstanceType").alias("instance_type"), "Architecture")
+        .withColumnsRenamed({"Zone": "zone", "InstanceType": "instance_type"})
+        .groupBy("execution_id", "zone", "instance_type", "Architecture")
         .agg(F.count("*").alias("offers"), F.min(plain_decimal("Price")).alias("price"))
     )
     zones = workspaces(executions).select(
@@ -72,7 +73,8 @@ def matching_offers(
     return (
         lookup_join(candidates, zones, ["execution_id", "zone"], "inner")
         .where(F.array_contains("pool.architectures", F.col("Architecture")))
-        .where(admitted("instance-families", family_and_size[0]) & admitted("instance-sizes", F.get(family_and_size, 1)))
+        .where(admitted("instance-families", family_and_size[0]))
+        .where(admitted("instance-sizes", F.get(family_and_size, 1)))
         .groupBy("execution_id", "workspace", "zone", "instance_type")
         .agg(F.sum("offers").alias("offers"), F.min("price").alias("price"))
     )

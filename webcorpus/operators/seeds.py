@@ -79,7 +79,7 @@ def _with_stored(keyed: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _not_stored(keyed: DataFrame, pages: DataFrame) -> DataFrame:
-    """No anti join: Spark would move it below the aggregate that made the keys distinct, where they can be hot."""
+    """No anti join, which Spark would move in front of the step that makes the keys, and so compute them twice."""
     return _with_stored(keyed, pages).where(F.col("stored").isNull()).drop("stored")
 
 

@@ -12,12 +12,13 @@ _SAMPLE_ROWS_PER_CELL = 64
 _MAX_BITS = 12
 
 
-def _cell_boundaries(rows: DataFrame, columns: Sequence[str], key: str, cells: int) -> list[Column]:
+def _cell_boundaries(rows: DataFrame, columns: Sequence[str], cells: int) -> list[Column]:
     """Per column, a constant array of the `cells` - 1 values that cut it into equally filled cells.
 
     They come from a sample of fixed size. It only decides where the cuts fall; every row is placed afterwards.
     """
-    sample = rows.select(key, *columns).orderBy(F.xxhash64(key)).limit(cells * _SAMPLE_ROWS_PER_CELL)
+    sample_size = cells * _SAMPLE_ROWS_PER_CELL
+    sample = rows.select(*columns).sample(sample_size / max(rows.count(), sample_size), seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
 
     def cuts(values: str) -> Column:
@@ -57,7 +58,7 @@ def cluster_in_zorder(
     identical values can span files. Rows are first grouped by the table's partition columns, `within`.
     """
     bits = min(-(-files.bit_length() // len(columns)) + 3, _MAX_BITS, 62 // len(columns))
-    boundaries = _cell_boundaries(rows, columns, key, 1 << bits)
+    boundaries = _cell_boundaries(rows, columns, 1 << bits)
     cells = {f"_cell_{name}": _cell(F.col(name), cuts, bits) for name, cuts in zip(columns, boundaries)}
     order = [*within, "_z", key]
     return (

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcorpus.functions.times import week_of
+from webcorpus.functions.times import as_instant, week_of
 from webcorpus.operators import abuse, events, heartbeats, metrics
-from webcorpus.sources.outputs import Outputs, distinct_partitions
+from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table
-from webcorpus.sources.versioned import Batch, VersionedTable
+from webcorpus.sources.versioned import Batch
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +69,21 @@ def monitor_alarms(
     return breaches
 
 
-def merge_blocked_ips(table: VersionedTable, load: DataFrame, batch: Batch | None) -> None:
-    """Add a load of events to the table of blocked addresses, unless that batch is in it already."""
-    if not table.has_applied(batch):
-        known = [table.read()] if table.exists() else []
-        table.replace(abuse.blocked_ips(load, *known), batch=batch)
-
-
 def blocked_ip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge detections into `blocked_ips`, one load per week of arrival. Weeks that are in the table are skipped."""
-    table = Outputs(spark, output).table("blocked_ips")
-    flagged = abuse.address_detections(_events(spark, data_dir))
-    detections = materialize(flagged.withColumn("week", week_of("received_at")))
-    for monday in distinct_partitions(detections, "week"):
-        merge_blocked_ips(table, detections.where(F.col("week") == monday), Batch("weekly", monday.toordinal()))
+    """Merge detections into `blocked_ips`, one load per week of arrival.
+
+    The table remembers the last arrival that it holds, so a later run counts only what has come since.
+    """
+    table, arrival = Outputs(spark, output).table("blocked_ips"), F.unix_micros(as_instant("received_at"))
+    detections = materialize(abuse.address_detections(_events(spark, data_dir)))
+    week_ends = detections.groupBy(week_of("received_at")).agg(F.max(arrival).alias("last_arrival"))
+    for batch in sorted(Batch("arrivals", week["last_arrival"]) for week in week_ends.collect()):
+        load = detections.where(arrival <= batch.number)
+        if not table.exists():
+            table.replace(abuse.blocked_ips(load), batch=batch)
+        elif not table.has_applied(batch):
+            unseen = load.where(arrival > table.last_batch(batch.writer))
+            table.replace(abuse.blocked_ips(unseen, table.read()), batch=batch)
     blocked = table.read() if table.exists() else abuse.blocked_ips(detections)
     return blocked.select("ip", "first_seen", "last_seen", "detections", "last_cluster", "last_node")
 

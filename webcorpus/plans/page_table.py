@@ -18,9 +18,14 @@ ZORDER_FILE_BYTES = 256 << 20
 TRAINING_CUTOFF = date(2025, 3, 28)
 
 
+def _merged_bytes(spark: SparkSession, data_dir: str) -> int:
+    """An upper bound on the size of the page table after a merge."""
+    return table_bytes(spark, data_dir, "stored_pages") + table_bytes(spark, data_dir, "page_fetches")
+
+
 def open_page_store(spark: SparkSession, data_dir: str, outputs: Outputs, version: int | None = None) -> PageStore:
     """The `pages` table of an output folder, which starts from `stored_pages`."""
-    buckets = buckets_for(table_bytes(spark, data_dir, "stored_pages") + table_bytes(spark, data_dir, "page_fetches"))
+    buckets = buckets_for(_merged_bytes(spark, data_dir))
     return PageStore(spark, outputs.path("pages"), read_table(spark, data_dir, "stored_pages"), buckets, version)
 
 
@@ -38,11 +43,22 @@ def merge_results(results: DataFrame, store: PageStore, outputs: Outputs, batch:
     return merged
 
 
-def crawl_results_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the newest usable fetch of each URL into the page table. Writes a new version of `pages`."""
+def _zorder_files(table_size: int) -> int:
+    return max(MIN_ZORDER_FILES, table_size // ZORDER_FILE_BYTES)
+
+
+def crawl_results_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, optimize: bool = False
+) -> DataFrame:
+    """Merge the newest usable fetch of each URL into the page table. Writes a new version of `pages`.
+
+    Its files are sorted by domain and time. With `optimize`, a further version puts them in Z-order.
+    """
     outputs = Outputs(spark, output)
     store = open_page_store(spark, data_dir, outputs)
     merged = merge_results(read_table(spark, data_dir, "page_fetches"), store, outputs)
+    if optimize:
+        store.optimize(_zorder_files(_merged_bytes(spark, data_dir)))
     return merged.select("url_key", "op", "fetch_id", "domain", "hidden", "fetched_at", html_chars())
 
 
@@ -53,19 +69,22 @@ def upsert_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge results into `pages` week by week, one version each. A restart goes on with the first missing week."""
+    """Merge results into `pages` week by week, one version each.
+
+    A week is known by its number of rows, so a later run merges only the weeks that are missing or have grown.
+    """
     store = open_page_store(spark, data_dir, Outputs(spark, output))
     results = read_table(spark, data_dir, "page_fetches")
     weeks = (
         fetches.usable_fetches(results)
         .groupBy(week_of("fetched_at").alias("monday"))
-        .agg(F.collect_set(store.bucket_of("host")))
+        .agg(F.count("*"), F.collect_set(store.bucket_of("host")))
     )
     fetched_at = F.col("fetched_at")
-    for monday, touched in sorted(weeks.collect()):
+    for monday, rows, touched in sorted(weeks.collect()):
         # A range on the raw column reaches the Parquet reader, which skips the other weeks' row groups.
         in_week = (fetched_at >= midnight(monday)) & (fetched_at < midnight(monday + timedelta(weeks=1)))
-        store.merge(results.where(in_week), Batch("weekly", monday.toordinal()), touched)
+        store.merge(results.where(in_week), Batch(f"week of {monday}", rows), touched)
     return store.read().select(
         "url_key", "fetch_id", "fetched_at", html_chars(), "changes", week_of("changed_at").alias("last_changed_week")
     )
@@ -75,7 +94,7 @@ def page_store_zorder(
     spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Rewrite the stored pages in Z-order of domain and time, and show each row's file. Writes `zordered_pages`."""
-    files = files or max(MIN_ZORDER_FILES, table_bytes(spark, data_dir, "stored_pages") // ZORDER_FILE_BYTES)
+    files = files or _zorder_files(table_bytes(spark, data_dir, "stored_pages"))
     clustered = zorder.cluster_in_zorder(read_table(spark, data_dir, "stored_pages"), CLUSTER_COLUMNS, "url_key", files)
     written = Outputs(spark, output).publish("zordered_pages", clustered)
     file_no = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")

@@ -1,6 +1,7 @@
 """Jobs that deduplicate, filter and store raw crawl results."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from webcorpus.functions.basics import or_zero
 from webcorpus.operators import abuse, fetches
 from webcorpus.operators.frames import latest_per_key, literal_rows, lookup_join, stack
+from webcorpus.session import side_by_side
 from webcorpus.sources.dataset import ENVIRONMENTS, UNKNOWN_ENVIRONMENT, ResultStore, domain_groups_for
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.schemas import SCHEMAS
@@ -49,8 +51,9 @@ def crawl_dedup_metrics(
 ) -> DataFrame:
     """Deduplicate the results on each set of columns and compare the metrics. Writes one `by_<columns>` table each."""
     outputs, source = Outputs(spark, output), table_path(data_dir, "page_fetches")
-    metrics = [deduplicate_results(spark, source, outputs.path("_".join(["by", *keys])), keys) for keys in column_sets]
-    return literal_rows(spark, metrics, DEDUP_METRICS)
+    targets = {outputs.path("_".join(["by", *keys])): keys for keys in column_sets}
+    runs = (partial(deduplicate_results, spark, source, target, keys) for target, keys in targets.items())
+    return literal_rows(spark, side_by_side(spark, runs), DEDUP_METRICS)
 
 
 def content_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,8 +79,8 @@ def partitioned_results_write(spark: SparkSession, data_dir: str, output: str |
     results = read_table(spark, data_dir, "page_fetches").dropDuplicates(["fetch_id"])
     labelled = lookup_join(results, known.select("execution_id", "env"), ["execution_id"])
     with cached(labelled.fillna({"env": UNKNOWN_ENVIRONMENT})) as rows:
-        for env, store in stores.items():
-            store.write(rows.where(F.col("env") == env).select(*results.columns))
+        shares = {env: rows.where(F.col("env") == env).select(*results.columns) for env in stores}
+        side_by_side(spark, (partial(store.write, shares[env]) for env, store in stores.items()))
     written = [
         store.read().withColumns({"env": F.lit(env), "file": F.input_file_name()}) for env, store in stores.items()
     ]

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY execution_id, workspace, command_name ORDER BY started_at, run_id) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY execution_id, workspace, command_name ORDER BY started_at, run_id) AS place
     FROM tool_runs
 )
 SELECT run_id, lead(run_id) OVER series AS next_run_id,

@@ -13,7 +13,9 @@ listed AS (
     FROM scheduled
 )
 SELECT DISTINCT execution_id, json_extract_string(entry, '$') AS folder,
-       scheduled_at + to_seconds(if(json_type(deletion) LIKE '%BIGINT', try_cast(deletion AS bigint), 86400)) AS delete_at,
-       scheduled_at + to_seconds(if(json_type(checking) LIKE '%BIGINT', try_cast(checking AS bigint), 86520)) AS check_at
+       scheduled_at + to_seconds(if(json_type(deletion) LIKE '%BIGINT', try_cast(deletion AS bigint), 86400))
+       AS delete_at,
+       scheduled_at + to_seconds(if(json_type(checking) LIKE '%BIGINT', try_cast(checking AS bigint), 86520))
+       AS check_at
 FROM listed
 WHERE json_type(entry) = 'VARCHAR' AND json_extract_string(entry, '$') <> ''

@@ -4,6 +4,7 @@ WITH lines AS (
     FROM tool_runs
     WHERE command_name = 'state list' AND exit_code = 0
 )
-SELECT *, [word FOR word IN ['helm_release', 'kubectl_manifest', 'kubernetes_'] IF contains(address, word)][1] AS matched
+SELECT *,
+       [word FOR word IN ['helm_release', 'kubectl_manifest', 'kubernetes_'] IF contains(address, word)][1] AS matched
 FROM lines
 WHERE matched IS NOT NULL

@@ -2,7 +2,8 @@
 -- uses: distinct_events
 WITH placed AS (SELECT *, time_bucket(INTERVAL 10 MINUTE, ts) AS period_start FROM distinct_events),
 grid AS (
-    SELECT cluster_name, unnest(generate_series(min(period_start), max(period_start), INTERVAL 10 MINUTE)) AS period_start
+    SELECT cluster_name,
+           unnest(generate_series(min(period_start), max(period_start), INTERVAL 10 MINUTE)) AS period_start
     FROM placed GROUP BY cluster_name
 )
 SELECT cluster_name, period_start, count(*) FILTER (kind = 'heartbeat') AS heartbeats,

@@ -31,6 +31,8 @@ def robots_allowed_urls(spark: SparkSession, data_dir: str, agent: str = robots.
 
 
 def approx_urls_per_domain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each host's distinct URLs by merging daily sketches. Writes `url_sketches`."""
+    """Estimate each host's distinct URLs from daily sketches. Adds to `url_sketches`, which outlive the raw results."""
+    table = Outputs(spark, output).table("url_sketches")
     sketches = fetches.daily_url_sketches(read_table(spark, data_dir, "page_fetches"))
-    return fetches.urls_from_sketches(Outputs(spark, output).publish("url_sketches", sketches))
+    table.replace(fetches.combine_sketches(sketches.unionByName(table.read())) if table.exists() else sketches)
+    return fetches.urls_from_sketches(table.read())

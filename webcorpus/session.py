@@ -1,7 +1,10 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -34,3 +37,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def in_background(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> Iterator[list[Future]]:
+    """Run Spark actions while the `with` block runs others, so that the last tasks of one leave no cores idle.
+
+    The block ends when all have ended, and fails if one of them did. They belong to the caller's job group.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield running
+        for action in running:
+            action.result()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions at the same time and return their results."""
+    with in_background(spark, actions) as running:
+        return [action.result() for action in running]

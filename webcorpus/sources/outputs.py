@@ -1,14 +1,14 @@
 """The tables that a job writes."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
+from webcorpus.session import in_background
 from webcorpus.sources.scratch import scratch_folder
 from webcorpus.sources.versioned import VersionedTable
 
@@ -55,18 +55,9 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
-    @contextmanager
-    def publishing(self, **tables: DataFrame) -> Iterator[None]:
-        """Publish tables while the `with` block runs other Spark jobs, so that neither leaves the cluster idle.
-
-        The block ends when all of them are published, and fails if one of them does.
-        """
-        in_callers_job_group = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(in_callers_job_group(self.table(name).replace), rows) for name, rows in tables.items()]
-            yield
-            for write in writes:
-                write.result()
+    def publishing(self, **tables: DataFrame) -> AbstractContextManager:
+        """Publish tables in the background of a `with` block, which ends when they are all published."""
+        return in_background(self.spark, (partial(self.table(name).replace, rows) for name, rows in tables.items()))
 
     def publish_apart(self, name: str, rows: DataFrame, **label: Column) -> DataFrame:
         """Like `publish`, with a separate folder for each of the few values of a label. It takes one pass."""
@@ -77,11 +68,12 @@ class Outputs:
     def publish_seed_lists(self, name: str, seeds: DataFrame, groups: int = SEED_FILE_GROUPS) -> VersionedTable:
         """Write `url`, `domain` and `hidden` as CSV seed lists for the crawler, hidden and visible ones apart.
 
-        A folder per domain would mean millions of folders. Each domain belongs to one of `groups` folders instead,
-        and its lines stand together in the files.
+        A folder per domain would mean millions of folders. Each domain belongs to one of `groups` folders instead.
+        Its lines stand together in one file or, if they are many, in a run of consecutive files.
         """
         layout = {"visibility": visibility(), "domain_group": hash_bucket("domain", groups)}
-        lines = arrange_files(seeds.select("url", "domain", "hidden").withColumns(layout), [*layout], ["domain", "url"])
+        order = [*layout, "domain", "url"]
+        lines = seeds.select("url", "domain", "hidden").withColumns(layout).repartitionByRange(*order)
         table = self.table(name)
-        table.replace(lines, [*layout], file_format="csv")
+        table.replace(lines.sortWithinPartitions(*order), [*layout], file_format="csv")
         return table

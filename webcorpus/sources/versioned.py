@@ -77,9 +77,14 @@ class VersionedTable:
         """Whether anything has been published."""
         return self.version.number > 0
 
+    def last_batch(self, writer: str) -> int | None:
+        """The number of a writer's last batch in the table, if it has one."""
+        return self.version.batches.get(writer)
+
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a batch is already in the table, so that replaying it must be skipped."""
-        return batch is not None and self.version.batches.get(batch.writer, batch.number - 1) >= batch.number
+        last = self.last_batch(batch.writer) if batch else None
+        return last is not None and batch.number <= last
 
     def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
         """The folders that hold the table, or some partitions of it, for tools that read the files directly."""
@@ -118,7 +123,9 @@ class VersionedTable:
         """Publish the table with `rows` added."""
         self._publish(rows, partition_by, self.version.partitions, add_to_kept=True, **details)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable = (), **details) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable = (), **details
+    ) -> None:
         """Publish `rows` in place of the partitions that they fall into and those in `emptied`. The rest stay."""
         dropped = set(map(str, emptied))
         held = self.version.partitions

@@ -1,7 +1,8 @@
 -- uses: distinct_events
 WITH placed AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) AS period_start FROM distinct_events),
 grid AS (
-    SELECT cluster_name, unnest(generate_series(min(period_start), max(period_start), INTERVAL 5 MINUTE)) AS period_start
+    SELECT cluster_name,
+           unnest(generate_series(min(period_start), max(period_start), INTERVAL 5 MINUTE)) AS period_start
     FROM placed GROUP BY cluster_name
 ),
 counters AS (
@@ -16,7 +17,8 @@ lives AS (
     FROM placed WHERE node IS NOT NULL GROUP BY ALL
 ),
 gauges AS (
-    SELECT g.cluster_name, period_start, count(node) AS nodes, count(*) FILTER (tainted <= period_start) AS nodes_tainted
+    SELECT g.cluster_name, period_start,
+           count(node) AS nodes, count(*) FILTER (tainted <= period_start) AS nodes_tainted
     FROM grid g LEFT JOIN lives l ON l.cluster_name = g.cluster_name AND seen <= period_start AND period_start < down
     GROUP BY ALL
 )
