@@ -56,6 +56,12 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(apply):
     assert apply(lambda href: urls.resolve_link(F.lit("http://a/b/c/d;p?q"), href), resolved) == resolved
 
 
+def test_a_huge_link_resolves_if_its_segments_cancel_out(apply):
+    down, up = "x/" * 200_000, "../" * 200_000
+    resolved = apply(lambda href: urls.resolve_link(F.lit("http://a/b/"), href), [f"{down}{up}g", f"{down}../g"])
+    assert list(resolved.values()) == ["http://a/b/g", None]
+
+
 def test_domain_patterns_match_whole_hosts_literally(apply):
     patterns = urls.DomainPatterns(include=["*.Example", "a+b.test"], exclude=["ads.*"])
     verdicts = {

@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.brute_force import MODELS
 from tests.support.compare import assert_same_rows
 from tests.support.plans import as_if_large
-from tests.support.rows import fetch, stored
-from tests.support.tables import at, frame
+from tests.support.rows import fetch, response, stored
+from tests.support.tables import Tables, at, frame
 from webcorpus.operators import abuse, graph, profile
 from webcorpus.operators.fetches import exclude_listed_domains
 from webcorpus.operators.ordered import SlicedGroups, top_per_group
+from webcorpus.operators.robots import host_policies
 from webcorpus.operators.zorder import cluster_in_zorder
 from webcorpus.plans.page_table import url_change_model
+from webcorpus.plans.urls import robots_allowed_urls
 
 
 @pytest.fixture
@@ -117,6 +120,26 @@ def test_a_table_without_numbers_is_described_as_text(spark):
     assert_same_rows(profile.describe(rows), [("flag", 3, 2, "true", 2), ("note", 0, 0, None, 0)])
 
 
+def test_a_robots_file_with_many_rules_is_looked_up_by_prefix_with_the_same_verdicts(spark, inputs):
+    random = Random(2)
+
+    def path(letters: str, longest: int) -> str:
+        return "/" + "".join(random.choices(letters, k=random.randint(2, longest)))
+
+    rules = [f"{random.choice(['Allow', 'Disallow'])}: {path('aabbéé//*$', 6)}" for _ in range(300)]
+    robots_file = response(1, "robots", "\n".join(["User-agent: *", "Disallow: *bbb$", *rules]))
+    fetches = [fetch(number, "https://a.example" + path("abcé/", 7)) for number in range(400)]
+    data_dir = inputs(site_fetches=[robots_file], page_fetches=fetches)
+    assert host_policies(frame(spark, "site_fetches", [robots_file])).count() > 100
+    assert_same_rows(robots_allowed_urls(spark, data_dir), MODELS["robots_allowed_urls"](Tables(data_dir)))
+
+
+def test_json_is_flattened_to_any_depth(spark):
+    documents = frame(spark, "id int, body string", [(1, '{"a":' * 2000 + "7" + "}" * 2000)])
+    leaves = profile.leaf_rows(profile.parse_documents(documents, "id", "body"))
+    assert_same_rows(leaves.select("path", "number_value"), [(".".join("a" * 2000), 7.0)])
+
+
 def test_a_block_list_removes_domains_with_their_subdomains(spark):
     rows = frame(spark, "domain string", [("a.example",), ("www.a.example",), ("aa.example",), (None,)])
     listed = frame(spark, "domain string", [("A.example",), ("a.example",), (None,)])

@@ -106,23 +106,21 @@ def _leaf(path: str, value: object) -> tuple:
     return path, "null", None, None, None
 
 
-def _gather_leaves(members: tuple, prefix: str, leaves: dict[str, object]) -> None:
-    for key, value in members:
-        if isinstance(value, tuple):
-            _gather_leaves(value, f"{prefix}{key}.", leaves)
-        else:
-            leaves[_storable(prefix + key)] = value
-
-
 def _leaves(text: str | None) -> list[tuple] | None:
-    leaves: dict[str, object] = {}
+    """Objects are read as tuples of pairs, which keeps their order and their repeated keys."""
     try:
         document = json.loads(text or "", object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant)
-        if not isinstance(document, tuple):
-            return None
-        _gather_leaves(document, "", leaves)
     except (ValueError, RecursionError):
         return None
+    if not isinstance(document, tuple):
+        return None
+    leaves, to_visit = {}, list(reversed(document))
+    while to_visit:
+        path, value = to_visit.pop()
+        if isinstance(value, tuple):
+            to_visit.extend((f"{path}.{key}", member) for key, member in reversed(value))
+        else:
+            leaves[_storable(path)] = value
     return [_leaf(path, value) for path, value in leaves.items()]
 
 

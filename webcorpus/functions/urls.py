@@ -93,17 +93,27 @@ def first_path_segment(key: ColumnOrName) -> Column:
 
 
 def _without_dot_segments(url: Column) -> Column:
-    """Resolve the `.` and `..` segments in the path of an absolute URL."""
+    """Resolve the `.` and `..` segments of an absolute URL; null if the path stays far too long to be valid.
+
+    The segments are walked from the last, counting the `..` that have yet to cancel one.
+    """
+
+    def walked(pending: Column, path: Column) -> Column:
+        return F.struct(pending.alias("pending"), path.alias("path"))
+
+    def step(so_far: Column, segment: Column) -> Column:
+        pending, path = so_far["pending"], so_far["path"]
+        return (
+            F.when(segment == "/.", so_far)
+            .when(segment == "/..", walked(pending + 1, path))
+            .when(pending > 0, walked(pending - 1, path))
+            .when(F.length(path) <= MAX_URL_CHARS, walked(pending, F.concat(segment, path)))
+        )
+
     origin, path, rest = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*+"), 0)
-    kept = F.aggregate(
-        segments,
-        F.array().cast("array<string>"),
-        lambda walked, segment: F.when(segment == "/.", walked)
-        .when(segment == "/..", F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(0))))
-        .otherwise(F.array_append(walked, segment)),
-    )
-    return F.when(url.rlike(_DOT_SEGMENT), F.concat(origin, F.array_join(kept, ""), rest)).otherwise(url)
+    resolved = F.aggregate(F.reverse(segments), walked(F.lit(0), F.lit("")), step)["path"]
+    return F.when(url.rlike(_DOT_SEGMENT), F.concat(origin, resolved, rest)).otherwise(url)
 
 
 def resolve_link(base: ColumnOrName, href: ColumnOrName) -> Column:

@@ -1,6 +1,9 @@
-"""robots.txt files among the `site_fetches`: their rules, and what they allow (RFC 9309)."""
+"""robots.txt files among the `site_fetches`: their rules, and what they allow (RFC 9309).
 
-from pyspark.sql import Column, DataFrame, Window
+Every window and every collected list here spans one file, so it is no larger than the input row that it came from.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from webcorpus.functions import urls
@@ -15,6 +18,8 @@ RULES = ("allow", "disallow")
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 # Stands for the end of a path on both sides of a match. Neither a URL nor a rule can contain it.
 _END = "\n"
+# Up to this many rules, trying each is cheaper than looking them up.
+_FEW_RULES = 100
 
 
 def robots_files(responses: DataFrame) -> DataFrame:
@@ -22,14 +27,18 @@ def robots_files(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("kind") == "robots") & is_ok()).select("response_id", "domain", "fetched_at", "body")
 
 
+def _in_file(*within: str) -> WindowSpec:
+    return Window.partitionBy("domain", "response_id", *within)
+
+
 def _directives(files: DataFrame) -> DataFrame:
-    """The known lines of distinct files, each with the `agents` of its group. Windows span only one file."""
+    """The known lines of distinct files, each with its `group` and, if it names one, its lower-case `agent`."""
     text = F.regexp_replace("body", rf"\A{_BYTE_ORDER_MARK}", "")
     lines = explode_numbered(files, text_lines(text), "line_no", "line", keep=["response_id", "domain"])
     parts = F.split(F.substring_index("line", "#", 1), ":", 2)
     directive = F.col("directive")
     is_agent = directive == "user-agent"
-    so_far = Window.partitionBy("domain", "response_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _in_file().orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         lines.where(F.size(parts) == 2)
         .withColumns({"directive": F.lower(trim_blanks(parts[0])), "value": trim_blanks(F.get(parts, 1))})
@@ -37,21 +46,19 @@ def _directives(files: DataFrame) -> DataFrame:
         # Agent lines with no rule between them have seen equally many rules, so that count names their group.
         .withColumn("rules_seen", F.count_if(directive.isin(*RULES)).over(so_far))
         .withColumn("group", F.max(F.when(is_agent, F.col("rules_seen"))).over(so_far))
-        .withColumn(
-            "agents",
-            F.collect_set(F.when(is_agent, F.lower("value"))).over(
-                Window.partitionBy("domain", "response_id", "group")
-            ),
-        )
+        .withColumn("agent", F.when(is_agent, F.lower("value")))
     )
 
 
 def robots_rules(responses: DataFrame) -> DataFrame:
     """One row per non-empty rule and agent of its group, and one per announced sitemap."""
+    stated = F.when(F.col("agent").isNull() & (F.col("value") != ""), F.struct("line_no", "directive", "value"))
     agents = F.when(F.col("directive") == "sitemap", F.array(F.lit(ANY_AGENT))).otherwise(F.col("agents"))
     return (
         _directives(robots_files(responses).dropDuplicates(["response_id"]))
-        .where((F.col("directive") != "user-agent") & (F.col("value") != ""))
+        .groupBy("domain", "response_id", "group")
+        .agg(F.collect_set("agent").alias("agents"), F.collect_list(stated).alias("lines"))
+        .select("response_id", "domain", "agents", F.inline("lines"))
         .select("response_id", "line_no", F.explode(agents).alias("agent"), "domain", "directive", "value")
     )
 
@@ -62,24 +69,27 @@ def announced_sitemaps(rules: DataFrame) -> DataFrame:
 
 
 def host_policies(responses: DataFrame, agent: str = CRAWLER_AGENT) -> DataFrame:
-    """Per host, the `rules` of its latest file that bind the agent: its own groups, or else those of `*`.
+    """The `rules` of each host's latest file that bind the agent: its own groups, or else those of `*`.
 
-    A rule is `struct<length, allow, pieces>`, the pieces being the literal parts between its wildcards. All rules
-    of a host come from one file, so the array is no larger than one input row.
+    A rule is `struct<length, allow, pieces>`, the pieces being the literal parts between its wildcards. There is one
+    row per `host` and `prefix`: a host with many rules files each under its first piece, any other under "".
     """
-    value = F.col("value")
-    rule = F.when(
-        F.col("directive").isin(*RULES) & (value != ""),
-        F.struct(
-            F.length(value).alias("length"),
-            (F.col("directive") == "allow").alias("allow"),
-            F.split(F.regexp_replace(value, r"\$\z", _END), r"\*").alias("pieces"),
-        ),
+    value, own_name = F.col("value"), agent.lower()
+
+    def is_named(name: str, *within: str) -> Column:
+        return F.bool_or(F.col("agent") == name).over(_in_file(*within))
+
+    binding = F.when(is_named(own_name), is_named(own_name, "group")).otherwise(is_named(ANY_AGENT, "group"))
+    rule = F.struct(F.length(value).alias("length"), (F.col("directive") == "allow").alias("allow"), "pieces")
+    return (
+        _directives(latest_per_key(robots_files(responses), ["domain"], ["fetched_at", "response_id"]))
+        .withColumn("binding", binding)
+        .where(F.col("binding") & F.col("directive").isin(*RULES) & (value != ""))
+        .withColumn("pieces", F.split(F.regexp_replace(value, r"\$\z", _END), r"\*"))
+        .withColumn("prefix", F.when(F.count("*").over(_in_file()) > _FEW_RULES, F.col("pieces")[0]).otherwise(""))
+        .groupBy(F.col("domain").alias("host"), "prefix")
+        .agg(F.collect_set(rule).alias("rules"))
     )
-    named, general = F.array_contains("agents", agent.lower()), F.array_contains("agents", ANY_AGENT)
-    rules = F.when(F.bool_or(named), F.collect_set(F.when(named, rule))).otherwise(F.collect_set(F.when(general, rule)))
-    latest = latest_per_key(robots_files(responses), ["domain"], ["fetched_at", "response_id"])
-    return _directives(latest).groupBy(F.col("domain").alias("host")).agg(rules.alias("rules"))
 
 
 def _matches(target: Column, pieces: Column) -> Column:
@@ -93,18 +103,24 @@ def _matches(target: Column, pieces: Column) -> Column:
 
 
 def apply_policies(keyed: DataFrame, policies: DataFrame) -> DataFrame:
-    """Add `allowed` and the winning rule's `match_length` to rows with `host` and `url_key`.
+    """Add `allowed` and the winning rule's `match_length` to distinct rows with `host` and `url_key`.
 
-    The longest matching rule wins, and allow wins ties. A URL meets its host's rules in one row, not in one per rule.
+    The longest matching rule wins, and allow wins ties. A URL is not paired with every rule of its host: it is cut
+    at each length that the host's prefixes have, and meets only the rules filed under what it starts with.
     """
-    matching = F.filter("rules", lambda rule: _matches(F.col("target"), rule["pieces"]))
-    return (
-        lookup_join(keyed, policies, ["host"])
+    target = F.col("target")
+    lengths = policies.groupBy("host").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    probes = (
+        lookup_join(keyed, lengths, ["host"])
         .withColumn("target", F.concat(urls.path_and_query("url_key"), F.lit(_END)))
-        .withColumn("winner", F.array_max(matching))
-        .select(
-            *keyed.columns,
-            F.coalesce("winner.allow", F.lit(True)).alias("allowed"),
-            F.col("winner.length").alias("match_length"),
-        )
+        .withColumn("cut", F.explode_outer(F.filter("lengths", lambda length: length <= F.length(target))))
+        .withColumn("prefix", F.left(target, "cut"))
+    )
+    winner = F.max(F.array_max(F.filter("rules", lambda rule: _matches(target, rule["pieces"]))))
+    return (
+        lookup_join(probes, policies, ["host", "prefix"])
+        .groupBy(*keyed.columns)
+        .agg(winner.alias("winner"))
+        .withColumns({"allowed": F.coalesce("winner.allow", F.lit(True)), "match_length": F.col("winner.length")})
+        .drop("winner")
     )
