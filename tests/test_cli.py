@@ -1,6 +1,7 @@
-"""The command line."""
+"""The command line, and the lists of jobs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,13 @@ def test_list_names_every_job(capsys):
     assert {line.partition("(")[0] for line in capsys.readouterr().out.splitlines()[::2]} == set(all_jobs())
 
 
+def test_describe_shows_the_purpose_and_the_defaults(capsys):
+    cli.main(["describe", "seed_prioritisation"])
+    shown = capsys.readouterr().out
+    assert shown.startswith("Rank each domain's next seeds")
+    assert "--set budget=... (default: 100)" in shown
+
+
 @pytest.mark.parametrize(
     ("job", "option", "text", "value"),
     [
@@ -57,3 +65,9 @@ def test_a_job_with_tables_writes_them_and_shows_its_result(inputs, outputs, cap
     cli.main(["run", "wordpress_site_detection", "--data", inputs(page_fetches=[fetch(1)]), "--output", outputs.folder])
     assert outputs.read("wordpress_sites").count() == 1
     assert "a.example" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("document", ["README.md", "JOBS.md"])
+def test_the_documents_name_every_job(document):
+    text = (Path(__file__).parent.parent / document).read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in text] == []

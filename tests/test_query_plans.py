@@ -79,6 +79,6 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 
 
 def test_a_read_for_one_domain_prunes_the_other_groups(spark, outputs):
-    store = ResultStore(spark, outputs.folder, "test")
-    store.write(frame(spark, "page_fetches", [fetch(1)]))
-    assert re.search(r"PartitionFilters: \[[^\]]*domain_group", plan_of(store.read(domain="a.example")))
+    store = ResultStore(spark, outputs.folder)
+    store.write(frame(spark, "page_fetches", [fetch(1)]).withColumn("env", F.lit("test")))
+    assert re.search(r"PartitionFilters: \[[^\]]*domain_group", plan_of(store.read("test", domain="a.example")))

@@ -1,15 +1,16 @@
 """Stream jobs do not depend on arrival order, batch boundaries or restarts."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.support import odd_crawl, odd_fleet
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_publishing
-from tests.support.rows import event
+from tests.support.rows import event, fetch
 from tests.support.tables import Tables, at, frame, seeded_tables
 from webcorpus.jobs import equivalent_sql
+from webcorpus.session import side_by_side
 from webcorpus.sources.versioned import Batch
 from webcorpus.streaming import monitor
 from webcorpus.streaming.pages import stream_page_upsert
@@ -81,8 +82,17 @@ def test_the_event_log_merges_small_batches_without_losing_events(spark, outputs
     assert len(log.table.folders()) <= 3
 
 
-def test_streams_start_before_any_file_has_arrived(spark, tmp_path):
-    (tmp_path / "monitor_events.parquet").mkdir()
-    jobs = [monitor.exit_code_monitor, monitor.stream_exit_counts, monitor.stream_node_taints]
-    with ThreadPoolExecutor() as pool:
-        assert list(pool.map(lambda job: job(spark, str(tmp_path)).count(), jobs)) == [0, 0, 0]
+def test_unusable_fetches_of_every_batch_are_set_aside(spark, inputs, outputs):
+    inputs(page_fetches=[fetch(1, status=404), fetch(2)])
+    stream_page_upsert(spark, inputs(page_fetches=[fetch(3, None)] * 2), outputs.folder, FILE_BY_FILE)
+    assert_same_rows(outputs.read("unusable_log").select("fetch_id", "reason"), [(1, "status 404"), (3, "missing URL")])
+
+
+def test_streams_share_an_output_folder_and_start_before_any_file_has_arrived(spark, tmp_path, inputs, outputs):
+    data_dir = tmp_path / "data"
+    (data_dir / "monitor_events.parquet").mkdir(parents=True)
+    jobs = [monitor.exit_code_monitor, monitor.stream_event_dedup, monitor.stream_node_taints]
+    runs = [partial(job, spark, str(data_dir), outputs.folder) for job in jobs]
+    assert [result.count() for result in side_by_side(spark, runs)] == [0, 0, 0]
+    inputs(monitor_events=[event(1, "exit", 0, exit_code=2, node="n1")])
+    assert [result.count() for result in side_by_side(spark, runs)] == [1, 1, 1]

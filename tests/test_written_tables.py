@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import checkpoint, cloud_page, event, fetch, response, seed_list, sitemap, stored
@@ -153,18 +154,20 @@ def test_the_first_fetch_of_each_content_is_kept_whole(spark, inputs, outputs):
 
 
 def test_results_of_one_date_are_replaced_and_read_on_their_own(spark, outputs):
-    store = ResultStore(spark, outputs.folder, "update", domain_groups=4)
+    store = ResultStore(spark, outputs.folder, domain_groups=4)
     rows = [fetch(number, domain=f"{number % 8}.example", fetched_at=at(days=number // 8)) for number in range(16)]
-    store.write(frame(spark, "page_fetches", rows))
-    first_day = set(store.read(date(2025, 3, 3)).inputFiles())
+    store.write(frame(spark, "page_fetches", rows).withColumn("env", F.explode(F.lit(["update", "test"]))))
+    first_day = set(store.read("update", date(2025, 3, 3)).inputFiles())
     assert len(first_day) > 1
     assert all("/update/results/" in file and "crawl_date=2025-03-03" in file for file in first_day)
 
-    reopened = ResultStore(spark, outputs.folder, "update")
-    reopened.write(frame(spark, "page_fetches", [fetch(99, domain="3.example", fetched_at=at(days=1))]))
-    assert set(reopened.read(date(2025, 3, 3)).inputFiles()) == first_day
-    assert_same_rows(reopened.read(date(2025, 3, 4)).select("fetch_id"), [[99]])
-    assert_same_rows(reopened.read(domain="3.example").select("fetch_id"), [[3], [99]])
+    reopened = ResultStore(spark, outputs.folder)
+    second_day = frame(spark, "page_fetches", [fetch(99, domain="3.example", fetched_at=at(days=1))])
+    reopened.write(second_day.withColumn("env", F.lit("update")))
+    assert reopened.read("test").count() == 16
+    assert set(reopened.read("update", date(2025, 3, 3)).inputFiles()) == first_day
+    assert_same_rows(reopened.read("update", date(2025, 3, 4)).select("fetch_id"), [[99]])
+    assert_same_rows(reopened.read("update", domain="3.example").select("fetch_id"), [[3], [99]])
 
 
 def test_notices_and_requests_are_written_apart(spark, inputs, outputs):

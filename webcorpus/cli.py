@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, explain one, or run one."""
 
 import argparse
 import dataclasses
@@ -19,6 +19,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="webcorpus", description="Spark jobs around a recurring web crawl.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its options")
+    describe = commands.add_parser("describe", help="explain one job")
+    describe.add_argument("job", choices=all_jobs(), metavar="JOB")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
@@ -67,18 +69,13 @@ def _list_jobs() -> None:
         print(f"{name}({', '.join(_options(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments, by default those of the process, ask for."""
-    parser = _parser()
-    request = parser.parse_args(arguments)
-    if request.command == "list":
-        _list_jobs()
-        return
-    job = all_jobs()[request.job]
-    try:
-        options = parse_options(job, request.set)
-    except (TypeError, ValueError) as error:
-        parser.error(str(error))
+def _describe_job(job: Job) -> None:
+    print(inspect.getdoc(job))
+    for name, option in _options(job).items():
+        print(f"\n--set {name}=... (default: {option.default!r})")
+
+
+def _run_job(job: Job, options: dict[str, typing.Any], request: argparse.Namespace) -> None:
     spark = build_session(request.master)
     if "output" in inspect.signature(job).parameters:
         result = job(spark, request.data, request.output, **options)
@@ -88,3 +85,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = Outputs(spark, request.output).publish(RESULT_TABLE, result)
     if request.show:
         result.show(request.show, truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default those of the process, ask for."""
+    parser = _parser()
+    request = parser.parse_args(arguments)
+    if request.command == "list":
+        _list_jobs()
+    elif request.command == "describe":
+        _describe_job(all_jobs()[request.job])
+    else:
+        job = all_jobs()[request.job]
+        try:
+            options = parse_options(job, request.set)
+        except (TypeError, ValueError) as error:
+            parser.error(str(error))
+        _run_job(job, options, request)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_zero
-from webcorpus.operators.frames import stack
+from webcorpus.operators.frames import lookup_join, stack
 from webcorpus.sources.scratch import ScratchTable, materialize
 
 _LAYERS_PER_TABLE = 8
@@ -82,7 +82,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     reach = (math.log(count) + 1 / (1 - damping)) / (1 - damping)
 
     def step(inflows: DataFrame) -> DataFrame:
-        sent = links.join(inflows, F.col("source") == F.col("node"), "left")
+        sent = lookup_join(links, inflows.withColumnRenamed("node", "source"), ["source"])
         return sent.groupBy(F.col("target").alias("node")).agg(F.sum(weight * F.col("share")).alias("inflow"))
 
     inflows = nodes.select("node", F.lit(0.0).alias("inflow"))

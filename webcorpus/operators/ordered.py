@@ -1,7 +1,7 @@
 """Window calculations over groups that may be too large for one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,19 +22,19 @@ class SlicedGroups:
     """
 
     sliced: DataFrame
-    order: Sequence[ColumnOrName]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "SlicedGroups":
         """Slice rows whose `order` is total within each group. Null keys are equal."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        placed = ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Range boundaries come from a sample, so the slices are written down before they are read twice.
-        return cls(materialize(ranged).withColumn("_group", F.struct(*keys)), order)
+        return cls(materialize(placed).withColumn("_group", F.struct(*keys)))
 
     def with_totals(self, **amounts: ColumnOrName) -> "SlicedGroups":
         """For each non-null amount add `<name>_so_far`, its running sum with this row, and `<name>_total`."""
-        within = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole_slice = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        within = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole_slice = _within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         summaries, carried, results = [], {}, {}
         for name, amount in amounts.items():
             summaries.append(F.sum(amount).alias(name))
@@ -46,22 +46,18 @@ class SlicedGroups:
 
     def with_preceding(self, **values: Column) -> "SlicedGroups":
         """Add, under each name, the value in the nearest earlier row of the group in which it is not null."""
-        earlier = self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
-        placed = replace(self, sliced=self.sliced.withColumn("_place", F.row_number().over(self._within_slice())))
+        earlier = _within_slice().rowsBetween(Window.unboundedPreceding, -1)
         summaries, carried, results = [], {}, {}
         for name, value in values.items():
             summaries.append(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(name))
             carried[f"_{name}_before"] = F.last(name, ignorenulls=True).over(_earlier_slices())
             results[name] = F.coalesce(F.last(value, ignorenulls=True).over(earlier), f"_{name}_before")
-        return placed._carrying(summaries, carried, results)
+        return self._carrying(summaries, carried, results)
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
         return self.sliced.drop("_group", "_slice", "_place")
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy("_group", "_slice").orderBy(*self.order)
-
     def _carrying(self, summaries: list[Column], carried: dict, results: dict) -> "SlicedGroups":
         carries = (
             self.sliced.groupBy("_group", "_slice")
@@ -71,7 +67,11 @@ class SlicedGroups:
             .select("_group", "_slice", *carried)
         )
         joined = self.sliced.join(carries, ["_group", "_slice"], "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*carried))
+        return SlicedGroups(joined.withColumns(results).drop(*carried))
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy("_group", "_slice").orderBy("_place")
 
 
 def _earlier_slices() -> WindowSpec:

@@ -10,6 +10,7 @@ from webcorpus.functions import urls
 from webcorpus.functions.basics import text_lines, trim_blanks
 from webcorpus.operators.fetches import is_ok
 from webcorpus.operators.frames import explode_numbered, latest_per_key, lookup_join
+from webcorpus.sources.scratch import materialize
 
 CRAWLER_AGENT = "quillfetch"
 ANY_AGENT = "*"
@@ -108,7 +109,7 @@ def apply_policies(keyed: DataFrame, policies: DataFrame) -> DataFrame:
     The longest matching rule wins, and allow wins ties. A URL is not paired with every rule of its host: it is cut
     at each length that the host's prefixes have, and meets only the rules filed under what it starts with.
     """
-    target = F.col("target")
+    target, policies = F.col("target"), materialize(policies)
     lengths = policies.groupBy("host").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     probes = (
         lookup_join(keyed, lengths, ["host"])

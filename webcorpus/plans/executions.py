@@ -13,36 +13,59 @@ def _executions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enabled_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stages that each execution's switches turn on, in running order."""
+    """List the stages that each execution's switches turn on, in running order.
+
+    Only JSON `true` turns a stage on, so a typing error in a request cannot start or destroy anything. One row per
+    execution and stage, numbered among all stages (`stage_no`) and among the execution's own (`step_no`).
+    """
     return requests.stage_plan(_executions(spark, data_dir))
 
 
 def workspace_instance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the instance types that each execution's settings give to each workspace and size tier."""
+    """List the instance types that each execution's settings give to each workspace and size tier.
+
+    This makes nested settings comparable across executions. One row per list element, in list order; `is_active`
+    marks the tier that the execution ran with.
+    """
     return requests.instance_tiers(_executions(spark, data_dir))
 
 
 def execution_request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check each execution's request before it runs. Writes `requests`, accepted and rejected ones apart."""
+    """Check each execution's request, so that a bad one is turned down before any cluster is paid for.
+
+    One row per execution with its workspaces and its first `problem`: no cluster list, a bad resize level, unreadable
+    settings or an unknown workspace. Writes `requests`, accepted and rejected ones apart.
+    """
     checked = requests.validate_requests(_executions(spark, data_dir))
     decision = F.when(F.col("accepted"), "accepted").otherwise("rejected")
     return Outputs(spark, output).publish_apart("requests", checked, decision=decision)
 
 
 def execution_resume_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tell where each execution stands and where a restart would begin. Writes `latest_checkpoints`."""
+    """Tell where each execution stands, so that a restart repeats no finished stage.
+
+    One row per execution with its `state` and its `resume_stage`, the first enabled stage whose last checkpoint is no
+    success. Writes `latest_checkpoints`.
+    """
     latest = stages.latest_checkpoints(read_table(spark, data_dir, "stage_checkpoints"))
     stored = Outputs(spark, output).publish("latest_checkpoints", latest)
     return stages.resume_points(_executions(spark, data_dir), stored)
 
 
 def stage_notices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compose the notice for each stage of each execution. Writes `notices` by recipient, and sends nothing."""
+    """Compose the notice for each stage of each execution: outcome, duration, CPU time, errors and what comes next.
+
+    Failures go to the administrator and successes to the user, if the execution asked for notifications. Writes
+    `notices` with a folder per recipient, for a mailer to pick up. Nothing is sent.
+    """
     notices = stages.stage_summaries(read_table(spark, data_dir, "stage_checkpoints"), _executions(spark, data_dir))
     return Outputs(spark, output).publish_apart("notices", notices, outbox=F.coalesce("recipient", F.lit("nobody")))
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each execution: how its fetches went, its pods and abuse, and its failed stages."""
+    """Sum up each execution for its owner: how its fetches went, its pods and abuse, and its failed stages.
+
+    One row per execution, also for one that left no records.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("page_fetches", "monitor_events", "stage_checkpoints"))
     return stages.run_report(_executions(spark, data_dir), *tables)

@@ -16,50 +16,81 @@ def _cloud_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_health_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the health checks on each stored probe. Writes `health_records`."""
+    """Run the health checks on each stored probe, to tell whether its cluster was fit to take a crawl.
+
+    One row per probe. A cluster is `healthy` if it is active, its API answers, a token can be had and no node group
+    has an issue. Node readiness and core pods are reported beside the verdict. Writes `health_records`.
+    """
     return Outputs(spark, output).publish("health_records", health.health_records(_probes(spark, data_dir)))
 
 
 def cluster_health_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out what each probe found wrong."""
+    """Spell out what each probe found wrong, for whoever has to repair the cluster.
+
+    One row per message, numbered in the order of the checks. A missing or inactive cluster gets just one.
+    """
     return health.health_errors(_probes(spark, data_dir))
 
 
 def fleet_health_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether all the clusters that an execution asked for are healthy."""
+    """Tell whether all the clusters that an execution asked for are healthy, as a gate before it crawls.
+
+    One row per execution with its `unhealthy` workspaces, judged by each cluster's latest probe, and an `exit_code`:
+    0 for healthy, 1 for unhealthy, 2 if the request names no clusters.
+    """
     executions = read_table(spark, data_dir, "crawl_executions")
     return health.fleet_verdicts(executions, read_table(spark, data_dir, "cluster_probes"))
 
 
 def pod_dump_exit_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the terminated containers in stored pod listings with their exit codes. Writes `unreadable_listings`."""
+    """List the terminated containers in stored pod listings, which show exits that the monitor may have missed.
+
+    One row per probe and container, with its pod, node and exit code. Writes `unreadable_listings`.
+    """
     probes = _probes(spark, data_dir)
     Outputs(spark, output).publish("unreadable_listings", health.unreadable_listings(probes, "pods"))
     return health.container_exits(probes)
 
 
 def node_dump_taints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tainted nodes in stored node listings, and whether any abuse accounts for the taint."""
+    """List the tainted nodes in stored node listings, to find capacity that is blocked for no reason.
+
+    One row per probe and tainted node. `abuse_seen` is false if no abuse had been detected on it by then.
+    """
     return health.listed_taints(_probes(spark, data_dir), read_table(spark, data_dir, "monitor_events"))
 
 
 def live_cluster_instances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the instances that are still alive and tagged for a cluster."""
+    """List the instances that are still alive and tagged for a cluster, which its teardown has to terminate.
+
+    One row per listing, instance and cluster, saying whether the cluster owns, shares or merely discovers it.
+    """
     return inventory.live_instances(_cloud_pages(spark, data_dir))
 
 
 def orphan_network_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the detached network interfaces that an execution's cleanup should remove."""
+    """List an execution's detached network interfaces, which keep its network from being deleted.
+
+    One row per execution and interface, with the cleanup tag keys that it carries and when it was last listed.
+    """
     return inventory.orphan_interfaces(_cloud_pages(spark, data_dir), read_table(spark, data_dir, "crawl_executions"))
 
 
 def stale_discovery_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the security groups and subnets whose discovery tag is left over from an earlier network."""
+    """List the security groups and subnets whose discovery tag is left over from an earlier network.
+
+    The autoscaler finds its resources by that tag, so a stale one sends new nodes to the wrong place. One row per
+    cluster and resource, with the network it lies in and the one that the cluster's latest probe shows.
+    """
     return inventory.stale_tags(_cloud_pages(spark, data_dir), read_table(spark, data_dir, "cluster_probes"))
 
 
 def termination_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List what outlived its cluster's destruction. Writes `leftovers`, `orphan_counts` and `unreadable_pages`."""
+    """List the instances and network interfaces that outlived their cluster's destruction, and so still cost money.
+
+    Only listings made after the teardown count, and each resource is judged by its last mention. Writes `leftovers`,
+    `orphan_counts` and `unreadable_pages`. Nothing is terminated.
+    """
     outputs, executions = Outputs(spark, output), read_table(spark, data_dir, "crawl_executions")
     checkpoints = read_table(spark, data_dir, "stage_checkpoints")
     pages = inventory.pages_after_teardown(_cloud_pages(spark, data_dir), checkpoints)
@@ -70,11 +101,17 @@ def termination_check(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def node_pool_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the instance types on offer that each workspace's node pool may use."""
+    """List the instance types on offer that each workspace's node pool may use. A workspace without any cannot scale.
+
+    One row per execution, workspace, zone and instance type, with its number of offers and their lowest price.
+    """
     listed = offers.listed_offers(_cloud_pages(spark, data_dir))
     return offers.matching_offers(listed, read_table(spark, data_dir, "crawl_executions"))
 
 
 def cheapest_offer_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the cheapest usable instance type in each zone of each workspace."""
+    """Choose the cheapest usable instance type in each zone of each workspace.
+
+    One row per zone with a priced offer. Few `candidates` mean that the zone has little to fall back on.
+    """
     return offers.cheapest_offers(node_pool_offer_match(spark, data_dir))

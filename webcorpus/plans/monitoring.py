@@ -18,49 +18,80 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pods_by_exit_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each cluster's finished pods down by exit code, and say what each code means."""
+    """Break each cluster's finished pods down by exit code, to show what its crawlers mostly die of.
+
+    One row per cluster and code, with its share of the pods, what it means and what to do about it.
+    """
     return events.exit_code_counts(_events(spark, data_dir))
 
 
 def tainted_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the nodes that abuse has tainted, and the pods that ended on them in spite of it."""
+    """List the nodes that abuse has tainted, to check that the taint keeps new pods away.
+
+    One row per cluster and node, with its first detection and the pods that still ended on it afterwards.
+    """
     return events.tainted_node_report(_events(spark, data_dir))
 
 
 def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many ten-minute periods each cluster's monitor missed, and its longest gap."""
+    """Show how dependable each cluster's monitor was; while it is silent, abuse goes unnoticed.
+
+    One row per cluster, with the ten-minute periods that had no heartbeat, the longest run of them and the longest
+    time between two heartbeats.
+    """
     return heartbeats.heartbeat_reliability(_events(spark, data_dir))
 
 
 def monitor_daily_history(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Give the dashboard its daily figures: clusters, pods, abuse and newly tainted nodes."""
+    """Give the dashboard its daily figures: clusters, pods, abuse and its trend, and newly tainted nodes.
+
+    One row for each of the last `days` dates up to the newest event. A quiet date has zeros.
+    """
     return events.daily_history(_events(spark, data_dir), days)
 
 
 def recent_cluster_events(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """List what last happened in each cluster."""
+    """List what last happened in each cluster, as a first look when something is wrong.
+
+    The newest `limit` events per cluster by their own time, numbered by `recency` from 1.
+    """
     return events.newest_events(_events(spark, data_dir), limit)
 
 
 def node_cost_and_waste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each execution's node hours per cluster, and the part that was spent on tainted nodes."""
+    """Price each execution's node hours per cluster, and the part that went to nodes after they were tainted.
+
+    A node is taken to live from its first event to its last. One that never states a price costs nothing and is
+    counted in `unpriced_nodes`.
+    """
     return events.node_costs(_events(spark, data_dir))
 
 
 def crawler_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Measure the crawler pods of each execution and cluster. Writes `crawler_metrics`."""
+    """Measure the crawler pods of each execution and cluster, so that runs and regions can be compared.
+
+    One row with pods, success rate, nodes, and the mean, exact median, 95th percentile and maximum run time. Writes
+    `crawler_metrics`.
+    """
     return Outputs(spark, output).publish("crawler_metrics", events.pod_performance(_events(spark, data_dir)))
 
 
 def cluster_resize_advice(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
-    """Advise a larger size tier for the clusters in which too many pods ran out of memory."""
+    """Advise a larger size tier for the clusters in which more than `tolerance` of the pods ran out of memory.
+
+    One row per execution and cluster, with the `tier` it ran with and the `advised_tier` for the next resize.
+    """
     return events.resize_advice(_events(spark, data_dir), read_table(spark, data_dir, "crawl_executions"), tolerance)
 
 
 def monitor_alarms(
     spark: SparkSession, data_dir: str, output: str | None = None, alarms: Sequence[metrics.Alarm] = metrics.ALARMS
 ) -> DataFrame:
-    """Find every period in which an alarm was breached. Writes `breaches`, and `admin_notices` for the new ones."""
+    """Replay the alarms over the event history, to review an incident or to try other thresholds.
+
+    One row per cluster, alarm and breaching period; periods without events are judged too. Writes `breaches`, and
+    `admin_notices` for those that start a new run of breaches.
+    """
     outputs, history = Outputs(spark, output), _events(spark, data_dir)
     counts = metrics.period_counts(events.each_once(history, "cluster_name", "ts", "kind", "exit_code"))
     readings = metrics.cluster_metrics(counts, metrics.node_lives(history))
@@ -70,9 +101,10 @@ def monitor_alarms(
 
 
 def blocked_ip_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge detections into `blocked_ips`, one load per week of arrival.
+    """Keep the list of addresses that sites have flagged, so that the crawler can avoid them.
 
-    The table remembers the last arrival that it holds, so a later run counts only what has come since.
+    One row per address with its first and last detection. Detections are merged into `blocked_ips` in one load per
+    week of arrival. The table remembers the last arrival that it holds, so a later run counts only what came since.
     """
     table, arrival = Outputs(spark, output).table("blocked_ips"), F.unix_micros(as_instant("received_at"))
     detections = materialize(abuse.address_detections(_events(spark, data_dir)))
@@ -89,13 +121,21 @@ def blocked_ip_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def abuse_source_domains(spark: SparkSession, data_dir: str, look_back: int = abuse.LOOK_BACK) -> DataFrame:
-    """Trace abuse detections back to the domains that the address had just been fetching."""
+    """Trace abuse detections back to the sites that probably raised them.
+
+    One row per domain that an address fetched within `look_back` seconds before it was flagged, with the detections,
+    addresses and refusals that point to it.
+    """
     return abuse.source_domains(read_table(spark, data_dir, "page_fetches"), _events(spark, data_dir), look_back)
 
 
 def adaptive_rate_limits(
     spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 0.05
 ) -> DataFrame:
-    """Recommend a fetch rate per domain from the rates at which trouble set in. Writes `rate_limits`."""
+    """Recommend how fast one address should fetch from each domain, from the rates at which trouble set in.
+
+    Trouble is a refusal or a detection soon after; `tolerance` is its acceptable share. One row per domain with the
+    `advice`, the limit per minute and the delay between fetches. Writes `rate_limits`.
+    """
     limits = abuse.rate_limits(read_table(spark, data_dir, "page_fetches"), _events(spark, data_dir), tolerance)
     return Outputs(spark, output).publish("rate_limits", limits)

@@ -50,9 +50,12 @@ def _zorder_files(table_size: int) -> int:
 def crawl_results_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, optimize: bool = False
 ) -> DataFrame:
-    """Merge the newest usable fetch of each URL into the page table. Writes a new version of `pages`.
+    """Merge a crawl's results into the page table, which holds the newest version of each URL.
 
-    Its files are sorted by domain and time. With `optimize`, a further version puts them in Z-order.
+    Of the fetches with status 200 and a valid URL, the latest per URL key replaces a stored page that is not newer.
+    One row per page with its `op`: insert, update, unchanged or keep. Writes a new version of `pages`, sorted by
+    domain and time, with `unusable_fetches` and `merge_counts`. With `optimize`, a further version puts the pages in
+    Z-order.
     """
     outputs = Outputs(spark, output)
     store = open_page_store(spark, data_dir, outputs)
@@ -63,15 +66,19 @@ def crawl_results_upsert(
 
 
 def upsert_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what a merge would do with each input row, as one row of counts, without writing anything."""
+    """Say what a merge would do with each input row, as a dry run or to prove that none is lost.
+
+    One row of counts that add up to the rows read. Nothing is written.
+    """
     pages = merge.imported_pages(read_table(spark, data_dir, "stored_pages"))
     return merge.merge_statistics(pages, read_table(spark, data_dir, "page_fetches"))
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge results into `pages` week by week, one version each.
+    """Merge a backlog of results into `pages` as one version per week, rewriting only the buckets it touches.
 
-    A week is known by its number of rows, so a later run merges only the weeks that are missing or have grown.
+    A week is known by its number of rows, so a later run merges only the weeks that are missing or have grown. One
+    row per page, with how many weeks changed it and which did so last.
     """
     store = open_page_store(spark, data_dir, Outputs(spark, output))
     results = read_table(spark, data_dir, "page_fetches")
@@ -93,7 +100,11 @@ def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def page_store_zorder(
     spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = None
 ) -> DataFrame:
-    """Rewrite the stored pages in Z-order of domain and time, and show each row's file. Writes `zordered_pages`."""
+    """Rewrite the stored pages in Z-order, so that a read by domain and a read by time can both skip most files.
+
+    One row per page with the number of its file. Writes `zordered_pages` in `files` files, by default enough to keep
+    each near 256 MB.
+    """
     files = files or _zorder_files(table_bytes(spark, data_dir, "stored_pages"))
     clustered = zorder.cluster_in_zorder(read_table(spark, data_dir, "stored_pages"), CLUSTER_COLUMNS, "url_key", files)
     written = Outputs(spark, output).publish("zordered_pages", clustered)
@@ -102,7 +113,10 @@ def page_store_zorder(
 
 
 def content_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per host how often a page differs from its previous version, to decide how often to recrawl."""
+    """Measure per host how often a page differs from its previous version, to decide how often to recrawl.
+
+    One row per host with a page that was seen twice, with its revisits, changes and the mean days between visits.
+    """
     pages = read_table(spark, data_dir, "stored_pages")
     return changes.change_rates(pages, read_table(spark, data_dir, "page_fetches"))
 
@@ -110,7 +124,11 @@ def content_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_change_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Train on revisits before the cut-off and score the later ones. Writes `change_model` and `model_quality`."""
+    """Predict which stored pages will have changed at their next visit, so that those can be recrawled first.
+
+    The model learns from revisits before `cutoff`. One row per later revisit with the `score` and whether the page
+    had really `changed`. Writes `change_model`, `held_out_scores` and `model_quality`.
+    """
     outputs = Outputs(spark, output)
     pages, results = read_table(spark, data_dir, "stored_pages"), read_table(spark, data_dir, "page_fetches")
     examples = materialize(changes.change_examples(pages, results))

@@ -15,18 +15,29 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_content_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reduce each fetched page to its title, heading, language and text. Writes `page_content`."""
+    """Reduce each fetched page to what a reader sees: title, first heading, language and plain text.
+
+    Comments, scripts, styles and navigation are left out. One row per fetch, however broken its markup. Writes
+    `page_content`, hidden and visible pages apart.
+    """
     content = pages.page_content(_fetches(spark, data_dir))
     return Outputs(spark, output).publish_apart("page_content", content, visibility=visibility())
 
 
 def page_meta_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the meta tags of each fetched page as keys and values."""
+    """List what each fetched page says about itself in meta tags, such as its description or generator.
+
+    One row per tag, in page order, as a lower-case key and a decoded value.
+    """
     return pages.meta_tags(_fetches(spark, data_dir))
 
 
 def page_json_ld(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the JSON-LD items of each fetched page. Writes `json_ld_items`, with their JSON, and `malformed_json_ld`."""
+    """List the articles, products and other items that fetched pages describe in JSON-LD.
+
+    One row per item with its type, name and publication date. Writes `json_ld_items`, which has each item's whole
+    JSON too, and `malformed_json_ld`.
+    """
     outputs = Outputs(spark, output)
     with (
         cached(pages.json_ld_blocks(_fetches(spark, data_dir))) as blocks,
@@ -40,12 +51,19 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which page links to which URL, and whether that URL is stored already."""
+    """List which page links to which URL, the raw material for finding pages that no sitemap names.
+
+    One row per pair of URL keys, saying in how many fetches the link was seen, whether it leaves the host and whether
+    its target is stored already.
+    """
     return pages.link_table(_links(spark, data_dir), read_table(spark, data_dir, "stored_pages"))
 
 
 def crawl_rounds_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many crawl iterations it takes to reach each URL from the seed lists by following links."""
+    """Find how many crawl iterations it takes to reach each URL from the seed lists, to plan how many to run.
+
+    One row per reachable URL key with its fewest links from a seed, and whether it has been fetched.
+    """
     accepted = seeds.accepted_seeds(seeds.parse_seed_lines(read_for_parsing(spark, data_dir, "url_lists")))
     edges = _links(spark, data_dir).withColumnsRenamed({"source_key": "source", "target_key": "target"})
     reached = graph.hops_from(accepted.select(F.col("url_key").alias("node")), edges)
@@ -57,6 +75,10 @@ def crawl_rounds_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_link_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Score hosts by PageRank over the links between them, as a guide to which to crawl first."""
+    """Score hosts by PageRank over the links between them, as a guide to which to crawl first.
+
+    All links from one host to another count as one. One row per host; the scores add up to 1, and each is within the
+    share `tolerance` of its exact value.
+    """
     edges = _links(spark, data_dir).withColumnsRenamed({"source_host": "source", "target_host": "target"})
     return graph.page_rank(edges, damping, tolerance).toDF("host", "in_hosts", "out_hosts", "score")

@@ -22,7 +22,11 @@ NUMERIC_COLUMNS = {
 def catalog_table_audit(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = CRAWL_TABLES, database: str | None = None
 ) -> DataFrame:
-    """Register tables for SQL after checking their schemas, and count the nulls in each column."""
+    """Register tables for SQL users, and count each column's nulls to show where a producer has gaps.
+
+    A table that differs from its declared schema is refused. Without a `database` the names last for this session.
+    One row per table and column.
+    """
     audits = [
         profile.column_completeness(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in register_tables(spark, data_dir, tables, database).items()
@@ -33,7 +37,10 @@ def catalog_table_audit(
 def fetch_numeric_profile(
     spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]] = NUMERIC_COLUMNS
 ) -> DataFrame:
-    """Describe numeric columns by count, mean, deviation, range and exact quartiles."""
+    """Describe numeric columns by count, mean, deviation, range and exact quartiles, as a sanity check on new data.
+
+    `columns` names the columns of each table. One row per column; null and NaN are ignored.
+    """
     keys = ["table_name", "column_name"]
     cells = [
         profile.numeric_cells(read_table(spark, data_dir, table), names).withColumn("table_name", F.lit(table))
@@ -46,7 +53,10 @@ def fetch_numeric_profile(
 
 
 def fetch_text_profile(spark: SparkSession, data_dir: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Describe text columns of the crawl results by count, distinct values and most frequent value."""
+    """Describe text columns of the crawl results, to spot a value that has taken over.
+
+    One row per column with its values, distinct values and the most frequent one.
+    """
     return profile.describe_text(read_table(spark, data_dir, "page_fetches"), columns)
 
 
@@ -56,12 +66,19 @@ def _feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value in each copy of the spot-market feed under its dotted path."""
+    """List every value in each copy of the spot-market feed under its dotted path.
+
+    The feed's keys are regions and instance types, which come and go, so paths are rows and not columns. Arrays are
+    not opened.
+    """
     return profile.leaf_rows(_feed_copies(spark, data_dir))
 
 
 def spot_feed_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Describe the numbers found under each path of the spot-market feed. Writes `unreadable_feeds`."""
+    """Describe the numbers under each path of the spot-market feed, to show how its advice varies between copies.
+
+    One row per path with count, mean, deviation, range and exact quartiles. Writes `unreadable_feeds`.
+    """
     outputs = Outputs(spark, output)
     with (
         cached(_feed_copies(spark, data_dir)) as copies,

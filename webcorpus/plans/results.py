@@ -10,10 +10,9 @@ from webcorpus.functions.basics import or_zero
 from webcorpus.operators import abuse, fetches
 from webcorpus.operators.frames import latest_per_key, literal_rows, lookup_join, stack
 from webcorpus.session import side_by_side
-from webcorpus.sources.dataset import ENVIRONMENTS, UNKNOWN_ENVIRONMENT, ResultStore, domain_groups_for
+from webcorpus.sources.dataset import ResultStore, domain_groups_for
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.schemas import SCHEMAS
-from webcorpus.sources.scratch import cached
 from webcorpus.sources.tables import read_table, table_bytes, table_path
 from webcorpus.sources.versioned import VersionedTable
 
@@ -49,7 +48,10 @@ def crawl_dedup_metrics(
     output: str | None = None,
     column_sets: Sequence[Sequence[str]] = (("url",), ("domain", "html")),
 ) -> DataFrame:
-    """Deduplicate the results on each set of columns and compare the metrics. Writes one `by_<columns>` table each."""
+    """Deduplicate the results on each set of columns, to compare what different notions of a duplicate would drop.
+
+    One row of `deduplicate_results` metrics per set. Writes the kept rows of each as `by_<columns>`.
+    """
     outputs, source = Outputs(spark, output), table_path(data_dir, "page_fetches")
     targets = {outputs.path("_".join(["by", *keys])): keys for keys in column_sets}
     runs = (partial(deduplicate_results, spark, source, target, keys) for target, keys in targets.items())
@@ -57,7 +59,11 @@ def crawl_dedup_metrics(
 
 
 def content_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group pages with identical content and keep the first of each. Writes `content_groups` and `kept_fetches`."""
+    """Find pages with exactly the same content, such as mirrors and error pages, so that each is processed once.
+
+    One row per distinct content with its hash, its first fetch and how widely it is copied. Writes `content_groups`
+    and, with all their columns, the `kept_fetches`.
+    """
     outputs, results = Outputs(spark, output), read_table(spark, data_dir, "page_fetches")
     groups = outputs.publish("content_groups", fetches.content_groups(results))
     outputs.publish("kept_fetches", fetches.kept_fetches(results, groups))
@@ -65,37 +71,40 @@ def content_duplicates(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def blocked_ip_fetch_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the fetches that were made before their address was flagged for abuse."""
+    """Keep only the fetches that were made before their address was flagged; later ones may be block pages.
+
+    One row per kept fetch.
+    """
     results = read_table(spark, data_dir, "page_fetches").select("fetch_id", "url", "ip", "fetched_at").distinct()
     return abuse.without_blocked(results, read_table(spark, data_dir, "monitor_events"))
 
 
 def partitioned_results_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """File each fetch under `<env>/results`, by crawl date and domain group, and report what each date holds."""
-    dataset = Outputs(spark, output).folder
+    """File each fetch under `<env>/results` of the dataset `output`, so that one date or domain can be read on its own.
+
+    Dates that are there already are replaced. One row per environment and date, counted from the written files.
+    """
     groups = domain_groups_for(table_bytes(spark, data_dir, "page_fetches"))
-    stores = {env: ResultStore(spark, dataset, env, groups) for env in (*ENVIRONMENTS, UNKNOWN_ENVIRONMENT)}
-    known = read_table(spark, data_dir, "crawl_executions").where(F.col("env").isin(*ENVIRONMENTS))
+    store = ResultStore(spark, Outputs(spark, output).folder, groups)
+    envs = read_table(spark, data_dir, "crawl_executions").select("execution_id", "env")
     results = read_table(spark, data_dir, "page_fetches").dropDuplicates(["fetch_id"])
-    labelled = lookup_join(results, known.select("execution_id", "env"), ["execution_id"])
-    with cached(labelled.fillna({"env": UNKNOWN_ENVIRONMENT})) as rows:
-        shares = {env: rows.where(F.col("env") == env).select(*results.columns) for env in stores}
-        side_by_side(spark, (partial(store.write, shares[env]) for env, store in stores.items()))
-    written = [
-        store.read().withColumns({"env": F.lit(env), "file": F.input_file_name()}) for env, store in stores.items()
-    ]
+    store.write(lookup_join(results, envs, ["execution_id"]).select(*results.columns, "env"))
+    columns = ["crawl_date", "domain", F.length("html").alias("chars"), F.input_file_name().alias("file")]
     return (
-        stack(*written)
+        stack(*(store.read(env).select(F.lit(env).alias("env"), *columns) for env in store.tables))
         .groupBy("env", "crawl_date")
         .agg(
             F.count("*").alias("fetches"),
             F.count_distinct("domain").alias("domains"),
-            or_zero(F.sum(F.length("html"))).alias("html_chars"),
+            or_zero(F.sum("chars")).alias("html_chars"),
             F.count_distinct("file").alias("files"),
         )
     )
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each domain's median, 95th and 99th percentile fetch time."""
+    """Estimate each domain's median, 95th and 99th percentile fetch time, to find the sites that hold the crawler up.
+
+    One row per domain. Each estimate is a time that occurred, at most 0.1 percent of the fetches from the true rank.
+    """
     return fetches.fetch_latency(read_table(spark, data_dir, "page_fetches"))

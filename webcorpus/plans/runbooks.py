@@ -12,35 +12,56 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markdown_line_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give every line of every document its kind and its section. Writes `markdown_lines`."""
+    """Give every line of every document its kind and its section, the common ground for searching or rendering them.
+
+    The kinds are heading, paragraph, list, table, fence, code, rule and blank. Writes `markdown_lines`.
+    """
     return Outputs(spark, output).publish("markdown_lines", _lines(spark, data_dir)).drop("fences_seen")
 
 
 def markdown_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's lines by kind."""
+    """Count each document's lines by kind, and flag an unclosed code fence, which swallows the rest of a document.
+
+    One row per document, also for one without text.
+    """
     return markdown.block_counts(read_table(spark, data_dir, "runbooks"))
 
 
 def markdown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cells of all tables, each with its header."""
+    """Turn the tables in documents into data that can be queried.
+
+    One row per cell with its header. Short rows are padded, and cells without a header are dropped.
+    """
     return markdown.table_rows(_lines(spark, data_dir))
 
 
 def markdown_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the items of all lists, each with its nesting and its plain text."""
+    """List the items of all lists, such as the steps of a procedure.
+
+    One row per item with its list, its nesting and its text without bold and code marks.
+    """
     return markdown.list_items(_lines(spark, data_dir))
 
 
 def markdown_inline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut paragraph lines into plain, bold and code runs."""
+    """Cut paragraph lines into plain, bold and code runs, the pieces that a word processor styles.
+
+    One row per non-empty run, in order.
+    """
     return markdown.inline_runs(_lines(spark, data_dir))
 
 
 def markdown_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrange each document's headings as a tree."""
+    """Arrange each document's headings as a tree, for a table of contents or to find empty sections.
+
+    One row per heading with its parent and the non-blank lines of its section.
+    """
     return markdown.outline(_lines(spark, data_dir))
 
 
 def markdown_code_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fenced code blocks of all documents."""
+    """List the fenced code blocks of all documents, to review the commands that they tell people to run.
+
+    One row per block with its language hint and its code, as written and with angle brackets escaped.
+    """
     return markdown.code_blocks(_lines(spark, data_dir))

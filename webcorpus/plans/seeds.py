@@ -32,14 +32,22 @@ def _sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_list_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn raw CSV seed lists into one valid seed per execution and URL. Writes `seeds` and `rejected_lines`."""
+    """Turn raw CSV seed lists into clean crawler input, so that no URL is fetched twice or in vain.
+
+    One row per execution and URL key; a seed is hidden if any of its lines says so. Writes `seeds`, hidden and
+    visible ones apart, and `rejected_lines` with the reason for each.
+    """
     return ingest_seed_lists(read_for_parsing(spark, data_dir, "url_lists"), Outputs(spark, output))
 
 
 def sitemap_seed_generation(
     spark: SparkSession, data_dir: str, output: str | None = None, patterns: DomainPatterns = DomainPatterns()
 ) -> DataFrame:
-    """Make seeds of the sitemap URLs that are not stored yet. Writes them as a table and as CSV `seed_lists`."""
+    """Make the next crawl's seeds: the valid URLs in sitemaps that the `patterns` admit and that are not stored yet.
+
+    One row per URL key with the newest date and highest priority listed for it. Writes `next_seeds`, the same as CSV
+    `seed_lists` by domain, `unreadable_sitemaps` and `invalid_urls`.
+    """
     outputs = Outputs(spark, output)
     responses, pages = read_table(spark, data_dir, "site_fetches"), read_table(spark, data_dir, "stored_pages")
     found = generate_seeds(responses, pages, patterns, outputs)
@@ -54,25 +62,35 @@ def link_seed_generation(
     patterns: DomainPatterns = DomainPatterns(),
     agent: str = robots.CRAWLER_AGENT,
 ) -> DataFrame:
-    """Make seeds of the linked URLs that robots.txt allows and no crawl has brought back. Writes CSV `seed_lists`."""
+    """Make seeds of linked URLs, which reach the pages that sitemaps leave out.
+
+    One row per URL key that the `patterns` admit, robots.txt allows to the `agent` and no crawl has brought back.
+    Writes `linked_seeds`, and the same as CSV `linked_seed_lists` by domain.
+    """
     outputs, fetched = Outputs(spark, output), usable_fetches(read_table(spark, data_dir, "page_fetches"))
     known = read_table(spark, data_dir, "stored_pages").select("url_key").union(fetched.select("url_key")).distinct()
     links = page_links(read_for_parsing(spark, data_dir, "page_fetches"))
     policies = robots.host_policies(read_table(spark, data_dir, "site_fetches"), agent)
     found = outputs.publish("linked_seeds", seeds.linked_seeds(links, known, policies, patterns))
-    outputs.publish_seed_lists("seed_lists", found.withColumnRenamed("url_key", "url"))
+    outputs.publish_seed_lists("linked_seed_lists", found.withColumnRenamed("url_key", "url"))
     return found
 
 
 def seed_prioritisation(
     spark: SparkSession, data_dir: str, budget: int | None = 100, patterns: DomainPatterns = DomainPatterns()
 ) -> DataFrame:
-    """Rank each domain's next seeds and keep as many as its crawl budget allows."""
+    """Rank each domain's next seeds and keep the best `budget` (None for all), so that no site takes up a whole crawl.
+
+    A higher sitemap priority comes first, then the more recent change. `domain_seeds` counts them before the cut.
+    """
     found = seeds.next_seeds(_sitemap_entries(spark, data_dir), read_table(spark, data_dir, "stored_pages"), patterns)
     return seeds.prioritise(materialize(found), budget)
 
 
 def seed_counts_by_domain(spark: SparkSession, data_dir: str, patterns: DomainPatterns = DomainPatterns()) -> DataFrame:
-    """Compare what each domain's sitemaps list with what is already stored."""
+    """Compare what each domain's sitemaps list with what is stored, to show how much of a site is still to crawl.
+
+    One row per listed domain. One that the `patterns` do not admit has no `seeds`.
+    """
     pages = read_table(spark, data_dir, "stored_pages")
     return seeds.sitemap_coverage(_sitemap_entries(spark, data_dir), pages, patterns)

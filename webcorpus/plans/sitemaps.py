@@ -9,7 +9,11 @@ from webcorpus.sources.tables import read_table
 
 
 def sitemap_entry_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the entries of all sitemaps, plain or compressed. Writes `sitemap_entries` and `unreadable_sitemaps`."""
+    """List the entries of all sitemaps and sitemap indexes, plain or compressed.
+
+    One row per entry with an address; a junk date or priority becomes null. Writes `sitemap_entries`, hidden and
+    visible ones apart, and `unreadable_sitemaps`.
+    """
     outputs = Outputs(spark, output)
     with (
         cached(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches"))) as documents,
@@ -20,7 +24,10 @@ def sitemap_entry_extraction(spark: SparkSession, data_dir: str, output: str | N
 
 
 def robots_rule_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the rules of all robots.txt files by agent. Writes `robots_rules` and `announced_sitemaps`."""
+    """List what each robots.txt file allows and forbids to which crawler, and the sitemaps that it announces.
+
+    One row per line and agent. Writes `robots_rules`, and `announced_sitemaps` as input for the sitemap crawl.
+    """
     outputs = Outputs(spark, output)
     rules = outputs.publish("robots_rules", robots.robots_rules(read_table(spark, data_dir, "site_fetches")))
     outputs.publish("announced_sitemaps", robots.announced_sitemaps(rules))
@@ -28,6 +35,9 @@ def robots_rule_extraction(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def sitemap_index_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk from each site's robots.txt through its sitemap indexes, and show which sitemaps are still missing."""
+    """Walk from each site's robots.txt through its nested sitemap indexes, to find the sitemaps still to fetch.
+
+    One row per domain and sitemap with its depth, the pages it lists and its `state`: read, failed or missing.
+    """
     responses = read_table(spark, data_dir, "site_fetches")
     return sitemaps.expand_indexes(responses, robots.announced_sitemaps(robots.robots_rules(responses)))

@@ -14,7 +14,11 @@ def _schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_cleanup_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the objects that each execution's cleanup will delete, and when. Writes `deletion_plan` and its totals."""
+    """List the temporary objects that each execution's cleanup will delete, so that the plan can be reviewed first.
+
+    One row per object with its folder and the times of deletion and of the check. Writes `deletion_plan` and, per
+    folder, `deletion_totals`.
+    """
     outputs, listings = Outputs(spark, output), read_table(spark, data_dir, "object_listings")
     plan = outputs.publish("deletion_plan", cleanup.deletion_plan(listings, _schedules(spark, data_dir)))
     outputs.publish("deletion_totals", cleanup.plan_totals(plan))
@@ -22,7 +26,11 @@ def storage_cleanup_plan(spark: SparkSession, data_dir: str, output: str | None
 
 
 def storage_cleanup_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tell whether each scheduled folder was emptied. Writes the verdicts, `remaining_objects` and `confirmations`."""
+    """Tell from a later listing whether each scheduled folder was really emptied.
+
+    One row per execution and folder with the `verdict`: clean, not_clean or unchecked. Writes `folder_verdicts`,
+    `remaining_objects` and one row per execution in `confirmations`.
+    """
     outputs, schedules = Outputs(spark, output), _schedules(spark, data_dir)
     with (
         cached(cleanup.object_fates(read_table(spark, data_dir, "object_listings"), schedules)) as fates,
@@ -34,6 +42,9 @@ def storage_cleanup_check(spark: SparkSession, data_dir: str, output: str | None
 
 
 def storage_usage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the objects and bytes in each folder of each dataset."""
+    """Add up the objects and bytes in each folder of each dataset, to show what the storage bill is for.
+
+    Folders are the first two levels of a key. An object that was listed several times counts with its latest size.
+    """
     listings = read_table(spark, data_dir, "object_listings")
     return cleanup.usage_by_folder(listings, read_table(spark, data_dir, "crawl_executions"))

@@ -9,22 +9,35 @@ from webcorpus.sources.tables import read_table
 
 
 def failed_run_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cause of each failed plan, apply or destroy."""
+    """Find the cause of each failed plan, apply or destroy, which decides how to recover.
+
+    One row per run: a held state lock with the id to release, a conflicting access entry or another resource in use
+    with the last error lines, or `other`.
+    """
     return console.triage_failures(read_table(spark, data_dir, "tool_runs"))
 
 
 def deleted_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each execution's cleanup commands deleted from its clusters."""
+    """Count the jobs, pods and node claims that cleanup commands removed, to confirm that a cluster was drained.
+
+    One row per execution and kind of object. Only commands that succeeded are believed.
+    """
     return console.deletion_counts(read_table(spark, data_dir, "tool_runs"))
 
 
 def state_removal_candidates(
     spark: SparkSession, data_dir: str, words: Sequence[str] = console.KUBERNETES_ADDRESS_WORDS
 ) -> DataFrame:
-    """List the in-cluster resources that have to leave the provisioning state before a destroy can be forced."""
+    """List the in-cluster resources that have to leave the provisioning state before a destroy can be forced.
+
+    They cannot be deleted once the cluster stops answering. One row per listed address that holds one of the `words`.
+    """
     return console.matching_addresses(read_table(spark, data_dir, "tool_runs"), words)
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each failed command to its retries."""
+    """Follow each failed command to its retries, to tell passing failures from lasting ones.
+
+    One row per failed run with the next run of the same command, its `outcome` and the retries until a success.
+    """
     return console.retries(read_table(spark, data_dir, "tool_runs"))

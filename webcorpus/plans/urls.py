@@ -9,29 +9,46 @@ from webcorpus.sources.tables import read_table
 
 
 def url_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each fetch whether its URL can be crawled, and why not."""
+    """Tell for each fetch whether its URL can be crawled, to trace junk back to where it came from.
+
+    A valid URL is http or https, has a dotted host, holds no white space and is at most 2048 characters long. One row
+    per fetch with the host or the reason.
+    """
     return fetches.validate_urls(read_table(spark, data_dir, "page_fetches"))
 
 
 def url_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which canonical key each spelling of a URL is merged under."""
+    """Show which canonical key each spelling of a URL is merged under.
+
+    Keys ignore the case of scheme and host, default ports, fragments, trailing slashes, tracking parameters and the
+    order of parameters. One row per valid spelling.
+    """
     return fetches.url_spellings(read_table(spark, data_dir, "page_fetches"))
 
 
 def domain_pattern_filter(spark: SparkSession, data_dir: str, patterns: DomainPatterns = DomainPatterns()) -> DataFrame:
-    """Show which crawled hosts the include and exclude patterns let through, and how much traffic each had."""
+    """Show which crawled hosts the include and exclude `patterns` let through, to try them before they steer a crawl.
+
+    One row per host with its verdict, URL keys and fetches.
+    """
     return fetches.host_verdicts(read_table(spark, data_dir, "page_fetches"), patterns)
 
 
 def robots_allowed_urls(spark: SparkSession, data_dir: str, agent: str = robots.CRAWLER_AGENT) -> DataFrame:
-    """Check each requested URL against the latest robots.txt of its host."""
+    """Check each requested URL against the latest robots.txt of its host, to prove that the crawler behaves.
+
+    One row per URL key with whether the `agent` may fetch it and the length of the deciding rule.
+    """
     requested = fetches.with_url_keys(read_table(spark, data_dir, "page_fetches")).select("url_key", "host").distinct()
     policies = robots.host_policies(read_table(spark, data_dir, "site_fetches"), agent)
     return robots.apply_policies(requested, policies).drop("host")
 
 
 def approx_urls_per_domain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each host's distinct URLs from daily sketches. Adds to `url_sketches`, which outlive the raw results."""
+    """Estimate each host's distinct URLs, within a few percent, from one small sketch per day.
+
+    Adds to `url_sketches`, so the totals stay available after the raw results have been cleaned up. One row per host.
+    """
     table = Outputs(spark, output).table("url_sketches")
     sketches = fetches.daily_url_sketches(read_table(spark, data_dir, "page_fetches"))
     table.replace(fetches.combine_sketches(sketches.unionByName(table.read())) if table.exists() else sketches)

@@ -11,7 +11,10 @@ from webcorpus.sources.tables import read_for_parsing, read_table
 
 
 def wordpress_site_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tell which hosts run WordPress from the traces in their pages. Writes `wordpress_sites`."""
+    """Tell which hosts run WordPress, whose posts are cheaper to get from its API than from pages.
+
+    One row per host with the verdict and the traces found in its pages. Writes `wordpress_sites`.
+    """
     sites = wordpress.detect_sites(read_table(spark, data_dir, "page_fetches"))
     return Outputs(spark, output).publish("wordpress_sites", sites).drop("secure", "hidden")
 
@@ -19,7 +22,11 @@ def wordpress_site_detection(spark: SparkSession, data_dir: str, output: str | N
 def wordpress_api_targets(
     spark: SparkSession, data_dir: str, output: str | None = None, endpoints: Sequence[str] = wordpress.ENDPOINTS
 ) -> DataFrame:
-    """List the REST endpoints to crawl on each WordPress site. Writes them as CSV `api_seed_lists`."""
+    """List the REST addresses to crawl on each WordPress site.
+
+    One row per host and endpoint, by https if the site was ever reached that way. Writes `api_targets`, and the same
+    as CSV `api_seed_lists` with hidden and visible ones apart.
+    """
     outputs = Outputs(spark, output)
     sites = wordpress.detect_sites(read_table(spark, data_dir, "page_fetches"))
     targets = outputs.publish("api_targets", wordpress.api_targets(sites, endpoints))
@@ -28,7 +35,11 @@ def wordpress_api_targets(
 
 
 def wordpress_post_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the newest version of each post in the crawled API answers. Writes `posts` and `rejected_posts`."""
+    """Turn crawled API answers, in which posts recur and get edited, into a table of current posts.
+
+    One row per domain and post, from its most recently modified version. Writes `posts`, hidden and visible ones
+    apart, and `rejected_posts`.
+    """
     outputs = Outputs(spark, output)
     with (
         cached(wordpress.post_versions(read_for_parsing(spark, data_dir, "site_fetches"))) as versions,

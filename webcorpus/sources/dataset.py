@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import date_of
+from webcorpus.sources.filesystem import Location
 from webcorpus.sources.outputs import Outputs, arrange_files
 from webcorpus.sources.versioned import VersionedTable
 
@@ -20,7 +21,6 @@ from webcorpus.sources.versioned import VersionedTable
 ENVIRONMENTS = ("update", "test")
 UNKNOWN_ENVIRONMENT = "unknown"
 
-RESULT_PARTITIONS = ("crawl_date", "domain_group")
 MIN_DOMAIN_GROUPS = 2
 MAX_DOMAIN_GROUPS = 256
 DOMAIN_GROUP_BYTES = 64 << 30
@@ -39,22 +39,32 @@ def environment_folder(spark: SparkSession, dataset: str, env: str) -> Outputs:
 
 
 class ResultStore:
-    """The raw crawl results of one environment. `domain_groups` is fixed by the first write."""
+    """The raw crawl results of a dataset, as one table per environment. The first write fixes `domain_groups`."""
 
-    def __init__(self, spark: SparkSession, dataset: str, env: str, domain_groups: int = MIN_DOMAIN_GROUPS):
-        self.table = VersionedTable(spark, f"{dataset}/{env}/results")
-        self.domain_groups = self.table.version.properties.get("domain_groups", domain_groups)
+    def __init__(self, spark: SparkSession, dataset: str, domain_groups: int = MIN_DOMAIN_GROUPS):
+        self.dataset = Location(spark, dataset)
+        envs = (*ENVIRONMENTS, UNKNOWN_ENVIRONMENT)
+        self.tables = {env: VersionedTable(spark, f"{dataset}/{env}/results") for env in envs}
+        self.groups = {env: table.settle("domain_groups", domain_groups) for env, table in self.tables.items()}
 
     def write(self, fetches: DataFrame) -> None:
-        """Replace the crawl dates that occur in `fetches`, all or nothing. The other dates are left alone."""
-        layout = {"crawl_date": date_of("fetched_at"), "domain_group": hash_bucket("domain", self.domain_groups)}
-        rows = arrange_files(fetches.withColumns(layout), RESULT_PARTITIONS, ["domain", "fetched_at"])
-        self.table.replace_partitions(rows, RESULT_PARTITIONS, properties={"domain_groups": self.domain_groups})
-
-    def read(self, crawl_date: date | None = None, domain: str | None = None) -> DataFrame:
-        """All results, or those of one date or domain, for which only its partitions are read."""
-        rows = self.table.read(None if crawl_date is None else [crawl_date])
+        """File fetches by their `env`, replacing the crawl dates that they bring. The other dates are left alone.
+
+        One pass writes all environments. Each one's folder is then moved to its table and published all or nothing.
+        """
+        env = F.when(F.col("env").isin(*ENVIRONMENTS), F.col("env")).otherwise(UNKNOWN_ENVIRONMENT)
+        group = F.coalesce(*(F.when(env == name, hash_bucket("domain", count)) for name, count in self.groups.items()))
+        layout = {"env": env, "crawl_date": date_of("fetched_at"), "domain_group": group}
+        rows = arrange_files(fetches.withColumns(layout), [*layout], ["domain", "fetched_at"])
+        staged = self.dataset.new_temporary_folder("_staging") / "results"
+        rows.write.parquet(staged.path, partitionBy=[*layout])
+        for name, table in self.tables.items():
+            table.adopt_partitions(staged / f"env={name}", rows.drop("env").schema)
+
+    def read(self, env: str, crawl_date: date | None = None, domain: str | None = None) -> DataFrame:
+        """An environment's results, or those of one date or domain, for which only its partitions are read."""
+        rows = self.tables[env].read(None if crawl_date is None else [crawl_date])
         if domain is None:
             return rows
-        in_group = F.col("domain_group") == hash_bucket(F.lit(domain), self.domain_groups)
+        in_group = F.col("domain_group") == hash_bucket(F.lit(domain), self.groups[env])
         return rows.where(in_group & (F.col("domain") == domain))

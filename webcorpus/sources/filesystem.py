@@ -60,6 +60,12 @@ class Location:
             self._fs.delete(draft._path, False)
             raise FileExistsError(self.path)
 
+    def move_into(self, folder: "Location", name: str) -> None:
+        """Move this file or folder to a new name in a folder of the same file system."""
+        self._fs.mkdirs(folder._path)
+        if not self._fs.rename(self._path, (folder / name)._path):
+            raise OSError(f"cannot move {self.path} into {folder.path}")
+
     def new_temporary_folder(self, label: str) -> "Location":
         """Make a uniquely named folder below this one, which is removed when the application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"

@@ -43,7 +43,7 @@ class PageStore:
     ):
         self.table = VersionedTable(spark, path, version)
         self.initial = initial
-        self.buckets = self.table.version.properties.get("buckets", buckets)
+        self.buckets = self.table.settle("buckets", buckets)
 
     def bucket_of(self, host: Column | str) -> Column:
         """The bucket that holds a host's pages."""
@@ -79,12 +79,12 @@ class PageStore:
             touched = distinct_partitions(usable_fetches(fetches), self.bucket_of("host"))
         merged = self._with_bucket(merge_pages(self.read(touched), incoming_pages(fetches)))
         rows = arrange_files(merged, [BUCKET], CLUSTER_COLUMNS)
-        self.table.replace_partitions(rows, [BUCKET], touched, batch=batch, properties={"buckets": self.buckets})
+        self.table.replace_partitions(rows, [BUCKET], touched, batch)
 
     def optimize(self, files: int) -> None:
         """Publish a version with the same rows in about `files` files, in Z-order of domain and fetch time."""
         rows = cluster_in_zorder(self._with_bucket(self.read()), CLUSTER_COLUMNS, "url_key", files, within=[BUCKET])
-        self.table.replace(rows, [BUCKET], properties={"buckets": self.buckets})
+        self.table.replace(rows, [BUCKET])
 
     def _with_bucket(self, pages: DataFrame) -> DataFrame:
         return pages.withColumn(BUCKET, self.bucket_of(host_of_valid("url_key")))

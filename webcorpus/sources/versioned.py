@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from webcorpus.sources.filesystem import Location
 from webcorpus.sources.schemas import CSV_DIALECT
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "header": "true"}}
+PARQUET = "parquet"
+FORMAT_OPTIONS = {PARQUET: {}, "csv": {**CSV_DIALECT, "header": "true"}}
 
 _UNPARTITIONED = ""
 
@@ -43,12 +44,21 @@ class Version:
     """What a version file holds. `partitions` maps each top-level partition to the writes that have its rows."""
 
     number: int = 0
-    file_format: str = "parquet"
+    file_format: str = PARQUET
     schema: dict = field(default_factory=dict)
     last_write: str = ""
     partitions: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    properties: dict[str, int] = field(default_factory=dict)
+    layout: dict[str, int] = field(default_factory=dict)
+
+
+class _Write(NamedTuple):
+    """A folder of the table that is complete but not published yet."""
+
+    name: str
+    partitions: list[str]
+    schema: StructType
+    file_format: str
 
 
 def partition_value(folder_name: str) -> str:
@@ -72,6 +82,11 @@ class VersionedTable:
         self.location = Location(spark, path)
         number = self._newest_number() if version is None else version
         self.version = Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        self.layout = dict(self.version.layout)
+
+    def settle(self, setting: str, proposed: int) -> int:
+        """A number that the layout depends on, such as a bucket count. The first write fixes it for good."""
+        return self.layout.setdefault(setting, proposed)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -115,54 +130,61 @@ class VersionedTable:
         """Only the rows that this version wrote."""
         return self._load([folder for folder in self.folders() if f"/{self.version.last_write}/" in folder])
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> None:
-        """Publish `rows` as the whole table."""
-        self._publish(rows, partition_by, {}, **details)
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), batch: Batch | None = None, file_format: str = PARQUET
+    ) -> None:
+        """Publish `rows` as the whole table. Like all writes, it is skipped if the table has the `batch` already."""
+        if not self.has_applied(batch):
+            self._commit(self._write(rows, partition_by, file_format), {}, batch)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> None:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: Batch | None = None) -> None:
         """Publish the table with `rows` added."""
-        self._publish(rows, partition_by, self.version.partitions, add_to_kept=True, **details)
+        if not self.has_applied(batch):
+            self._commit(self._write(rows, partition_by), self.version.partitions, batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable = (), **details
+        self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable = (), batch: Batch | None = None
     ) -> None:
         """Publish `rows` in place of the partitions that they fall into and those in `emptied`. The rest stay."""
-        dropped = set(map(str, emptied))
-        held = self.version.partitions
-        kept = {name: writes for name, writes in held.items() if partition_value(name) not in dropped}
-        self._publish(rows, partition_by, kept, **details)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        kept: Mapping[str, list[str]],
-        add_to_kept: bool = False,
-        batch: Batch | None = None,
-        file_format: str = "parquet",
-        properties: Mapping[str, int] | None = None,
-    ) -> None:
-        if self.has_applied(batch):
-            return
-        number = self.version.number + 1
-        write = f"write=v{number}-{uuid.uuid4().hex[:12]}"
-        folder = self.location / write
+        if not self.has_applied(batch):
+            write = self._write(rows, partition_by)
+            self._commit(write, self._untouched_by(write, emptied), batch)
+
+    def adopt_partitions(self, staged: Location, schema: StructType) -> None:
+        """Like `replace_partitions`, for a folder of Parquet partitions, if it exists. It is moved into the table."""
+        write = _Write(self._new_write_name(), staged.names(), schema, PARQUET)
+        if write.partitions:
+            staged.move_into(self.location, write.name)
+        self._commit(write, self._untouched_by(write), None)
+
+    def _new_write_name(self) -> str:
+        return f"write=v{self.version.number + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = PARQUET) -> _Write:
+        name = self._new_write_name()
+        folder = self.location / name
         rows.write.save(folder.path, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
-        written = folder.names() if partition_by else [_UNPARTITIONED]
-        earlier = kept if add_to_kept else {}
+        return _Write(name, folder.names() if partition_by else [_UNPARTITIONED], rows.schema, file_format)
+
+    def _untouched_by(self, write: _Write, emptied: Iterable = ()) -> dict[str, list[str]]:
+        touched = {*map(partition_value, write.partitions), *map(str, emptied)}
+        return {name: held for name, held in self.version.partitions.items() if partition_value(name) not in touched}
+
+    def _commit(self, write: _Write, kept: Mapping[str, list[str]], batch: Batch | None) -> None:
+        """Create the next version file, which names what is `kept` and what was written."""
         version = Version(
-            number=number,
-            file_format=file_format,
-            schema=rows.schema.jsonValue(),
-            last_write=write,
-            partitions={**kept, **{name: [*earlier.get(name, []), write] for name in written}},
+            number=self.version.number + 1,
+            file_format=write.file_format,
+            schema=write.schema.jsonValue(),
+            last_write=write.name,
+            partitions={**kept, **{name: [*kept.get(name, []), write.name] for name in write.partitions}},
             batches={**self.version.batches, **({batch.writer: batch.number} if batch else {})},
-            properties={**self.version.properties, **(properties or {})},
+            layout=self.layout,
         )
         try:
-            self._version_file(number).create(json.dumps(asdict(version)))
+            self._version_file(version.number).create(json.dumps(asdict(version)))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.location.path} already has a version {number}") from error
+            raise ConcurrentWriteError(f"{self.location.path} already has a version {version.number}") from error
         self.version = version
 
     def _load(self, folders: list[str]) -> DataFrame:

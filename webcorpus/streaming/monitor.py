@@ -5,20 +5,20 @@ revised, events count by their own time however late they arrive, so they do not
 boundaries or restarts. Taint orders and silence alerts are acted upon, so they are only ever appended.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import DAY, MINUTE, add_seconds, date_of, period_of, period_start
 from webcorpus.operators import heartbeats, metrics
 from webcorpus.operators.events import has_node, is_detection, is_exit
 from webcorpus.operators.frames import stack
+from webcorpus.session import in_background
 from webcorpus.sources.outputs import Outputs, arrange_files
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch, empty_frame
-from webcorpus.streaming.runner import Pace, append_to_folder, for_each_batch
+from webcorpus.streaming.runner import BatchHandler, Pace, append_to_folder, for_each_batch
 from webcorpus.streaming.state import CLUSTER_BUCKET, EVENT_DATE, ClusterBuckets, EventLog
 
 LATENESS_ALLOWANCE = 10 * MINUTE
@@ -30,18 +30,19 @@ def _events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "monitor_events", pace.files_per_batch)
 
 
-def _maintain(
-    result: str, stream: DataFrame, apply: Callable[[DataFrame, Batch], None], outputs: Outputs, pace: Pace
-) -> DataFrame:
+def _maintain(result: str, stream: DataFrame, apply: BatchHandler, outputs: Outputs, pace: Pace) -> DataFrame:
     """Run the stream and return the table `result`, which is created empty if no file has ever arrived."""
-    for_each_batch(stream, apply, outputs, pace)
+    for_each_batch(result, stream, apply, outputs, pace)
     if not outputs.table(result).exists():
         apply(empty_frame(outputs.spark, stream.schema), Batch("no input", 0))
     return outputs.read(result).drop(EVENT_DATE, CLUSTER_BUCKET)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Store each event of the at-least-once stream exactly once, in `event_log`."""
+    """Store each event of the at-least-once stream exactly once, so that later readers can simply count rows.
+
+    A copy is recognised however long after the first it comes. Appends to `event_log`, with all columns.
+    """
     outputs = Outputs(spark, output)
     log = EventLog(outputs.table("event_log"))
     stored = _maintain("event_log", _events(spark, data_dir, pace), log.add, outputs, pace)
@@ -49,14 +50,18 @@ def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def exit_code_monitor(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the five-minute `metrics` of each cluster current, and record each node with its taint in `nodes`."""
+    """Keep each cluster's five-minute metrics current, the figures that dashboards and alarms are built on.
+
+    One row per cluster and period, quiet ones included: heartbeats, pods, abuse detections, and present and tainted
+    nodes. Maintains `metrics`, and `nodes`, which records each node once with the time of its taint.
+    """
     outputs = Outputs(spark, output)
-    log, nodes, readings = EventLog(outputs.table("event_log")), outputs.table("nodes"), outputs.table("metrics")
+    log, nodes, readings = EventLog(outputs.table("metric_log")), outputs.table("nodes"), outputs.table("metrics")
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        log.add(events, batch)
-        buckets = ClusterBuckets(events, batch, nodes)
-        lives = buckets.merge(nodes, metrics.node_lives(events), metrics.combine_node_lives)
+        with in_background(events.sparkSession, [partial(log.add, events, batch)]):
+            buckets = ClusterBuckets(events, batch, nodes)
+            lives = buckets.merge(nodes, metrics.node_lives(events), metrics.combine_node_lives)
         earlier = map(metrics.counts_in, buckets.stored(readings))
         counts = stack(metrics.period_counts(log.table.read_last_write()), *earlier)
         buckets.replace(readings, metrics.cluster_metrics(counts, lives))
@@ -72,7 +77,11 @@ def stream_exit_counts(
     pace: Pace = Pace(),
     allowance_seconds: int = LATENESS_ALLOWANCE,
 ) -> DataFrame:
-    """Count pods per cluster, five minutes and exit code in `exit_counts`. Late arrivals get a count of their own."""
+    """Count pods per cluster, five minutes and exit code while the crawl runs.
+
+    Events that arrive more than `allowance_seconds` after they happened go into `late_pods`, so a lagging feed shows
+    up instead of losing them. Maintains `exit_counts`.
+    """
     outputs = Outputs(spark, output)
     log, table = EventLog(outputs.table("exit_log")), outputs.table("exit_counts")
     late = F.col("received_at") > add_seconds("ts", allowance_seconds)
@@ -103,7 +112,10 @@ def stream_abuse_alarm(
     pace: Pace = Pace(),
     alarm: metrics.Alarm = metrics.HIGH_ABUSE_RATE,
 ) -> DataFrame:
-    """Keep one record in `abuse_alarms` for each cluster and period with too many detections."""
+    """Raise an alarm while a cluster's addresses are being flagged in bulk, so that its crawl can be slowed down.
+
+    Maintains `abuse_alarms`, with one record per cluster and breaching period whose counts grow with late events.
+    """
     if DAY % alarm.period_seconds:
         raise ValueError("the alarm's period must divide a day")
     outputs = Outputs(spark, output)
@@ -126,7 +138,11 @@ def stream_monitor_down(
     pace: Pace = Pace(),
     limit_seconds: int = heartbeats.SILENCE_LIMIT,
 ) -> DataFrame:
-    """Keep `silences` current: any event that arrives after a heartbeat was due shows the silence at once."""
+    """Keep the record of when each cluster's monitor went more than `limit_seconds` without a heartbeat.
+
+    Any event after a heartbeat was due shows the silence at once, and a late heartbeat splits or cancels it.
+    Maintains `silences`; an open one has no `resumed_at`.
+    """
     outputs = Outputs(spark, output)
     beats, table = outputs.table("beat_summaries"), outputs.table("silences")
 
@@ -147,9 +163,12 @@ def stream_tainted_alarm(
     pace: Pace = Pace(),
     alarm: metrics.Alarm = metrics.TOO_MANY_TAINTED,
 ) -> DataFrame:
-    """Keep `episodes` current: the stretches in which too large a share of a cluster's nodes is tainted."""
+    """Track the episodes in which too large a share of a cluster's nodes is tainted, so that it hardly crawls any more.
+
+    Maintains `episodes`, each with its start, length and peak; an open one has no `cleared_at`.
+    """
     outputs = Outputs(spark, output)
-    nodes, spans, table = outputs.table("nodes"), outputs.table("cluster_spans"), outputs.table("episodes")
+    nodes, spans, table = outputs.table("node_spans"), outputs.table("cluster_spans"), outputs.table("episodes")
 
     def apply(events: DataFrame, batch: Batch) -> None:
         buckets = ClusterBuckets(events, batch, nodes)
@@ -162,16 +181,16 @@ def stream_tainted_alarm(
 
 
 def stream_node_taints(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Append one order to the Parquet folder `taint_orders` for each node, in the batch that first shows abuse on it.
+    """Order each abused node tainted, once, in the batch that first shows it, so that no new pods start there.
 
-    The state store holds a few keys per tainted node. It has no watermark, because an expired node would be ordered
+    Appends to the Parquet folder `taint_orders`. The state has no watermark, because an expired node would be ordered
     again. Dropping duplicates has no step before the shuffle, so a first, salted pass thins out a hot node.
     """
     orders = (
         _events(spark, data_dir, pace)
         .where(is_detection() & has_node())
         .select("cluster_name", "node", "event_id", "ts", "ip")
-        .withColumn("salt", hash_bucket("event_id", _NODE_SALTS))
+        .withColumn("salt", F.spark_partition_id() % _NODE_SALTS)
         .dropDuplicates(["cluster_name", "node", "salt"])
         .drop("salt")
         .dropDuplicates(["cluster_name", "node"])

@@ -1,25 +1,35 @@
 """Merging crawl results into the page table while the crawl runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webcorpus.functions.times import week_of
 from webcorpus.operators.fetches import unusable_fetches
 from webcorpus.plans.page_table import html_chars, open_page_store
+from webcorpus.session import in_background
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch
 from webcorpus.streaming.runner import Pace, for_each_batch
+from webcorpus.streaming.state import AppendLog
 
 
 def stream_page_upsert(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Publish a version of `pages` for each batch of result files, and append the rest to `unusable_fetches`."""
+    """Merge result files into the page table as they arrive, so that pages are usable before the crawl ends.
+
+    The table ends up as after `crawl_results_upsert`, in whatever order files come. Publishes a version of `pages`
+    per batch and appends to `unusable_log`. Each batch rewrites the buckets it touches, so prefer large ones.
+    """
     outputs = Outputs(spark, output)
-    store, set_aside = open_page_store(spark, data_dir, outputs), outputs.table("unusable_fetches")
+    store = open_page_store(spark, data_dir, outputs)
+    set_aside = AppendLog(outputs.table("unusable_log"), "fetch_week", week_of("fetched_at"), "fetch_id")
 
     def apply(results: DataFrame, batch: Batch) -> None:
-        set_aside.append(unusable_fetches(results), batch=batch)
-        store.merge(results, batch)
+        with in_background(results.sparkSession, [partial(set_aside.append, unusable_fetches(results), batch)]):
+            store.merge(results, batch)
 
-    for_each_batch(stream_table(spark, data_dir, "page_fetches", pace.files_per_batch), apply, outputs, pace)
+    for_each_batch("pages", stream_table(spark, data_dir, "page_fetches", pace.files_per_batch), apply, outputs, pace)
     from_stream = (~F.col("imported")).alias("from_stream")
     return store.read().select("url_key", "fetch_id", "fetched_at", html_chars(), from_stream)

@@ -1,6 +1,7 @@
 """Running a stream job.
 
-A job keeps its checkpoint beside its tables, so calling it again with the same `output` carries on where it stopped.
+A job keeps its checkpoint beside its tables, under the name of its result. Calling it again with the same `output`
+carries on where it stopped.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from webcorpus.sources.filesystem import Location
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.versioned import Batch, empty_frame
 
+BatchHandler = Callable[[DataFrame, Batch], None]
+
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -28,31 +31,31 @@ class Pace:
     every: str | None = None
 
 
-def _run_to_end(writer: DataStreamWriter, outputs: Outputs, pace: Pace) -> None:
+def _run_to_end(result: str, writer: DataStreamWriter, outputs: Outputs, pace: Pace) -> None:
     """Start a stream from its checkpoint and wait for it to end."""
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", outputs.path("stream_checkpoint")).start()
+    query = writer.option("checkpointLocation", outputs.path(f"stream_checkpoints/{result}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, Batch], None], outputs: Outputs, pace: Pace) -> None:
+def for_each_batch(result: str, stream: DataFrame, apply: BatchHandler, outputs: Outputs, pace: Pace) -> None:
     """Hand each micro-batch to `apply`, with the identity by which tables recognise it if it is replayed."""
 
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint counts from 0 again, but as another writer.
-        writer = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or outputs.folder
+        writer = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or result
         apply(rows, Batch(writer, number))
 
-    _run_to_end(stream.writeStream.foreachBatch(handle), outputs, pace)
+    _run_to_end(result, stream.writeStream.foreachBatch(handle), outputs, pace)
 
 
-def append_to_folder(name: str, stream: DataFrame, outputs: Outputs, pace: Pace) -> DataFrame:
+def append_to_folder(result: str, stream: DataFrame, outputs: Outputs, pace: Pace) -> DataFrame:
     """Append each row of a stream to a Parquet folder exactly once, and return all that the folder holds."""
-    spark, folder = outputs.spark, outputs.path(name)
-    _run_to_end(stream.writeStream.format("parquet").option("path", folder), outputs, pace)
+    spark, folder = outputs.spark, outputs.path(result)
+    _run_to_end(result, stream.writeStream.format("parquet").option("path", folder), outputs, pace)
     if not Location(spark, folder).names():
         return empty_frame(spark, stream.schema)
     return spark.read.schema(stream.schema).parquet(folder)

@@ -5,8 +5,9 @@ holds the same history on shared storage, and a batch opens only the partitions
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
@@ -17,38 +18,56 @@ from webcorpus.sources.versioned import Batch, VersionedTable, partition_value
 
 EVENT_DATE = "event_date"
 CLUSTER_BUCKET = "cluster_bucket"
+MAX_WRITES_PER_PARTITION = 32
+
+
+@dataclass(frozen=True)
+class AppendLog:
+    """A table that every batch adds rows to, in partitions by time and with its files in order of an id."""
+
+    table: VersionedTable
+    partition_name: str
+    partition: Column
+    id_column: str
+    max_writes: int = MAX_WRITES_PER_PARTITION
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch unless it is there already. Afterwards `table.read_last_write` returns just its rows."""
+        if not self.table.has_applied(batch):
+            self._compact()
+            placed = rows.withColumn(self.partition_name, self.partition)
+            self.table.append(self._arranged(placed), [self.partition_name], batch)
+
+    def _compact(self) -> None:
+        """Rewrite the partitions that many small batches have added to."""
+        held = self.table.version.partitions
+        crowded = [partition_value(name) for name, writes in held.items() if len(writes) >= self.max_writes]
+        if crowded:
+            self.table.replace_partitions(self._arranged(self.table.read(crowded)), [self.partition_name])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arrange_files(rows, [self.partition_name], [self.id_column])
 
 
 class EventLog:
-    """Every event once, by date and in order of id.
+    """Every event once, by date.
 
     Copies of an event share its time and id. So a batch is compared only with its own dates, and within them only
     with the row groups whose ids overlap its own.
     """
 
-    def __init__(self, table: VersionedTable, max_writes_per_date: int = 32):
+    def __init__(self, table: VersionedTable, max_writes_per_date: int = MAX_WRITES_PER_PARTITION):
         self.table = table
-        self.max_writes_per_date = max_writes_per_date
+        self._log = AppendLog(table, EVENT_DATE, date_of("ts"), "event_id", max_writes_per_date)
 
     def add(self, events: DataFrame, batch: Batch) -> None:
         """Append the events that are not in the log yet. Afterwards `table.read_last_write` returns just those."""
-        if self.table.has_applied(batch):
-            return
-        fresh = events.distinct().withColumn(EVENT_DATE, date_of("ts"))
+        fresh = events.distinct()
         if self.table.exists():
-            self._compact()
             dates, first, last = events.agg(F.collect_set(date_of("ts")), F.min("event_id"), F.max("event_id")).first()
             known = self.table.read(dates).where(F.col("event_id").between(first, last))
-            fresh = fresh.join(known, "event_id", "left_anti").select(*fresh.columns)
-        self.table.append(arrange_files(fresh, [EVENT_DATE], ["event_id"]), [EVENT_DATE], batch=batch)
-
-    def _compact(self) -> None:
-        """Rewrite the dates that many small batches have added to."""
-        held = self.table.version.partitions
-        crowded = [partition_value(name) for name, writes in held.items() if len(writes) >= self.max_writes_per_date]
-        if crowded:
-            rows = arrange_files(self.table.read(crowded), [EVENT_DATE], ["event_id"])
-            self.table.replace_partitions(rows, [EVENT_DATE])
+            fresh = fresh.join(known, "event_id", "left_anti").select(*events.columns)
+        self._log.append(fresh, batch)
 
 
 class ClusterBuckets:
@@ -60,9 +79,9 @@ class ClusterBuckets:
 
     def __init__(self, events: DataFrame, batch: Batch, anchor: VersionedTable):
         self.batch = batch
-        self.count = anchor.version.properties.get("buckets", events.sparkSession.sparkContext.defaultParallelism)
-        self.bucket = hash_bucket("cluster_name", self.count)
-        self.touched = distinct_partitions(events, self.bucket) if anchor.exists() else range(self.count)
+        count = anchor.settle("buckets", events.sparkSession.sparkContext.defaultParallelism)
+        self.bucket = hash_bucket("cluster_name", count)
+        self.touched = distinct_partitions(events, self.bucket) if anchor.exists() else range(count)
 
     def stored(self, table: VersionedTable) -> list[DataFrame]:
         """The table's rows in these buckets, as a list that is empty before its first version."""
@@ -71,8 +90,7 @@ class ClusterBuckets:
     def replace(self, table: VersionedTable, rows: DataFrame) -> None:
         """Publish `rows` as the content of these buckets, unless the table has seen the batch."""
         arranged = arrange_files(rows.withColumn(CLUSTER_BUCKET, self.bucket), [CLUSTER_BUCKET], ["cluster_name"])
-        properties = {"buckets": self.count}
-        table.replace_partitions(arranged, [CLUSTER_BUCKET], self.touched, batch=self.batch, properties=properties)
+        table.replace_partitions(arranged, [CLUSTER_BUCKET], self.touched, self.batch)
 
     def merge(self, table: VersionedTable, summary: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Combine the batch's summary with the stored one, publish that, and return it."""
