@@ -91,7 +91,15 @@ JSON_LD = (
     "{'name': 'single'}",
     "",
 )
-CUT_ENDINGS = ("", "", "", "<a href='/cut", "<script", "<nav>menu", "<!-- <a href='/x'>", "<meta name='a' content='b'")
+CUT_ENDINGS = (
+    *[""] * 3,
+    "<a href='/cut",
+    "<a href='/cut'",
+    "<script",
+    "<nav>menu",
+    "<!-- <a href='/x'>",
+    "<meta name='a' content='b'",
+)
 
 
 def some_url(random: Random) -> str | None:

@@ -93,6 +93,7 @@ def test_hostile_pages_are_scanned_in_linear_time(spark, piece):
         html.first_element_text(page, "title"),
         F.transform(html.start_tags(F.concat(page, F.lit(">")), "a"), lambda tag: html.attribute(tag, "href")),
         html.start_tags(page, "a"),
+        html.attribute_values(page, "a", "b"),
         html.script_bodies(page, "application/ld+json"),
     ]
     pages, started = frame(spark, "page string", [(piece * 400_000,)]), time.monotonic()

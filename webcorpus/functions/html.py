@@ -72,19 +72,35 @@ def first_start_tag(html: ColumnOrName, name: str) -> Column:
     return F.regexp_extract(html, rf"<(?is:({name}{_NAME_END}{_ATTRIBUTES}>)|{name}{_NAME_END})", 1)
 
 
+def _in_start_tags(html: ColumnOrName, name: str, inside: str) -> Column:
+    """What `inside` captures in each complete start tag of that name, outside comments and scripts."""
+    return _found(html, rf"<(?is:{name}{_NAME_END}(?:{inside}>|{_ATTRIBUTES}>|.*+)|{_COMMENT}|{_element('script')})")
+
+
+def _up_to_value(name: str) -> str:
+    """Pattern for a tag's attributes up to the first quoted one of that name.
+
+    The opening quote is captured with the value, which tells an empty value from a missing one.
+    """
+    assignment = rf"""(?<=[\s/"']){name}\s*+=\s*+(?=["'])"""
+    skipped = rf"(?:(?!{assignment})(?:{_QUOTED_VALUE}|[^>]))*+"
+    return rf"""{skipped}{assignment}("[^"]*+(?=")|'[^']*+(?='))["']"""
+
+
 def start_tags(html: ColumnOrName, name: str) -> Column:
-    """All complete start tags of that name outside comments and scripts, in page order."""
-    tag = rf"{name}{_NAME_END}"
-    return _found(html, rf"<(?is:({tag}{_ATTRIBUTES}>)|{tag}.*+|{_COMMENT}|{_element('script')})")
+    """The attributes of each complete start tag of that name that has some, as text and in page order."""
+    return _in_start_tags(html, name, f"({_ATTRIBUTES})")
 
 
 def attribute(tag: ColumnOrName, name: str) -> Column:
     """Undecoded value of a start tag's quoted attribute; null if the attribute is missing or unquoted."""
-    assignment = rf"""(?<=[\s/"']){name}\s*+=\s*+(?=["'])"""
-    skipped = rf"(?:(?!{assignment})(?:{_QUOTED_VALUE}|[^>]))*+"
-    # The opening quote is captured with the value, which tells an empty value from a missing one.
-    pattern = rf"""(?i)\A{skipped}{assignment}("[^"]*+(?=")|'[^']*+(?='))"""
-    return F.substr(null_if_empty(F.regexp_extract(tag, pattern, 1)), F.lit(2))
+    return F.substr(F.get(_found(tag, rf"(?i)\A{_up_to_value(name)}"), 0), F.lit(2))
+
+
+def attribute_values(html: ColumnOrName, tag: str, name: str) -> Column:
+    """The distinct values that `attribute` gives for the `start_tags`, in one pass over the page."""
+    quoted = F.array_distinct(_in_start_tags(html, tag, _up_to_value(name) + _ATTRIBUTES))
+    return F.transform(quoted, lambda value: F.substr(value, F.lit(2)))
 
 
 def script_bodies(html: ColumnOrName, script_type: str) -> Column:

@@ -113,7 +113,7 @@ def _without_dot_segments(url: Column) -> Column:
     origin, path, rest = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*+"), 0)
     resolved = F.aggregate(F.reverse(segments), walked(F.lit(0), F.lit("")), step)["path"]
-    return F.when(url.rlike(_DOT_SEGMENT), F.concat(origin, resolved, rest)).otherwise(url)
+    return F.when(url.contains("/.") & url.rlike(_DOT_SEGMENT), F.concat(origin, resolved, rest)).otherwise(url)
 
 
 def resolve_link(base: ColumnOrName, href: ColumnOrName) -> Column:

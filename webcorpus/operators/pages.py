@@ -87,12 +87,13 @@ def page_links(fetches: DataFrame) -> DataFrame:
     """Every link of every page to a valid URL, repeats included: its fetch, and the key and host of either end."""
     source = [F.col("url_key").alias("source_key"), F.col("host").alias("source_host"), F.trim("url").alias("base")]
     pages = with_url_keys(fetched_pages(fetches)).select("fetch_id", "hidden", *source, "html")
-    hrefs = F.transform(
-        html.start_tags("html", "a"),
-        lambda tag: F.replace(F.trim(html.attribute(tag, "href")), F.lit("&amp;"), F.lit("&")),
-    )
     href = F.col("href")
-    links = pages.withColumn("href", F.explode(F.array_distinct(hrefs))).where((href != "") & ~href.startswith("#"))
+    links = (
+        pages.withColumn("href", F.explode(html.attribute_values("html", "a", "href")))
+        .withColumn("href", F.trim(href))
+        .where((href != "") & ~href.startswith("#"))
+        .withColumn("href", F.replace(href, F.lit("&amp;"), F.lit("&")))
+    )
     resolved = with_computed(links, target=urls.resolve_link("base", href))
     target = [F.col("url_key").alias("target_key"), F.col("host").alias("target_host")]
     return with_url_keys(resolved, "target").select("fetch_id", "hidden", "source_key", "source_host", *target)
