@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.brute_force import MODELS
 from tests.support.compare import assert_same_rows
 from tests.support.plans import as_if_large
-from tests.support.rows import fetch, response, stored
+from tests.support.rows import event, fetch, response, stored
 from tests.support.tables import Tables, at, frame
-from webcorpus.operators import abuse, graph, profile
+from webcorpus.operators import graph, pacing, profile
 from webcorpus.operators.fetches import exclude_listed_domains
 from webcorpus.operators.ordered import SlicedGroups, top_per_group
 from webcorpus.operators.robots import host_policies
@@ -83,13 +83,22 @@ def test_rate_limits_find_a_planted_threshold(spark):
         for hour, (domain, size) in enumerate([*bursts, ("barely known", 2)])
         for n in range(size)
     ]
-    limits = abuse.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", []))
+    limits = pacing.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", []), 0.05)
     assert_same_rows(
         limits.select("domain", "advice", "limit_per_minute"),
         [("strict", "slow_down", 1.2), ("lenient", "speed_up", 8.0), ("barely known", "hold", 0.2)],
     )
 
 
+def test_a_site_that_flags_without_refusing_is_slowed_but_its_bystanders_are_not(spark):
+    visits = [("busy", hour) for hour in range(200)] + [("silent", hour) for hour in range(8)] + [("unlucky", 0)]
+    fetches = [fetch(n, domain=domain, ip="1.1", fetched_at=at(hours=hour)) for n, (domain, hour) in enumerate(visits)]
+    flags = [event(hour, "exit", 60 * hour + 5, exit_code=2, ip="1.1") for hour in range(8)]
+    limits = pacing.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", flags), 0.05)
+    expected = [("silent", "slow_down"), ("busy", "speed_up"), ("unlucky", "hold")]
+    assert_same_rows(limits.select("domain", "advice"), expected)
+
+
 def test_the_change_model_learns_nothing_from_after_the_cutoff(spark, inputs, outputs):
     """News changes before the cut-off and documents after it, so a model without leaks gets every page wrong."""
     pages = [(f"https://a.example/{section}/{n}", section, n % 2) for section in ("news", "docs") for n in range(20)]

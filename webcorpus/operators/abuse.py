@@ -1,10 +1,10 @@
-"""IP abuse: blocked addresses, the domains behind detections, and crawl rates that avoid them.
+"""IP abuse: blocked addresses, and the domains behind the detections.
 
 Fetches and detections of one address are never paired up. Time is cut into slots as long as the look-back, so a
 fetch can only precede detections of its own slot and the next, and a few figures per address and slot settle it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_false, or_zero
@@ -17,9 +17,6 @@ from webcorpus.sources.scratch import materialize
 
 LOOK_BACK = 10 * MINUTE
 
-# One-sided 95 percent confidence.
-_Z = 1.645
-
 
 def address_detections(events: DataFrame) -> DataFrame:
     """The detections that name an address."""
@@ -125,60 +122,3 @@ def source_domains(fetches: DataFrame, events: DataFrame, look_back: int = LOOK_
     )
     volume = fetches.groupBy("domain").agg(F.count_distinct("fetch_id").alias("all_fetches"))
     return _detections_per_domain(suspects, events, look_back).join(evidence, "domain").join(volume, "domain")
-
-
-def _share_bound(hits: Column, trials: Column, z: float) -> Column:
-    """Wilson's confidence bound on a share: the upper for a positive `z`, the lower for a negative one."""
-    return (hits + z * z / 2 + z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)) / (trials + z * z)
-
-
-def rate_limits(fetches: DataFrame, events: DataFrame, tolerance: float = 0.05, window: int = LOOK_BACK) -> DataFrame:
-    """Per domain, how many fetches per minute one address should make.
-
-    A burst is what one address fetched from the domain in one window, and bursts are pooled in bands of doubling
-    size. A fetch ran into trouble if it was refused or its address was flagged soon after. The advice is
-
-    - `slow_down` if trouble in some band is significantly above `tolerance`: to the fastest burst below the lowest
-      such band, or to half its slowest burst if there is none;
-    - `speed_up` if trouble in the fastest band is significantly below it: to twice the fastest burst;
-    - `hold` otherwise: at the fastest burst seen.
-    """
-    size, band = F.col("size"), F.col("band")
-    counts = ("refused", "before_abuse", "troubled")
-    bands = (
-        mark_fetches(fetches.where(F.col("ip").isNotNull()), events, window)
-        .groupBy("domain", "ip", "slot")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if("refused").alias("refused"),
-            F.count_if("suspect").alias("before_abuse"),
-            F.count_if(F.col("refused") | F.col("suspect")).alias("troubled"),
-        )
-        .groupBy("domain", F.length(F.bin(size)).alias("band"))
-        .agg(
-            F.sum(size).alias("fetches"),
-            F.min(size).alias("slowest"),
-            F.max(size).alias("fastest"),
-            *(F.sum(name).alias(name) for name in counts),
-        )
-    )
-    unsafe = _share_bound(F.col("troubled"), F.col("fetches"), -_Z) > tolerance
-    safe = _share_bound(F.col("troubled"), F.col("fetches"), _Z) < tolerance
-    first_unsafe = F.min(F.when(unsafe, band)).over(Window.partitionBy("domain"))
-    peak, trouble_from = F.max("fastest"), F.min(F.when(unsafe, F.col("slowest")))
-    advice = F.when(trouble_from.isNotNull(), "slow_down").when(F.max_by(safe, band), "speed_up").otherwise("hold")
-    below_trouble = F.max(F.when(band < F.col("first_unsafe"), F.col("fastest")))
-    limit = F.coalesce(below_trouble, trouble_from / 2, F.when(advice == "speed_up", 2 * peak), peak)
-    minutes = window / MINUTE
-    return (
-        bands.withColumn("first_unsafe", first_unsafe)
-        .groupBy("domain")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("fetches", "refused", "before_abuse")),
-            (peak / minutes).alias("peak_per_minute"),
-            (trouble_from / minutes).alias("trouble_from_per_minute"),
-            advice.alias("advice"),
-            (limit / minutes).alias("limit_per_minute"),
-            (window / limit).alias("delay_s"),
-        )
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.times import as_instant, week_of
-from webcorpus.operators import abuse, events, heartbeats, metrics
+from webcorpus.operators import abuse, events, heartbeats, metrics, pacing
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table
@@ -130,12 +130,12 @@ def abuse_source_domains(spark: SparkSession, data_dir: str, look_back: int = ab
 
 
 def adaptive_rate_limits(
-    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 0.05
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 0.02
 ) -> DataFrame:
     """Recommend how fast one address should fetch from each domain, from the rates at which trouble set in.
 
     Trouble is a refusal or a detection soon after; `tolerance` is its acceptable share. One row per domain with the
     `advice`, the limit per minute and the delay between fetches. Writes `rate_limits`.
     """
-    limits = abuse.rate_limits(read_table(spark, data_dir, "page_fetches"), _events(spark, data_dir), tolerance)
+    limits = pacing.rate_limits(read_table(spark, data_dir, "page_fetches"), _events(spark, data_dir), tolerance)
     return Outputs(spark, output).publish("rate_limits", limits)
