@@ -47,10 +47,11 @@ def _add_file(data_dir: Path, name: str, rows: Sequence[Mapping]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[name])), path)
-    # Streams take files in order of modification time.
-    os.utime(path, (1_740_000_000 + number,) * 2)
+    draft = folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[name])), draft)
+    # Streams take files in order of modification time, and must not see half of one.
+    os.utime(draft, (1_740_000_000 + number,) * 2)
+    draft.rename(folder / f"part-{number:03d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Sequence[Mapping]) -> str:

@@ -62,7 +62,7 @@ def test_search_follows_a_long_chain_with_links_back(spark):
     assert_same_rows(reached, [(node, node) for node in range(19)])
 
 
-def test_labelled_searches_go_round_a_long_cycle_independently(spark):
+def test_labelled_searches_circle_a_long_cycle_independently(spark):
     edges = frame(spark, "source int, target int", [(node, (node + 1) % 10) for node in range(10)])
     reached = graph.hops_from(frame(spark, "start int, node int", [(0, 0), (4, 4)]), edges)
     assert_same_rows(reached, [(start, node, (node - start) % 10) for start in (0, 4) for node in range(10)])

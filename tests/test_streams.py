@@ -1,5 +1,6 @@
 """Stream jobs do not depend on arrival order, batch boundaries or restarts."""
 
+import time
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ from tests.support.faults import stopped_before_publishing
 from tests.support.rows import event, fetch
 from tests.support.tables import Tables, at, frame, seeded_tables
 from webcorpus.jobs import equivalent_sql
-from webcorpus.session import side_by_side
+from webcorpus.session import in_background, side_by_side
 from webcorpus.sources.versioned import Batch
 from webcorpus.streaming import monitor
 from webcorpus.streaming.pages import stream_page_upsert
@@ -82,6 +83,24 @@ def test_the_event_log_merges_small_batches_without_losing_events(spark, outputs
     assert len(log.table.folders()) <= 3
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, inputs, outputs):
+    def wait_for_version(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while outputs.table("event_log").version.number < number and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    session, data_dir = spark.newSession(), inputs(monitor_events=[event(1, "exit", 0)])
+    job = partial(monitor.stream_event_dedup, session, data_dir, outputs.folder, Pace(every="200 milliseconds"))
+    with in_background(session, [job]) as (running,):
+        wait_for_version(1)
+        inputs(monitor_events=[event(1, "exit", 0), event(2, "exit", 1)])
+        wait_for_version(2)
+        for query in session.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result().select("event_id"), [[1], [2]])
+
+
 def test_unusable_fetches_of_every_batch_are_set_aside(spark, inputs, outputs):
     inputs(page_fetches=[fetch(1, status=404), fetch(2)])
     stream_page_upsert(spark, inputs(page_fetches=[fetch(3, None)] * 2), outputs.folder, FILE_BY_FILE)

@@ -50,7 +50,10 @@ def crawl_iteration(
     iteration: int = 1,
     patterns: DomainPatterns = DomainPatterns(),
 ) -> DataFrame:
-    """Ingest seeds, merge results and generate the next seeds in the dataset `output`; summarise it per host.
+    """Run one turn of the crawl loop: ingest the seed lists, merge the results and make the next seeds.
+
+    `output` is the dataset, and `env` its production (`update`) or `test` part. One row per host with the seeds that
+    went in, the pages that are stored now and the seeds that came out.
 
     All `STAGES` run unless `switches` turns them off. Calling again with the same `iteration` skips the stages that
     have succeeded, and a higher one carries on from the page table as it stands.

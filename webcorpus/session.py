@@ -18,6 +18,10 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Markup takes over a third less space than with the default codec.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Loading the ICU tables would stall the first `lower` in each JVM for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
