@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import odd_crawl, odd_fleet
-from tests.support.plans import as_if_large
+from tests.support.plans import WriteRecorder, as_if_large, plan_of
 from tests.support.tables import Tables, rows_of, sample_dir, seeded_tables, write_tables
 from webcorpus.jobs import all_jobs
 from webcorpus.session import build_session
@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -60,27 +61,30 @@ def outputs(spark, tmp_path) -> Outputs:
 
 @dataclass(frozen=True)
 class JobRun:
-    """What a job returned for some input tables."""
+    """What a job returned for some input tables, and the physical plans of all that it wrote and returned."""
 
     tables: Tables
     columns: list[str]
     rows: list[dict]
+    plans: str
 
 
 @pytest.fixture(scope="session")
 def started_runs(request, spark, data_dirs) -> Iterator[dict]:
     """Start the runs that the selected tests ask for. Small jobs leave cores idle, so several run side by side."""
-    jobs = all_jobs()
+    jobs, recorder = all_jobs(), WriteRecorder(spark)
 
     def execute(job: str, data: str) -> JobRun:
         session = as_if_large(spark) if data == "odd" else spark.newSession()
+        written = recorder.label_thread(f"{job} on {data}")
         result = jobs[job](session, data_dirs[data])
-        return JobRun(Tables(data_dirs[data]), result.columns, rows_of(result))
+        plans = "\n".join([*written, plan_of(result)])
+        return JobRun(Tables(data_dirs[data]), result.columns, rows_of(result), plans)
 
     asked = (item.callspec.params for item in request.session.items if "job_run" in item.fixturenames)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {run: pool.submit(execute, *run) for run in dict.fromkeys((case["job"], case["data"]) for case in asked)}
-    pool.shutdown(cancel_futures=True)
+    with recorder.installed(), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {run: pool.submit(execute, *run) for run in dict.fromkeys((case["job"], case["data"]) for case in asked)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

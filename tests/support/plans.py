@@ -1,12 +1,14 @@
 """The physical plans that a job runs."""
 
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_LABEL = "tests.recorded_as"
+
 
 def as_if_large(spark: SparkSession) -> SparkSession:
     """A new session that treats a few rows like many: nothing is broadcast, and partitions are never merged."""
@@ -21,19 +23,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def recording_writes() -> Iterator[dict[object, list[str]]]:
-    """Collect the plan of everything that is written meanwhile, by the session that writes it."""
-    plans = defaultdict(list)
+class WriteRecorder:
+    """Keeps the plan of everything that a labelled thread writes, also through the threads and streams it starts."""
+
+    def __init__(self, spark: SparkSession):
+        self.context = spark.sparkContext
+        self.plans: dict[str, list[str]] = defaultdict(list)
+
+    def label_thread(self, label: str) -> list[str]:
+        """Start recording for the calling thread, and return the list that its plans go to."""
+        self.context.setLocalProperty(_LABEL, label)
+        return self.plans[label]
 
-    def recording(write):
+    def installed(self) -> AbstractContextManager:
+        writes = {name: self._recording(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+        return patch.multiple(DataFrameWriter, **writes)
+
+    def _recording(self, write: Callable) -> Callable:
         def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
-            plans[writer._df.sparkSession].append(plan_of(writer._df))
+            if label := self.context.getLocalProperty(_LABEL):
+                self.plans[label].append(plan_of(writer._df))
             write(writer, *arguments, **options)
 
         return record_and_write
-
-    with ExitStack() as patches:
-        for method in ("save", "parquet"):
-            patches.enter_context(patch.object(DataFrameWriter, method, recording(getattr(DataFrameWriter, method))))
-        yield plans

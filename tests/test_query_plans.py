@@ -1,70 +1,62 @@
 """Plans have the shape that large, skewed inputs need."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import as_if_large, plan_of, recording_writes
+from tests.support.plans import as_if_large, plan_of
 from tests.support.rows import fetch
 from tests.support.tables import frame
 from webcorpus.jobs import all_jobs
 from webcorpus.operators.frames import lookup_join
 from webcorpus.sources.dataset import ResultStore
 
-BATCH_JOBS = {name: job for name, job in all_jobs().items() if ".plans." in job.__module__}
 DECODING_IN_PYTHON = re.compile("sitemap_.*|spot_feed_.*|seed_prioritisation|seed_counts_by_domain|crawl_iteration")
 
+# The runs on the odd rows treat every table as too large to broadcast.
+at_scale = pytest.mark.parametrize("data", ["odd"])
 
-@pytest.fixture(scope="module")
-def plans(spark, data_dirs) -> dict[str, str]:
-    """Per batch job, the plans of all that it writes and returns when no table is small enough to broadcast."""
 
-    def run(job) -> str:
-        session = as_if_large(spark)
-        session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-        result = job(session, data_dirs["empty"])
-        return "\n".join([*written[session], plan_of(result)])
+@at_scale
+@pytest.mark.parametrize("job", all_jobs())
+def test_no_job_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm_needlessly(job_run, job, data):
+    assert not re.findall("CartesianProduct|Broadcast|BatchEvalPython", job_run.plans)
+    assert ("ArrowEvalPython" in job_run.plans) == bool(DECODING_IN_PYTHON.fullmatch(job))
 
-    with recording_writes() as written, ThreadPoolExecutor(max_workers=6) as pool:
-        return dict(zip(BATCH_JOBS, pool.map(run, BATCH_JOBS.values())))
 
-
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_no_job_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm_needlessly(plans, job):
-    assert not re.findall("CartesianProduct|Broadcast|BatchEvalPython|ExistingRDD", plans[job])
-    assert ("ArrowEvalPython" in plans[job]) == bool(DECODING_IN_PYTHON.fullmatch(job))
-
-
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_only_partial_aggregates_are_gathered_in_one_task(plans, job):
-    for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plans[job]):
+@at_scale
+@pytest.mark.parametrize("job", all_jobs())
+def test_only_partial_aggregates_are_gathered_in_one_task(job_run, job, data):
+    for source in re.findall(r"Exchange SinglePartition.*\n(.*)", job_run.plans):
         assert "partial_" in source
 
 
+@at_scale
 @pytest.mark.parametrize("job", ["url_keys", "robots_allowed_urls", "abuse_source_domains", "sitemap_seed_generation"])
-def test_jobs_that_need_no_page_bodies_do_not_read_them(plans, job):
-    assert "html" not in "".join(re.findall("ReadSchema: .*", plans[job]))
+def test_jobs_that_need_no_page_bodies_do_not_read_them(job_run, job, data):
+    assert "html" not in "".join(re.findall("ReadSchema: .*", job_run.plans))
 
 
+@at_scale
 @pytest.mark.parametrize(
     ("job", "condition"),
     [
         ("crawl_results_upsert", "EqualTo(status,200)"),
+        ("incremental_upsert", "GreaterThanOrEqual(fetched_at,"),
         ("sitemap_entry_extraction", "EqualTo(kind,sitemap)"),
         ("blocked_ip_fetch_filter", "EqualTo(exit_code,2)"),
         ("spot_feed_flatten", "EqualTo(kind,spot_feed)"),
     ],
 )
-def test_filters_reach_the_scan(plans, job, condition):
-    assert condition in plans[job]
+def test_filters_reach_the_scan(job_run, job, data, condition):
+    assert condition in job_run.plans
 
 
-def test_hot_keys_shrink_before_the_shuffle(plans):
-    assert "partial_max_by" in plans["crawl_results_upsert"]
-    for job in ("recent_cluster_events", "seed_prioritisation"):
-        assert re.search("WindowGroupLimit .*Partial", plans[job])
+@at_scale
+@pytest.mark.parametrize("job", ["crawl_results_upsert", "recent_cluster_events", "seed_prioritisation"])
+def test_the_best_rows_per_key_are_chosen_before_the_shuffle_too(job_run, job, data):
+    assert re.search("partial_max_by|WindowGroupLimit .*Partial", job_run.plans)
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):

@@ -57,6 +57,13 @@ def test_the_second_of_two_writers_is_refused(outputs, rows):
     assert_same_rows(outputs.read("t"), [("first", 1)])
 
 
+def test_old_version_files_may_be_cleared_away(outputs, rows):
+    outputs.publish("t", rows(("old", 1)))
+    outputs.publish("t", rows(("new", 1)))
+    Path(outputs.path("t/_versions/00000001.json")).unlink()
+    assert_same_rows(outputs.read("t"), [("new", 1)])
+
+
 def test_an_unpublished_table_cannot_be_read(outputs):
     with pytest.raises(FileNotFoundError):
         outputs.read("t")

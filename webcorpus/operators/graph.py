@@ -6,7 +6,7 @@ knows the true size of each side when it chooses between a broadcast and a shuff
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_zero
@@ -60,6 +60,25 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def _weight() -> Column:
+    return 1 + or_zero("inflow")
+
+
+def _flow_once(links: DataFrame, inflows: DataFrame) -> DataFrame:
+    """The `inflow` of each node after every node has passed its weight along its links."""
+    sent = lookup_join(links, inflows.withColumnRenamed("node", "source"), ["source"])
+    return sent.groupBy(F.col("target").alias("node")).agg(F.sum(_weight() * F.col("share")).alias("inflow"))
+
+
+def _flow(nodes: DataFrame, links: DataFrame, inflows: DataFrame) -> DataFrame:
+    """Take several steps in one Spark query, and store each node's `inflow` and how far the last step `moved` it."""
+    for _ in range(_STEPS_PER_CHECK - 1):
+        inflows = _flow_once(links, inflows)
+    state = nodes.join(inflows.withColumnRenamed("inflow", "previous"), "node", "left")
+    state = state.join(_flow_once(links, inflows), "node", "left")
+    return materialize(state.withColumn("moved", F.abs(or_zero("inflow") - or_zero("previous"))).drop("previous"))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The `degrees` of each node and its PageRank `score`, within a relative error of `tolerance` for every node.
 
@@ -67,36 +86,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     without outgoing edges need no global term. At each check the weights are rescaled to the total that the
     solution must have, which removes the slowest part of the error.
 
-    The stopping rule is a proof and not a guess: if a step moves no node by more than `d * (1 + w / reach)`, every
-    weight is within the share 2d of the solution. `reach` bounds the mean length of the paths that feed a node.
+    The stopping rule: if a step moves no node by more than `d * (1 + w / reach)`, where `reach` bounds the mean
+    length of the paths that feed a node, then every weight is within the share 2d of the solution.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     edges = materialize(edges.select("source", "target").distinct())
     nodes = materialize(degrees(edges))
-    shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-    links = materialize(edges.where(F.col("source") != F.col("target")).join(shares, "source"))
-    weight, count = 1 + or_zero("inflow"), nodes.count()
+    count = nodes.count()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    reach = (math.log(count) + 1 / (1 - damping)) / (1 - damping)
-
-    def step(inflows: DataFrame) -> DataFrame:
-        sent = lookup_join(links, inflows.withColumnRenamed("node", "source"), ["source"])
-        return sent.groupBy(F.col("target").alias("node")).agg(F.sum(weight * F.col("share")).alias("inflow"))
+    shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
+    links = materialize(edges.where(F.col("source") != F.col("target")).join(shares, "source"))
 
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
-    least_movement = float("inf")
+    weight, moved = _weight(), F.col("moved")
+    reach = (math.log(count) + 1 / (1 - damping)) / (1 - damping)
+    not_passed_on = weight * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
+    figures = [F.sum(weight), F.sum(not_passed_on), 2 * F.max(moved / (1 + weight / reach)), F.sum(moved)]
+    inflows, least_movement = nodes.select("node", F.lit(0.0).alias("inflow")), math.inf
     while True:
-        for _ in range(_STEPS_PER_CHECK - 1):
-            inflows = step(inflows)
-        before = inflows.select("node", F.col("inflow").alias("previous"))
-        state = materialize(nodes.join(step(inflows), "node", "left").join(before, "node", "left"))
-        moved = F.abs(or_zero("inflow") - or_zero("previous"))
-        leaving = weight * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
-        total, lost, error, movement = state.agg(
-            F.sum(weight), F.sum(leaving), 2 * F.max(moved / (1 + weight / reach)), F.sum(moved)
-        ).first()
+        state = _flow(nodes, links, inflows)
+        total, lost, error, movement = state.agg(*figures).first()
         # Dividing by the total, which has the same error, can double it.
         if error <= tolerance / (2 + tolerance):
             return state.select("node", "in_degree", "out_degree", (weight / total).alias("score"))

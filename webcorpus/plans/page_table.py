@@ -82,6 +82,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = open_page_store(spark, data_dir, Outputs(spark, output))
     results = read_table(spark, data_dir, "page_fetches")
+    # One row per week, with at most one entry per bucket.
     weeks = (
         fetches.usable_fetches(results)
         .groupBy(week_of("fetched_at").alias("monday"))

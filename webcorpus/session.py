@@ -17,6 +17,7 @@ JOB_SETTINGS = {
 TUNING_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     # Markup takes over a third less space than with the default codec.
     "spark.sql.parquet.compression.codec": "zstd",

@@ -201,11 +201,4 @@ class VersionedTable:
         return self.location / f"_versions/{number:08d}.json"
 
     def _newest_number(self) -> int:
-        """Version numbers have no gaps, so a doubling search finds the last one without listing them all."""
-        newest, step = 0, 1
-        while step:
-            if self._version_file(newest + step).exists():
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        return newest
+        return max((int(name.removesuffix(".json")) for name in (self.location / "_versions").names()), default=0)
