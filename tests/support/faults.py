@@ -1,28 +1,40 @@
 """Stopping a job at a chosen moment."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
 
 from webcorpus.sources.filesystem import Location
 
+STOPPED = "stopped by the test"
 
-@contextmanager
-def stopped_before_creating(file_suffix: str) -> Iterator[None]:
-    """Expect the block to fail when it is about to create that version or checkpoint file. Data files stay behind."""
+
+def version_file(table: str, version: int) -> str:
+    """How the path of the file ends that publishes a version of a table."""
+    return f"/{table}/_versions/{version:08d}.json"
+
+
+def failing_to_create(*file_suffixes: str) -> AbstractContextManager:
+    """Make jobs fail when they are about to create such a version or checkpoint file. Data files stay behind."""
     create = Location.create
 
     def create_or_stop(location: Location, text: str) -> None:
-        if location.path.endswith(file_suffix):
-            raise RuntimeError("stopped by the test")
+        if location.path.endswith(file_suffixes):
+            raise RuntimeError(STOPPED)
         create(location, text)
 
-    with patch.object(Location, "create", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    return patch.object(Location, "create", create_or_stop)
+
+
+@contextmanager
+def stopped_before_creating(file_suffix: str) -> Iterator[None]:
+    """Expect the block to fail when it is about to create that file."""
+    with failing_to_create(file_suffix), pytest.raises(Exception, match=STOPPED):
         yield
 
 
-def stopped_before_publishing(table: str, version: int):
+def stopped_before_publishing(table: str, version: int) -> AbstractContextManager:
     """Expect the block to fail after writing the rows of a table's version, but before publishing it."""
-    return stopped_before_creating(f"/{table}/_versions/{version:08d}.json")
+    return stopped_before_creating(version_file(table, version))

@@ -1,15 +1,16 @@
 """Stream jobs do not depend on arrival order, batch boundaries or restarts."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from tests.support import odd_crawl, odd_fleet
 from tests.support.compare import assert_same_rows
-from tests.support.faults import stopped_before_publishing
+from tests.support.faults import STOPPED, failing_to_create, version_file
 from tests.support.rows import event, fetch
-from tests.support.tables import Tables, at, frame, seeded_tables
+from tests.support.tables import Tables, at, frame, seeded_tables, write_tables
 from webcorpus.jobs import equivalent_sql
 from webcorpus.session import in_background, side_by_side
 from webcorpus.sources.versioned import Batch
@@ -20,30 +21,45 @@ from webcorpus.streaming.state import EventLog
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
-
-@pytest.mark.parametrize(
-    ("job", "last_table"),
-    [
-        (monitor.stream_event_dedup, "event_log"),
-        (monitor.exit_code_monitor, "metrics"),
-        (monitor.stream_exit_counts, "exit_counts"),
-        (monitor.stream_abuse_alarm, "abuse_alarms"),
-        (monitor.stream_monitor_down, "silences"),
-        (monitor.stream_tainted_alarm, "episodes"),
-        (stream_page_upsert, "pages"),
-    ],
-)
-def test_shuffled_batches_with_a_stop_in_between_give_the_batch_result(spark, inputs, outputs, job, last_table):
-    """The stop comes when the second batch is in every table but the last, so that it is replayed half done."""
+# The jobs that revise their result, by the table that they write last for each batch.
+REVISING_JOBS = {
+    "event_log": monitor.stream_event_dedup,
+    "metrics": monitor.exit_code_monitor,
+    "exit_counts": monitor.stream_exit_counts,
+    "abuse_alarms": monitor.stream_abuse_alarm,
+    "silences": monitor.stream_monitor_down,
+    "episodes": monitor.stream_tainted_alarm,
+    "pages": stream_page_upsert,
+}
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory) -> tuple[Tables, dict]:
+    """The input and each job's result after four shuffled batches, with a stop and a restart in between.
+
+    The stop comes when the second batch is in every table but the last, so that it is replayed half done.
+    """
+    data, output = tmp_path_factory.mktemp("data"), tmp_path_factory.mktemp("output")
+    runs = [partial(job, spark, str(data), str(output), FILE_BY_FILE) for job in REVISING_JOBS.values()]
     streamed = seeded_tables([odd_fleet.monitor_events, odd_crawl.page_fetches])
-    data_dir = inputs(**seeded_tables([odd_crawl.stored_pages]), **{name: rows[::3] for name, rows in streamed.items()})
-    inputs(**{name: rows[1::3] for name, rows in streamed.items()})
-    with stopped_before_publishing(last_table, 2):
-        job(spark, data_dir, outputs.folder, FILE_BY_FILE)
-    inputs(**{name: rows[2::3] + rows[:50] for name, rows in streamed.items()})
-    inputs(**{name: rows[:1] for name, rows in streamed.items()})
-    result = job(spark, data_dir, outputs.folder, FILE_BY_FILE)
-    assert_same_rows(result, Tables(data_dir).query(equivalent_sql(job)).to_pylist())
+
+    def arrive(choose, **others) -> None:
+        write_tables(data, **{name: choose(rows) for name, rows in streamed.items()}, **others)
+
+    arrive(lambda rows: rows[::3], **seeded_tables([odd_crawl.stored_pages]))
+    arrive(lambda rows: rows[1::3])
+    with failing_to_create(*(version_file(table, 2) for table in REVISING_JOBS)), ThreadPoolExecutor() as pool:
+        for attempt in [pool.submit(run) for run in runs]:
+            assert STOPPED in str(attempt.exception())
+    arrive(lambda rows: rows[2::3] + rows[:50])
+    arrive(lambda rows: rows[:1])
+    return Tables(str(data)), dict(zip(REVISING_JOBS.values(), side_by_side(spark, runs)))
+
+
+@pytest.mark.parametrize("job", REVISING_JOBS.values())
+def test_shuffled_batches_with_a_stop_in_between_give_the_batch_result(interrupted, job):
+    tables, results = interrupted
+    assert_same_rows(results[job], tables.query(equivalent_sql(job)).to_pylist())
 
 
 def test_a_node_is_ordered_tainted_in_its_first_batch_and_never_again(spark, inputs, outputs):

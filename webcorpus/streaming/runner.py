@@ -4,6 +4,7 @@ A job keeps its checkpoint beside its tables, under the name of its result. Call
 carries on where it stopped.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from webcorpus.sources.versioned import Batch, empty_frame
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 _QUERY_ID = "sql.streaming.queryId"
+# PySpark's set-up for the first `foreachBatch` is not thread-safe, and streams are often started side by side.
+_REGISTERING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,12 @@ def for_each_batch(result: str, stream: DataFrame, apply: BatchHandler, outputs:
 
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint counts from 0 again, but as another writer.
-        writer = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or result
-        apply(rows, Batch(writer, number))
+        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        apply(rows, Batch(query_id or result, number))
 
-    _run_to_end(result, stream.writeStream.foreachBatch(handle), outputs, pace)
+    with _REGISTERING:
+        writer = stream.writeStream.foreachBatch(handle)
+    _run_to_end(result, writer, outputs, pace)
 
 
 def append_to_folder(result: str, stream: DataFrame, outputs: Outputs, pace: Pace) -> DataFrame:
