@@ -6,15 +6,14 @@ knows the true size of each side when it chooses between a broadcast and a shuff
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import or_zero
 from webcorpus.operators.frames import lookup_join, stack
 from webcorpus.sources.scratch import ScratchTable, materialize
 
 _LAYERS_PER_TABLE = 8
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 5
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -60,31 +59,33 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _weight() -> Column:
-    return 1 + or_zero("inflow")
+def _weighted_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the `share` of its source's weight that it carries, and a loop that carries none on each node.
 
-
-def _flow_once(links: DataFrame, inflows: DataFrame) -> DataFrame:
-    """The `inflow` of each node after every node has passed its weight along its links."""
-    sent = lookup_join(links, inflows.withColumnRenamed("node", "source"), ["source"])
-    return sent.groupBy(F.col("target").alias("node")).agg(F.sum(_weight() * F.col("share")).alias("inflow"))
+    The loops keep every node, and its previous weight, in the result of a step.
+    """
+    source = F.col("node").alias("source")
+    shares = nodes.select(source, F.try_divide(F.lit(damping), "out_degree").alias("share"))
+    loops = nodes.select(source, F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    return stack(edges.where(F.col("source") != F.col("target")).join(shares, "source"), loops)
 
 
-def _flow(nodes: DataFrame, links: DataFrame, inflows: DataFrame) -> DataFrame:
-    """Take several steps in one Spark query, and store each node's `inflow` and how far the last step `moved` it."""
-    for _ in range(_STEPS_PER_CHECK - 1):
-        inflows = _flow_once(links, inflows)
-    state = nodes.join(inflows.withColumnRenamed("inflow", "previous"), "node", "left")
-    state = state.join(_flow_once(links, inflows), "node", "left")
-    return materialize(state.withColumn("moved", F.abs(or_zero("inflow") - or_zero("previous"))).drop("previous"))
+def _pass_on(weights: DataFrame, links: DataFrame) -> DataFrame:
+    """One step: each node's new `weight`, which is 1 plus what flows in, beside its `previous` one."""
+    weight, is_loop = F.col("weight"), F.col("source") == F.col("target")
+    return (
+        lookup_join(links, weights.select(F.col("node").alias("source"), weight), ["source"], "inner")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1 + F.sum(weight * F.col("share"))).alias("weight"), F.max(F.when(is_loop, weight)).alias("previous"))
+    )
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The `degrees` of each node and its PageRank `score`, within a relative error of `tolerance` for every node.
 
     PageRank is proportional to the solution w of `w = 1 + damping * (what flows in along the edges)`, so nodes
-    without outgoing edges need no global term. At each check the weights are rescaled to the total that the
-    solution must have, which removes the slowest part of the error.
+    without outgoing edges need no global term. At each check the flow is rescaled so that a step loses as much
+    weight as it adds, which removes the slowest part of the error.
 
     The stopping rule: if a step moves no node by more than `d * (1 + w / reach)`, where `reach` bounds the mean
     length of the paths that feed a node, then every weight is within the share 2d of the solution.
@@ -96,21 +97,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     count = nodes.count()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-    links = materialize(edges.where(F.col("source") != F.col("target")).join(shares, "source"))
+    links = materialize(_weighted_links(edges, nodes, damping))
 
-    weight, moved = _weight(), F.col("moved")
+    weight, previous = F.col("weight"), F.col("previous")
+    inflow, moved = weight - 1, F.abs(weight - previous)
     reach = (math.log(count) + 1 / (1 - damping)) / (1 - damping)
-    not_passed_on = weight * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
-    figures = [F.sum(weight), F.sum(not_passed_on), 2 * F.max(moved / (1 + weight / reach)), F.sum(moved)]
-    inflows, least_movement = nodes.select("node", F.lit(0.0).alias("inflow")), math.inf
+    figures = [F.sum(weight), F.sum(previous - inflow), 2 * F.max(moved / (1 + weight / reach)), F.sum(moved)]
+    weights, least_movement = nodes.withColumn("weight", F.lit(1.0)), math.inf
     while True:
-        state = _flow(nodes, links, inflows)
-        total, lost, error, movement = state.agg(*figures).first()
+        for _ in range(_STEPS_PER_CHECK):
+            weights = _pass_on(weights, links)
+        weights = materialize(weights)
+        total, lost, error, movement = weights.agg(*figures).first()
         # Dividing by the total, which has the same error, can double it.
         if error <= tolerance / (2 + tolerance):
-            return state.select("node", "in_degree", "out_degree", (weight / total).alias("score"))
+            return nodes.join(weights.select("node", (weight / total).alias("score")), "node")
         # Plain steps always converge, so rescaling goes on only while it keeps up with them.
-        scale = count / lost if movement < least_movement * damping else 1.0
-        least_movement = min(least_movement, movement)
-        inflows = state.select("node", (weight * scale - 1).alias("inflow"))
+        if movement < least_movement * damping:
+            weights, least_movement = weights.withColumn("weight", 1 + inflow * (count / lost)), movement
