@@ -1,4 +1,4 @@
-"""Plain-Python versions of the jobs whose results SQL cannot state.
+"""Plain-Python versions of the jobs that parse texts or iterate, which SQL states badly or not at all.
 
 Each takes `Tables` and yields the job's rows as tuples. They share no code with the library: they walk texts from
 left to right and compare everything with everything.
