@@ -12,6 +12,7 @@ from webcorpus.plans.page_table import crawl_results_upsert, incremental_upsert
 from webcorpus.plans.urls import approx_urls_per_domain
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.page_store import PageStore
+from webcorpus.sources.versioned import Batch
 
 SITE = "https://a.example"
 SUMMARY = [("a.example", 2, 1, 4, 1, 1, 1)]
@@ -68,6 +69,26 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_
     assert_same_rows(store.read_host("7.EXAMPLE").select("fetch_id"), [[0], [1]])
 
 
+def test_small_batches_show_at_once_but_are_merged_into_the_buckets_together(spark, outputs):
+    def store_after(number: int, *fetches: dict) -> PageStore:
+        store = PageStore(spark, outputs.path("pages"), frame(spark, "stored_pages", [stored(f"{SITE}/idle")]))
+        store.add(frame(spark, "page_fetches", fetches), Batch("stream", number), max_waiting=3)
+        return store
+
+    buckets = set(store_after(0, fetch(5)).table.folders())
+    store_after(1, fetch(7), fetch(8, "https://b.example/"))
+    for _ in range(2):
+        store = store_after(2, fetch(6))
+    assert (store.waiting_batches(), buckets - set(store.table.folders())) == (2, set())
+    assert_same_rows(store.read().select("fetch_id"), [[0], [7], [8]])
+    assert_same_rows(store.read_host("a.example").select("fetch_id"), [[0], [7]])
+
+    store_after(3, fetch(9, fetched_at=at(days=-1)))
+    assert_same_rows(outputs.read("pages").select("fetch_id"), [[0], [7], [8]])
+    store_after(4, fetch(10)).merge(frame(spark, "page_fetches", [fetch(11, "https://b.example/")]))
+    assert_same_rows(outputs.read("pages").select("fetch_id"), [[0], [10], [11]])
+
+
 def test_weekly_upserts_resume_at_the_first_missing_week(spark, crawl, outputs):
     with stopped_before_publishing("pages", 2):
         incremental_upsert(spark, crawl, outputs.folder)

@@ -28,10 +28,14 @@ def imported_pages(stored: DataFrame) -> DataFrame:
     )
 
 
+def newest_pages(versions: DataFrame) -> DataFrame:
+    """Per URL key, the version with the latest time and then the largest fetch id."""
+    return latest_per_key(versions.select("url_key", *PAGE_COLUMNS), ["url_key"], ["fetched_at", "fetch_id"])
+
+
 def incoming_pages(fetches: DataFrame) -> DataFrame:
-    """Per URL key, the usable fetch with the latest time and then the largest id."""
-    usable = usable_fetches(fetches).select("url_key", *PAGE_COLUMNS)
-    return latest_per_key(usable, ["url_key"], ["fetched_at", "fetch_id"])
+    """The newest usable fetch of each URL key."""
+    return newest_pages(usable_fetches(fetches))
 
 
 def _merge_op(content: str) -> Column:

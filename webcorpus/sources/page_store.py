@@ -1,14 +1,13 @@
 """The processed page table: one row per URL key, in buckets by host."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.urls import host_of_valid
-from webcorpus.operators.fetches import usable_fetches
-from webcorpus.operators.merge import imported_pages, incoming_pages, merge_pages
+from webcorpus.operators.merge import imported_pages, incoming_pages, merge_pages, newest_pages
 from webcorpus.operators.zorder import cluster_in_zorder
 from webcorpus.sources.outputs import arrange_files, distinct_partitions
 from webcorpus.sources.versioned import Batch, VersionedTable
@@ -20,6 +19,9 @@ MIN_BUCKETS = 8
 MAX_BUCKETS = 16384
 BUCKET_BYTES = 4 << 30
 
+# The partition of the batches that have yet to be merged into the buckets.
+_WAITING = -1
+
 
 def buckets_for(table_bytes: int) -> int:
     """A bucket count that suits a table of that size."""
@@ -49,37 +51,51 @@ class PageStore:
         """The bucket that holds a host's pages."""
         return hash_bucket(host, self.buckets)
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The pages of the whole table, or of some buckets of a published one."""
-        if not self.table.exists() and self.initial is not None:
-            return imported_pages(self.initial)
-        return self.table.read(buckets).drop(BUCKET)
+    def read(self) -> DataFrame:
+        """All pages, those of waiting batches included."""
+        return self._with_waiting(self._in_buckets(range(self.buckets)))
 
     def read_host(self, host: str) -> DataFrame:
         """The pages of one host. Only its bucket is opened."""
         bucket = self.table.spark.range(1).select(self.bucket_of(F.lit(host.lower()))).first()[0]
-        return self.read([bucket]).where(host_of_valid("url_key") == host.lower())
+        return self._with_waiting(self._in_buckets([bucket])).where(host_of_valid("url_key") == host.lower())
 
     def read_merged(self) -> DataFrame:
-        """All pages with what the last merge did to them; buckets that it did not touch were kept."""
+        """After a `merge`: all pages with what it did to them. Those in buckets that it did not touch were kept."""
         written = [int(bucket) for bucket in self.table.last_written_partitions()]
         op = F.when(F.col(BUCKET).isin(written), F.col("op")).otherwise("keep")
         return self.table.read().withColumn("op", op).drop(BUCKET)
 
-    def merge(self, fetches: DataFrame, batch: Batch | None = None, touched: Iterable[int] | None = None) -> None:
+    def merge(self, fetches: DataFrame, batch: Batch | None = None, touched: Sequence[int] | None = None) -> None:
         """Publish a version with the usable fetches merged in. Only the buckets that they touch are rewritten.
 
         A `batch` that is already in the table is skipped. Pass `touched` if the buckets are known already.
         """
-        if self.table.has_applied(batch):
-            return
+        if not self.table.has_applied(batch):
+            self.merge_waiting()
+            self._rewrite(incoming_pages(fetches), touched, batch)
+
+    def add(self, fetches: DataFrame, batch: Batch, max_waiting: int) -> None:
+        """Like `merge`, for batches that are too small and frequent to rewrite buckets for each.
+
+        The batch is published at once, at the cost of its own size, and `read` shows it. It then waits beside the
+        buckets until `max_waiting` batches can be merged into them together.
+        """
         if not self.table.exists():
-            touched = range(self.buckets)
-        elif touched is None:
-            touched = distinct_partitions(usable_fetches(fetches), self.bucket_of("host"))
-        merged = self._with_bucket(merge_pages(self.read(touched), incoming_pages(fetches)))
-        rows = arrange_files(merged, [BUCKET], CLUSTER_COLUMNS)
-        self.table.replace_partitions(rows, [BUCKET], touched, batch)
+            self.merge(fetches, batch)
+            return
+        self.table.append(imported_pages(incoming_pages(fetches)).withColumn(BUCKET, F.lit(_WAITING)), [BUCKET], batch)
+        if self.waiting_batches() >= max_waiting:
+            self.merge_waiting()
+
+    def waiting_batches(self) -> int:
+        """How many added batches are not in the buckets yet."""
+        return len(self.table.folders([_WAITING]))
+
+    def merge_waiting(self) -> None:
+        """Publish a version with the same pages, all in their buckets, so that reading them takes no join."""
+        if self.waiting_batches():
+            self._rewrite(self._waiting())
 
     def optimize(self, files: int) -> None:
         """Publish a version with the same rows in about `files` files, in Z-order of domain and fetch time."""
@@ -88,3 +104,24 @@ class PageStore:
 
     def _with_bucket(self, pages: DataFrame) -> DataFrame:
         return pages.withColumn(BUCKET, self.bucket_of(host_of_valid("url_key")))
+
+    def _in_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        if not self.table.exists() and self.initial is not None:
+            return imported_pages(self.initial)
+        return self.table.read(buckets).drop(BUCKET)
+
+    def _waiting(self) -> DataFrame:
+        return newest_pages(self.table.read([_WAITING]))
+
+    def _with_waiting(self, pages: DataFrame) -> DataFrame:
+        return merge_pages(pages, self._waiting()) if self.waiting_batches() else pages
+
+    def _rewrite(self, incoming: DataFrame, touched: Sequence[int] | None = None, batch: Batch | None = None) -> None:
+        """Merge pages into their buckets. Any that are waiting must be among them."""
+        if not self.table.exists():
+            touched = range(self.buckets)
+        elif touched is None:
+            touched = distinct_partitions(self._with_bucket(incoming), BUCKET)
+        merged = self._with_bucket(merge_pages(self._in_buckets(touched), incoming))
+        rows = arrange_files(merged, [BUCKET], CLUSTER_COLUMNS)
+        self.table.replace_partitions(rows, [BUCKET], [*touched, _WAITING], batch)

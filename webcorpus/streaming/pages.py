@@ -16,11 +16,14 @@ from webcorpus.streaming.runner import Pace, for_each_batch
 from webcorpus.streaming.state import AppendLog
 
 
-def stream_page_upsert(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_page_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), rewrite_every: int = 64
+) -> DataFrame:
     """Merge result files into the page table as they arrive, so that pages are usable before the crawl ends.
 
-    The table ends up as after `crawl_results_upsert`, in whatever order files come. Publishes a version of `pages`
-    per batch and appends to `unusable_log`. Each batch rewrites the buckets it touches, so prefer large ones.
+    The table ends up as after `crawl_results_upsert`, in whatever order files come. Each batch becomes a version of
+    `pages`, and its other fetches go to `unusable_log`. Stored pages are rewritten only once in `rewrite_every`
+    batches and when the stream ends; in between, read the table through `PageStore`.
     """
     outputs = Outputs(spark, output)
     store = open_page_store(spark, data_dir, outputs)
@@ -28,8 +31,9 @@ def stream_page_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
     def apply(results: DataFrame, batch: Batch) -> None:
         with in_background(results.sparkSession, [partial(set_aside.append, unusable_fetches(results), batch)]):
-            store.merge(results, batch)
+            store.add(results, batch, rewrite_every)
 
     for_each_batch("pages", stream_table(spark, data_dir, "page_fetches", pace.files_per_batch), apply, outputs, pace)
+    store.merge_waiting()
     from_stream = (~F.col("imported")).alias("from_stream")
     return store.read().select("url_key", "fetch_id", "fetched_at", html_chars(), from_stream)
