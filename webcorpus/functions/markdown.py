@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import ColumnOrName, trim_blanks
 
+# Bold and code marks around some text, and around any text, even none.
+BOLD_TEXT = r"(?s)\*\*(.+?)\*\*"
+CODE_TEXT = r"(?s)`(.+?)`"
+BOLD_RUN = r"(?s)\*\*(.*?)\*\*"
+CODE_RUN = r"(?s)`(.*?)`"
+
 
 def strip_marks(text: ColumnOrName) -> Column:
     """Remove matched bold marks, then matched code marks. Unmatched ones stay."""
-    return F.regexp_replace(F.regexp_replace(text, r"(?s)\*\*(.+?)\*\*", "$1"), r"(?s)`(.+?)`", "$1")
+    return F.regexp_replace(F.regexp_replace(text, BOLD_TEXT, "$1"), CODE_TEXT, "$1")
 
 
 def escape_angles(text: ColumnOrName) -> Column:
@@ -34,12 +40,12 @@ def styled_runs(line: ColumnOrName) -> Column:
 
     def plain_and_code(piece: Column) -> Column:
         return F.transform(
-            _alternating(piece, "`([^`]*+)`"),
+            _alternating(piece, CODE_RUN),
             lambda text, place: run(F.when(place % 2 == 1, "code").otherwise("plain"), text),
         )
 
     pieces = F.transform(
-        _alternating(line, r"(?s)\*\*(.*?)\*\*"),
+        _alternating(line, BOLD_RUN),
         lambda piece, place: F.when(place % 2 == 1, F.array(run(F.lit("bold"), piece))).otherwise(
             plain_and_code(piece)
         ),

@@ -19,6 +19,21 @@ ACTIVE = "ACTIVE"
 CORE_COMPONENTS = ("coredns", "aws-node", "kube-proxy")
 CORE_NAMESPACE = "kube-system"
 
+# The wording of the error messages, in the order in which the checks run.
+MESSAGES = {
+    "missing": "Cluster '%s' does not exist",
+    "inactive": "Cluster status is %s, not ACTIVE",
+    "api": "API server not accessible: %s",
+    "auth_timeout": "Timeout getting auth token",
+    "auth": "Failed to get auth token: %s",
+    "node_groups": "Failed to check node groups",
+    "node_group": "Node group %s: %s",
+    "unknown_issue": "Unknown issue",
+    "nodes": "Failed to get nodes: %s",
+    "node": "Node %s is not Ready",
+    "component": "Core component %s is not healthy",
+}
+
 _CONDITIONS = "conditions: array<struct<type: string, status: string>>"
 LISTINGS = {
     "nodes": f"""struct<items: array<struct<
@@ -102,32 +117,32 @@ def health_records(probes: DataFrame, components: Sequence[str] = CORE_COMPONENT
     )
 
 
-def _message(template: str, *texts: ColumnOrName) -> Column:
-    return F.format_string(template, *(F.coalesce(text, F.lit("")) for text in texts))
+def _message(name: str, *texts: ColumnOrName) -> Column:
+    return F.format_string(MESSAGES[name], *(F.coalesce(text, F.lit("")) for text in texts))
 
 
 def health_errors(probes: DataFrame, components: Sequence[str] = CORE_COMPONENTS) -> DataFrame:
     """The error messages of each probe, numbered in the order in which the checks run."""
 
     def group_errors(group: Column) -> Column:
-        texts = F.transform(or_empty(group["issues"]["message"]), lambda text: F.coalesce(text, F.lit("Unknown issue")))
-        return F.transform(texts, lambda text: _message("Node group %s: %s", group["name"], text))
+        return F.transform(
+            or_empty(group["issues"]["message"]),
+            lambda text: _message("node_group", group["name"], F.coalesce(text, _message("unknown_issue"))),
+        )
 
     status, auth_code = F.col("status"), F.col("auth.exit_code")
-    api = F.when(~_deciding_checks()["api_accessible"], _message("API server not accessible: %s", "api.stderr"))
-    auth = F.when(auth_code.isNull(), "Timeout getting auth token").when(
-        auth_code != 0, _message("Failed to get auth token: %s", "auth.stderr")
-    )
+    api = F.when(~_deciding_checks()["api_accessible"], _message("api", "api.stderr"))
+    auth = F.when(auth_code.isNull(), _message("auth_timeout")).when(auth_code != 0, _message("auth", "auth.stderr"))
     findings = F.concat(
         F.array(api, auth),
-        F.coalesce(F.flatten(F.transform("node_groups", group_errors)), F.lit(["Failed to check node groups"])),
-        F.array(F.when(F.col("nodes.exit_code") != 0, _message("Failed to get nodes: %s", "nodes.stderr"))),
-        F.transform(or_empty("unready_nodes"), lambda node: _message("Node %s is not Ready", node)),
-        F.transform(or_empty("failing_components"), lambda name: _message("Core component %s is not healthy", name)),
+        F.coalesce(F.flatten(F.transform("node_groups", group_errors)), F.array(_message("node_groups"))),
+        F.array(F.when(F.col("nodes.exit_code") != 0, _message("nodes", "nodes.stderr"))),
+        F.transform(or_empty("unready_nodes"), lambda node: _message("node", node)),
+        F.transform(or_empty("failing_components"), lambda name: _message("component", name)),
     )
     messages = (
-        F.when(status.isNull(), F.array(_message("Cluster '%s' does not exist", "cluster_name")))
-        .when(status != ACTIVE, F.array(_message(f"Cluster status is %s, not {ACTIVE}", status)))
+        F.when(status.isNull(), F.array(_message("missing", "cluster_name")))
+        .when(status != ACTIVE, F.array(_message("inactive", status)))
         .otherwise(F.array_compact(findings))
     )
     return explode_numbered(_with_listing_findings(probes, components), messages, "error_no", "message", ["probe_id"])
