@@ -131,3 +131,4 @@ def test_streams_share_an_output_folder_and_start_before_any_file_has_arrived(sp
     assert [result.count() for result in side_by_side(spark, runs)] == [0, 0, 0]
     inputs(monitor_events=[event(1, "exit", 0, exit_code=2, node="n1")])
     assert [result.count() for result in side_by_side(spark, runs)] == [1, 1, 1]
+    assert_same_rows(outputs.read("nodes").select("node", "tainted_at"), [("n1", at())])
