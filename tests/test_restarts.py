@@ -54,7 +54,7 @@ def test_an_upsert_reports_and_can_be_repeated(spark, crawl, outputs):
     assert_same_rows(outputs.read("merge_counts"), [("unchanged", 3), ("keep", 1)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_row(spark, outputs):
+def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_row(spark, outputs, monkeypatch):
     initial = frame(spark, "stored_pages", [stored(f"https://{n}.example/", domain=f"{n}.example") for n in range(40)])
     store = PageStore(spark, outputs.path("pages"), initial)
     store.merge(frame(spark, "page_fetches", []))
@@ -64,7 +64,10 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_
     assert len(store.read_host("7.example").inputFiles()) == 1
 
     pages = rows_of(store.read())
-    store.optimize(files=12)
+    monkeypatch.setattr("webcorpus.sources.page_store.BUCKET_BYTES", store.table.total_bytes() // 12)
+    store.optimize()
+    store = PageStore(spark, outputs.path("pages"))
+    assert store.buckets == 12
     assert_same_rows(store.read(), pages)
     assert_same_rows(store.read_host("7.EXAMPLE").select("fetch_id"), [[0], [1]])
 

@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+MIN_FILES = 32
+FILE_BYTES = 256 << 20
+
 _SAMPLE_ROWS_PER_CELL = 64
 _MAX_BITS = 12
 
 
+def files_for(table_bytes: int) -> int:
+    """A number of files that suits a table of that size and gives each a narrow range of every column."""
+    return max(MIN_FILES, table_bytes // FILE_BYTES)
+
+
 def _cell_boundaries(rows: DataFrame, columns: Sequence[str], cells: int) -> list[Column]:
     """Per column, a constant array of the `cells` - 1 values that cut it into equally filled cells.
 

@@ -13,19 +13,12 @@ from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table, table_bytes
 from webcorpus.sources.versioned import Batch
 
-MIN_ZORDER_FILES = 32
-ZORDER_FILE_BYTES = 256 << 20
 TRAINING_CUTOFF = date(2025, 3, 28)
 
 
-def _merged_bytes(spark: SparkSession, data_dir: str) -> int:
-    """An upper bound on the size of the page table after a merge."""
-    return table_bytes(spark, data_dir, "stored_pages") + table_bytes(spark, data_dir, "page_fetches")
-
-
 def open_page_store(spark: SparkSession, data_dir: str, outputs: Outputs, version: int | None = None) -> PageStore:
     """The `pages` table of an output folder, which starts from `stored_pages`."""
-    buckets = buckets_for(_merged_bytes(spark, data_dir))
+    buckets = buckets_for(table_bytes(spark, data_dir, "stored_pages") + table_bytes(spark, data_dir, "page_fetches"))
     return PageStore(spark, outputs.path("pages"), read_table(spark, data_dir, "stored_pages"), buckets, version)
 
 
@@ -43,10 +36,6 @@ def merge_results(results: DataFrame, store: PageStore, outputs: Outputs, batch:
     return merged
 
 
-def _zorder_files(table_size: int) -> int:
-    return max(MIN_ZORDER_FILES, table_size // ZORDER_FILE_BYTES)
-
-
 def crawl_results_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, optimize: bool = False
 ) -> DataFrame:
@@ -61,7 +50,7 @@ def crawl_results_upsert(
     store = open_page_store(spark, data_dir, outputs)
     merged = merge_results(read_table(spark, data_dir, "page_fetches"), store, outputs)
     if optimize:
-        store.optimize(_zorder_files(_merged_bytes(spark, data_dir)))
+        store.optimize()
     return merged.select("url_key", "op", "fetch_id", "domain", "hidden", "fetched_at", html_chars())
 
 
@@ -106,7 +95,7 @@ def page_store_zorder(
     One row per page with the number of its file. Writes `zordered_pages` in `files` files, by default enough to keep
     each near 256 MB.
     """
-    files = files or _zorder_files(table_bytes(spark, data_dir, "stored_pages"))
+    files = files or zorder.files_for(table_bytes(spark, data_dir, "stored_pages"))
     clustered = zorder.cluster_in_zorder(read_table(spark, data_dir, "stored_pages"), CLUSTER_COLUMNS, "url_key", files)
     written = Outputs(spark, output).publish("zordered_pages", clustered)
     file_no = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.urls import host_of_valid
 from webcorpus.operators.merge import imported_pages, incoming_pages, merge_pages, newest_pages
-from webcorpus.operators.zorder import cluster_in_zorder
+from webcorpus.operators.zorder import cluster_in_zorder, files_for
 from webcorpus.sources.outputs import arrange_files, distinct_partitions
 from webcorpus.sources.versioned import Batch, VersionedTable
 
@@ -97,9 +97,11 @@ class PageStore:
         if self.waiting_batches():
             self._rewrite(self._waiting())
 
-    def optimize(self, files: int) -> None:
-        """Publish a version with the same rows in about `files` files, in Z-order of domain and fetch time."""
-        rows = cluster_in_zorder(self._with_bucket(self.read()), CLUSTER_COLUMNS, "url_key", files, within=[BUCKET])
+    def optimize(self) -> None:
+        """Publish the same pages in Z-order of domain and fetch time, in as many buckets as suit them by now."""
+        pages, size = self.read(), self.table.total_bytes()
+        self.buckets = self.table.layout["buckets"] = max(self.buckets, buckets_for(size))
+        rows = cluster_in_zorder(self._with_bucket(pages), CLUSTER_COLUMNS, "url_key", files_for(size), within=[BUCKET])
         self.table.replace(rows, [BUCKET])
 
     def _with_bucket(self, pages: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class VersionedTable:
         self.layout = dict(self.version.layout)
 
     def settle(self, setting: str, proposed: int) -> int:
-        """A number that the layout depends on, such as a bucket count. The first write fixes it for good."""
+        """A number that the layout depends on, such as a bucket count. Once written, it outranks proposals."""
         return self.layout.setdefault(setting, proposed)
 
     def exists(self) -> bool:
@@ -111,6 +111,10 @@ class VersionedTable:
             for write in writes
         ]
 
+    def total_bytes(self) -> int:
+        """The size of this version's files."""
+        return sum(Location(self.spark, folder).total_bytes() for folder in self.folders())
+
     def unused_folders(self) -> list[str]:
         """Write folders that this version does not need. They may go once nobody reads an older version or writes."""
         used = {write for writes in self.version.partitions.values() for write in writes}
