@@ -33,13 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for rows that cost far more to parse than to read.
+    """Like `read_table`, for rows that cost far more to parse than to read."""
+    return spread_if_small(read_table(spark, data_dir, name), table_bytes(spark, data_dir, name))
 
-    A table too small to give every core a split is dealt out over the cores first. A larger one is not shuffled.
-    """
-    rows, size = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows
+
+def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out over the cores a table that is too small to give each a split. A larger one is not shuffled."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > stored_bytes // _SMALLEST_SPLIT_BYTES + 1 else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
