@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import json
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from webcorpus.jobs import Job, all_jobs
@@ -15,14 +15,14 @@ from webcorpus.sources.outputs import Outputs
 RESULT_TABLE = "result"
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="webcorpus", description="Spark jobs around a recurring web crawl.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its options")
     describe = commands.add_parser("describe", help="explain one job")
-    describe.add_argument("job", choices=all_jobs(), metavar="JOB")
+    describe.add_argument("job", choices=jobs, metavar="JOB")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help=f"folder for the job's tables; a job that has none writes `{RESULT_TABLE}`")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="a job option, as text or JSON")
@@ -64,8 +64,8 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, typing.Any]
     return parsed
 
 
-def _list_jobs() -> None:
-    for name, job in sorted(all_jobs().items()):
+def _list_jobs(jobs: Mapping[str, Job]) -> None:
+    for name, job in sorted(jobs.items()):
         print(f"{name}({', '.join(_options(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -87,16 +87,17 @@ def _run_job(job: Job, options: dict[str, typing.Any], request: argparse.Namespa
         result.show(request.show, truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the command that the arguments, by default those of the process, ask for."""
-    parser = _parser()
+    jobs = jobs or all_jobs()
+    parser = _parser(jobs)
     request = parser.parse_args(arguments)
     if request.command == "list":
-        _list_jobs()
+        _list_jobs(jobs)
     elif request.command == "describe":
-        _describe_job(all_jobs()[request.job])
+        _describe_job(jobs[request.job])
     else:
-        job = all_jobs()[request.job]
+        job = jobs[request.job]
         try:
             options = parse_options(job, request.set)
         except (TypeError, ValueError) as error:

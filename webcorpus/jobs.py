@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,13 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` whose parameters start with `spark, data_dir`."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    """The jobs of `plans` and `streaming`."""
+    found = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(importlib.import_module(module.name) for modules in found for module in modules))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules whose parameters start with `spark, data_dir` and that returns rows."""
     return {
         name: member
         for module in modules

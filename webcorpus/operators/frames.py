@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_VALUES = 1_000_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest `order` for each key. Null keys are equal, and null sorts first.
@@ -33,6 +35,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumns(derived).join(lookup.withColumns(derived), [*keys, *derived], how).drop(*derived)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark stored rows of numbers or short codes for broadcast if they are counted to be at most `BROADCAST_VALUES`.
+
+    Adaptive execution would find that out only after it had shuffled the wide rows on the other side of the join.
+    """
+    return F.broadcast(lookup) if lookup.count() * len(lookup.columns) <= BROADCAST_VALUES else lookup
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once.
 
