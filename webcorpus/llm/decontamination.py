@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webcorpus.functions.basics import let
 from webcorpus.llm.arrays import as_lists, as_structs, numbered, positions_in, ranges
 from webcorpus.llm.batches import MEGABYTE, record_slices, sliced_udf
 from webcorpus.llm.frames import text_or_empty, unused_name, with_fields
-from webcorpus.llm.spans import let, merged_spans
+from webcorpus.llm.spans import merged_spans
 from webcorpus.llm.suffix_array import SuffixArray, Texts
 from webcorpus.llm.words import ALPHANUMERIC, Words
 from webcorpus.operators.frames import stack

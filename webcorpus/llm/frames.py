@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_VALUES = 1_000_000
-
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of columns of the same names. The struct is computed once."""
@@ -20,14 +18,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Mark a stored table of numbers for broadcast if it is counted to hold at most `BROADCAST_VALUES` of them.
-
-    Adaptive execution would find that out only after it had shuffled the texts on the other side of the join.
-    """
-    return F.broadcast(numbers) if numbers.count() * len(numbers.columns) <= BROADCAST_VALUES else numbers
-
-
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -23,8 +23,8 @@ from webcorpus.llm.arrays import as_lists, as_structs, mix
 from webcorpus.llm.bag_minhash import Bags
 from webcorpus.llm.batches import sliced_udf
 from webcorpus.llm.components import connected_components
-from webcorpus.llm.frames import broadcast_if_small, text_or_empty, with_fields
-from webcorpus.operators.frames import lookup_join
+from webcorpus.llm.frames import text_or_empty, with_fields
+from webcorpus.operators.frames import broadcast_if_small, lookup_join
 from webcorpus.sources.scratch import materialize
 
 _PIVOT_GROWTH = 16

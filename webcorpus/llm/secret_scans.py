@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcorpus.llm.frames import broadcast_if_small, text_or_empty, unused_name, with_fields
-from webcorpus.llm.spans import let, masked, running_totals
+from webcorpus.functions.basics import let, running_totals
+from webcorpus.llm.frames import text_or_empty, unused_name, with_fields
+from webcorpus.llm.spans import masked
 from webcorpus.llm.trigrams import bit_of, block_of, build_index, candidates, required_trigrams
+from webcorpus.operators.frames import broadcast_if_small
 from webcorpus.sources.scratch import materialize
 
 MASK = "[REDACTED]"

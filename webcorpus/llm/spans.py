@@ -3,37 +3,12 @@
 They take about linear time, also on a long text with very many spans.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 256
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Inside a lambda, Spark would compute it again for each element."""
-    return F.transform(F.array(value), body)[0]
-
-
-def running_totals(amounts: Column) -> Column:
-    """The sum of an array of integers up to each element. Appending copies an array, so it is summed in blocks."""
-
-    def from_zero(values: Column) -> Column:
-        return F.aggregate(values, F.array(F.lit(0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
-
-    def blocks(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK))
-        return F.transform(starts, lambda start: from_zero(F.slice(values, start, _BLOCK)))
-
-    def shifted(block: Column, before: Column) -> Column:
-        return F.transform(F.slice(block, 2, _BLOCK), lambda total: total + before)
-
-    def joined(summed: Column) -> Column:
-        before = from_zero(F.transform(summed, lambda block: F.element_at(block, -1)))
-        return F.flatten(F.zip_with(summed, F.slice(before, 1, F.size(summed)), shifted))
+from webcorpus.functions.basics import let
 
-    return let(let(amounts, blocks), joined)
+_PIECE = 256
 
 
 def merged_spans(spans: Column) -> Column:
@@ -53,13 +28,13 @@ def masked(text: Column, spans: Column, mask: str) -> Column:
 
     # Finding a character means reading a string from its start, so the text is cut into pieces first.
     def between(pieces: Column, start: Column, end: Column) -> Column:
-        first, last = F.floor(start / _BLOCK).cast("int"), F.floor(end / _BLOCK).cast("int")
-        return F.array_join(F.slice(pieces, first + 1, last - first + 1), "").substr(start % _BLOCK + 1, end - start)
+        first, last = F.floor(start / _PIECE).cast("int"), F.floor(end / _PIECE).cast("int")
+        return F.array_join(F.slice(pieces, first + 1, last - first + 1), "").substr(start % _PIECE + 1, end - start)
 
     def kept(pieces: Column, covered: Column) -> Column:
         starts, ends = F.array_prepend(covered["end"], 0), F.array_append(covered["start"], F.length(text))
         return F.array_join(F.zip_with(starts, ends, lambda start, end: between(pieces, start, end)), mask)
 
-    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}+"), 0)
     replaced = let(cut, lambda pieces: let(merged_spans(spans), lambda covered: kept(pieces, covered)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)

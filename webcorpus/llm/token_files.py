@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from webcorpus.llm.arrays import as_lists, flat_lists
 from webcorpus.llm.batches import MEGABYTE, record_slices, sliced_udf
-from webcorpus.llm.frames import broadcast_if_small, text_or_empty
+from webcorpus.llm.frames import text_or_empty
 from webcorpus.llm.tokenizing import TextEncoder
+from webcorpus.operators.frames import broadcast_if_small
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"

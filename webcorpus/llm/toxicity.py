@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from webcorpus.llm.arrays import as_lists, as_structs, flat_lists, mix
 from webcorpus.llm.batches import MEGABYTE, fit_by_averaging, record_slices, sliced_udf
 from webcorpus.llm.factorization import SparseRows, descend, first_weights, probabilities
-from webcorpus.llm.frames import broadcast_if_small, text_or_empty, with_fields
+from webcorpus.llm.frames import text_or_empty, with_fields
 from webcorpus.llm.words import ALPHANUMERIC, Words
+from webcorpus.operators.frames import broadcast_if_small
 from webcorpus.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
