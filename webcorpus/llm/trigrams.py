@@ -124,7 +124,7 @@ def _required(sequence: Iterable[tuple]) -> Query | None:
         elif kind is syntax.BRANCH:
             parts.append(_any_of(map(_required, value[-1])))
         elif kind in (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT) and value[0] > 0:
-            parts.append(_required(value[-1]))
+            parts.append(_required(list(value[-1]) * min(value[0], 3)))
     return _all_of([*parts, _one_of(run)])
 
 
