@@ -81,6 +81,17 @@ def test_only_whole_json_documents_are_parsed(apply):
     assert apply(lambda text: parse_document(text, "struct<b: array<int>, a: int>")["a"], values) == values
 
 
+def test_json_beyond_the_limits_of_the_parser_is_judged_like_any_other(apply):
+    def nested(inner: str, depth: int = 2500) -> str:
+        return '[0, {"k]": ' * depth + inner + "}, []]" * depth
+
+    fine = [nested('"[\\""'), nested("1", 450), nested("[[1]]", 900), "9" * 2000, '{"%s": 1}' % ("k" * 60_000)]
+    broken = [nested("oops"), nested("[1}"), nested("[1,]"), nested("1")[:-1], nested("1") + "]", nested("NaN", 1)]
+    values = {f'{{"ignored": {value}, "a": 1}}': 1 if value in fine else None for value in fine + broken}
+    values |= {f'{{"a": 1}}, {nested("1")}': None, '{"a": 1},"end of document"] junk': None}
+    assert list(apply(lambda text: parse_document(text, "struct<a: int>")["a"], values).values()) == [*values.values()]
+
+
 @pytest.mark.parametrize(
     "piece", ["<", "<a ", '<a b="', "<a b='x' ", "<!--", "<script>", "<h1>", "<title ", "</head ", "="]
 )

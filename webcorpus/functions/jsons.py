@@ -9,20 +9,78 @@ with `json_string`, `json_integer` or `is_json_true`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import ColumnOrName, as_column, let, or_false
-
-_END_MARK = "end of document"
+from webcorpus.functions.basics import ColumnOrName, as_column, let, or_false, running_totals
+
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
+# The parser's remaining limits are 1,000 levels of nesting and 50,000 characters in a key.
+_DEEPEST = 1000
+_LAYER_DEPTH = 900
+_LONGEST_KEY = 50_000
+# A string with any colon after it, a bracket, or a run of anything else.
+_TOKEN = r'''(?s)"(?:[^"\\]++|\\.?)*+"?(?:[ \t\r\n]*+:)?|[\[\]{}]|[^"\[\]{}]++'''
 
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
-    """The text as a value of `schema`; null unless it is one well-formed JSON document of that outer shape."""
-    # The parser stops after the first value. It reaches a mark behind the text only if nothing else follows.
-    framed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+    """The text as a value of `schema`; null unless it is one well-formed JSON document of that outer shape.
+
+    No string, number or nesting is too long for that. But in a document that nests over 1,000 deep, arrays and objects
+    below level 900 read as empty, and a key of over 50,000 characters reads as the empty key.
+    """
+
+    # The parser stops after the first value. It reaches a mark behind the text only if nothing else follows, and no
+    # text can spell that mark, which is its own hash.
+    def before_mark(values: Column, mark: Column) -> Column:
+        def is_mark(parts: Column, place: int) -> Column:
+            return F.to_json(F.try_element_at(parts, F.lit(place))) == mark
+
+        frame = F.from_json(F.concat(F.lit("["), values, F.lit(","), mark, F.lit("]")), "array<variant>", _STRICT)
+        return let(frame, lambda parts: F.when(is_mark(parts, 2) & is_mark(parts, -1), parts[0]))
+
+    def parsed(document: Column, mark: Column) -> Column:
+        second_try = F.when(F.length(document) > _DEEPEST, before_mark(_in_layers(document, mark), mark))
+        return F.try_variant_get(F.coalesce(before_mark(document, mark), second_try), "$", schema)
+
+    def with_mark(document: Column) -> Column:
+        return let(F.concat(F.lit('"'), F.sha2(document, 256), F.lit('"')), lambda mark: parsed(document, mark))
+
+    return let(as_column(text), with_mark)
+
+
+def _in_layers(document: Column, mark: Column) -> Column:
+    """The document with its deep containers emptied, the mark, and those containers, emptied likewise, as a comma list.
+
+    The list is well-formed exactly if the document is, and nests only `_LAYER_DEPTH` deep.
+    """
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def placed(token: Column, place: Column, depth_after: Column) -> Column:
+        outside = depth_after - F.greatest(step(token), F.lit(0))
+        layer = F.greatest(F.floor((outside - 1) / _LAYER_DEPTH), F.lit(0))
+        short = F.when(token.endswith(":") & (F.length(token) > _LONGEST_KEY), '"":').otherwise(token)
+        # The brackets of a container that opens a layer stand in both.
+        repeated = F.when((outside > 0) & (outside % _LAYER_DEPTH == 0) & (step(token) != 0), token)
+        repeated = F.when(step(token) > 0, F.concat(F.lit(","), repeated)).otherwise(repeated)
+        return F.array(piece(2 * layer, place, short), piece(2 * layer + 2, place, repeated))
+
+    def piece(rank: Column, place: Column, text: Column) -> Column:
+        return F.struct(rank.cast("bigint").alias("rank"), place.alias("place"), text.alias("text"))
+
+    def rearranged(tokens: Column, depths: Column) -> Column:
+        pieces = F.flatten(F.transform(tokens, lambda token, place: placed(token, place, depths[place])))
+        marked = F.array_append(pieces, piece(F.lit(1), F.lit(0), F.concat(F.lit(","), mark)))
+        return F.array_join(F.sort_array(marked)["text"], "")
+
     return let(
-        framed,
-        lambda frame: F.when(
-            F.try_variant_get(frame, "$[1]", "string") == _END_MARK, F.try_variant_get(frame, "$[0]", schema)
-        ),
+        F.regexp_extract_all(document, F.lit(_TOKEN), 0),
+        lambda tokens: let(running_totals(F.transform(tokens, step)), lambda depths: rearranged(tokens, depths)),
     )
 
 
