@@ -1,8 +1,9 @@
 """The physical plans that a job runs."""
 
+import re
 from collections import defaultdict
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,6 +24,34 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[list[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    formatted = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", carried) for carried in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted)]
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a plain read, and tell how many rows the Parquet reader did not skip."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Keep all that is written within the block."""
+    frames = []
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            frames.append(writer._df)
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with patch.multiple(DataFrameWriter, save=recording(DataFrameWriter.save), parquet=recording(DataFrameWriter.parquet)):
+        yield frames
+
+
 class WriteRecorder:
     """Keeps the plan of everything that a labelled thread writes, also through the threads and streams it starts."""
 

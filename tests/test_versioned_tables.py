@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_publishing
 from tests.support.tables import frame
 from webcorpus.sources.scratch import materialize, shared_folder
-from webcorpus.sources.versioned import Batch, ConcurrentWriteError, VersionedTable
+from webcorpus.sources.versioned import KEEP_VERSIONS, Batch, ConcurrentWriteError, VersionedTable
 
 
 @pytest.fixture
@@ -64,6 +64,28 @@ def test_old_version_files_may_be_cleared_away(outputs, rows):
     assert_same_rows(outputs.read("t"), [("new", 1)])
 
 
+def test_a_writer_clears_only_its_own_old_versions_and_keeps_the_previous_one(spark, outputs, rows):
+    outputs.publish("t", rows(("earlier run", 1)))
+    session = spark.newSession()
+    session.conf.set(KEEP_VERSIONS, "2")
+    table = VersionedTable(session, outputs.path("t"))
+    table.replace(rows(("lasting", 0)), ["part"])
+    for number in range(3, 7):
+        table.replace_partitions(rows((str(number), 1)), ["part"])
+    writes = sorted(folder.name[:8] for folder in Path(outputs.path("t")).glob("write=*"))
+    assert writes == ["write=v1", "write=v2", "write=v5", "write=v6"]
+    assert_same_rows(VersionedTable(spark, outputs.path("t"), version=5).read(), [("lasting", 0), ("5", 1)])
+    assert [Path(folder).name[:8] for folder in outputs.table("t").unused_folders(keep_versions=2)] == ["write=v1"]
+
+
+def test_a_table_with_many_versions_opens_without_listing_them(outputs, rows, monkeypatch):
+    monkeypatch.setattr("webcorpus.sources.versioned._HINT_EVERY", 2)
+    for number in range(3):
+        outputs.publish("t", rows((str(number), 1)))
+    monkeypatch.delattr("webcorpus.sources.filesystem.Location.names")
+    assert_same_rows(outputs.read("t"), [("2", 1)])
+
+
 def test_an_unpublished_table_cannot_be_read(outputs):
     with pytest.raises(FileNotFoundError):
         outputs.read("t")

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import or_zero
+from webcorpus.functions.basics import content_digest, or_zero
 from webcorpus.operators import abuse, fetches
-from webcorpus.operators.frames import latest_per_key, literal_rows, lookup_join, stack
+from webcorpus.operators.frames import broadcast_if_small, latest_per_key, literal_rows, stack
 from webcorpus.session import side_by_side
-from webcorpus.sources.dataset import ResultStore, domain_groups_for
+from webcorpus.sources.dataset import ENVIRONMENTS, ResultStore, domain_groups_for
 from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.row_places import row_place, rows_at
 from webcorpus.sources.schemas import SCHEMAS
 from webcorpus.sources.tables import read_table, table_bytes, table_path
 from webcorpus.sources.versioned import VersionedTable
@@ -22,15 +23,17 @@ DEDUP_METRICS = "dedup_columns string, rows_in bigint, rows_out bigint, rows_dro
 def deduplicate_results(spark: SparkSession, input_path: str, output_path: str, dedup_columns: Sequence[str]) -> dict:
     """Keep the latest fetch for each combination of `dedup_columns`, publish those rows, and return metrics.
 
-    The input is Parquet crawl results or an earlier output of this function. Metrics are counted on the files,
-    which stays exact when tasks are retried.
+    The input is Parquet crawl results or an earlier output of this function. Bodies are compared by their SHA-256 and
+    never shuffled. Metrics are counted on the files, which stays exact when tasks are retried.
     """
     published = VersionedTable(spark, input_path)
     results = published.read() if published.exists() else spark.read.schema(SCHEMAS["page_fetches"]).parquet(input_path)
     if not dedup_columns or not set(dedup_columns) <= set(results.columns):
         raise ValueError(f"dedup columns must be some of {results.columns}, not {list(dedup_columns)}")
     output = VersionedTable(spark, output_path)
-    output.replace(latest_per_key(results, list(dict.fromkeys(dedup_columns)), ["fetched_at", "fetch_id"]))
+    keys = {f"key_{name}": content_digest(name) if name == "html" else F.col(name) for name in dedup_columns}
+    narrow = results.withColumns(keys).select(*keys, "fetched_at", "fetch_id", row_place().alias("place"))
+    output.replace(rows_at(results, latest_per_key(narrow, [*keys], ["fetched_at", "fetch_id", "place"])))
     rows_in = results.count()
     rows_out, kept_duration_ms = output.read().agg(F.count("*"), or_zero(F.sum("duration_ms"))).first()
     return {
@@ -86,9 +89,10 @@ def partitioned_results_write(spark: SparkSession, data_dir: str, output: str |
     """
     groups = domain_groups_for(table_bytes(spark, data_dir, "page_fetches"))
     store = ResultStore(spark, Outputs(spark, output).folder, groups)
-    envs = read_table(spark, data_dir, "crawl_executions").select("execution_id", "env")
-    results = read_table(spark, data_dir, "page_fetches").dropDuplicates(["fetch_id"])
-    store.write(lookup_join(results, envs, ["execution_id"]).select(*results.columns, "env"))
+    executions = read_table(spark, data_dir, "crawl_executions")
+    envs = broadcast_if_small(executions.where(F.col("env").isin(*ENVIRONMENTS)).select("execution_id", "env"))
+    results = read_table(spark, data_dir, "page_fetches")
+    store.write(results.join(envs, "execution_id", "left").select(*results.columns, "env"))
     columns = ["crawl_date", "domain", F.length("html").alias("chars"), F.input_file_name().alias("file")]
     return (
         stack(*(store.read(env).select(F.lit(env).alias("env"), *columns) for env in store.tables))

@@ -7,14 +7,17 @@
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import date_of
-from webcorpus.sources.filesystem import Location
-from webcorpus.sources.outputs import Outputs, arrange_files
+from webcorpus.operators.frames import broadcast_if_small
+from webcorpus.session import side_by_side
+from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.scratch import materialize
 from webcorpus.sources.versioned import VersionedTable
 
 # Production data lives under `update`.
@@ -24,6 +27,7 @@ UNKNOWN_ENVIRONMENT = "unknown"
 MIN_DOMAIN_GROUPS = 2
 MAX_DOMAIN_GROUPS = 256
 DOMAIN_GROUP_BYTES = 64 << 30
+FETCHES_PER_TASK = 50_000
 
 
 def domain_groups_for(result_bytes: int) -> int:
@@ -42,24 +46,34 @@ class ResultStore:
     """The raw crawl results of a dataset, as one table per environment. The first write fixes `domain_groups`."""
 
     def __init__(self, spark: SparkSession, dataset: str, domain_groups: int = MIN_DOMAIN_GROUPS):
-        self.dataset = Location(spark, dataset)
         envs = (*ENVIRONMENTS, UNKNOWN_ENVIRONMENT)
         self.tables = {env: VersionedTable(spark, f"{dataset}/{env}/results") for env in envs}
         self.groups = {env: table.settle("domain_groups", domain_groups) for env, table in self.tables.items()}
 
     def write(self, fetches: DataFrame) -> None:
-        """File fetches by their `env`, replacing the crawl dates that they bring. The other dates are left alone.
+        """File each fetch once by its `env`, replacing the crawl dates that come. The other dates are left alone.
 
-        One pass writes all environments. Each one's folder is then moved to its table and published all or nothing.
+        Each environment is written in place and published all or nothing. A body is shuffled once: a large division is
+        salted by fetch id, so its copies meet in one task and are dropped there.
         """
         env = F.when(F.col("env").isin(*ENVIRONMENTS), F.col("env")).otherwise(UNKNOWN_ENVIRONMENT)
         group = F.coalesce(*(F.when(env == name, hash_bucket("domain", count)) for name, count in self.groups.items()))
-        layout = {"env": env, "crawl_date": date_of("fetched_at"), "domain_group": group}
-        rows = arrange_files(fetches.withColumns(layout), [*layout], ["domain", "fetched_at"])
-        staged = self.dataset.new_temporary_folder("_staging") / "results"
-        rows.write.parquet(staged.path, partitionBy=[*layout])
-        for name, table in self.tables.items():
-            table.adopt_partitions(staged / f"env={name}", rows.drop("env").schema)
+        division = {"crawl_date": date_of("fetched_at"), "domain_group": group}
+        placed = fetches.withColumns({"env": env, **division})
+        salts = materialize(placed.groupBy("env", *division).agg(F.ceil(F.count("*") / FETCHES_PER_TASK).alias("salt")))
+        salted = placed.join(broadcast_if_small(salts), ["env", *division], "left")
+        in_file = Window.partitionBy(*division, "salt").orderBy("domain", "fetched_at", "fetch_id")
+
+        def write_environment(name: str) -> None:
+            rows = (
+                salted.where(F.col("env") == name)
+                .withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.col("salt")))
+                .withColumn("is_copy", F.lag("fetch_id").over(in_file).eqNullSafe(F.col("fetch_id")))
+                .where(~F.col("is_copy"))
+            )
+            self.tables[name].replace_partitions(rows.select(*placed.drop("env").columns), [*division])
+
+        side_by_side(fetches.sparkSession, [partial(write_environment, name) for name in self.tables])
 
     def read(self, env: str, crawl_date: date | None = None, domain: str | None = None) -> DataFrame:
         """An environment's results, or those of one date or domain, for which only its partitions are read."""

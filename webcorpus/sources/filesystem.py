@@ -48,23 +48,28 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Make a small file appear whole. Raises `FileExistsError` rather than replace one."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Write a small file, or write over one. A reader may meet it half written."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create(self, text: str) -> None:
+        """Make a small file appear whole. Raises `FileExistsError` rather than replace one.
+
+        Two writers that race are told apart only where a rename is atomic and refuses to replace, as on HDFS.
+        """
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
         if self.exists() or not self._fs.rename(draft._path, self._path):
-            self._fs.delete(draft._path, False)
+            draft.discard()
             raise FileExistsError(self.path)
 
-    def move_into(self, folder: "Location", name: str) -> None:
-        """Move this file or folder to a new name in a folder of the same file system."""
-        self._fs.mkdirs(folder._path)
-        if not self._fs.rename(self._path, (folder / name)._path):
-            raise OSError(f"cannot move {self.path} into {folder.path}")
+    def discard(self) -> None:
+        """Remove a file or folder that this run has made itself."""
+        self._fs.delete(self._path, True)
 
     def new_temporary_folder(self, label: str) -> "Location":
         """Make a uniquely named folder below this one, which is removed when the application ends."""

@@ -6,13 +6,18 @@ Here every write goes to a new folder, and a small JSON file that names the live
     <table>/write=<id>/<partition folders>/part-....parquet
     <table>/_versions/00000001.json
 
-Nothing is overwritten or deleted, so earlier versions stay readable. A table has one writer at a time.
+No data is overwritten, so earlier versions stay readable. A table has one writer at a time.
+
+With the Spark setting `spark.webcorpus.keepVersions`, a writer clears away those of its own versions that are not among
+the last so many, which keeps a long-running stream from piling them up. What earlier runs wrote is never removed;
+`unused_folders` lists it.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +27,17 @@ from pyspark.sql.types import StructType
 from webcorpus.sources.filesystem import Location
 from webcorpus.sources.schemas import CSV_DIALECT
 
+# Rows to publish: one DataFrame, or several of one schema that are written one after the other.
+Rows = DataFrame | Sequence[DataFrame]
+
 PARQUET = "parquet"
 FORMAT_OPTIONS = {PARQUET: {}, "csv": {**CSV_DIALECT, "header": "true"}}
 
+KEEP_VERSIONS = "spark.webcorpus.keepVersions"
+
 _UNPARTITIONED = ""
+# Every so many versions, a hint names the newest, so that opening a table need not list them all.
+_HINT_EVERY = 32
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,7 +53,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a version file holds. `partitions` maps each top-level partition to the writes that have its rows."""
+    """What a version file holds.
+
+    `partitions` maps each top-level partition to the writes that have its rows. `batches` has the number of each
+    writer's last batch, and `batch_versions` the version that this gave.
+    """
 
     number: int = 0
     file_format: str = PARQUET
@@ -49,8 +65,13 @@ class Version:
     last_write: str = ""
     partitions: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    batch_versions: dict[str, int] = field(default_factory=dict)
     layout: dict[str, int] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        """The write folders that hold any of its rows."""
+        return {write for writes in self.partitions.values() for write in writes}
+
 
 class _Write(NamedTuple):
     """A folder of the table that is complete but not published yet."""
@@ -81,8 +102,10 @@ class VersionedTable:
         self.spark = spark
         self.location = Location(spark, path)
         number = self._newest_number() if version is None else version
-        self.version = Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        self.version = self._read_version(number) if number else Version()
         self.layout = dict(self.version.layout)
+        self._own_versions: list[int] = []
+        self._own_writes: set[str] = set()
 
     def settle(self, setting: str, proposed: int) -> int:
         """A number that the layout depends on, such as a bucket count. Once written, it outranks proposals."""
@@ -101,6 +124,13 @@ class VersionedTable:
         last = self.last_batch(batch.writer) if batch else None
         return last is not None and batch.number <= last
 
+    def as_after(self, batch: Batch) -> "VersionedTable":
+        """The table as the last batch of that writer left it, or as it is now if that version has been cleared away."""
+        number = self.version.batch_versions.get(batch.writer, self.version.number)
+        if number == self.version.number or not self._version_file(number).exists():
+            return self
+        return VersionedTable(self.spark, self.location.path, number)
+
     def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
         """The folders that hold the table, or some partitions of it, for tools that read the files directly."""
         wanted = None if partitions is None else set(map(str, partitions))
@@ -111,13 +141,9 @@ class VersionedTable:
             for write in writes
         ]
 
-    def total_bytes(self) -> int:
-        """The size of this version's files."""
-        return sum(Location(self.spark, folder).total_bytes() for folder in self.folders())
-
-    def unused_folders(self) -> list[str]:
-        """Write folders that this version does not need. They may go once nobody reads an older version or writes."""
-        used = {write for writes in self.version.partitions.values() for write in writes}
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Write folders that the last versions do not need. They may go once nobody reads an older one or writes."""
+        used = self._writes_of_last(keep_versions)
         writes = (name for name in self.location.names() if name.startswith("write="))
         return [f"{self.location.path}/{write}" for write in writes if write not in used]
 
@@ -135,7 +161,7 @@ class VersionedTable:
         return self._load([folder for folder in self.folders() if f"/{self.version.last_write}/" in folder])
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), batch: Batch | None = None, file_format: str = PARQUET
+        self, rows: Rows, partition_by: Sequence[str] = (), batch: Batch | None = None, file_format: str = PARQUET
     ) -> None:
         """Publish `rows` as the whole table. Like all writes, it is skipped if the table has the `batch` already."""
         if not self.has_applied(batch):
@@ -147,56 +173,68 @@ class VersionedTable:
             self._commit(self._write(rows, partition_by), self.version.partitions, batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable = (), batch: Batch | None = None
+        self, rows: Rows, partition_by: Sequence[str], emptied: Iterable = (), batch: Batch | None = None
     ) -> None:
         """Publish `rows` in place of the partitions that they fall into and those in `emptied`. The rest stay."""
         if not self.has_applied(batch):
             write = self._write(rows, partition_by)
             self._commit(write, self._untouched_by(write, emptied), batch)
 
-    def adopt_partitions(self, staged: Location, schema: StructType) -> None:
-        """Like `replace_partitions`, for a folder of Parquet partitions, if it exists. It is moved into the table."""
-        write = _Write(self._new_write_name(), staged.names(), schema, PARQUET)
-        if write.partitions:
-            staged.move_into(self.location, write.name)
-        self._commit(write, self._untouched_by(write), None)
-
-    def _new_write_name(self) -> str:
-        return f"write=v{self.version.number + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: Rows, partition_by: Sequence[str], file_format: str = PARQUET) -> _Write:
+        name = f"write=v{self.version.number + 1}-{uuid.uuid4().hex[:12]}"
+        folder, parts = self.location / name, [rows] if isinstance(rows, DataFrame) else rows
+        for part in parts:
+            part.write.save(folder.path, file_format, "append", list(partition_by), **FORMAT_OPTIONS[file_format])
+        return _Write(name, folder.names() if partition_by else [_UNPARTITIONED], parts[0].schema, file_format)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = PARQUET) -> _Write:
-        name = self._new_write_name()
-        folder = self.location / name
-        rows.write.save(folder.path, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
-        return _Write(name, folder.names() if partition_by else [_UNPARTITIONED], rows.schema, file_format)
-
-    def _untouched_by(self, write: _Write, emptied: Iterable = ()) -> dict[str, list[str]]:
+    def _untouched_by(self, write: _Write, emptied: Iterable) -> dict[str, list[str]]:
         touched = {*map(partition_value, write.partitions), *map(str, emptied)}
         return {name: held for name, held in self.version.partitions.items() if partition_value(name) not in touched}
 
     def _commit(self, write: _Write, kept: Mapping[str, list[str]], batch: Batch | None) -> None:
         """Create the next version file, which names what is `kept` and what was written."""
+        number = self.version.number + 1
         version = Version(
-            number=self.version.number + 1,
+            number=number,
             file_format=write.file_format,
             schema=write.schema.jsonValue(),
             last_write=write.name,
             partitions={**kept, **{name: [*kept.get(name, []), write.name] for name in write.partitions}},
             batches={**self.version.batches, **({batch.writer: batch.number} if batch else {})},
-            layout=self.layout,
+            batch_versions={**self.version.batch_versions, **({batch.writer: number} if batch else {})},
+            layout=dict(self.layout),
         )
         try:
             self._version_file(version.number).create(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location.path} already has a version {version.number}") from error
         self.version = version
+        if number % _HINT_EVERY == 0:
+            self._hint_file().write_text(str(number))
+        if keep := self.spark.conf.get(KEEP_VERSIONS, None):
+            self._own_versions.append(number)
+            self._own_writes.add(write.name)
+            self._clear_own(max(int(keep), 2))
+
+    def _clear_own(self, keep_versions: int) -> None:
+        """Remove what this object has written and the last versions, the previous one among them, do not need."""
+        while self._own_versions[0] <= self.version.number - keep_versions:
+            self._version_file(self._own_versions.pop(0)).discard()
+        for write in self._own_writes - self._writes_of_last(keep_versions):
+            (self.location / write).discard()
+            self._own_writes.remove(write)
+
+    def _writes_of_last(self, versions: int) -> set[str]:
+        earlier = range(max(self.version.number - versions + 1, 1), self.version.number)
+        kept = (self._read_version(number) for number in earlier if self._version_file(number).exists())
+        return self.version.writes().union(*(version.writes() for version in kept))
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no version of {self.location.path} has been published")
         schema = StructType.fromJson(self.version.schema)
         if not folders:
-            return empty_frame(self.spark, schema)
+            return self.spark.read.schema(schema).parquet()
         file_format = self.version.file_format
         options = {"basePath": self.location.path, **FORMAT_OPTIONS[file_format]}
         return self.spark.read.load(folders, file_format, schema, **options).select(*schema.names)
@@ -204,5 +242,15 @@ class VersionedTable:
     def _version_file(self, number: int) -> Location:
         return self.location / f"_versions/{number:08d}.json"
 
+    def _hint_file(self) -> Location:
+        return self.location / "_versions/_recent"
+
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text()))
+
     def _newest_number(self) -> int:
+        hint = self._hint_file()
+        text = hint.read_text() if hint.exists() else ""
+        if text.isdigit() and self._version_file(int(text)).exists():
+            return next(number for number in count(int(text)) if not self._version_file(number + 1).exists())
         return max((int(name.removesuffix(".json")) for name in (self.location / "_versions").names()), default=0)
