@@ -15,6 +15,7 @@ from tests.brute_force.text import known, url_host, url_key
 from tests.support.compare import assert_same_rows
 from tests.support.tables import grouped
 from webcorpus.jobs import all_jobs, equivalent_sql
+from webcorpus.plans.page_table import crawl_results_upsert
 
 CHECKED_HERE = []
 
@@ -30,20 +31,35 @@ def test_every_job_has_its_result_checked():
     assert with_sql | set(MODELS) | set(CHECKED_HERE) == set(all_jobs())
 
 
+def assert_clustered(rows):
+    """From 500 rows on, files are many and even, and each covers a narrow range of domains and of times."""
+    if len(rows) < 500:
+        return
+    files = grouped(rows, lambda row: row["file_no"]).values()
+    assert len(files) >= 16
+    assert max(map(len, files)) <= 3 * mean(map(len, files))
+    for column in ("domain", "fetched_at"):
+        values = known(row[column] for row in rows)
+        ranges = [(min(held), max(held)) for own in files if (held := known(row[column] for row in own))]
+        assert mean(mean(low < value < high for value in values) for low, high in ranges) <= 0.6
+
+
 @about("page_store_zorder")
 def test_zorder_keeps_all_rows_and_narrows_both_columns(job_run, job, data):
     columns = ("url_key", "domain", "fetched_at")
     stored = job_run.tables["stored_pages"]
     assert_same_rows(*([[row[name] for name in columns] for row in rows] for rows in (job_run.rows, stored)))
-    if len(stored) < 500:
-        return
-    files = grouped(job_run.rows, lambda row: row["file_no"]).values()
-    assert len(files) >= 16
-    assert max(map(len, files)) <= 3 * mean(map(len, files))
-    for column in columns[1:]:
-        values = known(row[column] for row in stored)
-        ranges = [(min(held), max(held)) for rows in files if (held := known(row[column] for row in rows))]
-        assert mean(mean(low < value < high for value in values) for low, high in ranges) <= 0.6
+    assert_clustered(job_run.rows)
+
+
+@about("optimised_page_upsert")
+def test_each_delivery_gives_the_merged_table_in_zorder(job_run, job, data):
+    merged = f"SELECT url_key, fetch_id, domain, fetched_at, html_chars FROM ({equivalent_sql(crawl_results_upsert)})"
+    first_delivery = "(FROM page_fetches WHERE fetched_at < '2025-03-28')"
+    for version, sql in enumerate([merged.replace("page_fetches", first_delivery), merged], 1):
+        rows = [row for row in job_run.rows if row["table_version"] == version]
+        assert_same_rows([list(row.values())[1:-1] for row in rows], job_run.tables.query(sql).to_pylist())
+        assert_clustered(rows)
 
 
 @about("partitioned_results_write")

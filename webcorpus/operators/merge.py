@@ -1,12 +1,15 @@
 """Merging crawl results into the page table on URL keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webcorpus.functions import urls
 from webcorpus.functions.basics import content_digest, or_zero
+from webcorpus.functions.times import date_of, week_of
 from webcorpus.operators.fetches import is_ok, usable_fetches
-from webcorpus.operators.frames import latest_per_key
+from webcorpus.operators.frames import latest_per_key, stack
 
 PAGE_COLUMNS = ("fetch_id", "domain", "hidden", "fetched_at", "html")
 CHANGING_OPS = ("insert", "update")
@@ -15,12 +18,16 @@ CHANGING_OPS = ("insert", "update")
 def imported_pages(stored: DataFrame) -> DataFrame:
     """Give plain stored pages the columns in which merges keep their history.
 
-    `op` is what the last merge did to the row, `imported` says that no fetch has replaced it yet, and `changes` and
-    `changed_at` count and date its inserts and updates.
+    Filters on `host` and `fetched_on` skip row groups, which Spark does not do for a time without a zone. `digest` stands
+    in for the body in merges. `op` is what the merge that wrote the row did, `imported` says that no fetch has replaced
+    it yet, `changes` counts the weeks in which it was inserted or updated, and `changed_at` dates the last such change.
     """
     return stored.select(
         "url_key",
+        urls.host_of_valid("url_key").alias("host"),
+        date_of("fetched_at").alias("fetched_on"),
         *PAGE_COLUMNS,
+        content_digest("html").alias("digest"),
         F.lit("keep").alias("op"),
         F.lit(True).alias("imported"),
         F.lit(0).alias("changes"),
@@ -38,33 +45,88 @@ def incoming_pages(fetches: DataFrame) -> DataFrame:
     return newest_pages(usable_fetches(fetches))
 
 
-def _merge_op(content: str) -> Column:
-    """What a merge does with a joined `old` and `new` row, whose pages are compared by the column `content`.
+def latest_visits(stored: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The `hidden` flag and `fetched_at` of each page that a merge would leave, found without reading a body."""
+    columns = ["url_key", "hidden", "fetched_at"]
+    # A stored row has no fetch id here, so it loses a tie.
+    visits = stack(stored.select(*columns), usable_fetches(fetches).select(*columns, "fetch_id"))
+    return latest_per_key(visits, ["url_key"], ["fetched_at", "fetch_id"]).select(*columns)
 
-    At equal times a fetch replaces an imported row, but an earlier merge's row only if its id is no smaller. This
-    makes the table independent of how fetches are cut into batches and of the order in which those arrive.
-    """
+
+def delivery_identity() -> Column:
+    """An aggregate that identifies a set of fetches, whatever their order and however often each was written."""
+    marks = F.xxhash64("fetch_id", "fetched_at", "url").cast("decimal(20)")
+    return F.concat_ws(" fetches summing to ", F.count_distinct(marks), or_zero(F.sum_distinct(marks)))
+
+
+def _merge_op(ties_replace: bool = False) -> Column:
+    """What a merge does with a joined `old` and `new` row."""
     old_time, new_time = F.col("old.fetched_at"), F.col("new.fetched_at")
-    loses_tie = ~F.col("old.imported") & (F.col("new.fetch_id") < F.col("old.fetch_id"))
+    loses_tie = ~F.col("old.imported") & (F.col("new.fetch_id") < F.col("old.fetch_id")) & (not ties_replace)
     return (
         F.when(old_time.isNull(), "insert")
         .when(new_time.isNull() | (new_time < old_time) | ((new_time == old_time) & loses_tie), "keep")
-        .when(F.col(f"old.{content}").eqNullSafe(F.col(f"new.{content}")), "unchanged")
+        .when(F.col("old.digest").eqNullSafe(F.col("new.digest")), "unchanged")
         .otherwise("update")
     )
 
 
-def merge_pages(pages: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The page table after taking in `incoming_pages`. Both sides have one row per key, so the join has no skew."""
-    joined = pages.drop("op").alias("old").join(incoming.alias("new"), "url_key", "full")
-    kept, changed = F.col("op") == "keep", F.col("op").isin(*CHANGING_OPS)
-    return joined.withColumn("op", _merge_op("html")).select(
-        "url_key",
-        *(F.when(kept, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in PAGE_COLUMNS),
-        "op",
-        (kept & F.col("old.imported")).alias("imported"),
-        (or_zero("old.changes") + changed.cast("int")).alias("changes"),
-        F.when(changed, F.col("new.fetched_at")).otherwise(F.col("old.changed_at")).alias("changed_at"),
+def winning_pages(
+    pages: DataFrame, incoming: DataFrame, ties_replace: bool = False, of_replaced: Sequence[str] = ()
+) -> DataFrame:
+    """The `incoming_pages` that enter the table, as its rows, with some columns `of_replaced` rows. No stored body is
+    read, and both sides have one row per key, so the join has no skew.
+
+    At equal times a fetch replaces an imported row, but an earlier merge's row only if its id is no smaller. This
+    makes the table independent of how fetches are cut into batches and of the order in which those arrive. With
+    `ties_replace`, the later merge always wins instead.
+    """
+    digested = incoming.withColumn("digest", content_digest("html"))
+    joined = digested.alias("new").join(pages.drop("op", "html").alias("old"), "url_key", "left")
+    changed = F.col("op").isin(*CHANGING_OPS)
+    in_new_week = ~week_of("new.fetched_at").eqNullSafe(week_of("old.changed_at"))
+    return (
+        joined.withColumn("op", _merge_op(ties_replace))
+        .where(F.col("op") != "keep")
+        .select(
+            "url_key",
+            urls.host_of_valid("url_key").alias("host"),
+            date_of("new.fetched_at").alias("fetched_on"),
+            *(f"new.{name}" for name in (*PAGE_COLUMNS, "digest")),
+            "op",
+            F.lit(False).alias("imported"),
+            (or_zero("old.changes") + (changed & in_new_week).cast("int")).alias("changes"),
+            F.when(changed, F.col("new.fetched_at")).otherwise(F.col("old.changed_at")).alias("changed_at"),
+            *(f"old.{name}" for name in of_replaced),
+        )
+    )
+
+
+def merges_in_turn(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What merging each execution's fetches in turn would do, by their `started_at`, without a merge for each.
+
+    One row per execution and page that it puts into the table, with its `fetch_id` and `op`. `is_final` marks the
+    last for a key. A key has at most one narrow row for each execution, however often it was fetched.
+    """
+    turn = ["started_at", "execution_id"]
+    newest = ["fetched_at", "fetch_id"]
+    digested = usable_fetches(fetches).withColumn("digest", content_digest("html"))
+    narrow = digested.select("url_key", *turn, *newest, "hidden", "digest")
+    offers = latest_per_key(narrow, ["url_key", *turn], newest)
+    # The stored row has no turn, and so comes first.
+    history = Window.partitionBy("url_key").orderBy(*turn)
+    op = (
+        F.when(F.row_number().over(history) == 1, "insert")
+        .when(F.lag("digest").over(history).eqNullSafe(F.col("digest")), "unchanged")
+        .otherwise("update")
+    )
+    return (
+        stack(offers, pages.select("url_key", "fetched_at", "digest"))
+        .withColumn("newest", F.max("fetched_at").over(history))
+        .where(F.col("fetched_at") == F.col("newest"))
+        .withColumns({"op": op, "is_final": F.lead("fetched_at").over(history).isNull()})
+        .where(F.col("execution_id").isNotNull())
+        .select(*turn, "url_key", "fetch_id", "hidden", "op", "is_final")
     )
 
 
@@ -83,13 +145,13 @@ def merge_statistics(pages: DataFrame, fetches: DataFrame) -> DataFrame:
         )
         .select("url_key", "rows", "fetches", "latest.*")
     )
-    stored = pages.select("url_key", "fetched_at", "fetch_id", "imported", digest)
+    stored = pages.select("url_key", "fetched_at", "fetch_id", "imported", "digest")
     keyed, offered = F.col("url_key").isNotNull(), F.col("fetches").isNotNull()
     op = F.col("op")
     return (
         stored.alias("old")
         .join(per_key.alias("new"), "url_key", "full")
-        .withColumn("op", F.when(keyed, _merge_op("digest")))
+        .withColumn("op", F.when(keyed, _merge_op()))
         .agg(
             or_zero(F.sum("rows")).alias("rows_read"),
             or_zero(F.sum(F.col("rows") - F.col("fetches"))).alias("repeated"),

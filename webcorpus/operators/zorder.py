@@ -20,13 +20,13 @@ def files_for(table_bytes: int) -> int:
     return max(MIN_FILES, table_bytes // FILE_BYTES)
 
 
-def _cell_boundaries(rows: DataFrame, columns: Sequence[str], cells: int) -> list[Column]:
+def _cell_boundaries(rows: DataFrame, count: int, columns: Sequence[str], cells: int) -> list[Column]:
     """Per column, a constant array of the `cells` - 1 values that cut it into equally filled cells.
 
     They come from a sample of fixed size. It only decides where the cuts fall; every row is placed afterwards.
     """
     sample_size = cells * _SAMPLE_ROWS_PER_CELL
-    sample = rows.select(*columns).sample(sample_size / max(rows.count(), sample_size), seed=0)
+    sample = rows.select(*columns).sample(sample_size / max(count, sample_size), seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
 
     def cuts(values: str) -> Column:
@@ -58,17 +58,17 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
 
 
 def cluster_in_zorder(
-    rows: DataFrame, columns: Sequence[str], key: str, files: int, within: Sequence[str] = ()
+    rows: DataFrame, columns: Sequence[str], key: str, files: int, count: int | None = None
 ) -> DataFrame:
     """The same rows in `files` partitions of even size along the Z curve of `columns`.
 
     Columns are placed by rank, so text and skewed values spread evenly. The unique `key` breaks ties, so that even
-    identical values can span files. Rows are first grouped by the table's partition columns, `within`.
+    identical values can span files. Pass the `count` of the rows if it is known already.
     """
     bits = min(-(-files.bit_length() // len(columns)) + 3, _MAX_BITS, 62 // len(columns))
-    boundaries = _cell_boundaries(rows, columns, 1 << bits)
+    boundaries = _cell_boundaries(rows, rows.count() if count is None else count, columns, 1 << bits)
     cells = {f"_cell_{name}": _cell(F.col(name), cuts, bits) for name, cuts in zip(columns, boundaries)}
-    order = [*within, "_z", key]
+    order = ["_z", key]
     return (
         rows.withColumns(cells)
         .withColumn("_z", interleave_bits([F.col(name) for name in cells], bits))

@@ -1,25 +1,26 @@
 """Jobs that maintain and study the processed page table."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.times import midnight, week_of
 from webcorpus.operators import changes, fetches, merge, profile, zorder
+from webcorpus.operators.frames import stack
 from webcorpus.sources.outputs import Outputs
-from webcorpus.sources.page_store import CLUSTER_COLUMNS, PageStore, buckets_for
+from webcorpus.sources.page_store import CLUSTER_COLUMNS, TILE, PageStore
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table, table_bytes
 from webcorpus.sources.versioned import Batch
 
 TRAINING_CUTOFF = date(2025, 3, 28)
+SECOND_DELIVERY = date(2025, 3, 28)
 
 
 def open_page_store(spark: SparkSession, data_dir: str, outputs: Outputs, version: int | None = None) -> PageStore:
     """The `pages` table of an output folder, which starts from `stored_pages`."""
-    buckets = buckets_for(table_bytes(spark, data_dir, "stored_pages") + table_bytes(spark, data_dir, "page_fetches"))
-    return PageStore(spark, outputs.path("pages"), read_table(spark, data_dir, "stored_pages"), buckets, version)
+    return PageStore(spark, outputs.path("pages"), read_table(spark, data_dir, "stored_pages"), version=version)
 
 
 def html_chars() -> Column:
@@ -27,11 +28,19 @@ def html_chars() -> Column:
     return F.length("html").alias("html_chars")
 
 
-def merge_results(results: DataFrame, store: PageStore, outputs: Outputs, batch: Batch | None = None) -> DataFrame:
+def _delivery(results: DataFrame, label: str = "delivery") -> Batch:
+    """Results as a batch that is known by its content, so that only the very same fetches are skipped as a replay."""
+    return Batch(f"{label} of {results.agg(merge.delivery_identity()).first()[0]}", 0)
+
+
+def merge_results(
+    results: DataFrame, store: PageStore, outputs: Outputs, batch: Batch | None = None, recluster: bool = False
+) -> DataFrame:
     """Merge results into the store, write `unusable_fetches` and `merge_counts`, and return the merged pages."""
     with outputs.publishing(unusable_fetches=fetches.unusable_fetches(results)):
-        store.merge(results, batch)
-    merged = store.read_merged()
+        batch = batch or _delivery(results)
+        store.merge(results, batch, recluster)
+    merged = store.read_merged(batch)
     outputs.publish("merge_counts", merged.groupBy("op").agg(F.count("*").alias("pages")))
     return merged
 
@@ -42,18 +51,34 @@ def crawl_results_upsert(
     """Merge a crawl's results into the page table, which holds the newest version of each URL.
 
     Of the fetches with status 200 and a valid URL, the latest per URL key replaces a stored page that is not newer.
-    One row per page with its `op`: insert, update, unchanged or keep. Writes a new version of `pages`, sorted by
-    domain and time, with `unusable_fetches` and `merge_counts`. With `optimize`, a further version puts the pages in
-    Z-order.
+    One row per page with its `op`: insert, update, unchanged or keep. Writes a new version of `pages`, in Z-order of
+    domain and time, with `unusable_fetches` and `merge_counts`. With `optimize`, that version lays out all pages anew.
+    A rerun on the same fetches adds no version and reports what their merge did.
     """
-    outputs = Outputs(spark, output)
-    store = open_page_store(spark, data_dir, outputs)
-    merged = merge_results(read_table(spark, data_dir, "page_fetches"), store, outputs)
-    if optimize:
-        store.optimize()
+    outputs, results = Outputs(spark, output), read_table(spark, data_dir, "page_fetches")
+    merged = merge_results(results, open_page_store(spark, data_dir, outputs), outputs, recluster=optimize)
     return merged.select("url_key", "op", "fetch_id", "domain", "hidden", "fetched_at", html_chars())
 
 
+def optimised_page_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, second_from: date = SECOND_DELIVERY
+) -> DataFrame:
+    """Merge results in two deliveries, each of which publishes a page table that reads by domain or time can skip in.
+
+    Fetches before `second_from` come first. One row per `table_version`, 1 or 2, and page in it, with the number of
+    its file. Writes a version of `pages` for each delivery that it does not hold yet, and `unusable_fetches`.
+    """
+    outputs, results = Outputs(spark, output), read_table(spark, data_dir, "page_fetches")
+    store, early, versions = open_page_store(spark, data_dir, outputs), F.col("fetched_at") < midnight(second_from), []
+    with outputs.publishing(unusable_fetches=fetches.unusable_fetches(results)):
+        for number, delivery in enumerate([results.where(early), results.where(~early)], 1):
+            batch = _delivery(delivery, f"delivery {number}")
+            store.merge(delivery, batch)
+            versions.append(store.table.as_after(batch).read().withColumn("table_version", F.lit(number)))
+    columns = ["table_version", "url_key", "fetch_id", "domain", "fetched_at"]
+    return stack(*versions).select(*columns, html_chars(), F.col(TILE).alias("file_no"))
+
+
 def upsert_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what a merge would do with each input row, as a dry run or to prove that none is lost.
 
@@ -64,24 +89,18 @@ def upsert_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge a backlog of results into `pages` as one version per week, rewriting only the buckets it touches.
+    """Merge a backlog of results into `pages` as one version per week, rewriting only the tiles that lose a page.
 
-    A week is known by its number of rows, so a later run merges only the weeks that are missing or have grown. One
-    row per page, with how many weeks changed it and which did so last.
+    A week's batch is known by its fetches, so a later run skips just the batches that the table holds already. One row
+    per page, with how many weeks changed it and which did so last.
     """
     store = open_page_store(spark, data_dir, Outputs(spark, output))
-    results = read_table(spark, data_dir, "page_fetches")
-    # One row per week, with at most one entry per bucket.
-    weeks = (
-        fetches.usable_fetches(results)
-        .groupBy(week_of("fetched_at").alias("monday"))
-        .agg(F.count("*"), F.collect_set(store.bucket_of("host")))
-    )
-    fetched_at = F.col("fetched_at")
-    for monday, rows, touched in sorted(weeks.collect()):
-        # A range on the raw column reaches the Parquet reader, which skips the other weeks' row groups.
-        in_week = (fetched_at >= midnight(monday)) & (fetched_at < midnight(monday + timedelta(weeks=1)))
-        store.merge(results.where(in_week), Batch(f"week of {monday}", rows), touched)
+    results, week = read_table(spark, data_dir, "page_fetches"), week_of("fetched_at")
+    summary = merge.delivery_identity(), F.min("fetch_id"), F.max("fetch_id")
+    for monday, identity, first, last in sorted(fetches.usable_fetches(results).groupBy(week).agg(*summary).collect()):
+        # The range of ids reaches the Parquet reader, which then skips most row groups of other weeks.
+        in_week = F.col("fetch_id").between(first, last) & (week == monday)
+        store.merge(results.where(in_week), Batch(f"week of {identity}", 0))
     return store.read().select(
         "url_key", "fetch_id", "fetched_at", html_chars(), "changes", week_of("changed_at").alias("last_changed_week")
     )

@@ -1,38 +1,40 @@
-"""The processed page table: one row per URL key, in buckets by host."""
+"""The processed page table: one row per URL key, in tiles along the Z curve of domain and fetch time.
 
-from collections.abc import Sequence
+A tile is a partition that covers a narrow range of both, so reads by host and reads by time skip most files. A merge
+is decided on keys, times and digests. The pages that win are shuffled into new tiles. Tiles that lose a page are copied
+without it, with no shuffle, and all others stay untouched. Only when merges have added half as many tiles again as the
+table needs is all of it laid out anew, which costs about as much as those merges brought.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import hash_bucket
-from webcorpus.functions.urls import host_of_valid
-from webcorpus.operators.merge import imported_pages, incoming_pages, merge_pages, newest_pages
-from webcorpus.operators.zorder import cluster_in_zorder, files_for
-from webcorpus.sources.outputs import arrange_files, distinct_partitions
-from webcorpus.sources.versioned import Batch, VersionedTable
+from webcorpus.operators.frames import stack
+from webcorpus.operators.merge import imported_pages, incoming_pages, newest_pages, winning_pages
+from webcorpus.operators.zorder import MIN_FILES, cluster_in_zorder
+from webcorpus.sources.row_places import row_place, rows_at
+from webcorpus.sources.scratch import materialize
+from webcorpus.sources.versioned import Batch, VersionedTable, partition_value
 
-BUCKET = "host_bucket"
+TILE = "tile"
 CLUSTER_COLUMNS = ("domain", "fetched_at")
+TILE_PAGES = 100_000
 
-MIN_BUCKETS = 8
-MAX_BUCKETS = 16384
-BUCKET_BYTES = 4 << 30
-
-# The partition of the batches that have yet to be merged into the buckets.
+# The partition of the batches that have yet to be merged into the tiles.
 _WAITING = -1
-
-
-def buckets_for(table_bytes: int) -> int:
-    """A bucket count that suits a table of that size."""
-    return min(max(table_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+# Limits on the number of tiles, relative to a fresh layout, and on the largest, relative to their mean.
+_MOST_TILES = 1.5
+_LARGEST_TILE = 2
 
 
 class PageStore:
     """A versioned page table that crawl results are merged into.
 
-    Until its first version is published, the table's content is `initial`, plain pages from earlier crawls, and
-    `buckets` sets its layout. Afterwards both are ignored.
+    Until its first version is published, the table's content is `initial`, a Parquet scan of plain pages from earlier
+    crawls, and `tile_pages` sets its layout. Afterwards both are ignored.
     """
 
     def __init__(
@@ -40,90 +42,117 @@ class PageStore:
         spark: SparkSession,
         path: str,
         initial: DataFrame | None = None,
-        buckets: int = MIN_BUCKETS,
+        tile_pages: int = TILE_PAGES,
         version: int | None = None,
     ):
         self.table = VersionedTable(spark, path, version)
         self.initial = initial
-        self.buckets = self.table.settle("buckets", buckets)
-
-    def bucket_of(self, host: Column | str) -> Column:
-        """The bucket that holds a host's pages."""
-        return hash_bucket(host, self.buckets)
+        self.tile_pages = self.table.settle("tile_pages", tile_pages)
 
     def read(self) -> DataFrame:
         """All pages, those of waiting batches included."""
-        return self._with_waiting(self._in_buckets(range(self.buckets)))
+        pages = self._stored().drop(TILE)
+        if not self.waiting_batches():
+            return pages
+        winners = winning_pages(pages, self._waiting())
+        return pages.join(winners, "url_key", "left_anti").unionByName(winners)
 
     def read_host(self, host: str) -> DataFrame:
-        """The pages of one host. Only its bucket is opened."""
-        bucket = self.table.spark.range(1).select(self.bucket_of(F.lit(host.lower()))).first()[0]
-        return self._with_waiting(self._in_buckets([bucket])).where(host_of_valid("url_key") == host.lower())
+        """The pages of one host. The filter reaches the files, which skip the row groups of other hosts."""
+        return self.read().where(F.col("host") == host.lower())
 
-    def read_merged(self) -> DataFrame:
-        """After a `merge`: all pages with what it did to them. Those in buckets that it did not touch were kept."""
-        written = [int(bucket) for bucket in self.table.last_written_partitions()]
-        op = F.when(F.col(BUCKET).isin(written), F.col("op")).otherwise("keep")
-        return self.table.read().withColumn("op", op).drop(BUCKET)
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The pages that were fetched from one date to another, both included. Other row groups are skipped."""
+        return self.read().where(F.col("fetched_on").between(first, last))
 
-    def merge(self, fetches: DataFrame, batch: Batch | None = None, touched: Sequence[int] | None = None) -> None:
-        """Publish a version with the usable fetches merged in. Only the buckets that they touch are rewritten.
+    def read_merged(self, batch: Batch | None = None) -> DataFrame:
+        """All pages as the last merge left them, or the merge of a `batch`, with what it did to each as `op`."""
+        table = self.table.as_after(batch) if batch else self.table
+        op = F.when(F.col(TILE) >= table.layout["first_new_tile"], F.col("op")).otherwise("keep")
+        return table.read().withColumn("op", op).drop(TILE)
 
-        A `batch` that is already in the table is skipped. Pass `touched` if the buckets are known already.
+    def merge(
+        self, fetches: DataFrame, batch: Batch | None = None, recluster: bool = False, ties_replace: bool = False
+    ) -> None:
+        """Publish a version with the usable fetches merged in, unless the table has the `batch` already.
+
+        With `recluster` all pages are laid out anew in that version. For `ties_replace`, see `winning_pages`.
         """
         if not self.table.has_applied(batch):
             self.merge_waiting()
-            self._rewrite(incoming_pages(fetches), touched, batch)
+            self._take_in(incoming_pages(fetches), batch, recluster, ties_replace)
 
     def add(self, fetches: DataFrame, batch: Batch, max_waiting: int) -> None:
-        """Like `merge`, for batches that are too small and frequent to rewrite buckets for each.
+        """Like `merge`, for batches that are too small and frequent to rewrite tiles for each.
 
         The batch is published at once, at the cost of its own size, and `read` shows it. It then waits beside the
-        buckets until `max_waiting` batches can be merged into them together.
+        tiles until `max_waiting` batches can be merged into them together.
         """
         if not self.table.exists():
             self.merge(fetches, batch)
             return
-        self.table.append(imported_pages(incoming_pages(fetches)).withColumn(BUCKET, F.lit(_WAITING)), [BUCKET], batch)
+        self.table.append(imported_pages(incoming_pages(fetches)).withColumn(TILE, F.lit(_WAITING)), [TILE], batch)
         if self.waiting_batches() >= max_waiting:
             self.merge_waiting()
 
     def waiting_batches(self) -> int:
-        """How many added batches are not in the buckets yet."""
+        """How many added batches are not in the tiles yet."""
         return len(self.table.folders([_WAITING]))
 
     def merge_waiting(self) -> None:
-        """Publish a version with the same pages, all in their buckets, so that reading them takes no join."""
+        """Publish a version with the same pages, all in tiles, so that reading them takes no join."""
         if self.waiting_batches():
-            self._rewrite(self._waiting())
+            self._take_in(self._waiting())
 
     def optimize(self) -> None:
-        """Publish the same pages in Z-order of domain and fetch time, in as many buckets as suit them by now."""
-        pages, size = self.read(), self.table.total_bytes()
-        self.buckets = self.table.layout["buckets"] = max(self.buckets, buckets_for(size))
-        rows = cluster_in_zorder(self._with_bucket(pages), CLUSTER_COLUMNS, "url_key", files_for(size), within=[BUCKET])
-        self.table.replace(rows, [BUCKET])
-
-    def _with_bucket(self, pages: DataFrame) -> DataFrame:
-        return pages.withColumn(BUCKET, self.bucket_of(host_of_valid("url_key")))
+        """Publish the same pages in as few and as narrow tiles as suit them by now."""
+        pages = self.read()
+        count = pages.count()
+        self.table.replace(self._in_new_tiles(pages, count, self._tiles_for(count)), [TILE])
 
-    def _in_buckets(self, buckets: Sequence[int]) -> DataFrame:
+    def _stored(self, tiles: list[int] | None = None) -> DataFrame:
         if not self.table.exists() and self.initial is not None:
-            return imported_pages(self.initial)
-        return self.table.read(buckets).drop(BUCKET)
+            return imported_pages(self.initial).withColumn(TILE, F.lit(0))
+        everything = (tile for tile in map(partition_value, self.table.version.partitions) if int(tile) != _WAITING)
+        return self.table.read(everything if tiles is None else tiles)
 
     def _waiting(self) -> DataFrame:
         return newest_pages(self.table.read([_WAITING]))
 
-    def _with_waiting(self, pages: DataFrame) -> DataFrame:
-        return merge_pages(pages, self._waiting()) if self.waiting_batches() else pages
-
-    def _rewrite(self, incoming: DataFrame, touched: Sequence[int] | None = None, batch: Batch | None = None) -> None:
-        """Merge pages into their buckets. Any that are waiting must be among them."""
-        if not self.table.exists():
-            touched = range(self.buckets)
-        elif touched is None:
-            touched = distinct_partitions(self._with_bucket(incoming), BUCKET)
-        merged = self._with_bucket(merge_pages(self._in_buckets(touched), incoming))
-        rows = arrange_files(merged, [BUCKET], CLUSTER_COLUMNS)
-        self.table.replace_partitions(rows, [BUCKET], [*touched, _WAITING], batch)
+    def _tiles_for(self, pages: int) -> int:
+        return max(MIN_FILES, pages // self.tile_pages)
+
+    def _take_in(
+        self, incoming: DataFrame, batch: Batch | None = None, recluster: bool = False, ties_replace: bool = False
+    ) -> None:
+        """Merge pages into the tiles. Any that are waiting must be among them."""
+        stored = self._stored()
+        placed = stored.withColumn("place", row_place())
+        decided = materialize(winning_pages(placed, incoming, ties_replace, of_replaced=[TILE, "place"]))
+        winners, replaced = decided.drop(TILE, "place"), decided.where(F.col(TILE).isNotNull())
+
+        # One row per tile. Inserted pages replace nothing, and count as lost by the null tile.
+        tally = stack(stored.select(TILE), decided.select(TILE, F.lit(1).alias("lost"))).groupBy(TILE)
+        tiles = tally.agg(F.count("lost").alias("lost"), (F.count("*") - 2 * F.count("lost")).alias("left")).collect()
+        sizes, won = [row["left"] for row in tiles if row["left"] > 0], sum(row["lost"] for row in tiles)
+        pages = sum(sizes) + won
+        needed = self._tiles_for(pages)
+        added = ceil(needed * won / max(pages, 1))
+        count = len(sizes) + added
+        untidy = not needed / _MOST_TILES <= count <= needed * _MOST_TILES
+        if recluster or untidy or not self.table.exists() or max(sizes, default=0) * count > _LARGEST_TILE * pages:
+            survivors = rows_at(stored, replaced, keep=False)
+            kept = stack(*(survivors if len(survivors) == 1 else map(materialize, survivors)))
+            merged = kept.drop(TILE).withColumn("op", F.lit("keep")).unionByName(winners)
+            self.table.replace(self._in_new_tiles(merged, pages, needed), [TILE], batch)
+        else:
+            thinned = [row[TILE] for row in tiles if row["lost"] and row[TILE] is not None]
+            copies = rows_at(self._stored(thinned), replaced, keep=False) if thinned else []
+            parts = [*copies, self._in_new_tiles(winners, won, max(added, 1))]
+            self.table.replace_partitions(parts, [TILE], [*thinned, _WAITING], batch)
+
+    def _in_new_tiles(self, pages: DataFrame, count: int, tiles: int) -> DataFrame:
+        first = self.table.layout.get("next_tile", 0)
+        self.table.layout.update(first_new_tile=first, next_tile=first + tiles)
+        clustered = cluster_in_zorder(pages, CLUSTER_COLUMNS, "url_key", tiles, count)
+        return clustered.withColumn(TILE, first + F.spark_partition_id())
