@@ -6,17 +6,22 @@ values happen in Spark.
 """
 
 import gzip
+import io
 import json
 import sys
 import zlib
-from xml.etree.ElementTree import Element, TreeBuilder
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, islice
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from webcorpus.functions.basics import ColumnOrName
 
@@ -27,8 +32,9 @@ SITEMAP_ROOTS = ("urlset", "sitemapindex")
 SITEMAP_ENTRIES = ("url", "sitemap")
 SITEMAP_FIELDS = ("loc", "lastmod", "priority")
 
-_ENTRY = pa.struct([(name, pa.string()) for name in ("entry_kind", *SITEMAP_FIELDS)])
-_SITEMAP = pa.struct([("problem", pa.string()), ("entries", pa.list_(_ENTRY))])
+_CHUNK_CHARS = 1 << 18
+_BATCH_ROWS = 10_000
+_DECODED = pa.schema({"entry_no": pa.int32(), **dict.fromkeys(("problem", "entry_kind", *SITEMAP_FIELDS), pa.string())})
 _LEAVES = pa.list_(
     pa.struct(
         [
@@ -42,47 +48,93 @@ _LEAVES = pa.list_(
 )
 
 
-def _local_name(element: Element) -> str:
-    return element.tag.rpartition(":")[2]
-
-
-def _xml_root(text: str) -> Element:
-    """Parse without namespace processing, so that an undeclared prefix is no error. Nothing external is loaded."""
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler = builder.start
-    parser.EndElementHandler = builder.end
-    parser.CharacterDataHandler = builder.data
-    parser.Parse(text, True)
-    return builder.close()
-
-
-def _sitemap_entry(entry: Element) -> dict[str, str]:
-    fields = {_local_name(child): "".join(child.itertext()).strip(" \t\r\n") for child in reversed(entry)}
-    return {**fields, "entry_kind": _local_name(entry)}
-
-
-def _sitemap(text: str | None, compressed: bytes | None) -> dict:
+class _NoSitemapError(ValueError):
+    """The document is well-formed, but has another root."""
+
+
+class _EntryReader:
+    """Collects a sitemap's entries from the parser's events, and keeps nothing else of the document."""
+
+    def __init__(self):
+        self.root, self.depth, self.count = "", 0, 0
+        self.entry, self.field, self.parts = None, None, []
+        self.complete = deque()
+
+    def start(self, tag: str, attributes: dict) -> None:
+        name, self.depth = tag.rpartition(":")[2], self.depth + 1
+        if self.depth == 1:
+            self.root = name
+        elif self.depth == 2 and name in SITEMAP_ENTRIES:
+            self.count += 1
+            self.entry = {"entry_no": self.count, "entry_kind": name}
+        elif self.depth == 3 and self.entry and name in SITEMAP_FIELDS and name not in self.entry:
+            self.field, self.parts = name, []
+
+    def text(self, part: str) -> None:
+        if self.field:
+            self.parts.append(part)
+
+    def end(self, tag: str) -> None:
+        if self.depth == 3 and self.field:
+            self.entry[self.field], self.field = "".join(self.parts).strip(" \t\r\n"), None
+        elif self.depth == 2 and self.entry:
+            self.complete.append(self.entry)
+            self.entry = None
+        self.depth -= 1
+
+
+def _entries(text: str | None, compressed: bytes | None) -> Iterator[dict]:
+    """Inflate and parse a chunk at a time. An undeclared namespace prefix is no error. Nothing external is loaded."""
+    reader, parser = _EntryReader(), expat.ParserCreate()
+    parser.StartElementHandler = reader.start
+    parser.EndElementHandler = reader.end
+    parser.CharacterDataHandler = reader.text
+    if text is None:
+        chunks = iter(partial(gzip.open(io.BytesIO(compressed), "rt", encoding="utf-8").read, _CHUNK_CHARS), "")
+    else:
+        chunks = (text[start : start + _CHUNK_CHARS] for start in range(0, len(text), _CHUNK_CHARS))
+    for chunk in chain(chunks, [""]):
+        parser.Parse(chunk, not chunk)
+        while reader.complete:
+            yield reader.complete.popleft()
+    if reader.root not in SITEMAP_ROOTS:
+        raise _NoSitemapError
+
+
+def _sitemap_rows(text: str | None, compressed: bytes | None) -> Iterable[dict]:
+    """The verdict, and then the entries. A document with too many to hold is read to its end first, and then again."""
     if text is None and compressed is None:
-        return {"problem": "no body"}
+        return [{"problem": "no body"}]
     try:
-        root = _xml_root(gzip.decompress(compressed).decode() if text is None else text)
+        entries = _entries(text, compressed)
+        held, more = list(islice(entries, _BATCH_ROWS)), deque(entries, maxlen=1)
     except (OSError, EOFError, zlib.error, UnicodeError):
-        return {"problem": "not gzip-compressed UTF-8"}
+        return [{"problem": "not gzip-compressed UTF-8"}]
     except expat.ExpatError:
-        return {"problem": "malformed XML"}
-    if _local_name(root) not in SITEMAP_ROOTS:
-        return {"problem": "not a sitemap"}
-    return {"entries": [_sitemap_entry(child) for child in root if _local_name(child) in SITEMAP_ENTRIES]}
+        return [{"problem": "malformed XML"}]
+    except _NoSitemapError:
+        return [{"problem": "not a sitemap"}]
+    return chain([{}], _entries(text, compressed) if more else held)
 
 
-def decode_sitemap(body: ColumnOrName, body_gz: ColumnOrName) -> Column:
-    """A plain or gzip-compressed sitemap as `struct<problem, entries>`; exactly one of the two is null."""
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        documents = enumerate(zip(batch["body"], batch["body_gz"]))
+        rows = ((place, row) for place, (text, packed) in documents for row in _sitemap_rows(text.as_py(), packed.as_py()))
+        while part := list(islice(rows, _BATCH_ROWS)):
+            kept = batch.drop_columns(["body", "body_gz"]).take([place for place, _ in part])
+            decoded = pa.RecordBatch.from_pylist([row for _, row in part], _DECODED)
+            yield pa.record_batch([*kept.columns, *decoded.columns], [*kept.column_names, *_DECODED.names])
 
-    @F.arrow_udf(from_arrow_type(_SITEMAP))
-    def sitemaps(texts: pa.Array, compressed: pa.Array) -> pa.Array:
-        return pa.array(map(_sitemap, texts.to_pylist(), compressed.to_pylist()), _SITEMAP)
 
-    return sitemaps(body, body_gz)
+def decode_sitemaps(documents: DataFrame) -> DataFrame:
+    """Turn each plain `body` or gzip-compressed `body_gz` into rows that repeat the document's other columns.
+
+    One has no `entry_no` and gives the `problem`, or null. If there is none, each entry has a row. A task holds a chunk
+    of one document and a batch of entries at a time, however far the document inflates.
+    """
+    schema = StructType([*documents.drop("body", "body_gz").schema, *from_arrow_schema(_DECODED)])
+    return documents.mapInArrow(_decode_batches, schema)
 
 
 def _refuse_constant(name: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_false, or_zero, plain_decimal
-from webcorpus.functions.decoders import decode_sitemap
+from webcorpus.functions.decoders import decode_sitemaps
 from webcorpus.functions.times import leading_date
 from webcorpus.operators.fetches import is_ok
 from webcorpus.operators.frames import lookup_join, stack
@@ -13,13 +13,10 @@ from webcorpus.sources.scratch import materialize
 
 
 def parse_sitemaps(responses: DataFrame) -> DataFrame:
-    """Each successful sitemap response once, with its `entries` or, if it is unreadable, its `problem`."""
-    return (
-        responses.where((F.col("kind") == "sitemap") & is_ok())
-        .dropDuplicates(["response_id"])
-        .withColumn("document", decode_sitemap("body", "body_gz"))
-        .select("response_id", "url", or_false("hidden").alias("hidden"), "document.*")
-    )
+    """Each successful sitemap response once: a row with its `problem`, if it is unreadable, and one for each entry."""
+    answers = responses.where((F.col("kind") == "sitemap") & is_ok()).withColumn("hidden", or_false("hidden"))
+    documents = answers.select("response_id", "execution_id", "url", "hidden", "body", "body_gz")
+    return decode_sitemaps(documents.dropDuplicates(["response_id"]))
 
 
 def unreadable_sitemaps(documents: DataFrame) -> DataFrame:
@@ -29,20 +26,17 @@ def unreadable_sitemaps(documents: DataFrame) -> DataFrame:
 
 def sitemap_entries(documents: DataFrame) -> DataFrame:
     """One row per entry of `parse_sitemaps` that has an address. A junk date or priority becomes null."""
-    priority = plain_decimal("entry.priority")
-    return (
-        documents.select("response_id", "url", "hidden", F.posexplode_outer("entries").alias("place", "entry"))
-        .where(F.col("entry.loc") != "")
-        .select(
-            "response_id",
-            F.col("url").alias("sitemap_url"),
-            (F.col("place") + 1).alias("entry_no"),
-            "entry.entry_kind",
-            "entry.loc",
-            leading_date("entry.lastmod").alias("lastmod"),
-            F.when(priority <= 1, priority).alias("priority"),
-            "hidden",
-        )
+    priority = plain_decimal("priority")
+    return documents.where(F.col("loc") != "").select(
+        "response_id",
+        "execution_id",
+        F.col("url").alias("sitemap_url"),
+        "entry_no",
+        "entry_kind",
+        "loc",
+        leading_date("lastmod").alias("lastmod"),
+        F.when(priority <= 1, priority).alias("priority"),
+        "hidden",
     )
 
 
@@ -52,14 +46,14 @@ def expand_indexes(responses: DataFrame, roots: DataFrame) -> DataFrame:
     `roots` has `domain` and `sitemap_url`. The state is `read`, `failed` (fetched, but never readable) or `missing`.
     """
     documents = materialize(parse_sitemaps(responses))
-    entries = sitemap_entries(documents)
+    entries, verdicts = sitemap_entries(documents), documents.where(F.col("entry_no").isNull())
     nested = entries.where(F.col("entry_kind") == "sitemap").select(
         F.col("sitemap_url").alias("source"), F.col("loc").alias("target")
     )
     reached = hops_from(roots.select("domain", F.col("sitemap_url").alias("node")), nested)
     evidence = stack(
         responses.where(F.col("kind") == "sitemap").select(F.col("url").alias("node")),
-        documents.select(F.col("url").alias("node"), F.col("problem").isNull().alias("readable")),
+        verdicts.select(F.col("url").alias("node"), F.col("problem").isNull().alias("readable")),
         entries.where(F.col("entry_kind") == "url").select(F.col("sitemap_url").alias("node"), "loc"),
     )
     fetched = evidence.groupBy("node").agg(

@@ -19,7 +19,7 @@ def sitemap_entry_extraction(spark: SparkSession, data_dir: str, output: str | N
         cached(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches"))) as documents,
         outputs.publishing(unreadable_sitemaps=sitemaps.unreadable_sitemaps(documents)),
     ):
-        entries = sitemaps.sitemap_entries(documents).drop("sitemap_url")
+        entries = sitemaps.sitemap_entries(documents).drop("execution_id", "sitemap_url")
         return outputs.publish_apart("sitemap_entries", entries, visibility=visibility())
 
 
