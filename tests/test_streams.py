@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -13,11 +14,11 @@ from tests.support.rows import event, fetch
 from tests.support.tables import Tables, at, frame, seeded_tables, write_tables
 from webcorpus.jobs import equivalent_sql
 from webcorpus.session import in_background, side_by_side
+from webcorpus.sources.logs import EventLog
 from webcorpus.sources.versioned import Batch
 from webcorpus.streaming import monitor
 from webcorpus.streaming.pages import stream_page_upsert
 from webcorpus.streaming.runner import Pace
-from webcorpus.streaming.state import EventLog
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -28,6 +29,7 @@ REVISING_JOBS = {
     "exit_counts": monitor.stream_exit_counts,
     "abuse_alarms": monitor.stream_abuse_alarm,
     "silences": monitor.stream_monitor_down,
+    "silence_alerts": monitor.stream_silence_alerts,
     "episodes": monitor.stream_tainted_alarm,
     "pages": stream_page_upsert,
 }
@@ -81,13 +83,49 @@ def test_a_silence_shows_at_once_and_a_late_heartbeat_cancels_it(spark, inputs,
 
 
 def test_a_cluster_that_sends_nothing_is_noticed_by_the_clock_of_the_others(spark, inputs, outputs):
+    def silences_after(*events):
+        return monitor.stream_monitor_down(spark, inputs(monitor_events=events), outputs.folder)
+
+    assert_same_rows(silences_after(event(1, "heartbeat", 0), event(2, "node_down", 0, cluster_name="ended")), [])
+    assert_same_rows(silences_after(event(3, "heartbeat", 11, cluster_name="south")), [("north", at(), None, 660.0)])
+
+
+def test_alerts_follow_late_beats_and_spare_shutdowns_and_wrong_clocks(spark, inputs, outputs):
     def alerts_after(*events):
         return monitor.stream_silence_alerts(spark, inputs(monitor_events=events), outputs.folder)
 
-    others = [event(minute, "heartbeat", minute, cluster_name="south") for minute in (20, 25, 31, 35)]
-    assert_same_rows(alerts_after(event(1, "heartbeat", 0), event(2, "heartbeat", 10), *others[:2]), [])
-    assert_same_rows(alerts_after(others[2]), [("north", at(), at(minutes=10))])
-    assert_same_rows(alerts_after(others[3]), [("north", at(), at(minutes=10))])
+    future = event(1, "heartbeat", 10**6, cluster_name="fast", received_at=at(minutes=5))
+    wound_down = [event(2, "node_down", 0, cluster_name="ended"), event(3, "heartbeat", 2, cluster_name="ended")]
+    assert_same_rows(alerts_after(event(4, "heartbeat", 0), event(5, "exit", 1, cluster_name="mute"), future, *wound_down), [])
+
+    mute, fast = ("mute", at(minutes=1), None, "firing"), ("fast", at(minutes=5), None, "firing")
+    assert_same_rows(alerts_after(event(6, "exit", 14)), [("north", at(), None, "firing"), mute])
+    resumed = [event(7, "heartbeat", 18), event(8, "node_down", 18)]
+    assert_same_rows(alerts_after(*resumed), [("north", at(), at(minutes=18), "resolved"), mute, fast])
+    assert_same_rows(alerts_after(event(9, "heartbeat", 9, received_at=at(hours=6))), [mute, fast])
+
+
+def test_small_batches_after_a_month_leave_the_older_dates_alone_and_late_ones_revise_them(spark, inputs, outputs):
+    def folders_after(*events) -> set[str]:
+        data_dir = inputs(monitor_events=events)
+        jobs = [REVISING_JOBS[table] for table in ("metrics", "silences", "episodes")]
+        for job, result in zip(jobs, side_by_side(spark, [partial(job, spark, data_dir, outputs.folder) for job in jobs])):
+            assert_same_rows(result, Tables(data_dir).query(equivalent_sql(job)).to_pylist())
+        tables = (path.parent.name for path in Path(outputs.folder).glob("*/_versions"))
+        return {folder for table in tables for folder in outputs.table(table).folders()}
+
+    def day(number: int) -> list[dict]:
+        happenings = [("heartbeat", 0, None), ("exit", 20, 2), ("heartbeat", 30, None), ("node_down", 600, None)]
+        return [
+            event(4 * number + step, kind, 1440 * number + minute, exit_code=code, node=f"n{number}")
+            for step, (kind, minute, code) in enumerate(happenings)
+        ]
+
+    before = folders_after(*(happening for number in range(30) for happening in day(number)), *day(30)[:2])
+    after = folders_after(*day(32)[:3])
+    assert {folder.rpartition("=")[2] for folder in before - after} <= {str(at(days=30).date()), "9999-12-31"}
+    assert len(before & after) > 8 * 29
+    folders_after(day(30)[3], event(900, "exit", 28 * 1440 - 1, exit_code=2, node="n29"), event(901, "heartbeat", 42_000))
 
 
 def test_the_event_log_merges_small_batches_without_losing_events(spark, outputs):

@@ -4,11 +4,13 @@ Events are reduced to one summary per cluster and stretch of time before any win
 of a window depends on how long the cluster lives and not on how busy it is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import or_zero
-from webcorpus.functions.times import MINUTE, as_instant, as_utc_time, period_of, seconds_between
+from webcorpus.functions.basics import or_false, or_zero
+from webcorpus.functions.times import MINUTE, period_of, seconds_between
 from webcorpus.operators.events import is_heartbeat
 
 SILENCE_LIMIT = 10 * MINUTE
@@ -64,61 +66,50 @@ def heartbeat_reliability(events: DataFrame, period_seconds: int = SILENCE_LIMIT
     )
 
 
-def combine_beat_summaries(summaries: DataFrame) -> DataFrame:
-    """Reduce partial `beat_summaries` to one row per cluster and period."""
-    return summaries.groupBy("cluster_name", "period").agg(
+def combine_beat_summaries(summaries: DataFrame, per: Sequence[str] = ("cluster_name", "period")) -> DataFrame:
+    """Reduce partial `beat_summaries` to one row per cluster and period, or per cluster."""
+    return summaries.groupBy(*per).agg(
         *(F.min(name).alias(name) for name in ("first_ts", "first_beat")),
-        *(F.max(name).alias(name) for name in ("last_ts", "last_beat")),
+        *(F.max(name).alias(name) for name in ("last_ts", "last_beat", "last_down")),
     )
 
 
 def beat_summaries(events: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
-    """Per cluster and period of `limit_seconds`: its first and last event and heartbeat.
+    """Per cluster and period of `limit_seconds`: its first and last event and heartbeat, and its last `node_down`.
 
-    A silence longer than the limit cannot lie inside one such period, so this is all that `silences` needs.
+    A silence longer than the limit cannot lie inside one such period, so this is all that `ended_silences` needs.
     """
     ts, beat = F.col("ts"), F.when(is_heartbeat(), F.col("ts"))
     times = {"first_ts": ts, "last_ts": ts, "first_beat": beat, "last_beat": beat}
-    return combine_beat_summaries(events.withColumns({"period": period_of(ts, limit_seconds), **times}))
+    down = F.when(F.col("kind") == "node_down", ts)
+    return combine_beat_summaries(events.withColumns({"period": period_of(ts, limit_seconds), **times, "last_down": down}))
 
 
-def silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
-    """Stretches without a heartbeat that exceed the limit.
+def ended_silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
+    """Stretches longer than the limit from a heartbeat, or from a cluster's first event, to the next heartbeat.
 
-    They start at a heartbeat or at the cluster's first event. The last may still be open: it then reaches to the
-    cluster's newest event and has no `resumed_at`.
+    The summaries may start later than their cluster did. `mark_before` then is the last such start before them.
     """
     earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
-    last_mark = F.coalesce(F.max("last_beat").over(earlier), F.min("first_ts").over(_timeline()))
-    marked = summaries.withColumns({"mark": last_mark, "is_last": F.lead("period").over(_timeline()).isNull()})
-    ended = F.struct(F.col("mark").alias("silent_from"), F.col("first_beat").alias("until"), F.lit(True).alias("ended"))
-    still_open = F.struct(
-        F.coalesce("last_beat", "mark").alias("silent_from"),
-        F.when(F.col("is_last"), F.col("last_ts")).alias("until"),
-        F.lit(False).alias("ended"),
-    )
-    return (
-        marked.select("cluster_name", F.inline(F.array(ended, still_open)))
-        .select(
-            "cluster_name",
-            "silent_from",
-            F.when(F.col("ended"), F.col("until")).alias("resumed_at"),
-            seconds_between("silent_from", "until").alias("silent_s"),
-        )
-        .where(F.col("silent_s") > limit_seconds)
-    )
+    start = F.coalesce(F.max("last_beat").over(earlier), "mark_before", F.min("first_ts").over(_timeline()))
+    stretches = summaries.select("cluster_name", start.alias("silent_from"), F.col("first_beat").alias("resumed_at"))
+    return _too_long(stretches, F.col("resumed_at"), F.lit(False), limit_seconds)
 
 
-def heartbeat_runs(events: DataFrame, lateness_seconds: int, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
-    """Each cluster's unbroken runs of heartbeats, from `beating_since` to the last beat, `silent_from`.
+def last_silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT, wind_down_seconds: int = 0) -> DataFrame:
+    """The stretch after each cluster's last heartbeat, or its first event if it has none, if that exceeds the limit.
 
-    On a stream a run is emitted once the newest heartbeat of any cluster is more than the limit plus the lateness
-    past its last beat, and its state is then released.
+    It runs to the newest event of the whole fleet. But a cluster whose last event came at most `wind_down_seconds`
+    after a node went down was `shut_down`, and its silence ends with that event.
     """
-    beats = events.where(is_heartbeat()).select("cluster_name", as_instant("ts").alias("beat"))
-    return (
-        beats.withWatermark("beat", f"{lateness_seconds} seconds")
-        .groupBy("cluster_name", F.session_window("beat", f"{limit_seconds} seconds"))
-        .agg(as_utc_time(F.min("beat")).alias("beating_since"), as_utc_time(F.max("beat")).alias("silent_from"))
-        .drop("session_window")
-    )
+    clock = summaries.agg(F.max("last_ts").cast("string")).first()[0]
+    shut_down = or_false(seconds_between("last_down", "last_ts") <= wind_down_seconds)
+    until = F.when(shut_down, F.col("last_ts")).otherwise(F.lit(clock).cast("timestamp_ntz"))
+    ends = {"silent_from": F.coalesce("last_beat", "first_ts"), "resumed_at": F.lit(None).cast("timestamp_ntz")}
+    return _too_long(combine_beat_summaries(summaries, ["cluster_name"]).withColumns(ends), until, shut_down, limit_seconds)
+
+
+def _too_long(stretches: DataFrame, until: Column, shut_down: Column, limit_seconds: int) -> DataFrame:
+    length = seconds_between("silent_from", until).alias("silent_s")
+    measured = stretches.select("cluster_name", "silent_from", "resumed_at", length, shut_down.alias("shut_down"))
+    return measured.where(F.col("silent_s") > limit_seconds)

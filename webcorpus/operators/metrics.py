@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import or_false, or_zero
-from webcorpus.functions.times import MINUTE, add_seconds, period_of, period_start
+from webcorpus.functions.times import DAY, MINUTE, add_seconds, period_of, period_start
 from webcorpus.operators.events import has_node, is_detection, is_exit, is_heartbeat
-from webcorpus.operators.frames import stack
+from webcorpus.operators.frames import lookup_join, stack
 
 METRIC_PERIOD = 5 * MINUTE
 COUNTERS = ("heartbeats", "pods_processed", "ip_abuse")
-GAUGES = ("nodes", "nodes_tainted", "tainted_pct")
+LEVELS = ("nodes", "nodes_tainted")
+GAUGES = (*LEVELS, "tainted_pct")
 COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
 
@@ -60,9 +61,10 @@ def period_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def counts_in(metrics: DataFrame) -> DataFrame:
-    """The `period_counts` that a table of `cluster_metrics` was made from."""
-    return metrics.select("cluster_name", period_of("period_start", METRIC_PERIOD).alias("period"), *COUNTERS)
+def steps_in(metrics: DataFrame, is_opening: Column) -> DataFrame:
+    """Rows of `cluster_metrics` as steps from which to make them again. Only an opening row brings its levels."""
+    levels = (F.when(is_opening, F.col(name)).alias(name) for name in LEVELS)
+    return metrics.select("cluster_name", period_of("period_start", METRIC_PERIOD).alias("period"), *COUNTERS, *levels)
 
 
 def combine_node_lives(lives: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def node_lives(events: DataFrame) -> DataFrame:
     return combine_node_lives(sightings)
 
 
-def _node_changes(lives: DataFrame) -> DataFrame:
+def node_changes(lives: DataFrame) -> DataFrame:
     """Each life as up to three steps in the cluster's numbers of present and of tainted nodes."""
     was_tainted = or_false(F.col("tainted_at") <= F.coalesce("down_at", "tainted_at")).cast("int")
 
@@ -103,43 +105,35 @@ def _cluster_timeline(time: str, *within: str) -> WindowSpec:
     return Window.partitionBy("cluster_name", *within).orderBy(time)
 
 
-def cluster_metrics(counts: DataFrame, lives: DataFrame) -> DataFrame:
-    """Counters and gauges for every period from a cluster's first event to its last, empty ones included.
+def cluster_metrics(*steps: DataFrame) -> DataFrame:
+    """Counters and gauges for every period from a cluster's first step to its last, empty ones included.
 
-    `counts` may hold several rows for a period, which are added up.
+    Steps are `period_counts` and `node_changes`; those of one period are added up. A gap between steps is cut into
+    days, which are dealt out over the tasks before they are filled, so an event with a far-off date swamps none.
     """
-    timeline = _cluster_timeline("period")
+    timeline, periods_a_day = _cluster_timeline("period"), DAY // METRIC_PERIOD
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = ("nodes", "nodes_tainted")
-    until_next = F.sequence("period", F.coalesce(F.lead("period").over(timeline) - 1, F.col("period")))
+    until = F.coalesce(F.lead("period").over(timeline) - 1, F.col("period"))
     is_own = F.col("covered") == F.col("period")
     return (
-        stack(counts, _node_changes(lives))
+        stack(*steps)
         .groupBy("cluster_name", "period")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in COUNTERS + levels))
-        .withColumns({"covered": until_next, **{name: F.sum(name).over(so_far) for name in levels}})
-        .withColumn("covered", F.explode("covered"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in COUNTERS + LEVELS))
+        .withColumns({"until": until, **{name: F.sum(name).over(so_far) for name in LEVELS}})
+        .withColumn("day_start", F.explode(F.sequence("period", "until", F.lit(periods_a_day))))
+        .repartition("cluster_name", F.floor(F.col("day_start") / periods_a_day))
+        .withColumn("day_end", F.least("until", F.col("day_start") + periods_a_day - 1))
+        .withColumn("covered", F.explode(F.sequence("day_start", "day_end")))
         .select(
             "cluster_name",
             period_start("covered", METRIC_PERIOD).alias("period_start"),
             *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in COUNTERS),
-            *levels,
+            *LEVELS,
             F.try_divide(100 * F.col("nodes_tainted"), "nodes").alias("tainted_pct"),
         )
     )
 
 
-def first_and_last_times(events: DataFrame) -> DataFrame:
-    """Two rows per cluster, with its earliest and its latest `ts`."""
-    return events.groupBy("cluster_name").agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
-
-
-def cluster_gauges(ends: DataFrame, lives: DataFrame) -> DataFrame:
-    """Only the gauges of `cluster_metrics`, which need no more of the events than `first_and_last_times`."""
-    periods = ends.select("cluster_name", period_of("ts", METRIC_PERIOD).alias("period"))
-    return cluster_metrics(periods.withColumns(dict.fromkeys(COUNTERS, F.lit(0))), lives).drop(*COUNTERS)
-
-
 def evaluate_alarms(metrics: DataFrame, alarms: Sequence[Alarm] = ALARMS) -> DataFrame:
     """One row per cluster, alarm and breaching period. `is_new` marks the first of consecutive breaches."""
     readings = [
@@ -180,23 +174,25 @@ def alarm_notices(breaches: DataFrame) -> DataFrame:
 
 def tainted_episodes(metrics: DataFrame, alarm: Alarm = TOO_MANY_TAINTED) -> DataFrame:
     """One row per unbroken run of periods in which too many nodes are tainted. An open one has no `cleared_at`."""
-    timeline = _cluster_timeline("period_start")
-    breaching = alarm.breached_by(F.col("tainted_pct"))
-    calm_so_far = F.count_if(~breaching).over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        metrics.withColumns({"episode": calm_so_far, "is_last": F.lead("period_start").over(timeline).isNull()})
-        .where(breaching)
-        .groupBy("cluster_name", "episode")
-        .agg(
-            F.min("period_start").alias("started_at"),
-            F.count("*").alias("periods"),
-            F.max("tainted_pct").alias("peak_pct"),
-            F.when(~F.bool_or("is_last"), add_seconds(F.max("period_start"), METRIC_PERIOD)).alias("cleared_at"),
-        )
-        .drop("episode")
+    run = period_of("period_start", METRIC_PERIOD) - F.row_number().over(_cluster_timeline("period_start"))
+    episodes = (
+        metrics.where(alarm.breached_by(F.col("tainted_pct")))
+        .withColumn("run", run)
+        .groupBy("cluster_name", "run")
+        .agg(F.min("period_start").alias("started_at"), F.count("*").alias("periods"), F.max("tainted_pct").alias("peak"))
+    )
+    ends = metrics.groupBy("cluster_name").agg(F.max("period_start").alias("last_period"))
+    cleared = F.when(last_period_of_episode() < F.col("last_period"), add_seconds(last_period_of_episode(), METRIC_PERIOD))
+    return lookup_join(episodes, ends, ["cluster_name"]).select(
+        "cluster_name", "started_at", "periods", F.col("peak").alias("peak_pct"), cleared.alias("cleared_at")
     )
 
 
+def last_period_of_episode() -> Column:
+    """When the last period of one of the `tainted_episodes` starts."""
+    return add_seconds("started_at", (F.col("periods") - 1) * METRIC_PERIOD)
+
+
 def abuse_bursts(detections: DataFrame, alarm: Alarm = HIGH_ABUSE_RATE) -> DataFrame:
     """The periods in which a cluster's distinct detections breach the alarm, with the nodes involved."""
     start = period_start(period_of("ts", alarm.period_seconds), alarm.period_seconds)

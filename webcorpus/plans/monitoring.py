@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from webcorpus.functions.times import as_instant, week_of
+from webcorpus.functions.times import week_of
 from webcorpus.operators import abuse, events, heartbeats, metrics, pacing
-from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.logs import EventLog
+from webcorpus.sources.outputs import Outputs, distinct_partitions
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.tables import read_table
 from webcorpus.sources.versioned import Batch
@@ -79,7 +79,8 @@ def crawler_performance(spark: SparkSession, data_dir: str, output: str | None =
 def cluster_resize_advice(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Advise a larger size tier for the clusters in which more than `tolerance` of the pods ran out of memory.
 
-    One row per execution and cluster, with the `tier` it ran with and the `advised_tier` for the next resize.
+    One row per execution and cluster, with the `tier` it ran with, the `advised_tier` for the next resize, and the
+    `advice` in words.
     """
     return events.resize_advice(_events(spark, data_dir), read_table(spark, data_dir, "crawl_executions"), tolerance)
 
@@ -94,7 +95,7 @@ def monitor_alarms(
     """
     outputs, history = Outputs(spark, output), _events(spark, data_dir)
     counts = metrics.period_counts(events.each_once(history, "cluster_name", "ts", "kind", "exit_code"))
-    readings = metrics.cluster_metrics(counts, metrics.node_lives(history))
+    readings = metrics.cluster_metrics(counts, metrics.node_changes(metrics.node_lives(history)))
     breaches = outputs.publish("breaches", metrics.evaluate_alarms(readings, alarms))
     outputs.publish("admin_notices", metrics.alarm_notices(breaches))
     return breaches
@@ -104,18 +105,27 @@ def blocked_ip_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     """Keep the list of addresses that sites have flagged, so that the crawler can avoid them.
 
     One row per address with its first and last detection. Detections are merged into `blocked_ips` in one load per
-    week of arrival. The table remembers the last arrival that it holds, so a later run counts only what came since.
+    week of arrival. `blocked_ip_log` holds each loaded event, so a later run counts exactly those that are new, however
+    late their files came.
     """
-    table, arrival = Outputs(spark, output).table("blocked_ips"), F.unix_micros(as_instant("received_at"))
-    detections = materialize(abuse.address_detections(_events(spark, data_dir)))
-    week_ends = detections.groupBy(week_of("received_at")).agg(F.max(arrival).alias("last_arrival"))
-    for batch in sorted(Batch("arrivals", week["last_arrival"]) for week in week_ends.collect()):
-        load = detections.where(arrival <= batch.number)
-        if not table.exists():
-            table.replace(abuse.blocked_ips(load), batch=batch)
-        elif not table.has_applied(batch):
-            unseen = load.where(arrival > table.last_batch(batch.writer))
-            table.replace(abuse.blocked_ips(unseen, table.read()), batch=batch)
+    outputs = Outputs(spark, output)
+    table, log = outputs.table("blocked_ips"), EventLog(outputs.table("blocked_ip_log"))
+    columns = ["event_id", "ts", "received_at", "kind", "exit_code", "ip", "cluster_name", "node"]
+    detections = materialize(log.unseen(abuse.address_detections(_events(spark, data_dir)).select(*columns)))
+
+    def last_load() -> int:
+        return log.table.last_batch("loads") or 0
+
+    def merge_last_load() -> None:
+        earlier = [table.read()] if table.exists() else []
+        table.replace(abuse.blocked_ips(log.table.read_last_write(), *earlier), batch=Batch("loads", last_load()))
+
+    # A run may have stopped between logging a load and merging it.
+    if last_load():
+        merge_last_load()
+    for monday in distinct_partitions(detections, week_of("received_at")):
+        log.append(detections.where(week_of("received_at") == monday), Batch("loads", last_load() + 1))
+        merge_last_load()
     blocked = table.read() if table.exists() else abuse.blocked_ips(detections)
     return blocked.select("ip", "first_seen", "last_seen", "detections", "last_cluster", "last_node")
 

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # A JSON object may repeat a key (the last one counts); by default Spark's variant parser refuses such documents.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Session windows shrink a hot key before the shuffle, as other aggregates do by default.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Stream state that never expires belongs on disk, not in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 TUNING_SETTINGS = {

@@ -2,7 +2,7 @@
 
 Each job keeps a result table up to date, and returns that table when its stream ends. In the tables that are
 revised, events count by their own time however late they arrive, so they do not depend on arrival order, batch
-boundaries or restarts. Taint orders and silence alerts are acted upon, so they are only ever appended.
+boundaries or restarts. Taint orders are acted upon, so they are only ever appended.
 """
 
 from functools import partial
@@ -15,11 +15,13 @@ from webcorpus.operators import heartbeats, metrics
 from webcorpus.operators.events import has_node, is_detection, is_exit
 from webcorpus.operators.frames import stack
 from webcorpus.session import in_background
+from webcorpus.sources.logs import EVENT_DATE, EventLog
 from webcorpus.sources.outputs import Outputs, arrange_files
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch, empty_frame
+from webcorpus.streaming.revisions import revise_episodes, revise_metrics, revise_nodes, revise_silences
 from webcorpus.streaming.runner import BatchHandler, Pace, append_to_folder, for_each_batch
-from webcorpus.streaming.state import CLUSTER_BUCKET, EVENT_DATE, ClusterBuckets, EventLog
+from webcorpus.streaming.state import Revision
 
 LATENESS_ALLOWANCE = 10 * MINUTE
 
@@ -35,7 +37,7 @@ def _maintain(result: str, stream: DataFrame, apply: BatchHandler, outputs: Outp
     for_each_batch(result, stream, apply, outputs, pace)
     if not outputs.table(result).exists():
         apply(empty_frame(outputs.spark, stream.schema), Batch("no input", 0))
-    return outputs.read(result).drop(EVENT_DATE, CLUSTER_BUCKET)
+    return outputs.read(result).drop(EVENT_DATE)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -57,14 +59,13 @@ def exit_code_monitor(spark: SparkSession, data_dir: str, output: str | None = N
     """
     outputs = Outputs(spark, output)
     log, nodes, readings = EventLog(outputs.table("metric_log")), outputs.table("nodes"), outputs.table("metrics")
+    days = outputs.table("metric_days")
 
     def apply(events: DataFrame, batch: Batch) -> None:
         with in_background(events.sparkSession, [partial(log.add, events, batch)]):
-            buckets = ClusterBuckets(events, batch, nodes)
-            lives = buckets.merge(nodes, metrics.node_lives(events), metrics.combine_node_lives)
-        earlier = map(metrics.counts_in, buckets.stored(readings))
-        counts = stack(metrics.period_counts(log.table.read_last_write()), *earlier)
-        buckets.replace(readings, metrics.cluster_metrics(counts, lives))
+            revision = Revision(events, batch, days)
+            lives = revise_nodes(revision, events, nodes)
+        revise_metrics(revision, metrics.period_counts(log.table.read_last_write()), lives, readings)
 
     stream = _events(spark, data_dir, pace).select("event_id", "cluster_name", "kind", "ts", "node", "exit_code")
     return _maintain("metrics", stream, apply, outputs, pace)
@@ -131,6 +132,17 @@ def stream_abuse_alarm(
     return _maintain("abuse_alarms", stream, apply, outputs, pace)
 
 
+def _track_silences(result: str, stream: DataFrame, outputs: Outputs, pace: Pace, limit: int, wind_down: int) -> DataFrame:
+    if DAY % limit:
+        raise ValueError("the limit must divide a day")
+    days, beats, table = (outputs.table(name) for name in (f"{result}_days", f"{result}_beats", result))
+
+    def apply(events: DataFrame, batch: Batch) -> None:
+        revise_silences(Revision(events, batch, days), events, beats, table, limit, wind_down)
+
+    return _maintain(result, stream.select("cluster_name", "kind", "ts"), apply, outputs, pace)
+
+
 def stream_monitor_down(
     spark: SparkSession,
     data_dir: str,
@@ -140,20 +152,12 @@ def stream_monitor_down(
 ) -> DataFrame:
     """Keep the record of when each cluster's monitor went more than `limit_seconds` without a heartbeat.
 
-    Any event after a heartbeat was due shows the silence at once, and a late heartbeat splits or cancels it.
-    Maintains `silences`; an open one has no `resumed_at`.
+    Any cluster's event after a heartbeat was due shows the silence at once, and a late heartbeat splits or cancels it.
+    A cluster whose last event is a `node_down` was shut down, and its last silence ends there. Maintains `silences`;
+    one that no heartbeat has ended has no `resumed_at`.
     """
-    outputs = Outputs(spark, output)
-    beats, table = outputs.table("beat_summaries"), outputs.table("silences")
-
-    def apply(events: DataFrame, batch: Batch) -> None:
-        buckets = ClusterBuckets(events, batch, beats)
-        added = heartbeats.beat_summaries(events, limit_seconds)
-        summaries = buckets.merge(beats, added, heartbeats.combine_beat_summaries)
-        buckets.replace(table, heartbeats.silences(summaries, limit_seconds))
-
-    stream = _events(spark, data_dir, pace).select("cluster_name", "kind", "ts")
-    return _maintain("silences", stream, apply, outputs, pace)
+    events = _events(spark, data_dir, pace)
+    return _track_silences("silences", events, Outputs(spark, output), pace, limit_seconds, 0).drop("shut_down")
 
 
 def stream_tainted_alarm(
@@ -168,13 +172,14 @@ def stream_tainted_alarm(
     Maintains `episodes`, each with its start, length and peak; an open one has no `cleared_at`.
     """
     outputs = Outputs(spark, output)
-    nodes, spans, table = outputs.table("node_spans"), outputs.table("cluster_spans"), outputs.table("episodes")
+    days, nodes, gauges, table = map(outputs.table, ("episode_days", "episode_nodes", "episode_gauges", "episodes"))
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        buckets = ClusterBuckets(events, batch, nodes)
-        lives = buckets.merge(nodes, metrics.node_lives(events), metrics.combine_node_lives)
-        ends = buckets.merge(spans, events.select("cluster_name", "ts"), metrics.first_and_last_times)
-        buckets.replace(table, metrics.tainted_episodes(metrics.cluster_gauges(ends, lives), alarm))
+        revision = Revision(events, batch, days)
+        # Only the gauges matter here. The counters stay 0, so copies of events need not be told apart.
+        periods = metrics.period_counts(events).withColumns(dict.fromkeys(metrics.COUNTERS, F.lit(0)))
+        readings = revise_metrics(revision, periods, revise_nodes(revision, events, nodes), gauges)
+        revise_episodes(revision, readings, table, alarm)
 
     stream = _events(spark, data_dir, pace).select("cluster_name", "kind", "ts", "node", "exit_code")
     return _maintain("episodes", stream, apply, outputs, pace)
@@ -204,12 +209,16 @@ def stream_silence_alerts(
     output: str | None = None,
     pace: Pace = Pace(),
     limit_seconds: int = heartbeats.SILENCE_LIMIT,
-    allowance_seconds: int = LATENESS_ALLOWANCE,
 ) -> DataFrame:
-    """Append an alert to the Parquet folder `silence_alerts` whenever a cluster's heartbeats stop.
+    """Keep the pager's view of silent monitors: which need someone now, and which have come back.
 
-    This is the pager beside the record that `stream_monitor_down` keeps. It goes by the clock of the whole fleet,
-    so it also notices a cluster that sends nothing at all, and it waits only `allowance_seconds` for late beats.
+    One row per alert, `firing` or `resolved`, from `silence_alerts`. No event is too late: a heartbeat resolves its
+    alert, or withdraws it if there was no silence after all. A cluster that never beats is reported from its first
+    event. Unlike the record of `stream_monitor_down`, this pages nobody for a cluster that wound down, that is, lost a
+    node within the limit before its last event. And an event counts no later than it arrived, so one wrong clock
+    neither sets off alerts for the whole fleet nor hides a silence.
     """
-    alerts = heartbeats.heartbeat_runs(_events(spark, data_dir, pace), allowance_seconds, limit_seconds)
-    return append_to_folder("silence_alerts", alerts, Outputs(spark, output), pace)
+    events = _events(spark, data_dir, pace).withColumn("ts", F.least("ts", "received_at"))
+    found = _track_silences("silence_alerts", events, Outputs(spark, output), pace, limit_seconds, limit_seconds)
+    state = F.when(F.col("resumed_at").isNull(), "firing").otherwise("resolved")
+    return found.where(~F.col("shut_down")).select("cluster_name", "silent_from", "resumed_at", state.alias("state"))

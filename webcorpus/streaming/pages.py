@@ -9,11 +9,11 @@ from webcorpus.functions.times import week_of
 from webcorpus.operators.fetches import unusable_fetches
 from webcorpus.plans.page_table import html_chars, open_page_store
 from webcorpus.session import in_background
+from webcorpus.sources.logs import AppendLog
 from webcorpus.sources.outputs import Outputs
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch
 from webcorpus.streaming.runner import Pace, for_each_batch
-from webcorpus.streaming.state import AppendLog
 
 
 def stream_page_upsert(

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from webcorpus.sources.filesystem import Location
 from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.scratch import cached
 from webcorpus.sources.versioned import Batch, empty_frame
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -50,7 +51,8 @@ def for_each_batch(result: str, stream: DataFrame, apply: BatchHandler, outputs:
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint counts from 0 again, but as another writer.
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        apply(rows, Batch(query_id or result, number))
+        with cached(rows):
+            apply(rows, Batch(query_id or result, number))
 
     with _REGISTERING:
         writer = stream.writeStream.foreachBatch(handle)

@@ -1,98 +1,100 @@
-"""Stream state that is kept in partitioned tables.
+"""Stream state that is kept in tables, partitioned by date.
 
 Monitor events count however late they arrive, so no watermark could ever release Spark's own state store. A table
-holds the same history on shared storage, and a batch opens only the partitions that its events fall into.
+holds the same history on shared storage, and a batch rewrites only the dates from its own events on.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import hash_bucket
-from webcorpus.functions.times import date_of
-from webcorpus.operators.frames import stack
+from webcorpus.functions.basics import or_false
+from webcorpus.functions.times import DAY, date_of
+from webcorpus.operators.frames import lookup_join, stack
+from webcorpus.operators.heartbeats import beat_summaries, combine_beat_summaries
+from webcorpus.sources.logs import EVENT_DATE
 from webcorpus.sources.outputs import arrange_files, distinct_partitions
-from webcorpus.sources.versioned import Batch, VersionedTable, partition_value
+from webcorpus.sources.scratch import materialize
+from webcorpus.sources.versioned import Batch, VersionedTable
 
-EVENT_DATE = "event_date"
-CLUSTER_BUCKET = "cluster_bucket"
-MAX_WRITES_PER_PARTITION = 32
 
+class DatedTable:
+    """A table in partitions by a date of its rows, which a batch revises from some date on."""
 
-@dataclass(frozen=True)
-class AppendLog:
-    """A table that every batch adds rows to, in partitions by time and with its files in order of an id."""
-
-    table: VersionedTable
-    partition_name: str
-    partition: Column
-    id_column: str
-    max_writes: int = MAX_WRITES_PER_PARTITION
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a batch unless it is there already. Afterwards `table.read_last_write` returns just its rows."""
-        if not self.table.has_applied(batch):
-            self._compact()
-            placed = rows.withColumn(self.partition_name, self.partition)
-            self.table.append(self._arranged(placed), [self.partition_name], batch)
-
-    def _compact(self) -> None:
-        """Rewrite the partitions that many small batches have added to."""
-        held = self.table.version.partitions
-        crowded = [partition_value(name) for name, writes in held.items() if len(writes) >= self.max_writes]
-        if crowded:
-            self.table.replace_partitions(self._arranged(self.table.read(crowded)), [self.partition_name])
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return arrange_files(rows, [self.partition_name], [self.id_column])
-
+    def __init__(self, table: VersionedTable, date_of_row: Column):
+        self.table = table
+        self.date_of_row = date_of_row
 
-class EventLog:
-    """Every event once, by date.
+    def stored(self, dates: Iterable | None = None) -> list[DataFrame]:
+        """The rows of some dates or of all, as a list that is empty before the table's first version."""
+        return [self.table.read(dates).drop(EVENT_DATE)] if self.table.exists() else []
 
-    Copies of an event share its time and id. So a batch is compared only with its own dates, and within them only
-    with the row groups whose ids overlap its own.
-    """
+    def replace(self, rows: DataFrame, dates: Iterable, batch: Batch) -> None:
+        """Publish `rows` as the content of their dates and of the given ones, unless the table has seen the batch."""
+        arranged = arrange_files(rows.withColumn(EVENT_DATE, self.date_of_row), [EVENT_DATE], ["cluster_name"])
+        self.table.replace_partitions(arranged, [EVENT_DATE], dates, batch)
 
-    def __init__(self, table: VersionedTable, max_writes_per_date: int = MAX_WRITES_PER_PARTITION):
-        self.table = table
-        self._log = AppendLog(table, EVENT_DATE, date_of("ts"), "event_id", max_writes_per_date)
+    def merge(
+        self, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], dates: Iterable, batch: Batch
+    ) -> None:
+        """Combine a batch's summary with the stored one. `dates` are all on which the combined rows were or will be."""
+        self.replace(combine(stack(summary, *self.stored(dates))), dates, batch)
 
-    def add(self, events: DataFrame, batch: Batch) -> None:
-        """Append the events that are not in the log yet. Afterwards `table.read_last_write` returns just those."""
-        fresh = events.distinct()
-        if self.table.exists():
-            dates, first, last = events.agg(F.collect_set(date_of("ts")), F.min("event_id"), F.max("event_id")).first()
-            known = self.table.read(dates).where(F.col("event_id").between(first, last))
-            fresh = fresh.join(known, "event_id", "left_anti").select(*events.columns)
-        self._log.append(fresh, batch)
 
+class Revision:
+    """What a batch makes stale: for each of its clusters, all that follows the last event before the batch's dates.
 
-class ClusterBuckets:
-    """The hash buckets of the clusters in one batch, for updating tables that are partitioned by them.
+    The table `days` has one summary per cluster and date. `clusters` has a row for each cluster of the batch: the start
+    of its first date in the batch, `revised_from`; its first and last event ever, `born_at` and `last_seen_at`; and from
+    before that date its last event, `ts_before`, and its last heartbeat or else its first event, `mark_before`.
 
-    Like the partitions of Spark's state store, the number of buckets follows the size of the cluster at the first
-    run and is fixed afterwards; `anchor` is the table that is written first and remembers it.
+    All of it follows from the state after the batch, so a batch that is replayed half done is revised alike.
     """
 
-    def __init__(self, events: DataFrame, batch: Batch, anchor: VersionedTable):
+    def __init__(self, events: DataFrame, batch: Batch, days: VersionedTable):
         self.batch = batch
-        count = anchor.settle("buckets", events.sparkSession.sparkContext.defaultParallelism)
-        self.bucket = hash_bucket("cluster_name", count)
-        self.touched = distinct_partitions(events, self.bucket) if anchor.exists() else range(count)
-
-    def stored(self, table: VersionedTable) -> list[DataFrame]:
-        """The table's rows in these buckets, as a list that is empty before its first version."""
-        return [table.read(self.touched).drop(CLUSTER_BUCKET)] if table.exists() else []
-
-    def replace(self, table: VersionedTable, rows: DataFrame) -> None:
-        """Publish `rows` as the content of these buckets, unless the table has seen the batch."""
-        arranged = arrange_files(rows.withColumn(CLUSTER_BUCKET, self.bucket), [CLUSTER_BUCKET], ["cluster_name"])
-        table.replace_partitions(arranged, [CLUSTER_BUCKET], self.touched, self.batch)
-
-    def merge(self, table: VersionedTable, summary: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Combine the batch's summary with the stored one, publish that, and return it."""
-        self.replace(table, combine(stack(summary, *self.stored(table))))
-        return self.stored(table)[0]
+        self.batch_dates = distinct_partitions(events, date_of("ts")) if days.exists() else []
+        summaries = beat_summaries(events, DAY)
+        DatedTable(days, date_of("last_ts")).merge(summaries, combine_beat_summaries, self.batch_dates, batch)
+        self.days = days.read()
+        starts = events.groupBy("cluster_name").agg(date_of(F.min("ts")).cast("timestamp_ntz").alias("revised_from"))
+        self._days_of_batch = self.days.join(starts, "cluster_name")
+
+    @cached_property
+    def clusters(self) -> DataFrame:
+        def before(name: str) -> Column:
+            return F.when(F.col("last_ts") < F.col("revised_from"), F.col(name))
+
+        return materialize(
+            self._days_of_batch.groupBy("cluster_name", "revised_from").agg(
+                F.min("first_ts").alias("born_at"),
+                F.max("last_ts").alias("last_seen_at"),
+                F.max(before("last_ts")).alias("ts_before"),
+                F.coalesce(F.max(before("last_beat")), F.min(before("first_ts"))).alias("mark_before"),
+            )
+        )
+
+    @cached_property
+    def dates(self) -> list[date]:
+        """The dates from each cluster's last event before the revision to its last of all."""
+        return dates_since(self.clusters, F.coalesce("ts_before", "revised_from"))
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows of the batch's clusters, with the columns of `clusters`."""
+        return lookup_join(rows, self.clusters, ["cluster_name"], "inner")
+
+    def revise(self, table: DatedTable, stale: Column, rows: DataFrame, dates: list[date]) -> None:
+        """Publish `rows` in place of the `stale` ones of the batch's clusters. Both lie on the given dates."""
+        kept = [
+            lookup_join(stored, self.clusters, ["cluster_name"]).where(~or_false(stale)).select(*rows.columns)
+            for stored in table.stored(dates)
+        ]
+        table.replace(stack(rows, *kept), dates, self.batch)
+
+
+def dates_since(clusters: DataFrame, start: Column | str) -> list[date]:
+    """The dates from a time of each of a revision's `clusters` to its last event."""
+    return distinct_partitions(clusters, F.explode(F.sequence(date_of(start), date_of("last_seen_at"))))
