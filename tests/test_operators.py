@@ -1,8 +1,11 @@
 """Operators on shapes that the sample tables lack: hot groups, long chains and planted patterns."""
 
+import gzip
+import tracemalloc
 from datetime import date
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +15,8 @@ from tests.support.compare import assert_same_rows
 from tests.support.plans import as_if_large
 from tests.support.rows import event, fetch, response, stored
 from tests.support.tables import Tables, at, frame
-from webcorpus.operators import graph, pacing, profile
+from webcorpus.functions import decoders
+from webcorpus.operators import graph, metrics, pacing, profile
 from webcorpus.operators.fetches import exclude_listed_domains
 from webcorpus.operators.ordered import SlicedGroups, top_per_group
 from webcorpus.operators.robots import host_policies
@@ -99,6 +103,45 @@ def test_a_site_that_flags_without_refusing_is_slowed_but_its_bystanders_are_not
     assert_same_rows(limits.select("domain", "advice"), expected)
 
 
+@pytest.mark.parametrize("flagged", [1000, 250])
+def test_a_site_that_gets_its_own_addresses_flagged_is_slowed(spark, flagged):
+    visits = [(domain, hour) for domain in ["flagging", "calm", "quiet"][: 1 if flagged == 1000 else 3] for hour in range(1000)]
+    fetches = [fetch(n, domain=domain, ip=domain, fetched_at=at(hours=hour)) for n, (domain, hour) in enumerate(visits)]
+    flags = [event(hour, "exit", 60 * hour + 5, exit_code=2, ip="flagging") for hour in range(flagged)]
+    limits = pacing.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", flags), 0.02)
+    expected = {(domain, "slow_down" if domain == "flagging" else "speed_up") for domain, _ in visits}
+    assert_same_rows(limits.select("domain", "advice"), expected)
+
+
+def test_a_bystander_that_is_never_flagged_alone_is_cleared_however_often_it_shares(spark):
+    visits = [("bystander", hour) for hour in range(1000)] + [("flagging", hour) for hour in range(400)]
+    fetches = [fetch(n, domain=domain, ip="1.1", fetched_at=at(hours=hour)) for n, (domain, hour) in enumerate(visits)]
+    flags = [event(hour, "exit", 60 * hour + 5, exit_code=2, ip="1.1") for hour in range(400)]
+    limits = pacing.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", flags), 0.02)
+    assert_same_rows(limits.select("domain", "advice"), [("flagging", "slow_down"), ("bystander", "speed_up")])
+
+
+def test_a_gap_of_years_is_filled_by_all_tasks(spark):
+    events = frame(as_if_large(spark), "monitor_events", [event(1, "exit", -5 * 10**6), event(2, "exit", 0)])
+    shares = metrics.cluster_metrics(metrics.period_counts(events), metrics.node_changes(metrics.node_lives(events)))
+    sizes = [row["count"] for row in shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10**6 + 1
+    assert max(sizes) < 10**6 / 6
+
+
+def test_large_sitemaps_are_decoded_in_bounded_memory_and_judged_by_their_very_end():
+    entries = "".join(f"<url><loc>https://a.example/{n}</loc><note>{'x' * 900}</note></url>" for n in range(60_000))
+    packed = [gzip.compress(f"<urlset>{entries}{end}".encode(), 1) for end in ("</urlset>", "</urlse>")]
+    batch = pa.record_batch({"id": [1, 2], "body": pa.nulls(2, pa.string()), "body_gz": packed})
+    tracemalloc.start()
+    decoded = pa.Table.from_batches(decoders._decode_batches([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(entries) / 3
+    assert decoded["entry_no"].to_pylist() == [None, *range(1, 60_001), None]
+    assert decoded["problem"].drop_null().to_pylist() == ["malformed XML"]
+
+
 def test_the_change_model_learns_nothing_from_after_the_cutoff(spark, inputs, outputs):
     """News changes before the cut-off and documents after it, so a model without leaks gets every page wrong."""
     pages = [(f"https://a.example/{section}/{n}", section, n % 2) for section in ("news", "docs") for n in range(20)]

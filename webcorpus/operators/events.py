@@ -165,8 +165,15 @@ def resize_advice(events: DataFrame, executions: DataFrame, tolerance: float) ->
         .agg(F.count("*").alias("pods"), out_of_memory.alias("oom_killed"))
         .withColumn("oom_share", F.col("oom_killed") / F.col("pods"))
     )
-    advised = F.when(F.col("oom_share") > tolerance, larger_tier(F.col("tier"))).otherwise(F.col("tier"))
-    return lookup_join(shares, active_tiers(executions), ["execution_id"]).withColumn("advised_tier", advised)
+    tier, short_of_memory = F.col("tier"), F.col("oom_share") > tolerance
+    advice = (
+        F.when(~short_of_memory, "keep")
+        .when(tier.isNull(), "tier unknown")
+        .when(larger_tier(tier) == tier, "already at the largest tier")
+        .otherwise("grow")
+    )
+    advised = {"advised_tier": F.when(short_of_memory, larger_tier(tier)).otherwise(tier), "advice": advice}
+    return lookup_join(shares, active_tiers(executions), ["execution_id"]).withColumns(advised)
 
 
 def node_costs(events: DataFrame) -> DataFrame:

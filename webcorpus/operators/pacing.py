@@ -2,8 +2,8 @@
 
 A burst is what one address fetched from one domain in one window of time. Bursts are pooled in bands of doubling
 size, and each band of a domain is judged on two kinds of evidence: its refusals, and how often its addresses were
-flagged soon afterwards. Addresses serve many domains, so some flags are coincidence; only the excess over the
-fleet-wide share counts against a domain.
+flagged soon afterwards. A domain that had the address to itself in that window takes the whole blame for a flag.
+Domains that shared it divide the blame by how often each is flagged when it is alone.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from webcorpus.functions.basics import or_zero
 from webcorpus.functions.times import MINUTE
 from webcorpus.operators.abuse import LOOK_BACK, mark_fetches
+from webcorpus.operators.frames import lookup_join
 from webcorpus.sources.scratch import materialize
 
 # One-sided 95 percent confidence.
@@ -23,32 +24,46 @@ def _share_bound(hits: Column, trials: Column, z: float) -> Column:
     return (hits + z * z / 2 + z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)) / (trials + z * z)
 
 
-def _rate_bands(fetches: DataFrame, events: DataFrame, window: int) -> DataFrame:
-    """Per domain and band: its fetches, its `slowest` and `fastest` burst, and how its fetches fared."""
-    size, refused, suspect = F.col("size"), F.col("refused"), F.col("suspect")
+def _blamed_bursts(fetches: DataFrame, events: DataFrame, window: int) -> DataFrame:
+    """Each burst with how its fetches fared, and its `blame`: its part of those that were flagged but not refused."""
+    size, refused, suspect, flagged = F.col("size"), F.col("refused"), F.col("suspect"), F.col("before_abuse")
     outcomes = {"refused": refused, "before_abuse": suspect, "only_flagged": suspect & ~refused}
-    return (
+    bursts = materialize(
         mark_fetches(fetches.where(F.col("ip").isNotNull()), events, window)
         .groupBy("domain", "ip", "slot")
         .agg(F.count("*").alias("size"), *(F.count_if(test).alias(name) for name, test in outcomes.items()))
-        .groupBy("domain", F.length(F.bin(size)).alias("band"))
-        .agg(
-            F.sum(size).alias("fetches"),
-            F.min(size).alias("slowest"),
-            F.max(size).alias("fastest"),
-            *(F.sum(name).alias(name) for name in outcomes),
-        )
+    )
+
+    def with_address_total(rows: DataFrame, total: Column) -> DataFrame:
+        return lookup_join(rows, rows.groupBy("ip", "slot").agg(total), ["ip", "slot"])
+
+    def when_alone(amount: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("domains") == 1, amount)))
+
+    # The share over all of a domain's fetches stands in for one more that it made alone.
+    suspicion = (when_alone(flagged) + F.sum(flagged) / F.sum(size)) / (when_alone(size) + 1)
+    domains = with_address_total(bursts, F.count("*").alias("domains")).groupBy("domain").agg(suspicion.alias("weight"))
+    weighed = lookup_join(bursts, materialize(domains), ["domain"])
+    shared = with_address_total(weighed, F.sum(F.when(flagged > 0, F.col("weight"))).alias("weights"))
+    return shared.withColumn("blame", or_zero(F.col("only_flagged") * F.try_divide("weight", "weights")))
+
+
+def _rate_bands(bursts: DataFrame) -> DataFrame:
+    """Per domain and band: its fetches, its `slowest` and `fastest` burst, and how its fetches fared."""
+    return bursts.groupBy("domain", F.length(F.bin("size")).alias("band")).agg(
+        F.sum("size").alias("fetches"),
+        F.min("size").alias("slowest"),
+        F.max("size").alias("fastest"),
+        *(F.sum(name).alias(name) for name in ("refused", "before_abuse", "blame")),
     )
 
 
 def _judged(bands: DataFrame, tolerance: float) -> DataFrame:
     """Add whether a band is significantly `unsafe` or significantly `safe`. With little evidence it is neither."""
-    fetches, refused, flagged = F.col("fetches"), F.col("refused"), F.col("only_flagged")
-    by_chance = bands.agg(or_zero(F.sum(flagged) / F.sum(fetches))).first()[0]
-    # The bound is too eager on tiny samples, so a single flag is let off.
-    flagged_often = _share_bound(F.greatest(flagged - 1, F.lit(0)), fetches, -_Z) > by_chance + tolerance
-    unsafe = (_share_bound(refused, fetches, -_Z) > tolerance) | flagged_often
-    return bands.withColumns({"unsafe": unsafe, "safe": _share_bound(refused, fetches, _Z) < tolerance})
+    fetches, refused, blame = F.col("fetches"), F.col("refused"), F.col("blame")
+    # The lower bound is too eager on tiny samples, so a single flag is let off.
+    unsafe = _share_bound(F.greatest(refused, blame - 1), fetches, -_Z) > tolerance
+    return bands.withColumns({"unsafe": unsafe, "safe": _share_bound(refused + blame, fetches, _Z) < tolerance})
 
 
 def rate_limits(fetches: DataFrame, events: DataFrame, tolerance: float, window: int = LOOK_BACK) -> DataFrame:
@@ -65,7 +80,7 @@ def rate_limits(fetches: DataFrame, events: DataFrame, tolerance: float, window:
     below_trouble = F.max(F.when(band < F.col("first_unsafe"), F.col("fastest")))
     limit = F.coalesce(below_trouble, trouble_from / 2, F.when(advice == "speed_up", 2 * peak), peak)
     return (
-        _judged(materialize(_rate_bands(fetches, events, window)), tolerance)
+        _judged(_rate_bands(_blamed_bursts(fetches, events, window)), tolerance)
         .withColumn("first_unsafe", F.min(F.when(unsafe, band)).over(Window.partitionBy("domain")))
         .groupBy("domain")
         .agg(

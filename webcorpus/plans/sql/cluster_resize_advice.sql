@@ -10,7 +10,9 @@ shares AS (
     WHERE kind = 'exit'
     GROUP BY execution_id, cluster_name
 )
-SELECT shares.*, tier, if(oom_share > 0.05, larger, tier) AS advised_tier
+SELECT shares.*, tier, if(oom_share > 0.05, larger, tier) AS advised_tier,
+       CASE WHEN oom_share <= 0.05 THEN 'keep' WHEN tier IS NULL THEN 'tier unknown'
+            WHEN tier = 'inst16' THEN 'already at the largest tier' ELSE 'grow' END AS advice
 FROM shares
 LEFT JOIN (
     tiers JOIN (VALUES ('inst4', 'inst8'), ('inst8', 'inst16'), ('inst16', 'inst16')) steps(tier, larger) USING (tier)
