@@ -152,10 +152,16 @@ def csv_fields(line):
             return None if separator else fields
 
 
-def seed_keys(tables):
+def accepted_lines(tables):
+    """The key of each accepted line, and whether it is hidden."""
     lines = [(row["csv_line"] or "").removesuffix("\r") for row in tables["url_lists"] if row["line_no"] != 1]
     triples = [fields for fields in map(csv_fields, lines) if fields and len(fields) == 3]
-    return {url_key(url) for url, _, flag in triples if flag.strip(" ").lower() in ("true", "false", "")} - {None}
+    flagged = ((url_key(url), flag.strip(" ").lower()) for url, _, flag in triples)
+    return [(key, flag == "true") for key, flag in flagged if key and flag in ("true", "false", "")]
+
+
+def seed_keys(tables):
+    return {key for key, _ in accepted_lines(tables)}
 
 
 def crawl_rounds_from_seeds(tables):

@@ -69,11 +69,16 @@ def crawl_iteration(tables):
         yield host, *(len(members.intersection(keys)) for members in counted)
 
 
+def settled_keys(tables):
+    answered = (row for row in tables["page_fetches"] if row["status"] not in (None, 429, *range(500, 600)))
+    return {row["url_key"] for row in tables["stored_pages"]} | {url_key(row["url"]) for row in answered}
+
+
 def link_seed_generation(tables):
-    crawled = {row["url_key"] for row in tables["stored_pages"]} | usable_fetches(tables).keys()
+    tried = {url_key(row["url"]) for row in tables["page_fetches"]}
     hidden = {row["fetch_id"] for row in tables["page_fetches"] if row["hidden"]}
     links_to = grouped(links(tables), lambda link: link[1])
-    for key, allowed, _ in robots_verdicts(tables, links_to.keys() - crawled):
+    for key, allowed, _ in robots_verdicts(tables, links_to.keys() - settled_keys(tables)):
         sources, _, fetches = map(set, zip(*links_to[key]))
         if allowed and is_admitted(url_host(key)):
-            yield key, url_host(key), bool(fetches & hidden), len(sources)
+            yield key, url_host(key), bool(fetches & hidden), len(sources), key in tried

@@ -266,6 +266,9 @@ def site_fetches(random: Random) -> list[dict]:
         )
     many = "".join(f"<url><loc>https://a.example/{n}</loc><priority>0.{n % 9}</priority></url>" for n in range(130))
     rows.append(rows[1] | {"response_id": 500, "status": 200, "body": f"<urlset>{many}</urlset>"})
+    dates = ["2025-03-03", "2025-03-04", "2025-04-02", "2999-01-01"]
+    dated = (f"<url><loc><![CDATA[{some_url(random)}]]></loc><lastmod>{day}</lastmod></url>" for day in dates * 15)
+    rows.append(rows[1] | {"response_id": 501, "status": 200, "body": f"<urlset>{''.join(dated)}</urlset>"})
     return with_copies(random, rows)
 
 

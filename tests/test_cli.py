@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import event, fetch
+from tests.support.rows import event, fetch, sitemap
 from webcorpus import cli
 from webcorpus.functions.urls import DomainPatterns
 from webcorpus.jobs import all_jobs
@@ -64,3 +64,12 @@ def test_a_job_with_tables_writes_them_and_shows_its_result(inputs, outputs, cap
     cli.main(["run", "wordpress_site_detection", "--data", inputs(page_fetches=[fetch(1)]), "--output", outputs.folder])
     assert outputs.read("wordpress_sites").count() == 1
     assert "a.example" in capsys.readouterr().out
+
+
+def test_the_seed_files_of_one_iteration_start_the_next(inputs, outputs):
+    data_dir = inputs(site_fetches=[sitemap(1, "https://a.example/a,b"), sitemap(2, "https://a.example/c", hidden=True)])
+    command = ["run", "crawl_iteration", "--data", data_dir, "--output", outputs.folder, "--show", "0"]
+    cli.main(command)
+    cli.main([*command, "--set", "iteration=2", "--set", f"seed_files={outputs.path('update/seed')}"])
+    seeds = outputs.read("update/iterations/2/seeds").select("execution_id", "url_key", "hidden")
+    assert_same_rows(seeds, [(2, "https://a.example/a,b", False), (2, "https://a.example/c", True)])

@@ -116,6 +116,40 @@ def test_posts_are_written_apart_and_rejects_kept(spark, inputs, outputs):
     )
 
 
+def test_an_overlong_string_or_deep_nesting_costs_an_answer_none_of_its_posts(spark, inputs, outputs):
+    overlong = json.dumps([{"id": 1, "content": {"rendered": "x" * 20_000_001}}, {"id": 2}])
+    answers = [response(1, "api", overlong), response(2, "api", '[{"id": 3, "meta": %s}]' % ("[" * 50_000 + "]" * 50_000))]
+    posts = wordpress.wordpress_post_ingest(spark, inputs(site_fetches=answers), outputs.folder)
+    assert_same_rows(posts.select("post_id", F.length("content")), [(1, 20_000_001), (2, None), (3, None)])
+    assert outputs.read("rejected_posts").count() == 0
+
+
+def test_only_links_without_a_final_answer_become_seeds(spark, inputs):
+    statuses = [404, 403, 301, 200, 429, 503, None]
+    page = fetch(0, html="".join(f'<a href="/{status}">' for status in [*statuses, "new"]))
+    answers = [fetch(n, f"https://a.example/{status}", status=status) for n, status in enumerate(statuses, 1)]
+    found = seeds.link_seed_generation(spark, inputs(page_fetches=[page, *answers]))
+    expected = [(f"https://a.example/{path}", path != "new") for path in (429, 503, None, "new")]
+    assert_same_rows(found.select("url_key", "is_retry"), expected)
+
+
+def test_handed_off_and_prioritised_seeds_stand_in_rank_order(spark, tmp_path, inputs, outputs):
+    entries = "".join(f"<url><loc>https://a.example/{n}</loc><priority>0.{n}</priority></url>" for n in (1, 2, 3))
+    longest = "https://a.example?" + "q" * 2030
+    data_dir = inputs(
+        url_lists=seed_list("header", '"https://a.example/z,""é""",,', f"{longest},,", "https://www.b.example/,,"),
+        site_fetches=[response(1, "sitemap", f"<urlset>{entries}</urlset>")],
+        page_fetches=[fetch(1, html='<a href="/0">')],
+    )
+    (tmp_path / "blocked.txt").write_text("b.example\n")
+    loaded = seeds.next_crawl_handoff(spark, data_dir, outputs.folder, block_list=str(tmp_path / "blocked.txt"))
+    seeds.seed_prioritisation(spark, data_dir, outputs.folder, budget=2)
+    expected = [longest, *(f"https://a.example/{path}" for path in ('z,"é"', 3, 2, 1, 0))]
+    assert [line["url"] for line in csv_lines(outputs, "handoff_lists", "visible")] == expected
+    assert [line["url"] for line in csv_lines(outputs, "prioritised_lists", "visible")] == expected[2:4]
+    assert loaded.count() == len(expected)
+
+
 def test_api_targets_become_seed_lists(spark, inputs, outputs):
     data_dir = inputs(page_fetches=[fetch(1, "http://a.example:81/", html="/wp-json", hidden=True)])
     wordpress.wordpress_api_targets(spark, data_dir, outputs.folder, endpoints=["media"])

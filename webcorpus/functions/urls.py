@@ -82,6 +82,12 @@ def url_key(url: ColumnOrName) -> Column:
     return F.when(is_valid_url(url), key_of_valid(url))
 
 
+def seed_spelling(key: ColumnOrName) -> Column:
+    """A valid URL with that key: the key itself, less the slash of an empty path if that has made it too long."""
+    shorter = F.regexp_replace(key, r"\A([^/]*+//[^/]*+)/(?=\?|\z)", "$1")
+    return F.when(F.length(key) > MAX_URL_CHARS, shorter).otherwise(as_column(key))
+
+
 def path_and_query(key: ColumnOrName) -> Column:
     """What follows the host and port of a URL key."""
     return F.substr(key, F.length(F.substring_index(key, "/", 3)) + 1)

@@ -13,7 +13,8 @@ from webcorpus.functions.times import date_of
 from webcorpus.operators.frames import lookup_join
 
 OK = 200
-REFUSALS = (403, 429)
+TOO_MANY_REQUESTS = 429
+REFUSALS = (403, TOO_MANY_REQUESTS)
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 SKETCH_BITS = 13
@@ -29,6 +30,11 @@ def is_refused() -> Column:
     return or_false(F.col("status").isin(*REFUSALS))
 
 
+def is_final_answer() -> Column:
+    """Asking again would not help: the fetch neither timed out nor met 429 or a server error. Never null."""
+    return or_false((F.col("status") != TOO_MANY_REQUESTS) & ~F.col("status").between(500, 599))
+
+
 def with_url_keys(rows: DataFrame, url: str = "url") -> DataFrame:
     """The rows whose URL is valid, with its `host` and `url_key`."""
     keys = {"host": urls.host_of_valid(url), "url_key": urls.key_of_valid(url)}

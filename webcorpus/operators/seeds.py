@@ -1,17 +1,22 @@
 """Seeds: the URL lists that start a crawl, and the next crawl's seeds from sitemaps and links."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions import urls
 from webcorpus.functions.basics import or_false
-from webcorpus.operators.fetches import with_url_keys
-from webcorpus.operators.frames import lookup_join, with_computed
+from webcorpus.functions.times import date_of
+from webcorpus.operators.fetches import is_final_answer, with_url_keys
+from webcorpus.operators.frames import lookup_join, stack, with_computed
 from webcorpus.operators.ordered import top_per_group
 from webcorpus.operators.robots import apply_policies
 from webcorpus.sources.schemas import CSV_DIALECT, SEED_LIST
 
 DEFAULT_PRIORITY = 0.5
+# Where a seed may come from, the most trusted first.
+ORIGINS = ("list", "sitemap", "link")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _THREE_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD}\z"
@@ -58,11 +63,11 @@ def invalid_sitemap_urls(entries: DataFrame) -> DataFrame:
     return invalid.select("response_id", "entry_no", "loc", urls.url_problem("loc").alias("reason"))
 
 
-def listed_urls(entries: DataFrame) -> DataFrame:
-    """One row per URL key that sitemaps list as a page, with what its entries say about it."""
+def listed_urls(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per URL key that sitemaps list as a page, and `per` other columns, with what its entries say."""
     return (
         with_url_keys(entries.where(F.col("entry_kind") == "url"), "loc")
-        .groupBy("url_key", F.col("host").alias("domain"))
+        .groupBy(*per, "url_key", F.col("host").alias("domain"))
         .agg(
             F.bool_or("hidden").alias("hidden"),
             F.max("lastmod").alias("lastmod"),
@@ -89,27 +94,79 @@ def next_seeds(entries: DataFrame, pages: DataFrame, patterns: urls.DomainPatter
     return _not_stored(admitted, pages).select("url_key", "domain", "hidden", "lastmod", "priority")
 
 
-def linked_seeds(links: DataFrame, pages: DataFrame, policies: DataFrame, patterns: urls.DomainPatterns) -> DataFrame:
-    """Link targets of admitted domains that are not in the page table yet and that the robots `policies` allow.
+def crawl_history(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each key that is stored or was fetched, and whether it is `settled`: stored, or answered for good, as by a 404."""
+    answers = with_url_keys(fetches).select("url_key", is_final_answer().alias("settled"))
+    known = stack(answers, pages.select("url_key", F.lit(True).alias("settled")))
+    return known.groupBy("url_key").agg(F.bool_or("settled").alias("settled"))
+
+
+def _crawlable(keyed: DataFrame, history: DataFrame, policies: DataFrame, patterns: urls.DomainPatterns) -> DataFrame:
+    """The distinct keys that are admitted, allowed and not settled. `is_retry` marks those that were tried before."""
+    unsettled = keyed.where(patterns.admits("host")).join(history, "url_key", "left").where(~or_false("settled"))
+    tried = unsettled.select(*keyed.columns, F.col("settled").isNotNull().alias("is_retry"))
+    return apply_policies(tried, policies).where("allowed").select(*tried.columns).withColumnRenamed("host", "domain")
+
+
+def linked_seeds(links: DataFrame, history: DataFrame, policies: DataFrame, patterns: urls.DomainPatterns) -> DataFrame:
+    """Link targets of admitted domains that the `crawl_history` leaves open and that the robots `policies` allow.
 
     A seed is hidden if a hidden page links to it.
     """
-    targets = (
-        links.groupBy(F.col("target_key").alias("url_key"), F.col("target_host").alias("host"))
-        .agg(or_false(F.bool_or("hidden")).alias("hidden"), F.count_distinct("source_key").alias("linking_pages"))
-        .where(patterns.admits("host"))
+    targets = links.groupBy(F.col("target_key").alias("url_key"), F.col("target_host").alias("host")).agg(
+        or_false(F.bool_or("hidden")).alias("hidden"), F.count_distinct("source_key").alias("linking_pages")
+    )
+    return _crawlable(targets, history, policies, patterns)
+
+
+def open_seeds(
+    named: Sequence[DataFrame], history: DataFrame, policies: DataFrame, patterns: urls.DomainPatterns
+) -> DataFrame:
+    """All that is still to crawl, from rows with `url_key` and `hidden` for each of the `ORIGINS`.
+
+    A seed has the first `origin` that names it, and is hidden if any does so.
+    """
+    rows = stack(*(frame.withColumn("origin_no", F.lit(number)) for number, frame in enumerate(named)))
+    candidates = rows.groupBy("url_key").agg(
+        or_false(F.bool_or("hidden")).alias("hidden"),
+        F.min("origin_no").alias("origin_no"),
+        *(F.max(name).alias(name) for name in ("lastmod", "priority")),
     )
-    allowed = apply_policies(_not_stored(targets, pages), policies).where("allowed")
-    return allowed.select("url_key", F.col("host").alias("domain"), "hidden", "linking_pages")
+    found = _crawlable(candidates.withColumn("host", urls.host_of_valid("url_key")), history, policies, patterns)
+    return found.withColumn("origin", F.lit(list(ORIGINS))[F.col("origin_no")])
+
+
+def _by_promise() -> list[Column]:
+    return [F.coalesce("priority", F.lit(DEFAULT_PRIORITY)).desc(), F.desc_nulls_last("lastmod"), F.asc("url_key")]
+
+
+def rank_open_seeds(seeds: DataFrame) -> DataFrame:
+    """Add the `seed_rank` of all `open_seeds` within their domain and visibility: by origin, then as `prioritise`."""
+    return top_per_group(seeds, ["domain", "hidden"], ["origin_no", *_by_promise()], None, "seed_rank")
 
 
 def prioritise(seeds: DataFrame, budget: int | None) -> DataFrame:
     """Each domain's best `budget` seeds (all if None): by sitemap priority, then freshness, then key."""
-    order = [F.coalesce("priority", F.lit(DEFAULT_PRIORITY)).desc(), F.desc_nulls_last("lastmod"), F.asc("url_key")]
-    best = top_per_group(seeds, ["domain"], order, budget, "seed_rank")
+    best = top_per_group(seeds, ["domain"], _by_promise(), budget, "seed_rank")
     totals = seeds.groupBy("domain").agg(F.count("*").alias("domain_seeds"))
     return lookup_join(best, totals, ["domain"], "inner").select(
-        "url_key", "domain", "seed_rank", "priority", "lastmod", "domain_seeds"
+        "url_key", "domain", "seed_rank", "priority", "lastmod", "domain_seeds", "hidden"
+    )
+
+
+def stale_pages(pages: DataFrame, entries: DataFrame, posts: DataFrame) -> DataFrame:
+    """The pages for which a sitemap entry or a WordPress post announces a change after the day of their fetch."""
+    listed = entries.where(F.col("entry_kind") == "url").selectExpr("loc AS url", "lastmod AS sitemap_date")
+    edited = posts.select(F.col("link").alias("url"), date_of("modified_at").alias("post_date"))
+    dates = ["sitemap_date", "post_date"]
+    dated = with_url_keys(stack(listed, edited).dropna(how="all", subset=dates))
+    announced = dated.groupBy("url_key").agg(*(F.max(name).alias(name) for name in dates))
+    return (
+        pages.join(announced, "url_key")
+        .withColumns({"domain": urls.host_of_valid("url_key"), "hidden": or_false("hidden")})
+        .withColumn("days_behind", F.datediff(F.greatest(*dates), date_of("fetched_at")))
+        .where(F.col("days_behind") > 0)
+        .select("url_key", "domain", "hidden", "fetched_at", *dates, "days_behind")
     )
 
 

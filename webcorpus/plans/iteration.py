@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from webcorpus.functions.urls import DomainPatterns, url_host
 from webcorpus.operators.frames import stack
 from webcorpus.plans.page_table import merge_results, open_page_store
-from webcorpus.plans.seeds import generate_seeds, ingest_seed_lists
+from webcorpus.plans.seeds import generate_seeds, ingest_seed_lists, seed_lines
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.dataset import environment_folder
 from webcorpus.sources.outputs import Outputs
-from webcorpus.sources.tables import read_for_parsing, read_table
+from webcorpus.sources.tables import read_table
 from webcorpus.sources.versioned import Batch
 
 STAGES = ("ingest_seeds", "merge_results", "generate_seeds")
@@ -49,6 +49,7 @@ def crawl_iteration(
     switches: Mapping[str, bool] | None = None,
     iteration: int = 1,
     patterns: DomainPatterns = DomainPatterns(),
+    seed_files: str | None = None,
 ) -> DataFrame:
     """Run one turn of the crawl loop: ingest the seed lists, merge the results and make the next seeds.
 
@@ -56,7 +57,8 @@ def crawl_iteration(
     went in, the pages that are stored now and the seeds that came out.
 
     All `STAGES` run unless `switches` turns them off. Calling again with the same `iteration` skips the stages that
-    have succeeded, and a higher one carries on from the page table as it stands.
+    have succeeded, and a higher one carries on from the page table as it stands. `seed_files` names CSV seed lists to
+    start from in place of `url_lists`, such as `<output>/<env>/seed`, which the iteration before wrote.
     """
     switches = dict.fromkeys(STAGES, True) | dict(switches or {})
     if unknown := set(switches) - set(STAGES):
@@ -76,7 +78,7 @@ def crawl_iteration(
 
     if is_due("ingest_seeds"):
         with log.stage("ingest_seeds"):
-            ingest_seed_lists(read_for_parsing(spark, data_dir, "url_lists"), outputs)
+            ingest_seed_lists(seed_lines(spark, seed_files, iteration, data_dir), outputs)
     if is_due("merge_results"):
         with log.stage("merge_results") as record:
             store = open_page_store(spark, data_dir, home)

@@ -1,16 +1,25 @@
 """Jobs that load seed lists and make the next crawl's seeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webcorpus.functions.urls import DomainPatterns
-from webcorpus.operators import robots, seeds, sitemaps
-from webcorpus.operators.fetches import usable_fetches
+from webcorpus.operators import merge, robots, seeds, sitemaps, wordpress
+from webcorpus.operators.fetches import exclude_listed_domains
 from webcorpus.operators.pages import page_links
 from webcorpus.sources.outputs import Outputs, visibility
+from webcorpus.sources.raw_files import read_seed_lists
 from webcorpus.sources.scratch import cached, materialize
 from webcorpus.sources.tables import read_for_parsing, read_table
 
 
+def seed_lines(spark: SparkSession, seed_files: str | None, execution_id: int, data_dir: str) -> DataFrame:
+    """The lines of `seed_files` if those are given, else those of `url_lists` in `data_dir`."""
+    if seed_files:
+        return read_seed_lists(spark, seed_files, execution_id)
+    return read_for_parsing(spark, data_dir, "url_lists")
+
+
 def ingest_seed_lists(url_lists: DataFrame, outputs: Outputs) -> DataFrame:
     """Write `seeds`, hidden and visible apart, and `rejected_lines`; return the seeds."""
     lines = seeds.parse_seed_lines(url_lists)
@@ -31,13 +40,20 @@ def _sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sitemaps.sitemap_entries(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches")))
 
 
-def seed_list_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _crawl_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seeds.crawl_history(read_table(spark, data_dir, "stored_pages"), read_table(spark, data_dir, "page_fetches"))
+
+
+def seed_list_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed_files: str | None = None, execution_id: int = 0
+) -> DataFrame:
     """Turn raw CSV seed lists into clean crawler input, so that no URL is fetched twice or in vain.
 
     One row per execution and URL key; a seed is hidden if any of its lines says so. Writes `seeds`, hidden and
-    visible ones apart, and `rejected_lines` with the reason for each.
+    visible ones apart, and `rejected_lines` with the reason for each. `seed_files` names a CSV file, a folder of them
+    or the seed lists that another job wrote, which are then read for `execution_id` in place of `url_lists`.
     """
-    return ingest_seed_lists(read_for_parsing(spark, data_dir, "url_lists"), Outputs(spark, output))
+    return ingest_seed_lists(seed_lines(spark, seed_files, execution_id, data_dir), Outputs(spark, output))
 
 
 def sitemap_seed_generation(
@@ -64,27 +80,83 @@ def link_seed_generation(
 ) -> DataFrame:
     """Make seeds of linked URLs, which reach the pages that sitemaps leave out.
 
-    One row per URL key that the `patterns` admit, robots.txt allows to the `agent` and no crawl has brought back.
-    Writes `linked_seeds`, and the same as CSV `linked_seed_lists` by domain.
+    One row per URL key that the `patterns` admit, robots.txt allows to the `agent`, and that is neither stored nor has
+    had a final answer; `is_retry` marks those that only met timeouts, 429 or server errors. Writes `linked_seeds`, and
+    the same as CSV `linked_seed_lists` by domain.
     """
-    outputs, fetched = Outputs(spark, output), usable_fetches(read_table(spark, data_dir, "page_fetches"))
-    known = read_table(spark, data_dir, "stored_pages").select("url_key").union(fetched.select("url_key")).distinct()
+    outputs, history = Outputs(spark, output), _crawl_history(spark, data_dir)
     links = page_links(read_for_parsing(spark, data_dir, "page_fetches"))
     policies = robots.host_policies(read_table(spark, data_dir, "site_fetches"), agent)
-    found = outputs.publish("linked_seeds", seeds.linked_seeds(links, known, policies, patterns))
+    found = outputs.publish("linked_seeds", seeds.linked_seeds(links, history, policies, patterns))
     outputs.publish_seed_lists("linked_seed_lists", found.withColumnRenamed("url_key", "url"))
     return found
 
 
+def next_crawl_handoff(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patterns: DomainPatterns = DomainPatterns(),
+    agent: str = robots.CRAWLER_AGENT,
+    seed_files: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
+    """Hand the next crawl all that lists, sitemaps and links name and that is still to fetch, the most promising first.
+
+    Seeds are admitted as in `link_seed_generation`, unless they lie below a domain in the text file `block_list`. They
+    are written as CSV `handoff_lists`, by domain and rank, and loaded again into `next_crawl/seeds` as any seed list
+    would be. One row per loaded seed with its `origin` and its `seed_rank` in its domain. Also writes `rejected_lines`,
+    `unreadable_sitemaps` and `invalid_urls`. For `seed_files`, see `seed_list_ingest`.
+    """
+    outputs, responses = Outputs(spark, output), read_table(spark, data_dir, "site_fetches")
+    links = page_links(read_for_parsing(spark, data_dir, "page_fetches"))
+    named = [
+        ingest_seed_lists(seed_lines(spark, seed_files, 0, data_dir), outputs),
+        generate_seeds(responses, read_table(spark, data_dir, "stored_pages"), patterns, outputs),
+        links.select(F.col("target_key").alias("url_key"), "hidden"),
+    ]
+    found = seeds.open_seeds(named, _crawl_history(spark, data_dir), robots.host_policies(responses, agent), patterns)
+    found = materialize(found)
+    if block_list:
+        found = exclude_listed_domains(found, spark.read.text(block_list).select(F.trim("value").alias("domain")))
+    ranked = outputs.publish("handoff_seeds", seeds.rank_open_seeds(found))
+    outputs.publish_seed_lists("handoff_lists", ranked.withColumnRenamed("url_key", "url"), order_by="seed_rank")
+    loaded = seed_list_ingest(spark, data_dir, outputs.path("next_crawl"), outputs.path("handoff_lists"))
+    return loaded.select("url_key", "domain", "hidden").join(ranked.select("url_key", "origin", "seed_rank"), "url_key")
+
+
+def stale_page_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Queue for recrawling the pages that a sitemap or a WordPress post reports as changed since their last fetch.
+
+    One row per page with the newest date that each source announces, and by how many days the page lags behind. Writes
+    `stale_pages`, and the same as CSV `recrawl_lists` by domain.
+    """
+    outputs, stored = Outputs(spark, output), read_table(spark, data_dir, "stored_pages")
+    pages = merge.latest_visits(stored, read_table(spark, data_dir, "page_fetches"))
+    versions = wordpress.post_versions(read_for_parsing(spark, data_dir, "site_fetches"))
+    posts = wordpress.current_posts(versions.withColumn("content", F.lit(None).cast("string")))
+    stale = outputs.publish("stale_pages", seeds.stale_pages(pages, _sitemap_entries(spark, data_dir), posts))
+    outputs.publish_seed_lists("recrawl_lists", stale.withColumnRenamed("url_key", "url"))
+    return stale
+
+
 def seed_prioritisation(
-    spark: SparkSession, data_dir: str, budget: int | None = 100, patterns: DomainPatterns = DomainPatterns()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: int | None = 100,
+    patterns: DomainPatterns = DomainPatterns(),
 ) -> DataFrame:
     """Rank each domain's next seeds and keep the best `budget` (None for all), so that no site takes up a whole crawl.
 
     A higher sitemap priority comes first, then the more recent change. `domain_seeds` counts them before the cut.
+    Writes `prioritised_seeds`, and the same as CSV `prioritised_lists` by domain and rank.
     """
-    found = seeds.next_seeds(_sitemap_entries(spark, data_dir), read_table(spark, data_dir, "stored_pages"), patterns)
-    return seeds.prioritise(materialize(found), budget)
+    outputs, pages = Outputs(spark, output), read_table(spark, data_dir, "stored_pages")
+    found = materialize(seeds.next_seeds(_sitemap_entries(spark, data_dir), pages, patterns))
+    best = outputs.publish("prioritised_seeds", seeds.prioritise(found, budget))
+    outputs.publish_seed_lists("prioritised_lists", best.withColumnRenamed("url_key", "url"), order_by="seed_rank")
+    return best.drop("hidden")
 
 
 def seed_counts_by_domain(spark: SparkSession, data_dir: str, patterns: DomainPatterns = DomainPatterns()) -> DataFrame:

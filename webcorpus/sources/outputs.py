@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcorpus.functions.basics import hash_bucket
+from webcorpus.functions.urls import seed_spelling
 from webcorpus.session import in_background
 from webcorpus.sources.scratch import scratch_folder
 from webcorpus.sources.versioned import VersionedTable
@@ -65,15 +66,18 @@ class Outputs:
         table.replace(rows.withColumns(label), list(label))
         return table.read().select(*rows.columns)
 
-    def publish_seed_lists(self, name: str, seeds: DataFrame, groups: int = SEED_FILE_GROUPS) -> VersionedTable:
+    def publish_seed_lists(
+        self, name: str, seeds: DataFrame, order_by: str = "url", groups: int = SEED_FILE_GROUPS
+    ) -> VersionedTable:
         """Write `url`, `domain` and `hidden` as CSV seed lists for the crawler, hidden and visible ones apart.
 
         A folder per domain would mean millions of folders. Each domain belongs to one of `groups` folders instead.
-        Its lines stand together in one file or, if they are many, in a run of consecutive files.
+        Its lines stand together, by `order_by`, in one file or, if they are many, in a run of consecutive files.
         """
         layout = {"visibility": visibility(), "domain_group": hash_bucket("domain", groups)}
-        order = [*layout, "domain", "url"]
-        lines = seeds.select("url", "domain", "hidden").withColumns(layout).repartitionByRange(*order)
+        order = [*layout, "domain", order_by]
+        lines = seeds.withColumns(layout).repartitionByRange(*order).sortWithinPartitions(*order)
         table = self.table(name)
-        table.replace(lines.sortWithinPartitions(*order), [*layout], file_format="csv")
+        columns = [seed_spelling("url").alias("url"), "domain", "hidden", *layout]
+        table.replace(lines.select(*columns), [*layout], file_format="csv")
         return table

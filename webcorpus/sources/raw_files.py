@@ -8,6 +8,7 @@ from webcorpus.operators.frames import explode_numbered
 from webcorpus.operators.ordered import SlicedGroups
 from webcorpus.session import prepare
 from webcorpus.sources.filesystem import Location
+from webcorpus.sources.versioned import VersionedTable
 
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -20,7 +21,12 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_seed_lists(spark: SparkSession, paths: str | list[str], execution_id: int) -> DataFrame:
-    """CSV seed lists as `url_lists`. Large files are split over tasks and still get their true line numbers."""
+    """CSV seed lists as `url_lists`. Large files are split over tasks and still get their true line numbers.
+
+    Of seed lists that a job has published, only the newest version is read.
+    """
+    if isinstance(paths, str) and (published := VersionedTable(spark, paths)).exists():
+        paths = published.folders()
     lines = spark.read.text(paths, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("list_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
