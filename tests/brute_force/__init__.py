@@ -4,8 +4,8 @@ Each takes `Tables` and yields the job's rows as tuples. They share no code with
 left to right and compare everything with everything.
 """
 
-from tests.brute_force import documents, fleet, pages, sites, summaries
+from tests.brute_force import documents, fleet, loop, pages, sites, summaries
 
 MODELS = {
-    name: getattr(module, name) for module in (documents, fleet, pages, sites, summaries) for name in module.JOBS
+    name: getattr(module, name) for module in (documents, fleet, loop, pages, sites, summaries) for name in module.JOBS
 }

@@ -12,7 +12,15 @@ from webcorpus.jobs import all_jobs
 from webcorpus.operators.frames import lookup_join
 from webcorpus.sources.dataset import ResultStore
 
-DECODING_IN_PYTHON = re.compile("sitemap_.*|spot_feed_.*|seed_prioritisation|seed_counts_by_domain|crawl_iteration")
+DECODING_IN_PYTHON = re.compile(
+    "sitemap_.*|spot_feed_.*|seed_prioritisation|seed_counts_by_domain|crawl_iteration|next_crawl_handoff"
+    "|stale_page_detection|requested_crawl_run"
+)
+# To keep page bodies out of a shuffle, these broadcast a side whose size they have counted; see test_body_shuffles.py.
+BROADCASTING_BY_COUNT = re.compile(
+    "(crawl_results|incremental|optimised_page|stream_page)_upsert|crawl_iteration|requested_crawl_run"
+    "|crawl_dedup_metrics|partitioned_results_write"
+)
 
 # The runs on the odd rows treat every table as too large to broadcast.
 at_scale = pytest.mark.parametrize("data", ["odd"])
@@ -21,8 +29,9 @@ at_scale = pytest.mark.parametrize("data", ["odd"])
 @at_scale
 @pytest.mark.parametrize("job", all_jobs())
 def test_no_job_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm_needlessly(job_run, job, data):
-    assert not re.findall("CartesianProduct|Broadcast|BatchEvalPython", job_run.plans)
-    assert ("ArrowEvalPython" in job_run.plans) == bool(DECODING_IN_PYTHON.fullmatch(job))
+    assert not re.findall("CartesianProduct|BroadcastNestedLoop|BatchEvalPython", job_run.plans)
+    assert ("Broadcast" in job_run.plans) == bool(BROADCASTING_BY_COUNT.fullmatch(job))
+    assert ("Arrow" in job_run.plans) == bool(DECODING_IN_PYTHON.fullmatch(job))
 
 
 @at_scale
@@ -43,7 +52,7 @@ def test_jobs_that_need_no_page_bodies_do_not_read_them(job_run, job, data):
     ("job", "condition"),
     [
         ("crawl_results_upsert", "EqualTo(status,200)"),
-        ("incremental_upsert", "GreaterThanOrEqual(fetched_at,"),
+        ("incremental_upsert", "GreaterThanOrEqual(fetch_id,"),
         ("sitemap_entry_extraction", "EqualTo(kind,sitemap)"),
         ("blocked_ip_fetch_filter", "EqualTo(exit_code,2)"),
         ("spot_feed_flatten", "EqualTo(kind,spot_feed)"),

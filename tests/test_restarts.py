@@ -1,5 +1,7 @@
 """Batch jobs that keep state give the same tables when they are stopped and started again, or run twice."""
 
+import json
+
 import pytest
 
 from tests.support.compare import assert_same_rows
@@ -8,7 +10,8 @@ from tests.support.rows import event, fetch, seed_list, sitemap, stored
 from tests.support.tables import at, frame, rows_of, write_tables
 from webcorpus.plans.iteration import crawl_iteration
 from webcorpus.plans.monitoring import blocked_ip_upsert
-from webcorpus.plans.page_table import crawl_results_upsert, incremental_upsert
+from webcorpus.plans.page_table import crawl_results_upsert, incremental_upsert, open_page_store, optimised_page_upsert
+from webcorpus.plans.requested import requested_crawl_run
 from webcorpus.plans.urls import approx_urls_per_domain
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.page_store import PageStore
@@ -48,41 +51,36 @@ def test_an_upsert_reports_and_can_be_repeated(spark, crawl, outputs):
     assert_same_rows(outputs.read("unusable_fetches").select("fetch_id", "reason"), reasons)
     assert_same_rows(outputs.read("pages").where("op = 'update'").select("html"), [["third"]])
 
-    second = crawl_results_upsert(spark, crawl, outputs.folder, optimize=True)
-    assert_same_rows(second.drop("op"), first.drop("op"))
-    assert_same_rows(outputs.read("pages").select("url_key", "fetch_id"), first.select("url_key", "fetch_id"))
-    assert_same_rows(outputs.read("merge_counts"), [("unchanged", 3), ("keep", 1)])
+    assert_same_rows(crawl_results_upsert(spark, crawl, outputs.folder), first)
+    assert outputs.table("pages").version.number == 1
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches_and_optimizing_changes_no_row(spark, outputs, monkeypatch):
-    initial = frame(spark, "stored_pages", [stored(f"https://{n}.example/", domain=f"{n}.example") for n in range(40)])
-    store = PageStore(spark, outputs.path("pages"), initial)
-    store.merge(frame(spark, "page_fetches", []))
-    before = set(store.table.folders())
-    store.merge(frame(spark, "page_fetches", [fetch(1, "https://7.example/new")]))
-    assert (len(before), len(before - set(store.table.folders()))) == (8, 1)
-    assert len(store.read_host("7.example").inputFiles()) == 1
+def test_an_upsert_stopped_after_its_commit_still_reports_what_it_did(spark, crawl, inputs, outputs):
+    with stopped_before_publishing("merge_counts", 1):
+        crawl_results_upsert(spark, crawl, outputs.folder)
+    merged = crawl_results_upsert(spark, inputs(page_fetches=[fetch(1, f"{SITE}/same")]), outputs.folder)
+    assert_same_rows(merged.select("fetch_id", "op"), [(0, "keep"), (1, "unchanged"), (3, "update"), (4, "insert")])
+    assert_same_rows(outputs.read("merge_counts"), [("insert", 1), ("update", 1), ("unchanged", 1), ("keep", 1)])
+    assert outputs.table("pages").version.number == 1
 
-    pages = rows_of(store.read())
-    monkeypatch.setattr("webcorpus.sources.page_store.BUCKET_BYTES", store.table.total_bytes() // 12)
-    store.optimize()
-    store = PageStore(spark, outputs.path("pages"))
-    assert store.buckets == 12
-    assert_same_rows(store.read(), pages)
-    assert_same_rows(store.read_host("7.EXAMPLE").select("fetch_id"), [[0], [1]])
+    merged = crawl_results_upsert(spark, inputs(page_fetches=[fetch(9, f"{SITE}/more")]), outputs.folder, optimize=True)
+    assert_same_rows(merged.groupBy("op").count(), [("insert", 1), ("unchanged", 3), ("keep", 1)])
+    assert outputs.table("pages").version.number == 2
 
 
-def test_small_batches_show_at_once_but_are_merged_into_the_buckets_together(spark, outputs):
+def test_small_batches_show_at_once_but_are_merged_into_the_tiles_together(spark, inputs, outputs):
+    data_dir = inputs(stored_pages=[stored(f"{SITE}/idle")])
+
     def store_after(number: int, *fetches: dict) -> PageStore:
-        store = PageStore(spark, outputs.path("pages"), frame(spark, "stored_pages", [stored(f"{SITE}/idle")]))
+        store = open_page_store(spark, data_dir, outputs)
         store.add(frame(spark, "page_fetches", fetches), Batch("stream", number), max_waiting=3)
         return store
 
-    buckets = set(store_after(0, fetch(5)).table.folders())
+    tiles = set(store_after(0, fetch(5)).table.folders())
     store_after(1, fetch(7), fetch(8, "https://b.example/"))
     for _ in range(2):
         store = store_after(2, fetch(6))
-    assert (store.waiting_batches(), buckets - set(store.table.folders())) == (2, set())
+    assert (store.waiting_batches(), tiles - set(store.table.folders())) == (2, set())
     assert_same_rows(store.read().select("fetch_id"), [[0], [7], [8]])
     assert_same_rows(store.read_host("a.example").select("fetch_id"), [[0], [7]])
 
@@ -92,6 +90,17 @@ def test_small_batches_show_at_once_but_are_merged_into_the_buckets_together(spa
     assert_same_rows(outputs.read("pages").select("fetch_id"), [[0], [10], [11]])
 
 
+def test_replayed_deliveries_add_no_version_and_a_new_one_is_never_skipped(spark, crawl, inputs, outputs):
+    with stopped_before_publishing("pages", 2):
+        optimised_page_upsert(spark, crawl, outputs.folder)
+    for _ in range(2):
+        pages = optimised_page_upsert(spark, crawl, outputs.folder)
+        assert_same_rows(pages.groupBy("table_version").count(), [(1, 4), (2, 4)])
+        assert outputs.table("pages").version.number == 2
+    pages = optimised_page_upsert(spark, inputs(page_fetches=[fetch(9, fetched_at=at(weeks=9))]), outputs.folder)
+    assert_same_rows(pages.groupBy("table_version").count(), [(1, 4), (2, 5)])
+
+
 def test_weekly_upserts_resume_at_the_first_missing_week(spark, crawl, outputs):
     with stopped_before_publishing("pages", 2):
         incremental_upsert(spark, crawl, outputs.folder)
@@ -108,6 +117,25 @@ def test_a_week_that_has_grown_is_merged_again(spark, inputs, outputs):
     assert_same_rows(pages.select("fetch_id", "changes"), [(1, 1), (2, 1)])
 
 
+def test_a_smaller_second_delivery_for_a_week_is_merged_and_the_week_counts_once(spark, tmp_path, outputs):
+    first = write_tables(tmp_path / "first", page_fetches=[fetch(number, f"{SITE}/{number}") for number in (1, 2, 3)])
+    second = write_tables(tmp_path / "second", page_fetches=[fetch(4, f"{SITE}/4"), fetch(5, f"{SITE}/1", html="new")])
+    for data_dir in (first, second, first, second):
+        pages = incremental_upsert(spark, data_dir, outputs.folder)
+    assert_same_rows(pages.select("fetch_id", "changes"), [(2, 1), (3, 1), (4, 1), (5, 1)])
+    assert outputs.table("pages").version.number == 2
+
+
+def test_detections_in_files_that_land_late_are_not_lost(spark, inputs, outputs):
+    def detection(number: int, minutes: int) -> dict:
+        return event(number, "exit", minutes, exit_code=2, ip=f"10.0.0.{number}")
+
+    blocked_ip_upsert(spark, inputs(monitor_events=[detection(1, 5)]), outputs.folder)
+    late = [detection(1, 5), detection(2, 5), detection(3, 4), detection(4, -20_000)]
+    blocked = blocked_ip_upsert(spark, inputs(monitor_events=late), outputs.folder)
+    assert_same_rows(blocked.select("ip", "detections"), [(f"10.0.0.{number}", 1) for number in (1, 2, 3, 4)])
+
+
 def test_replayed_loads_of_detections_count_once(spark, inputs, outputs):
     detections = [event(n, "exit", -n, exit_code=2, ip="10.0.0.1", received_at=at(weeks=n)) for n in range(3)]
     data_dir = inputs(monitor_events=detections * 2)
@@ -166,3 +194,29 @@ def test_iterations_obey_their_switches_and_build_on_each_other(spark, crawl, in
 def test_an_iteration_refuses_unknown_environments_and_stages(spark, crawl, outputs, options):
     with pytest.raises(ValueError, match="production|deploy"):
         crawl_iteration(spark, crawl, outputs.folder, **options)
+
+
+def test_requested_runs_resume_and_take_on_later_executions(spark, inputs, outputs):
+    def execution(number: int, env: str = "update") -> dict:
+        stages = dict.fromkeys(["crawl_sitemap_non_hidden", "delta_upsert", "generate_sitemap_seeds"], True)
+        request = {"input_json": json.dumps({"stages": stages}), "settings_json": "{}", "clusters_env": " "}
+        return {"execution_id": number, "started_at": at(hours=number), "env": env, **request}
+
+    maps = [sitemap(number, f"{SITE}/", f"{SITE}/late", execution_id=number) for number in (1, 2, 3)]
+    data_dir = inputs(
+        crawl_executions=[execution(1), execution(2), execution(8, "staging")],
+        page_fetches=[fetch(5), fetch(6, f"{SITE}/late", execution_id=2), fetch(4, execution_id=3, html="same instant")],
+        site_fetches=[*maps, sitemap(9, f"{SITE}/secret", hidden=True)],
+    )
+    # The second stop comes when the pages are merged, but the stage's success is not recorded.
+    for table, version in (("update/pages", 1), ("update/checkpoints", 5)):
+        with stopped_before_publishing(table, version):
+            requested_crawl_run(spark, data_dir, outputs.folder)
+    inputs(crawl_executions=[execution(3)])
+    for _ in range(2):
+        counts = requested_crawl_run(spark, data_dir, outputs.folder).groupBy("execution_id").pivot("stage").sum("rows_out")
+        assert_same_rows(counts, [(1, 2, 1, 1), (2, 2, 1, 0), (3, 2, 1, 0)])
+    assert_same_rows(outputs.read("update/pages").select("fetch_id"), [[4], [6]])
+    assert (outputs.table("update/sitemap_entries").version.number, outputs.read("test/pages").count()) == (2, 0)
+    assert outputs.read("update/checkpoints").where("status = 'FAILED' AND stage = 'delta_upsert'").count() == 2
+    assert_same_rows(outputs.read("refused_requests"), [(8, "staging", "unknown_environment")])

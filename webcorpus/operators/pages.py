@@ -1,5 +1,7 @@
 """Text, structured data and links of fetched pages. Extraction runs in the scan; only its results are shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ JSON_LD = "application/ld+json"
 _ITEM_FIELDS = "struct<`@type`: variant, name: variant, headline: variant, datePublished: variant>"
 
 
-def page_content(fetches: DataFrame) -> DataFrame:
+def page_content(fetches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per fetched page: title, first heading, plain text without navigation and scripts, word count and language."""
     return (
         fetched_pages(fetches)
         .withColumn("markup", html.without_boilerplate("html"))
         .select(
+            *keep,
             "fetch_id",
             html.first_element_text("markup", "title").alias("title"),
             html.first_element_text("markup", "h1").alias("h1"),
@@ -28,7 +31,8 @@ def page_content(fetches: DataFrame) -> DataFrame:
             or_false("hidden").alias("hidden"),
         )
         .distinct()
-        .select("fetch_id", "title", "h1", "page_text", html.word_count("page_text").alias("n_words"), "lang", "hidden")
+        .withColumn("n_words", html.word_count("page_text"))
+        .select(*keep, "fetch_id", "title", "h1", "page_text", "n_words", "lang", "hidden")
     )
 
 

@@ -1,5 +1,6 @@
 """What an execution asked for: the raw JSON and lists of `crawl_executions`, parsed and checked."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,7 @@ def stage_plan(executions: DataFrame) -> DataFrame:
     return steps.select("execution_id", "stage", stage_number(F.col("stage")).alias("stage_no"), "step_no")
 
 
-def validate_requests(executions: DataFrame) -> DataFrame:
+def validate_requests(executions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per execution: its workspaces, and the first problem that keeps it from running."""
     known = or_empty(F.map_keys("settings.clusters"))
     problem = (
@@ -89,7 +90,7 @@ def validate_requests(executions: DataFrame) -> DataFrame:
     return (
         with_settings(with_input(executions))
         .withColumn("workspaces", requested_workspaces())
-        .select("execution_id", "workspaces", problem.alias("problem"))
+        .select("execution_id", *keep, "workspaces", problem.alias("problem"))
         .withColumn("accepted", F.col("problem").isNull())
     )
 

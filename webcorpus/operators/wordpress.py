@@ -27,17 +27,17 @@ POSTS_PAYLOAD = """array<struct<
 POST_COLUMNS = ("domain", "post_id", "link", "post_status", "title", "content", "published_at", "modified_at", "hidden")
 
 
-def detect_sites(fetches: DataFrame) -> DataFrame:
-    """Per host with a page: the verdict, the evidence for it, and whether any page used https or was hidden."""
+def detect_sites(fetches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per host, and `per` other columns: the verdict, its evidence, and whether any page used https or was hidden."""
     shown = F.array_compact(F.array(*(F.when(F.col("text").contains(mark), name) for name, mark in SIGNALS.items())))
     seen = [F.when(F.bool_or(F.array_contains("shown", name)), name) for name in sorted(SIGNALS)]
     wp_pages = F.count_if(F.size("shown") > 0)
     return (
         with_url_keys(fetched_pages(fetches))
-        .withColumn("text", F.lower("html"))
-        .select("fetch_id", "host", "hidden", F.trim("url").ilike("https:%").alias("secure"), shown.alias("shown"))
+        .withColumns({"text": F.lower("html"), "secure": F.trim("url").ilike("https:%")})
+        .select(*per, "fetch_id", "host", "hidden", "secure", shown.alias("shown"))
         .distinct()
-        .groupBy("host")
+        .groupBy(*per, "host")
         .agg(
             F.count("*").alias("pages"),
             wp_pages.alias("wp_pages"),
@@ -49,13 +49,14 @@ def detect_sites(fetches: DataFrame) -> DataFrame:
     )
 
 
-def api_targets(sites: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
+def api_targets(sites: DataFrame, endpoints: Sequence[str] = ENDPOINTS, per: Sequence[str] = ()) -> DataFrame:
     """The API address of each endpoint on each WordPress site of `detect_sites`."""
     scheme = F.when(F.col("secure"), "https://").otherwise("http://")
     return (
         sites.where("is_wordpress")
         .withColumn("endpoint", F.explode(F.lit(list(dict.fromkeys(endpoints))).cast("array<string>")))
-        .select("host", "endpoint", F.concat(scheme, "host", F.lit(API_ROOT), "endpoint").alias("api_url"), "hidden")
+        .withColumn("api_url", F.concat(scheme, "host", F.lit(API_ROOT), "endpoint"))
+        .select(*per, "host", "endpoint", "api_url", "hidden")
     )
 
 
@@ -72,6 +73,7 @@ def post_versions(responses: DataFrame) -> DataFrame:
     reason = F.when(F.col("place").isNull(), "not a JSON array").when(F.col("post_id").isNull(), "no integer id")
     return elements.select(
         "response_id",
+        "execution_id",
         "fetched_at",
         (F.col("place") + 1).alias("element_no"),
         "domain",
@@ -87,10 +89,11 @@ def post_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def current_posts(versions: DataFrame) -> DataFrame:
+def current_posts(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each post's newest version: by modification time, then by when and where it was fetched."""
     order = ["modified_at", "fetched_at", "response_id", "element_no"]
-    return latest_per_key(versions.where(F.col("reason").isNull()), ["domain", "post_id"], order).select(*POST_COLUMNS)
+    posts = versions.where(F.col("reason").isNull())
+    return latest_per_key(posts, [*per, "domain", "post_id"], order).select(*per, *POST_COLUMNS)
 
 
 def rejected_posts(versions: DataFrame) -> DataFrame:
