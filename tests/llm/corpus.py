@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         "",
         " \t\r\n\x0b\x0c ",
         "a",
-        "ÀB İ ǅ Σ non breaking ▁mark 漢字 👩‍👩‍👧 \x00\x1f\x7f end\u0085",
+        "ÀB İ ǅ Σ\xa0non\u2003breaking ▁mark 漢字 👩\u200d👩\u200d👧 \x00\x1f\x7f end\u0085",
         "  two  spaces\n\n\nit's  we'll'd <|endoftext|> x'  \n y\r\n",
         "x" * 30_000,
         "again " * 5_000,

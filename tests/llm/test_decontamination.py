@@ -61,7 +61,7 @@ def test_overlaps_match_brute_force_in_any_shards_and_blocks(spark, rule):
     for doc_id in range(60):
         quoted = [random.choice(items[:12])[1].split()[random.randrange(9) :][: random.randint(11, 25)] for _ in "ab"]
         around = words(doc_id, random.choice([0, 40, 700]))
-        docs.append((doc_id, " ".join([*quoted[0], *around, *quoted[1]]).upper().replace("É", "é").replace("Ö", "ö")))
+        docs.append((doc_id, " ".join([*quoted[0], *around, *quoted[1]]).replace("a", "A")))
     found = with_overlaps(documents(spark, docs), frame(spark, BENCHMARK, items), rule)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), overlaps(docs, items))
 

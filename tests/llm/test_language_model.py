@@ -22,7 +22,8 @@ def unigram_scores(training, scored):
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     for doc_id, own in ((doc_id, tokens(text)) for doc_id, text in scored):
-        yield doc_id, len(own), sum(token in counts for token in own), sum(log10((counts[t] + 0.1) / total) for t in own)
+        score = sum(log10((counts[token] + 0.1) / total) for token in own)
+        yield doc_id, len(own), sum(token in counts for token in own), score
 
 
 def test_probabilities_after_any_history_add_up_to_one():
@@ -39,8 +40,8 @@ def test_probabilities_after_any_history_add_up_to_one():
 def test_counts_and_base_scores_are_exact_also_for_rare_words(spark):
     training = [*odd_rows(), (1, "(None) None")]
     scored = [*training, (2, "never seen A"), (3, prose("new"))]
-    names = ("row", "word", "count", "rare", "score")
-    model = LanguageModel.train(with_clashes(documents(spark, training), *names), Training(frequent_words=50, table_bits=10))
+    names, small = ("row", "word", "count", "rare", "score"), Training(frequent_words=50, table_bits=10)
+    model = LanguageModel.train(with_clashes(documents(spark, training), *names), small)
     scores = model.score(with_clashes(documents(spark, scored), *names)).collect()
     assert_same_rows([row[:4] for row in scores], unigram_scores(training, scored))
     assert all(-np.inf < row["score"] < 0 for row in scores)
@@ -63,5 +64,6 @@ def test_bigrams_and_skips_are_learnt_across_tasks(spark):
 
 def test_no_documents(spark):
     model = LanguageModel.train(documents(spark, []), Training(table_bits=4, rounds=1))
-    assert_same_rows(model.score(documents(spark, [(1, "two words")])).select("n_tokens", "n_known", "base_score"), [(3, 0, 0)])
+    scores = model.score(documents(spark, [(1, "two words")]))
+    assert_same_rows(scores.select("n_tokens", "n_known", "base_score"), [(3, 0, 0)])
     assert model.score(documents(spark, [])).collect() == []

@@ -49,7 +49,7 @@ def page(seed, marked):
         ('<p hidden>a</p><p style="display: none">b<p class="not hidden">c<svg><text>d</text></svg><svg/>e', ["ce"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", list("abcde")),
         ('<p>cut <a href="off', ["cut"]),
-        ("<![odd]><?pi?>a&#" + "9" * 5000, ["a�"]),
+        ("<![odd]><?pi?>a&#" + "9" * 5000, ["a\ufffd"]),
     ],
 )
 def test_blocks(html, blocks):

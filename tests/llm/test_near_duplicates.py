@@ -37,7 +37,7 @@ def least_linked(nodes, links):
 
 def classes(rows):
     bags = [(doc_id, bag(text)) for doc_id, text in rows if doc_id is not None]
-    pairs = ((a, b, one, other) for (a, one), (b, other) in combinations(bags, 2) if not one.keys().isdisjoint(other.keys()))
+    pairs = ((a, b, one, other) for (a, one), (b, other) in combinations(bags, 2) if one.keys() & other.keys())
     roots = least_linked(dict(bags), [(a, b) for a, b, one, other in pairs if similarity(one, other) >= 0.8])
     return [(doc_id, roots.get(doc_id)) for doc_id, _ in rows]
 

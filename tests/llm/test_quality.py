@@ -25,7 +25,7 @@ def base_statistics(doc_id, text):
 
 
 def test_statistics_match_brute_force(spark):
-    random, parts = Random(0), ["a ", "a ", "b ", "A ", "é# ", "<|>", "\n", "\n", "\r\n", " \n", " "]
+    random, parts = Random(0), ["a ", "a ", "b ", "A ", "é# ", "<|>", "\n", "\n", "\r\n", " \n", "\xa0"]
     rows = [*odd_rows(), *((n, "".join(random.choices(parts, k=random.randrange(90)))) for n in range(300))]
     judged = judge_quality(with_clashes(documents(spark, rows), "n_words", "kept", "pattern"))
     assert_same_rows(judged.select(*BASE_COLUMNS), [base_statistics(*row) for row in rows])

@@ -16,7 +16,8 @@ from webcorpus.sources.scratch import materialize
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-PATTERNS = [r"a(bc|de)f{2}g?h", r"(?i)(abc)+x[yz]w", r"ab[^c]def|ghi", r"(abc|d)ef", r"ab(?!x)cde", r"é(ab){2,}c", r"a[b-d]e"]
+PATTERNS = [r"a(bc|de)f{2}g?h", r"(?i)(abc)+x[yz]w", r"ab[^c]def|ghi", r"(abc|d)ef"]
+PATTERNS += [r"ab(?!x)cde", r"é(ab){2,}c", r"a[b-d]e"]
 
 
 def base_spans(text):

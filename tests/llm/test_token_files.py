@@ -18,7 +18,8 @@ from webcorpus.llm.token_files import Layout, TokenFiles, ids_crc32
 from webcorpus.llm.tokenizing import TextEncoder, vocabulary_file
 
 BYTE_LEVEL = vocabulary_file("byte_bpe_50k.json")
-PARTS = [" ", "  ", "\n", "\t", "\x1c", " ", " ", "　", "'", "s", "ll", "Word", "é", "漢", "7", ".", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "\u2003", "\u3000", "'", "s", "ll", "Word", "é", "漢", "7", "."]
+PARTS += ["<|endoftext|>"]
 
 
 def encoded(rows):
@@ -26,7 +27,8 @@ def encoded(rows):
     tokenizer = Tokenizer.from_file(str(BYTE_LEVEL))
     ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
     lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in ordered]
-    return [(row[0], start, len(ids), ids) for row, start, ids in zip(ordered, accumulate(map(len, lists), initial=0), lists)]
+    starts = accumulate(map(len, lists), initial=0)
+    return [(row[0], start, len(ids), ids) for row, start, ids in zip(ordered, starts, lists)]
 
 
 def crc32(ids):

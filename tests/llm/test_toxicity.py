@@ -44,7 +44,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell_apart(spark):
 
 def test_stems_carry_over_to_new_endings_and_odd_rows_are_scored(spark):
     rows = [(n, " ".join(words(n, 60) + [f"Snarglib{n}", f"snarglib{-n}"] * (n % 5 == 0))) for n in range(400)]
-    labels = [*((n, int(n % 5 == 0)) for n in range(300)), (5, 0), (7, None), (None, 1), (1000, 0), (1001, 0), (9999, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)]
+    labels += [(5, 0), (7, None), (None, 1), (1000, 0), (1001, 0), (9999, 1)]
     docs = with_clashes(documents(spark, rows + odd_rows()), "score", "toxic", "family", "features")
     model = ToxicityModel.train(docs, with_clashes(frame(spark, LABELS, labels), "text"), Training(passes=2))
     scored = with_toxicity(docs, model)

@@ -66,7 +66,7 @@ def marginals(weights: np.ndarray, chain: Chain) -> np.ndarray:
 
 
 def ascend(weights: np.ndarray, chains: Sequence[Chain], labellings: Sequence[Sequence[int]]) -> np.ndarray:
-    """The weights after AdaGrad on the log-likelihood has gone through the chains once, or more often if they are few."""
+    """The weights after AdaGrad on the log-likelihood has gone through the chains, several times if they are few."""
     weights, squares = weights.copy(), np.ones_like(weights)
     for number in np.random.default_rng(0).permutation(max(len(chains), _LEAST_STEPS)) % len(chains):
         chain, labels = chains[number], labellings[number]

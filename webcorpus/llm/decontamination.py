@@ -167,7 +167,8 @@ def _search_shard(block: _Block, window: int, texts: pa.Array) -> pa.Array:
     starts, lengths = block.suffixes[occurs], needed[occurs]
 
     # Items may repeat a window, and its occurrences are listed only once.
-    windows, window_of = np.unique(np.c_[*shard.occurrences(items, starts, lengths), lengths], axis=0, return_inverse=True)
+    occurring = np.c_[*shard.occurrences(items, starts, lengths), lengths]
+    windows, window_of = np.unique(occurring, axis=0, return_inverse=True)
     slots, counts, lengths = windows.T
     places, found_window = shard.order[ranges(slots, counts)], np.repeat(np.arange(len(windows)), counts)
 

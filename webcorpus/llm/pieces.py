@@ -39,7 +39,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, model_file: str | Path, alpha: float = 0.5) -> "PieceModel":
-        """Read a model with byte fallback. A segmentation is drawn in proportion to its probability to the power `alpha`.
+        """Read a model with byte fallback. Segmentations are drawn by their probability to the power `alpha`.
 
         A unigram model's scores are log probabilities. A BPE model has only ranks, which Zipf's law turns into those.
         """
@@ -69,7 +69,8 @@ def with_pieces(docs: DataFrame, model: PieceModel, seed: int = 0, key: str = "d
     The ids depend only on the text, the key and the seed, so take another seed for each epoch. Every row stays;
     repeated rows get equal ids, and null is a key like any other. A null or empty text has no pieces.
     """
-    encode = sliced_udf(partial(_encode, model), "piece_ids array<int>, n_pieces bigint, lossless boolean", 2 * MEGABYTE)
+    fields = "piece_ids array<int>, n_pieces bigint, lossless boolean"
+    encode = sliced_udf(partial(_encode, model), fields, 2 * MEGABYTE)
     return with_fields(docs, encode(text_or_empty(), F.xxhash64(F.lit(str(seed)), F.col(key).cast("string"))))
 
 

@@ -74,7 +74,8 @@ class LabelModel:
             raise ValueError(f"at most {MAX_RULES} rules can be fitted")
         pattern = sum(rule.vote() * 3**number for number, rule in enumerate(rules))
         tally = measured.groupBy(pattern.alias("pattern")).count().toArrow().sort_by("pattern")
-        votes, counts = tally["pattern"].to_numpy() // 3 ** np.arange(len(rules))[:, None] % 3, tally["count"].to_numpy()
+        votes = tally["pattern"].to_numpy() // 3 ** np.arange(len(rules))[:, None] % 3
+        counts = tally["count"].to_numpy()
         # The search starts from the verdict that all rules must pass.
         good = 1.0 * (votes != BAD).all(axis=0)
         for _ in range(_MAX_ITERATIONS):

@@ -108,8 +108,8 @@ def token_id_files(
 
     A file is written for about every `shard_bytes` of the documents table.
     """
-    docs, shards = read_table(spark, data_dir, "documents"), table_bytes(spark, data_dir, "documents") // shard_bytes + 1
-    tokenizer = tokenizer_file or vocabulary_file(TOKENIZER)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file or vocabulary_file(TOKENIZER)
+    shards = table_bytes(spark, data_dir, "documents") // shard_bytes + 1
     files = TokenFiles.write(docs, output or scratch_folder(spark), tokenizer, end_id, shards)
     return files.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 

@@ -36,7 +36,12 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -50,8 +55,8 @@ RULES = (
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"(?i)authorization: bearer ([A-Za-z0-9+/_.=~-]+)", 1, 16),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),
+    Rule("bearer", r"(?i)authorization: bearer ([A-Za-z0-9+/_.=~-]+)", group=1, min_length=16),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -76,7 +81,8 @@ def redact_secrets(
 
 def listed(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _search(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> tuple[DataFrame, Column, list[str]]:

@@ -78,7 +78,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         blocks = (lengths[long] - 1) // 8
         word, offset = np.repeat(long, blocks), 8 * ranges(np.ones_like(blocks), blocks)
-        np.add.at(hashes, word, mix(self._numbers(self.word_bounds[word] + offset, lengths[word] - offset) ^ mix(offset)))
+        further = self._numbers(self.word_bounds[word] + offset, lengths[word] - offset)
+        np.add.at(hashes, word, mix(further ^ mix(offset)))
         return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
