@@ -35,7 +35,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and count `n_chars` anew in the texts that hold the mask. All rows stay, and null stays null."""
+    """Mask credentials, and count `n_chars` anew in texts that hold the mask. All rows stay, and null stays null."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
