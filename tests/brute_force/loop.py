@@ -78,12 +78,13 @@ def run_stages(enabled, own, pages):
     traced = (page for page in fetched_pages(own) if any(trace in page["html"].lower() for trace in TRACES))
     changes = merge_into(pages, own) if "delta_upsert" in enabled else 0
     read = (e for e in listed_pages(own) if f"crawl_sitemap_{'hidden' if e['hidden'] else 'non_hidden'}" in enabled)
+    listed = {url_key(entry["loc"]) for entry in read if is_admitted(url_host(entry["loc"]))}
     return {
         **apart("crawl_{}_dom2", [post[-1] for post in wordpress_post_ingest(own)]),
         "crawl_wordpress_detect": 2 * len({url_host(page["url"]) for page in traced} - {None}),
         **apart("crawl_sitemap_{}", [entry["hidden"] for entry in entries]),
         "delta_upsert": changes,
-        "generate_sitemap_seeds": len({url_key(e["loc"]) for e in read if is_admitted(url_host(e["loc"]))} - set(pages)),
+        "generate_sitemap_seeds": len(listed - pages.keys()),
         **apart("crawl_urls_{}", [bool(page["hidden"]) for page in fetched_pages(own)]),
     }
 

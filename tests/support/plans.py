@@ -48,7 +48,8 @@ def written_frames() -> Iterator[list[DataFrame]]:
 
         return record_and_write
 
-    with patch.multiple(DataFrameWriter, save=recording(DataFrameWriter.save), parquet=recording(DataFrameWriter.parquet)):
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **writes):
         yield frames
 
 

@@ -67,7 +67,8 @@ def test_a_job_with_tables_writes_them_and_shows_its_result(inputs, outputs, cap
 
 
 def test_the_seed_files_of_one_iteration_start_the_next(inputs, outputs):
-    data_dir = inputs(site_fetches=[sitemap(1, "https://a.example/a,b"), sitemap(2, "https://a.example/c", hidden=True)])
+    maps = [sitemap(1, "https://a.example/a,b"), sitemap(2, "https://a.example/c", hidden=True)]
+    data_dir = inputs(site_fetches=maps)
     command = ["run", "crawl_iteration", "--data", data_dir, "--output", outputs.folder, "--show", "0"]
     cli.main(command)
     cli.main([*command, "--set", "iteration=2", "--set", f"seed_files={outputs.path('update/seed')}"])

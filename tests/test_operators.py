@@ -103,9 +103,9 @@ def test_a_site_that_flags_without_refusing_is_slowed_but_its_bystanders_are_not
     assert_same_rows(limits.select("domain", "advice"), expected)
 
 
-@pytest.mark.parametrize("flagged", [1000, 250])
-def test_a_site_that_gets_its_own_addresses_flagged_is_slowed(spark, flagged):
-    visits = [(domain, hour) for domain in ["flagging", "calm", "quiet"][: 1 if flagged == 1000 else 3] for hour in range(1000)]
+@pytest.mark.parametrize(("flagged", "others"), [(1000, []), (250, ["calm", "quiet"])])
+def test_a_site_that_gets_its_own_addresses_flagged_is_slowed(spark, flagged, others):
+    visits = [(domain, hour) for domain in ["flagging", *others] for hour in range(1000)]
     fetches = [fetch(n, domain=domain, ip=domain, fetched_at=at(hours=hour)) for n, (domain, hour) in enumerate(visits)]
     flags = [event(hour, "exit", 60 * hour + 5, exit_code=2, ip="flagging") for hour in range(flagged)]
     limits = pacing.rate_limits(frame(spark, "page_fetches", fetches), frame(spark, "monitor_events", flags), 0.02)

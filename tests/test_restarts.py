@@ -205,7 +205,7 @@ def test_requested_runs_resume_and_take_on_later_executions(spark, inputs, outpu
     maps = [sitemap(number, f"{SITE}/", f"{SITE}/late", execution_id=number) for number in (1, 2, 3)]
     data_dir = inputs(
         crawl_executions=[execution(1), execution(2), execution(8, "staging")],
-        page_fetches=[fetch(5), fetch(6, f"{SITE}/late", execution_id=2), fetch(4, execution_id=3, html="same instant")],
+        page_fetches=[fetch(5), fetch(6, f"{SITE}/late", execution_id=2), fetch(4, execution_id=3, html="a tie")],
         site_fetches=[*maps, sitemap(9, f"{SITE}/secret", hidden=True)],
     )
     # The second stop comes when the pages are merged, but the stage's success is not recorded.
@@ -214,8 +214,8 @@ def test_requested_runs_resume_and_take_on_later_executions(spark, inputs, outpu
             requested_crawl_run(spark, data_dir, outputs.folder)
     inputs(crawl_executions=[execution(3)])
     for _ in range(2):
-        counts = requested_crawl_run(spark, data_dir, outputs.folder).groupBy("execution_id").pivot("stage").sum("rows_out")
-        assert_same_rows(counts, [(1, 2, 1, 1), (2, 2, 1, 0), (3, 2, 1, 0)])
+        counts = requested_crawl_run(spark, data_dir, outputs.folder).groupBy("execution_id").pivot("stage")
+        assert_same_rows(counts.sum("rows_out"), [(1, 2, 1, 1), (2, 2, 1, 0), (3, 2, 1, 0)])
     assert_same_rows(outputs.read("update/pages").select("fetch_id"), [[4], [6]])
     assert (outputs.table("update/sitemap_entries").version.number, outputs.read("test/pages").count()) == (2, 0)
     assert outputs.read("update/checkpoints").where("status = 'FAILED' AND stage = 'delta_upsert'").count() == 2

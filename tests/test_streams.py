@@ -96,7 +96,8 @@ def test_alerts_follow_late_beats_and_spare_shutdowns_and_wrong_clocks(spark, in
 
     future = event(1, "heartbeat", 10**6, cluster_name="fast", received_at=at(minutes=5))
     wound_down = [event(2, "node_down", 0, cluster_name="ended"), event(3, "heartbeat", 2, cluster_name="ended")]
-    assert_same_rows(alerts_after(event(4, "heartbeat", 0), event(5, "exit", 1, cluster_name="mute"), future, *wound_down), [])
+    never_beats = event(5, "exit", 1, cluster_name="mute")
+    assert_same_rows(alerts_after(event(4, "heartbeat", 0), never_beats, future, *wound_down), [])
 
     mute, fast = ("mute", at(minutes=1), None, "firing"), ("fast", at(minutes=5), None, "firing")
     assert_same_rows(alerts_after(event(6, "exit", 14)), [("north", at(), None, "firing"), mute])
@@ -109,7 +110,8 @@ def test_small_batches_after_a_month_leave_the_older_dates_alone_and_late_ones_r
     def folders_after(*events) -> set[str]:
         data_dir = inputs(monitor_events=events)
         jobs = [REVISING_JOBS[table] for table in ("metrics", "silences", "episodes")]
-        for job, result in zip(jobs, side_by_side(spark, [partial(job, spark, data_dir, outputs.folder) for job in jobs])):
+        runs = [partial(job, spark, data_dir, outputs.folder) for job in jobs]
+        for job, result in zip(jobs, side_by_side(spark, runs)):
             assert_same_rows(result, Tables(data_dir).query(equivalent_sql(job)).to_pylist())
         tables = (path.parent.name for path in Path(outputs.folder).glob("*/_versions"))
         return {folder for table in tables for folder in outputs.table(table).folders()}
@@ -125,7 +127,8 @@ def test_small_batches_after_a_month_leave_the_older_dates_alone_and_late_ones_r
     after = folders_after(*day(32)[:3])
     assert {folder.rpartition("=")[2] for folder in before - after} <= {str(at(days=30).date()), "9999-12-31"}
     assert len(before & after) > 8 * 29
-    folders_after(day(30)[3], event(900, "exit", 28 * 1440 - 1, exit_code=2, node="n29"), event(901, "heartbeat", 42_000))
+    late_taint = event(900, "exit", 28 * 1440 - 1, exit_code=2, node="n29")
+    folders_after(day(30)[3], late_taint, event(901, "heartbeat", 42_000))
 
 
 def test_the_event_log_merges_small_batches_without_losing_events(spark, outputs):

@@ -118,7 +118,8 @@ def test_posts_are_written_apart_and_rejects_kept(spark, inputs, outputs):
 
 def test_an_overlong_string_or_deep_nesting_costs_an_answer_none_of_its_posts(spark, inputs, outputs):
     overlong = json.dumps([{"id": 1, "content": {"rendered": "x" * 20_000_001}}, {"id": 2}])
-    answers = [response(1, "api", overlong), response(2, "api", '[{"id": 3, "meta": %s}]' % ("[" * 50_000 + "]" * 50_000))]
+    nested = '[{"id": 3, "meta": ' + "[" * 50_000 + "]" * 50_000 + "}]"
+    answers = [response(1, "api", overlong), response(2, "api", nested)]
     posts = wordpress.wordpress_post_ingest(spark, inputs(site_fetches=answers), outputs.folder)
     assert_same_rows(posts.select("post_id", F.length("content")), [(1, 20_000_001), (2, None), (3, None)])
     assert outputs.read("rejected_posts").count() == 0

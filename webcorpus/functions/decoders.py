@@ -119,8 +119,8 @@ def _sitemap_rows(text: str | None, compressed: bytes | None) -> Iterable[dict]:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        documents = enumerate(zip(batch["body"], batch["body_gz"]))
-        rows = ((place, row) for place, (text, packed) in documents for row in _sitemap_rows(text.as_py(), packed.as_py()))
+        documents = ((text.as_py(), packed.as_py()) for text, packed in zip(batch["body"], batch["body_gz"]))
+        rows = ((place, row) for place, document in enumerate(documents) for row in _sitemap_rows(*document))
         while part := list(islice(rows, _BATCH_ROWS)):
             kept = batch.drop_columns(["body", "body_gz"]).take([place for place, _ in part])
             decoded = pa.RecordBatch.from_pylist([row for _, row in part], _DECODED)

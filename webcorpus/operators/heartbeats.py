@@ -81,8 +81,8 @@ def beat_summaries(events: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> Dat
     """
     ts, beat = F.col("ts"), F.when(is_heartbeat(), F.col("ts"))
     times = {"first_ts": ts, "last_ts": ts, "first_beat": beat, "last_beat": beat}
-    down = F.when(F.col("kind") == "node_down", ts)
-    return combine_beat_summaries(events.withColumns({"period": period_of(ts, limit_seconds), **times, "last_down": down}))
+    times["last_down"] = F.when(F.col("kind") == "node_down", ts)
+    return combine_beat_summaries(events.withColumns({"period": period_of(ts, limit_seconds), **times}))
 
 
 def ended_silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT) -> DataFrame:
@@ -106,7 +106,8 @@ def last_silences(summaries: DataFrame, limit_seconds: int = SILENCE_LIMIT, wind
     shut_down = or_false(seconds_between("last_down", "last_ts") <= wind_down_seconds)
     until = F.when(shut_down, F.col("last_ts")).otherwise(F.lit(clock).cast("timestamp_ntz"))
     ends = {"silent_from": F.coalesce("last_beat", "first_ts"), "resumed_at": F.lit(None).cast("timestamp_ntz")}
-    return _too_long(combine_beat_summaries(summaries, ["cluster_name"]).withColumns(ends), until, shut_down, limit_seconds)
+    clusters = combine_beat_summaries(summaries, ["cluster_name"])
+    return _too_long(clusters.withColumns(ends), until, shut_down, limit_seconds)
 
 
 def _too_long(stretches: DataFrame, until: Column, shut_down: Column, limit_seconds: int) -> DataFrame:

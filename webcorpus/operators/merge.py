@@ -18,9 +18,9 @@ CHANGING_OPS = ("insert", "update")
 def imported_pages(stored: DataFrame) -> DataFrame:
     """Give plain stored pages the columns in which merges keep their history.
 
-    Filters on `host` and `fetched_on` skip row groups, which Spark does not do for a time without a zone. `digest` stands
-    in for the body in merges. `op` is what the merge that wrote the row did, `imported` says that no fetch has replaced
-    it yet, `changes` counts the weeks in which it was inserted or updated, and `changed_at` dates the last such change.
+    Filters on `host` and `fetched_on` skip row groups, which Spark does not do for a time without a zone. `digest`
+    stands in for the body in merges. `op` is what the merge that wrote the row did, `imported` says that no fetch has
+    replaced it yet, and `changes` and `changed_at` count the weeks of its inserts and updates and date the last.
     """
     return stored.select(
         "url_key",

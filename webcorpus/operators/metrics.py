@@ -175,17 +175,14 @@ def alarm_notices(breaches: DataFrame) -> DataFrame:
 def tainted_episodes(metrics: DataFrame, alarm: Alarm = TOO_MANY_TAINTED) -> DataFrame:
     """One row per unbroken run of periods in which too many nodes are tainted. An open one has no `cleared_at`."""
     run = period_of("period_start", METRIC_PERIOD) - F.row_number().over(_cluster_timeline("period_start"))
-    episodes = (
-        metrics.where(alarm.breached_by(F.col("tainted_pct")))
-        .withColumn("run", run)
-        .groupBy("cluster_name", "run")
-        .agg(F.min("period_start").alias("started_at"), F.count("*").alias("periods"), F.max("tainted_pct").alias("peak"))
+    breaching = metrics.where(alarm.breached_by(F.col("tainted_pct"))).withColumn("run", run)
+    episodes = breaching.groupBy("cluster_name", "run").agg(
+        F.min("period_start").alias("started_at"), F.count("*").alias("periods"), F.max("tainted_pct").alias("peak_pct")
     )
     ends = metrics.groupBy("cluster_name").agg(F.max("period_start").alias("last_period"))
-    cleared = F.when(last_period_of_episode() < F.col("last_period"), add_seconds(last_period_of_episode(), METRIC_PERIOD))
-    return lookup_join(episodes, ends, ["cluster_name"]).select(
-        "cluster_name", "started_at", "periods", F.col("peak").alias("peak_pct"), cleared.alias("cleared_at")
-    )
+    last = last_period_of_episode()
+    cleared = F.when(last < F.col("last_period"), add_seconds(last, METRIC_PERIOD))
+    return lookup_join(episodes, ends, ["cluster_name"]).withColumn("cleared_at", cleared).drop("run", "last_period")
 
 
 def last_period_of_episode() -> Column:

@@ -95,7 +95,7 @@ def next_seeds(entries: DataFrame, pages: DataFrame, patterns: urls.DomainPatter
 
 
 def crawl_history(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each key that is stored or was fetched, and whether it is `settled`: stored, or answered for good, as by a 404."""
+    """Each key that is stored or was fetched, and whether it is `settled`: stored, or answered for good."""
     answers = with_url_keys(fetches).select("url_key", is_final_answer().alias("settled"))
     known = stack(answers, pages.select("url_key", F.lit(True).alias("settled")))
     return known.groupBy("url_key").agg(F.bool_or("settled").alias("settled"))

@@ -84,8 +84,9 @@ class _Run:
         entries = self._last_written("sitemap_entries").join(self._executions("next_seeds"), "execution_id")
         listed = seeds.listed_urls(entries, per=["execution_id", "started_at"]).where(self.patterns.admits("domain"))
         inserts = self._last_written("page_changes").where("op = 'insert'").select("url_key", turn.alias("since"))
-        stored = self._page_store().read().select("url_key", F.lit(True).alias("stored")).join(inserts, "url_key", "left")
-        missing = lookup_join(listed, stored, ["url_key"]).where(F.col("stored").isNull() | (F.col("since") > turn))
+        stored = self._page_store().read().select("url_key", F.lit(True).alias("stored"))
+        compared = lookup_join(listed, stored.join(inserts, "url_key", "left"), ["url_key"])
+        missing = compared.where(F.col("stored").isNull() | (F.col("since") > turn))
         columns = ["execution_id", "url_key", "domain", "hidden", "lastmod", "priority"]
         return self._publish("next_seeds", missing.select(*columns))
 

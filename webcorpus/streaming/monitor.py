@@ -132,7 +132,9 @@ def stream_abuse_alarm(
     return _maintain("abuse_alarms", stream, apply, outputs, pace)
 
 
-def _track_silences(result: str, stream: DataFrame, outputs: Outputs, pace: Pace, limit: int, wind_down: int) -> DataFrame:
+def _track_silences(
+    result: str, stream: DataFrame, outputs: Outputs, pace: Pace, limit: int, wind_down: int
+) -> DataFrame:
     if DAY % limit:
         raise ValueError("the limit must divide a day")
     days, beats, table = (outputs.table(name) for name in (f"{result}_days", f"{result}_beats", result))

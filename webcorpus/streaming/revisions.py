@@ -1,6 +1,6 @@
 """Bringing the monitor's tables up to date with one batch of events, from the batch's earliest date on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.functions.times import add_seconds, date_of, period_of, period_start
@@ -14,10 +14,14 @@ from webcorpus.streaming.state import DatedTable, Revision, dates_since
 _NOT_ENDED = "9999-12-31"
 
 
+def _start_of_period(ts: Column | str) -> Column:
+    return period_start(period_of(ts, metrics.METRIC_PERIOD), metrics.METRIC_PERIOD)
+
+
 def revise_nodes(revision: Revision, events: DataFrame, table: VersionedTable) -> DatedTable:
     """Merge the batch into the `node_lives`, which lie under the date of their last change."""
-    nodes, added = DatedTable(table, date_of(F.greatest("seen_at", "tainted_at", "down_at"))), metrics.node_lives(events)
-    dates = []
+    nodes = DatedTable(table, date_of(F.greatest("seen_at", "tainted_at", "down_at")))
+    added, dates = metrics.node_lives(events), []
     if table.exists():
         (stored,) = nodes.stored(dates_since(revision.clusters, "born_at"))
         known = stored.join(added, ["cluster_name", "node"], "left_semi")
@@ -30,9 +34,9 @@ def revise_metrics(revision: Revision, counts: DataFrame, nodes: DatedTable, tab
     """Add `counts` to the `cluster_metrics`. A cluster carries on from the levels of its last period that stands."""
     readings, seconds = DatedTable(table, date_of("period_start")), metrics.METRIC_PERIOD
     if not table.exists():
-        readings.replace(metrics.cluster_metrics(counts, *map(metrics.node_changes, nodes.stored())), [], revision.batch)
+        readings.replace(metrics.cluster_metrics(counts, metrics.node_changes(*nodes.stored())), [], revision.batch)
         return readings
-    opening = period_start(period_of("ts_before", seconds), seconds)
+    opening = _start_of_period("ts_before")
     stale_from, start = F.coalesce(add_seconds(opening, seconds), "revised_from"), F.col("period_start")
     (stored,), (lives,) = readings.stored(revision.dates), nodes.stored(revision.dates)
     carried = revision.own(stored).where((start == opening) | (start >= F.col("revised_from")))
@@ -49,11 +53,11 @@ def revise_episodes(revision: Revision, gauges: DatedTable, table: VersionedTabl
     if not table.exists():
         episodes.replace(metrics.tainted_episodes(*gauges.stored(), alarm), [], revision.batch)
         return
-    opening = period_start(period_of(F.coalesce("ts_before", "revised_from"), metrics.METRIC_PERIOD), metrics.METRIC_PERIOD)
+    opening = _start_of_period(F.coalesce("ts_before", "revised_from"))
     stale = metrics.last_period_of_episode() >= opening
     reaching = revision.own(*episodes.stored(revision.dates)).where(stale)
-    starts = stack(reaching, revision.clusters.withColumn("started_at", opening)).groupBy("cluster_name", "last_seen_at")
-    restarts = starts.agg(F.min("started_at").alias("restart"))
+    starts = stack(reaching, revision.clusters.withColumn("started_at", opening))
+    restarts = starts.groupBy("cluster_name", "last_seen_at").agg(F.min("started_at").alias("restart"))
     readings = lookup_join(*gauges.stored(dates_since(restarts, "restart")), restarts, ["cluster_name"], "inner")
     revised = metrics.tainted_episodes(readings.where("period_start >= restart"), alarm)
     revision.revise(episodes, stale, revised, revision.dates)

@@ -47,9 +47,9 @@ class DatedTable:
 class Revision:
     """What a batch makes stale: for each of its clusters, all that follows the last event before the batch's dates.
 
-    The table `days` has one summary per cluster and date. `clusters` has a row for each cluster of the batch: the start
-    of its first date in the batch, `revised_from`; its first and last event ever, `born_at` and `last_seen_at`; and from
-    before that date its last event, `ts_before`, and its last heartbeat or else its first event, `mark_before`.
+    The table `days` has one summary per cluster and date. `clusters` has a row for each cluster of the batch: the
+    start of its first date in the batch, `revised_from`; its first and last event ever, `born_at` and `last_seen_at`;
+    and from before that date its last event, `ts_before`, and its last heartbeat or else first event, `mark_before`.
 
     All of it follows from the state after the batch, so a batch that is replayed half done is revised alike.
     """
@@ -65,6 +65,8 @@ class Revision:
 
     @cached_property
     def clusters(self) -> DataFrame:
+        """One stored row for each cluster of the batch."""
+
         def before(name: str) -> Column:
             return F.when(F.col("last_ts") < F.col("revised_from"), F.col(name))
 
