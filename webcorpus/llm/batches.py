@@ -54,16 +54,25 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str, size: int = MEGAB
 
 
 def sum_over_tasks(
-    rows: DataFrame, contribute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    contribute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    compact: bool = False,
 ) -> np.ndarray:
     """Add up the arrays, such as weight updates, that the tasks compute from their shares of the rows.
 
     The arrays are cut into blocks and executors add up each block, so one array of `shape` is collected however many
-    tasks there are.
+    tasks there are. If `compact`, numbers travel as bfloat16, the upper half of their bits.
     """
 
     def block(start: int, numbers: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "numbers": [numbers.astype(np.float32).tobytes()]})
+        bits = numbers.astype(np.float32).view(np.uint32)
+        sent = ((bits + 0x8000) >> 16).astype(np.uint16) if compact else bits
+        return pa.record_batch({"start": [start], "numbers": [sent.tobytes()]})
+
+    def numbers_in(sent: bytes) -> np.ndarray:
+        bits = np.frombuffer(sent, np.uint16).astype(np.uint32) << 16 if compact else np.frombuffer(sent, np.uint32)
+        return bits.view(np.float32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = contribute(batches).ravel()
@@ -71,13 +80,13 @@ def sum_over_tasks(
             yield block(start, numbers[start : start + _BLOCK_VALUES])
 
     def add(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["numbers"])
+        parts = (numbers_in(part.as_py()) for batch in batches for part in batch["numbers"])
         yield block(key[0].as_py(), sum(part.astype(np.float64) for part in parts))
 
     total = np.zeros(shape, np.float32)
     sums = rows.mapInArrow(cut, _BLOCK_SCHEMA).groupBy("start").applyInArrow(add, _BLOCK_SCHEMA)
-    for start, numbers in sums.collect():
-        total.ravel()[start : start + _BLOCK_VALUES] = np.frombuffer(numbers, np.float32)
+    for start, sent in sums.collect():
+        total.ravel()[start : start + _BLOCK_VALUES] = numbers_in(sent)
     return total
 
 

@@ -93,8 +93,8 @@ class LanguageModel:
         tasks = tokens // (training.rounds * training.tokens_per_task) + 1
         for number in range(training.rounds):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number).select(text_or_empty())
-            learn = partial(_learn, vocabulary, maxent)
-            maxent = maxent.updated(sum_over_tasks(share.coalesce(tasks), learn, (len(maxent.visits), MEMBERS + 1)))
+            learn, shape = partial(_learn, vocabulary, maxent), (len(maxent.visits), MEMBERS + 1)
+            maxent = maxent.updated(sum_over_tasks(share.coalesce(tasks), learn, shape, compact=True))
         return cls(counts, tokens, distinct, vocabulary, maxent)
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -8,13 +8,17 @@ and the class are hashed into. With all weights zero, the model is the unigram m
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 
 from webcorpus.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
 
-MEMBERS = 16
+_MEMBER_BITS = 4
+MEMBERS = 1 << _MEMBER_BITS
 
+_LINE = np.dtype((np.void, 4 * MEMBERS))
 _BATCH_TOKENS = 2048
 # A row's learning rate is 1 / (_INERTIA + _INERTIA_PER_VISIT * visits), as for a running mean with a prior.
 _INERTIA = 16.0
@@ -71,7 +75,7 @@ class MaxEnt:
     def lifts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, log10 of how much likelier it is than under the unigram model."""
         lifts = np.zeros(len(tokens))
-        for part, depths, choices, _, logits in self._batches(tokens, bounds):
+        for part, depths, choices, _, logits in self._working_copy._batches(tokens, bounds):
             gained = logits.take(_chosen(choices)) - self.classes.log_shares.take(choices)
             gained -= np.log(_exponentiate(logits))
             lifts[part] = np.add.reduceat(gained, bounds_of(depths)[:-1])
@@ -79,7 +83,7 @@ class MaxEnt:
 
     def update_from(self, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Run gradient ascent on a copy of the weights. Updates of several tasks add up, and go to `updated`."""
-        own = MaxEnt(self.classes, self.features, self.weights.copy(), self.visits.copy())
+        own = self._copy()
         for tokens, bounds in texts:
             own._ascend(tokens, bounds)
         update = np.empty((len(self.visits), MEMBERS + 1), np.float32)
@@ -92,42 +96,77 @@ class MaxEnt:
         visits = self.visits + update[:, -1]
         return MaxEnt(self.classes, self.features, self.weights + update[:, :-1] / _inertia(visits)[:, None], visits)
 
+    def _copy(self) -> "MaxEnt":
+        return MaxEnt(self.classes, self.features, _aligned(self.weights), self.visits.copy())
+
+    @cached_property
+    def _working_copy(self) -> "MaxEnt":
+        return self._copy()
+
     def _ascend(self, tokens: np.ndarray, bounds: np.ndarray) -> None:
-        # Seen as complex numbers, weights are added two at a time.
-        pairs = self.weights.view(np.complex64)
+        claims = np.empty(len(self.visits), np.uint16)
         for _, _, choices, rows, logits in self._batches(tokens, bounds):
-            logits *= (-1 / _exponentiate(logits))[:, None]
-            logits.ravel()[_chosen(choices)] += 1
+            gradients = _scaled(logits, -1 / _exponentiate(logits))
+            gradients.ravel()[_chosen(choices)] += 1
             np.add.at(self.visits, rows.ravel(), 1.0)
-            columns = np.tile(np.arange(pairs.shape[1]), len(choices))
             for row, rates in zip(rows, 1 / _inertia(self.visits.take(rows))):
-                steps = (logits * rates[:, None]).view(np.complex64)
-                np.add.at(pairs.ravel(), np.repeat(row * pairs.shape[1], pairs.shape[1]) + columns, steps.ravel())
+                _add_lines(self.weights, row, _scaled(gradients, rates), claims)
 
     def _batches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For interleaved parts of the tokens: the part, its depths, its choices, their table rows and their logits."""
-        hashes, parts = self._feature_hashes(tokens, bounds), len(tokens) // _BATCH_TOKENS + 1
-        starts, ends = self.classes.bounds[tokens], self.classes.bounds[tokens + 1]
-        for part in (slice(first, None, parts) for first in range(parts)):
-            depths = ends[part] - starts[part]
-            choices = self.classes.choices.take(ranges(starts[part], depths)).astype(np.int64)
-            classes = choices // MEMBERS
-            rows = (np.repeat(hashes[:, part], depths, axis=1) + classes) & (len(self.weights) - 1)
+        parts = len(tokens) // _BATCH_TOKENS + 1
+        paths = self.classes.bounds.take(tokens), np.diff(self.classes.bounds).take(tokens)
+        facts = np.zeros((len(self.features) + 2, _BATCH_TOKENS * parts), np.int32)
+        for fact, values in zip(facts, chain(paths, self._hashes(tokens, bounds))):
+            fact[: len(tokens)] = values
+        for first, own in enumerate(np.ascontiguousarray(facts.reshape(len(facts), -1, parts).transpose(2, 0, 1))):
+            depths = own[1, : len(range(first, len(tokens), parts))]
+            choices = self.classes.choices.take(ranges(own[0], own[1])).astype(np.int64)
+            classes = choices >> _MEMBER_BITS
+            rows = np.repeat(own[2:], own[1], axis=1) + classes
+            rows &= len(self.weights) - 1
             logits = self.classes.log_shares.take(classes, axis=0)
             for row in rows:
                 logits += self.weights.take(row, axis=0)
-            yield part, depths, choices, rows, logits
+            yield slice(first, None, parts), depths, choices, rows, logits
 
-    def _feature_hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        offsets = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-        hashes = np.empty((len(self.features), len(tokens)), np.uint64)
+    def _hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """For each feature, a hash of each token's history. Before a text's start lies a token of its own."""
+        offsets, numbers = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds)), tokens + 1
         for number, distances in enumerate(self.features):
             history = np.full(len(tokens), number + 1, np.uint64)
             for distance in distances:
                 history *= GOLDEN
-                history += ((np.roll(tokens, distance) + 1) * (offsets >= distance)).view(np.uint64)
-            hashes[number] = mix(history)
-        return hashes.view(np.int64)
+                history += (np.roll(numbers, distance) * (offsets >= distance)).view(np.uint64)
+            yield mix(history)
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy in which each row is one line of the processor's cache, not parts of two."""
+    space = np.empty(table.size + MEMBERS, table.dtype)
+    copy = space[-space.ctypes.data % _LINE.itemsize // table.itemsize :][: table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
+def _scaled(lines: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    scaled = np.repeat(factors, MEMBERS).reshape(lines.shape)
+    scaled *= lines
+    return scaled
+
+
+def _add_lines(table: np.ndarray, rows: np.ndarray, lines: np.ndarray, claims: np.ndarray) -> None:
+    """`np.add.at(table, rows, lines)`, but quicker: the line that claims a row is written whole, and only further lines
+    for that row are added in pieces.
+    """
+    places = np.arange(len(rows), dtype=claims.dtype)
+    claims.put(rows, places)
+    further = np.flatnonzero(claims.take(rows) != places)
+    pieces = lines.take(further, axis=0).view(np.complex64)
+    lines += table.take(rows, axis=0)
+    table.view(_LINE).put(rows, lines.view(_LINE))
+    cells = np.arange(pieces.shape[1])[:, None] + rows[further] * pieces.shape[1]
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), pieces.T.ravel())
 
 
 def _inertia(visits: np.ndarray) -> np.ndarray:
