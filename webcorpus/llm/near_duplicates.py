@@ -4,8 +4,8 @@
 2. Each bucket compares one member, its pivot, with the others. That settles a group of near copies in linear work.
 3. A bucket stays open while its members lie in several classes, and further members take their turn as pivots. Only
    members of different classes are compared, and a pivot then leaves the bucket, so no link between classes is lost.
-4. Documents that merely share a passage would keep a crowded bucket open. There, the shingles that a member shares
-   with other classes are counted first, and a member leaves if those cannot reach the threshold with anyone.
+4. Documents that merely share a passage would keep a crowded bucket open. Its members are dealt out anew by their
+   rarest shingles, which is exact and parts those that cannot reach the threshold.
 
 Buckets are only aggregated and joined, never gathered in a task, and nothing is capped.
 """
@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webcorpus.llm.arrays import as_lists, as_structs, mix
@@ -99,17 +99,17 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     roots = materialize(copies.select(F.col("doc_id").alias("node"), "root"))
 
     members = materialize(_first_turn(named, similarity))
-    compared_ids = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    compared = materialize(texts.join(compared_ids, "doc_id", "left_semi").distinct())
+    compared = materialize(_texts_of(materialize(members.select("doc_id").distinct()), texts).distinct())
     for turn in count():
-        roots = connected_components(roots.union(materialize(_verified_links(members, compared, similarity))))
+        links = materialize(_verified_links(members, _texts_of(members, compared) if turn else compared, similarity))
+        roots = connected_components(roots.union(links))
         waiting = _with_classes(members.where("NOT pivot").select("bucket", "doc_id", "size", "reach"), roots)
         members = materialize(_next_turn(waiting, _PIVOT_GROWTH**turn - 1, similarity))
         largest = members.agg(F.max("members")).first()[0]
         if largest is None:
             return sketches, roots
         if turn == 0 and largest > similarity.crowd:
-            members = materialize(_next_turn(_with_true_reach(members, compared, similarity), 0, similarity))
+            members = materialize(_next_turn(_crowds_by_rare_shingles(members, compared, similarity), 0, similarity))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -122,6 +122,10 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return as_structs(size=bags.sizes, buckets=as_lists(buckets.view(np.int64), bounds))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+
+
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
     known = broadcast_if_small(roots.withColumnRenamed("node", "doc_id"))
     return rows.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
@@ -168,31 +172,32 @@ def _next_turn(members: DataFrame, pivots: int, similarity: Similarity) -> DataF
     )
 
 
-def _with_true_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Narrow the reach of members of crowded buckets to what their shingles in common with other classes allow.
+def _crowds_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the members of crowded buckets into one bucket for each of their rarest shingles (Xiao et al., 2008).
 
-    Bags of sizes a and b are similar if they share t / (1 + t) * (a + b) shingles, which bounds b.
+    Bags of sizes a and b are similar if they share t / (1 + t) * (a + b) shingles. If a shingle is the rarest that two
+    bags share, they share at most those from it on, which bounds the reach of both in its bucket. Similar bags thus
+    always meet, while a passage that many documents quote comes too late in each to bring them together.
     """
-    crowded = F.col("members") > similarity.crowd
-    bag = sliced_udf(partial(_bag, similarity), "array<struct<shingle: bigint, weight: bigint>>")
-    crowd = members.where(crowded).select("doc_id", "class_id").distinct().join(texts, "doc_id")
-    shingles = crowd.select("doc_id", "class_id", F.inline(bag("text")))
-    spread = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("spread")).where("spread")
-    common = lookup_join(shingles, spread, ["shingle"], "inner").groupBy("doc_id").agg(F.sum("weight").alias("common"))
-    bound = F.coalesce("common", F.lit(0)) * (1 + 1 / similarity.threshold) - F.col("size") + _ROUNDING
-    return (
-        members.join(broadcast_if_small(materialize(common)), "doc_id", "left")
-        .withColumn("reach", F.least("reach", F.when(crowded, bound)))
-        .where(F.col("reach") >= F.col("size") * similarity.threshold)
-        .select("bucket", "doc_id", "size", "reach", "class_id")
-    )
+    crowded, columns = F.col("members") > similarity.crowd, ["bucket", "doc_id", "size", "reach", "class_id"]
+    bag = sliced_udf(partial(_bag, similarity), "size bigint, shingles array<struct<bucket: bigint, weight: bigint>>")
+    crowd = with_fields(members.where(crowded).select("doc_id", "class_id").distinct().join(texts, "doc_id"), bag("text"))
+    shingles = crowd.select("doc_id", "class_id", "size", F.inline("shingles"))
+    spread = (F.min("class_id") < F.max("class_id")).alias("spread")
+    shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), spread).where("spread")
+    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "bucket")
+    reach = F.sum("weight").over(commonest_first) * (1 + 1 / similarity.threshold) - F.col("size") + _ROUNDING
+    moved = lookup_join(shingles, shared, ["bucket"], "inner").withColumn("reach", reach)
+    within_reach = moved.where(F.col("reach") >= F.col("size") * similarity.threshold)
+    return members.where(~crowded).select(*columns).union(within_reach.select(*columns))
 
 
 def _bag(similarity: Similarity, texts: pa.Array) -> pa.Array:
     bags = Bags.of(texts, similarity.shingle_words)
     order = np.argsort(bags.owners)
-    elements = as_structs(shingle=bags.shingles[order].view(np.int64), weight=bags.weights[order])
-    return as_lists(elements, np.searchsorted(bags.owners[order], np.arange(len(texts) + 1)))
+    elements = as_structs(bucket=bags.shingles[order].view(np.int64), weight=bags.weights[order])
+    bounds = np.searchsorted(bags.owners[order], np.arange(len(texts) + 1))
+    return as_structs(size=bags.sizes, shingles=as_lists(elements, bounds))
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
