@@ -127,9 +127,10 @@ def ids_crc32(ids: Column | str) -> Column:
 
 def _encode_shard(encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = 0
-    for doc_ids, texts, shard in record_slices(batches, 4 * MEGABYTE):
+    for doc_ids, texts, shard in record_slices(batches, 2 * MEGABYTE):
         ids, bounds = encoder.encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         placed = {"doc_id": doc_ids, "shard": shard, "offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}
         yield pa.record_batch({**placed, "ids": as_lists(ids, bounds)})
         written += len(ids)
+    encoder.forget()

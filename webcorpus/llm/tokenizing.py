@@ -42,7 +42,7 @@ class TextEncoder:
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
         self.may_cut = plain and not settings["normalizer"]
         self.added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self._forget()
+        self.forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, and their bounds. Null is empty."""
@@ -53,6 +53,11 @@ class TextEncoder:
         ids, id_bounds = flat_lists(self._ids.take(rows[numbers]))
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
+    def forget(self) -> None:
+        """Drop the remembered fragments, and give their memory back, which an idle worker would otherwise hold."""
+        self._fragments, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        pa.default_memory_pool().release_unused()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark has given the task one core.
@@ -78,7 +83,7 @@ class TextEncoder:
     def _remember(self, fragments: pa.Array) -> np.ndarray:
         """Encode the distinct fragments that are new, and return where each stands among those remembered."""
         if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
+            self.forget()
         asked, rows = positions_in(self._fragments, fragments), np.full(len(fragments), -1)
         rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = fragments.filter(rows < 0)
@@ -91,6 +96,3 @@ class TextEncoder:
         strings = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.fromiter(map(len, ids), int)))
-
-    def _forget(self) -> None:
-        self._fragments, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
