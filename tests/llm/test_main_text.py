@@ -56,6 +56,13 @@ def test_blocks(html, blocks):
     assert [block.text for block in Page.of(html).blocks] == blocks
 
 
+def test_marks_are_handed_down_but_not_by_wrappers_of_the_whole_page():
+    article = "<article><header><h1>Headline</h1><p>byline</header><p>A paragraph that outweighs the rest.</article>"
+    html = f"<form><div class=content-sidebar>loose{article}<div id=comments><article>reply</article></form>"
+    regions = [block.element.region for block in Page.of(html).blocks]
+    assert regions == ["unmarked", "main", "surrounding", "main", "surrounding"]
+
+
 @pytest.mark.parametrize("repeated", ["<div>x", "<a ", "<!--", "<b>x</i>", "<script>", "<p a='", "<b><p>x"])
 def test_hostile_pages_take_linear_time(repeated):
     started = time.process_time()

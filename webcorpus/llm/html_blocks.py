@@ -40,7 +40,8 @@ _SURROUNDING_WORDS = frozenset(
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+>?(?P<inside>.*?)(?:</(?P=raw)\b[^>]*+>?|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+>?
+        (?P<inside>.*?)(?:</(?P=raw)\b[^>]*+>?|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
       | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -54,16 +55,25 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with what it inherits. `region` is "main", "surrounding" or "unmarked", as the markup suggests."""
+    """An element, with what it inherits from its `parent`. Its `container` is the nearest block around it.
+
+    `mark` is what its own tag and names suggest, "main", "surrounding" or nothing, and `region` what follows from the
+    marks around it. `prose` counts the unlinked characters of the blocks that it directly contains, `all_prose` those
+    at any depth.
+    """
 
     tag: str = ""
     parent: "Element | None" = None
+    container: "Element | None" = None
     tags: frozenset[str] = frozenset()
     names: tuple[str, ...] = ()
-    region: str = "unmarked"
+    mark: str = ""
     in_link: bool = False
     unseen: bool = False
+    has_headline: bool = False
+    region: str = "unmarked"
     prose: int = 0
+    all_prose: int = 0
 
 
 @dataclass
@@ -74,6 +84,11 @@ class Block:
     element: Element
     linked: float
 
+    @property
+    def container(self) -> Element:
+        """The element that holds this block and its siblings."""
+        return self.element.container or self.element
+
 
 @dataclass
 class Page:
@@ -97,11 +112,12 @@ class Page:
                 reader.page.title = reader.page.title or " ".join(_decoded(markup["inside"]).split())
         reader.add_text(html[position:])
         reader.end_block()
+        _assign_regions(reader.elements)
         return reader.page
 
     def joints(self) -> list[int]:
         """For each block: 0 if it is the first, 1 if it lies in the same container as the one before, else 2."""
-        containers = [block.element.parent for block in self.blocks]
+        containers = [block.container for block in self.blocks]
         return [0, *(1 if one is other else 2 for one, other in zip(containers, containers[1:]))][: len(containers)]
 
     def features(self, size: int) -> list[list[int]]:
@@ -109,8 +125,7 @@ class Page:
         prose = max(sum(len(block.text) * (1 - block.linked) for block in self.blocks), 1)
         described, after_headline = [], False
         for block in self.blocks:
-            element, length = block.element, min(len(block.text).bit_length(), 10)
-            container = element.parent or element
+            element, container, length = block.element, block.container, min(len(block.text).bit_length(), 10)
             after_headline |= element.tag == "h1"
             layout = [
                 f"tag {element.tag}",
@@ -139,7 +154,7 @@ class _Reader:
     def __init__(self, page: Page):
         self.page = page
         self.open, self.open_counts = [Element()], Counter()
-        self.open_blocks = self.open.copy()
+        self.open_blocks, self.elements = self.open.copy(), self.open.copy()
         self.parts, self.linked = [], 0
 
     def add_text(self, raw: str) -> None:
@@ -151,7 +166,8 @@ class _Reader:
         if text := " ".join("".join(self.parts).split()):
             element, linked = self.open_blocks[-1], min(self.linked, len(text))
             self.page.blocks.append(Block(text, element, linked / len(text)))
-            (element.parent or element).prose += len(text) - linked
+            self.page.blocks[-1].container.prose += len(text) - linked
+            element.all_prose += len(text) - linked
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -164,6 +180,7 @@ class _Reader:
         if tag in _VOID_TAGS or tag in _UNSEEN_TAGS and attributes.endswith("/"):
             return
         self.open.append(_child(self.open[-1], self.open_blocks[-1], tag, attributes))
+        self.elements.append(self.open[-1])
         self.open_counts[tag] += 1
         if tag in _BLOCK_TAGS:
             self.open_blocks.append(self.open[-1])
@@ -187,20 +204,40 @@ def _child(parent: Element, container: Element, tag: str, attributes: str) -> El
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     names = [word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", naming)) if tag not in ("html", "body")]
-    region = parent.region
-    if tag == "main" or tag == "h1" and container.parent and container.parent.region == "main":
-        region = "main"
-    elif tag in _SURROUNDING_TAGS or not _SURROUNDING_WORDS.isdisjoint(names):
-        region = "surrounding"
-    elif region == "unmarked" and (tag in _MAIN_TAGS or not _MAIN_WORDS.isdisjoint(names)):
-        region = "main"
+    if tag != "main" and (tag in _SURROUNDING_TAGS or not _SURROUNDING_WORDS.isdisjoint(names)):
+        mark = "surrounding"
+    else:
+        mark = "main" if tag in _MAIN_TAGS or not _MAIN_WORDS.isdisjoint(names) else ""
     hidden = tag in _UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return Element(
         tag,
+        parent,
         container,
-        parent.tags | {tag} if tag in _BLOCK_TAGS else parent.tags,
-        tuple(dict.fromkeys(names)) or parent.names,
-        region,
-        parent.in_link or tag == "a" and "href" in values,
-        parent.unseen or hidden,
+        tags=parent.tags | {tag} if tag in _BLOCK_TAGS else parent.tags,
+        names=tuple(dict.fromkeys(names)) or parent.names,
+        mark=mark,
+        in_link=parent.in_link or tag == "a" and "href" in values,
+        unseen=parent.unseen or hidden,
+        has_headline=tag == "h1",
     )
+
+
+def _assign_regions(elements: list[Element]) -> None:
+    """Hand the marks down. What surrounds the article stays so whatever is marked within it, as in a comment's
+    `<article>`, except for the headline in an article's own header. An element that holds the headline and most of the
+    prose, such as a page-wide form or a `content-sidebar` wrapper, surrounds nothing.
+    """
+    root, *others = elements
+    for element in reversed(others):
+        element.parent.all_prose += element.all_prose
+        element.parent.has_headline |= element.has_headline
+    for element in others:
+        around, beyond = element.parent.region, element.container.container or root
+        is_header = element.tag == "header" or "header" in element.names
+        wraps_page = element.has_headline and not is_header and 2 * element.all_prose > root.all_prose
+        if element.tag == "main" or element.tag == "h1" and beyond.region == "main":
+            element.region = "main"
+        elif around == "surrounding" or element.mark == "surrounding" and wraps_page:
+            element.region = around
+        else:
+            element.region = element.mark or around

@@ -93,7 +93,7 @@ def _examples(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:
 def _labels(page: Page, main_text: str) -> list[int]:
     """1 for the blocks of the main text. If a page repeats one elsewhere, the copy amid the most prose is meant."""
     places, labels = {}, [0] * len(page.blocks)
-    containers = [block.element.parent or block.element for block in page.blocks]
+    containers = [block.container for block in page.blocks]
     for place in sorted(range(len(labels)), key=lambda at: (containers[at].region == "main", containers[at].prose)):
         places.setdefault(page.blocks[place].text, []).append(place)
     for wanted in main_text.split(BLOCK_SEPARATOR):
