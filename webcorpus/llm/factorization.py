@@ -57,7 +57,7 @@ def probabilities(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
 
 def descend(weights: np.ndarray, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
     """The weights after AdaGrad has gone through the rows once, or several times if they are few."""
-    weights, squares = weights.copy(), np.full_like(weights, _FIRST_SQUARES)
+    weights, squares = weights.astype(np.float32), np.full(weights.shape, _FIRST_SQUARES, np.float32)
     linear = np.arange(len(weights))[:, None] == 0
     rates = np.where(linear, _LINEAR_RATE, _FACTOR_RATE).astype(np.float32)
     decays = np.where(linear, _LINEAR_DECAY, _FACTOR_DECAY).astype(np.float32)

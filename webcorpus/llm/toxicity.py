@@ -27,8 +27,9 @@ TOXIC_FROM = 0.7
 
 _TERM_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
-# The G statistic that about one term in 100,000 reaches by chance.
-_CLEAR_EVIDENCE = 20.0
+# The G statistic that about one term in 2,000 reaches by chance, and the linear weight that such a term starts with.
+_CLEAR_EVIDENCE = 12.0
+_FIRST_WEIGHT = 2.0
 _COPY_SHINGLE_WORDS = 5
 
 
@@ -36,7 +37,7 @@ _COPY_SHINGLE_WORDS = 5
 class Training:
     """How a model is trained.
 
-    It learns from at most `max_labels` labelled documents, drawn by a hash of their id, and keeps the `telling_terms`
+    Of more than `max_labels` labels, about that many are drawn by a hash of their id. It keeps the `telling_terms`
     that differ most between the labels and the `frequent_terms`, which may matter in pairs only. Tasks of about
     `examples_per_task` train side by side and are averaged after each of `passes`.
     """
@@ -94,7 +95,7 @@ class ToxicityModel:
         terms, leanings = _choose_terms(examples, training)
         encode = sliced_udf(partial(_encode, terms), "features array<int>, values array<float>")
         encoded = materialize(with_fields(examples, encode("text")).drop("text"))
-        weights = first_weights(leanings, np.log((toxic + 1) / (count - toxic + 1)), training.factors)
+        weights = first_weights(_FIRST_WEIGHT * leanings, np.log((toxic + 1) / (count - toxic + 1)), training.factors)
         tasks = count // training.examples_per_task + 1
         return cls(terms, fit_by_averaging(encoded.coalesce(tasks), weights, _improve, training.passes))
 
@@ -127,7 +128,8 @@ def _hashed_terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Stored rows of `text` and `toxic`."""
     given = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    drawn = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(given.count(), 1))) < limit
+    drawn = given.where(is_drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(broadcast_if_small(materialize(drawn)), "doc_id")
     keyed = texts.withColumn("family", sliced_udf(_family, "bigint")("text"))
     return materialize(keyed.groupBy("family", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
