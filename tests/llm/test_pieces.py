@@ -42,6 +42,7 @@ def test_segmentations_are_drawn_in_proportion_to_their_weights():
 
 def test_odd_rows_decode_exactly_here_and_in_the_library(spark, model):
     rows = [*odd_rows(), (1, " " * 3000 + "▁▁ <s> <0x41> ﬁ Ａ"), (2, "".join(map(chr, range(0xD800))))]
+    rows += [(3, "ab" * 500_000), (4, "x" + "ст" * 9000)]
     encoded = with_pieces(with_clashes(documents(spark, rows), "piece_ids", "lossless"), model)
     found = encoded.withColumn("back", decoded("piece_ids", model)).collect()
     library = SentencePieceProcessor(model_file=str(MODEL_FILE))

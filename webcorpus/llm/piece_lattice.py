@@ -1,7 +1,8 @@
 """Sampling segmentations from the lattice of a piece vocabulary (Kudo, 2018).
 
 A text falls apart wherever no piece spans two neighbouring bytes. The forward pass runs once for each distinct
-fragment of a batch, and the backward pass draws a path for each occurrence.
+fragment of a batch, and the backward pass draws a path for each occurrence. Both take one step for all fragments at
+once, so an unbroken run of over 4 KB, which is no word, is given a piece boundary every 4 KB.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from webcorpus.llm.arrays import as_binaries, bytes_of, mix, numbered, owners_of, uniform
+from webcorpus.llm.arrays import as_binaries, bytes_of, mix, numbered, owners_of, ranges, uniform
 
 # No UTF-8 text holds this byte, so it can stand between fragments.
 _FENCE = 0xFF
+_LONGEST_FRAGMENT = 4096
 _IMPOSSIBLE = -1e30
 
 
@@ -52,10 +54,7 @@ class Lattice:
 
         A draw depends only on the text's seed and on the place in that text.
         """
-        cut = np.zeros(len(content) + 1, bool)
-        cut[1:-1] = ~self.joined_pairs[content[:-1].astype(np.uint16) << 8 | content[1:]]
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(content, bounds)
         numbers, fragments = numbered(as_binaries(content, cuts))
         pieces, thresholds, last_nodes = self._filter_forward(fragments)
 
@@ -77,6 +76,21 @@ class Lattice:
         ends = np.flatnonzero(chosen >= 0)
         return chosen[ends], np.searchsorted(ends, bounds)
 
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(content) + 1, bool)
+        cut[1:-1] = ~self.joined_pairs[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        long = np.flatnonzero(np.diff(cuts) > _LONGEST_FRAGMENT)
+        if not len(long):
+            return cuts
+        extra = (cuts[long + 1] - cuts[long] - 1) // _LONGEST_FRAGMENT
+        places = np.repeat(cuts[long], extra) + _LONGEST_FRAGMENT * ranges(np.ones_like(extra), extra)
+        for _ in range(3):
+            places -= content[places] & 0xC0 == 0x80
+        cut[places] = True
+        return np.flatnonzero(cut)
+
     def _filter_forward(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Nodes are the fragments' bytes. For each length and node: the piece that ends there, and the probability that
         a path to the node ends with a piece of at most that length. Also each fragment's last node.
