@@ -25,7 +25,7 @@ PARTS += ["<|endoftext|>"]
 def encoded(rows):
     """In file order: doc_id, start, number of ids, and the ids."""
     tokenizer = Tokenizer.from_file(str(BYTE_LEVEL))
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
     lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in ordered]
     starts = accumulate(map(len, lists), initial=0)
     return [(row[0], start, len(ids), ids) for row, start, ids in zip(ordered, starts, lists)]

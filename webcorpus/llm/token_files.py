@@ -69,10 +69,13 @@ class TokenFiles:
         """Encode each whole `text`, append `end_id`, and write at most `shards` files of consecutive doc_ids.
 
         The path must hold no corpus yet. A null or empty text is just the end id. Every row is written: null ids come
-        first, and rows of one doc_id are ordered by text. No rows give an empty corpus. Other columns are ignored.
+        first, and rows of one doc_id go by their text's CRC. No rows give an empty corpus. Other columns are ignored.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        # The input split tells even equal rows apart, so that no doc_id can swamp a shard.
+        keyed = texts.withColumns({"checksum": F.crc32("text"), "split": F.spark_partition_id()})
+        ranged = keyed.repartitionByRange(shards, "doc_id", "checksum", "split")
+        ordered = ranged.sortWithinPartitions("doc_id", "checksum").select(*texts.columns)
         encode = partial(_encode_shard, TextEncoder(tokenizer_file), end_id)
         encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _TOKENS)
         encoded.write.options(**layout.options()).parquet(f"{path}/tokens")
@@ -84,7 +87,7 @@ class TokenFiles:
         return files
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start` (the ids before it), `n_tokens` and `ids`. Filters and choices of columns reach the files."""
+        """`doc_id`, `start` (the ids before it), `n_tokens` and `ids`. Filters and projections reach the files."""
         return self._placed(self._rows())
 
     def tokens(self, start: int, end: int) -> DataFrame:
