@@ -4,12 +4,14 @@ Every window here spans the lines of one document, which came from one input row
 once, before they are cut into lines.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import null_if_empty, or_false, text_lines, trim_blanks
+from webcorpus.functions.basics import null_if_empty, or_empty, or_false, running_totals, text_lines, trim_blanks
 from webcorpus.functions.markdown import escape_angles, strip_marks, styled_runs, table_cells
-from webcorpus.operators.frames import explode_numbered
+from webcorpus.operators.frames import explode_numbered, with_computed
 
 FENCE = "```"
 MAX_HEADING_LEVEL = 4
@@ -41,47 +43,55 @@ def _is(kind: str) -> Column:
     return F.col("line_kind") == kind
 
 
-def _classify(documents: DataFrame) -> DataFrame:
-    """Like `typed_lines`, with one row of nulls for a document that has no text."""
-    text, stripped = F.col("line_text"), F.col("stripped")
-    is_fence, piped = stripped.startswith(FENCE), stripped.startswith("|")
-    above2, above, below, below2 = (or_false(F.lead(piped, offset).over(_in_order())) for offset in (-2, -1, 1, 2))
-    kind = (
-        F.when(is_fence, "fence")
-        .when(F.col("fences_seen") % 2 == 1, "code")
+def _kind(text: Column, stripped: Column, fences_seen: Column, stripped_at: Callable[[int], Column]) -> Column:
+    """The kind of a line. `stripped_at` gives the line at some offset from it, without surrounding blanks."""
+    above2, above, below, below2 = (or_false(stripped_at(offset).startswith("|")) for offset in (-2, -1, 1, 2))
+    return (
+        F.when(stripped.startswith(FENCE), "fence")
+        .when(fences_seen % 2 == 1, "code")
         .when(text.rlike(rf"\A#{{1,{MAX_HEADING_LEVEL}}} "), "heading")
-        .when(piped & ((above2 & above) | (above & below) | (below & below2)), "table")
+        .when(stripped.startswith("|") & ((above2 & above) | (above & below) | (below & below2)), "table")
         .when(stripped.startswith("- ") | stripped.startswith("* ") | text.rlike(_NUMBER_MARKER), "list")
         .when(stripped == "---", "rule")
         .when(stripped == "", "blank")
-        .when(text.isNotNull(), "paragraph")
+        .otherwise("paragraph")
     )
+
+
+def typed_lines(documents: DataFrame) -> DataFrame:
+    """Every line with its kind, the line of its section's heading, and the number of fences up to it."""
+    text, stripped = F.col("line_text"), F.col("stripped")
+    kind = _kind(text, stripped, F.col("fences_seen"), lambda offset: F.lead(stripped, offset).over(_in_order()))
     return (
-        documents.repartition("runbook_id")
-        .select("runbook_id", F.posexplode_outer(text_lines("markdown")).alias("line_no", "line_text"))
+        documents.where(F.col("markdown").isNotNull())
+        .repartition("runbook_id")
+        .select("runbook_id", F.posexplode(text_lines("markdown")).alias("line_no", "line_text"))
         .withColumns({"line_no": F.col("line_no") + 1, "stripped": trim_blanks(text)})
-        .withColumn("fences_seen", F.count_if(is_fence).over(_so_far()))
+        .withColumn("fences_seen", F.count_if(stripped.startswith(FENCE)).over(_so_far()))
         .withColumn("line_kind", kind)
         .withColumn("section_line", F.max(F.when(_is("heading"), F.col("line_no"))).over(_so_far()))
         .select("runbook_id", "line_no", "line_kind", "line_text", "section_line", "fences_seen")
     )
 
 
-def typed_lines(documents: DataFrame) -> DataFrame:
-    """Every line with its kind, the line of its section's heading, and the number of fences up to it."""
-    return _classify(documents.where(F.col("markdown").isNotNull()))
+def block_counts(documents: DataFrame) -> DataFrame:
+    """Per document: its lines by kind, and whether a code fence is left open. It is counted within the row."""
 
+    def kind_at(text: Column, at: Column) -> Column:
+        return _kind(text, F.get("stripped", at), F.get("fences", at), lambda offset: F.get("stripped", at + offset))
 
-def block_counts(documents: DataFrame) -> DataFrame:
-    """Per document: its lines by kind, and whether a code fence is left open."""
-    return (
-        _classify(documents)
-        .groupBy("runbook_id")
-        .agg(
-            F.count("line_no").cast("int").alias("n_lines"),
-            *(F.count_if(_is(kind)).cast("int").alias(name) for kind, name in KIND_COUNTS.items()),
-            (F.count_if(_is("fence")) % 2 == 1).alias("unclosed_fence"),
-        )
+    def lines_of(kind: str) -> Column:
+        return F.size("kinds") - F.size(F.array_remove("kinds", kind))
+
+    rows = with_computed(documents, lines=or_empty(text_lines("markdown")))
+    rows = with_computed(rows, stripped=F.transform("lines", trim_blanks))
+    is_fence = F.transform("stripped", lambda line: line.startswith(FENCE).cast("int"))
+    rows = with_computed(rows, fences=running_totals(is_fence))
+    return with_computed(rows, kinds=F.transform("lines", kind_at)).select(
+        "runbook_id",
+        F.size("kinds").alias("n_lines"),
+        *(lines_of(kind).alias(name) for kind, name in KIND_COUNTS.items()),
+        (lines_of("fence") % 2 == 1).alias("unclosed_fence"),
     )
 
 
