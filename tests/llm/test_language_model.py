@@ -55,7 +55,7 @@ def test_bigrams_and_skips_are_learnt_across_tasks(spark):
         return " ".join(f"a{n} b{(n + follows) % 40} c{random.randrange(9)} d{(n + skips) % 40}" for n in numbers)
 
     docs = documents(spark, [(doc_id, text(0, 0)) for doc_id in range(900)]).repartition(4)
-    model = LanguageModel.train(docs, Training(table_bits=14, rounds=2, tokens_per_task=12_000))
+    model = LanguageModel.train(docs, Training(table_bits=14, phases=2, tokens_per_task=12_000))
     held_out = documents(spark, [(1, text(0, 0)), (2, text(0, 7)), (3, text(7, 0))])
     fluent, *broken = model.score(held_out).orderBy("doc_id").collect()
     assert fluent["score"] > 0.6 * fluent["base_score"]
@@ -63,7 +63,7 @@ def test_bigrams_and_skips_are_learnt_across_tasks(spark):
 
 
 def test_no_documents(spark):
-    model = LanguageModel.train(documents(spark, []), Training(table_bits=4, rounds=1))
+    model = LanguageModel.train(documents(spark, []), Training(table_bits=4, phases=1))
     scores = model.score(documents(spark, [(1, "two words")]))
     assert_same_rows(scores.select("n_tokens", "n_known", "base_score"), [(3, 0, 0)])
     assert model.score(documents(spark, [])).collect() == []

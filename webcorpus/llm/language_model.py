@@ -23,7 +23,7 @@ from webcorpus.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
-_SLICE_BYTES = 4 * MEGABYTE
+_SLICE_BYTES = 2 * MEGABYTE
 # No word is empty, so the empty string can stand for the end token.
 _END = b""
 
@@ -34,14 +34,14 @@ class Training:
 
     `features` are tuples of distances back from a token: here the bigram, the trigram and two skip bigrams. They are
     hashed into 2 ** `table_bits` rows. `frequent_words` are told apart in histories and predictions. Every document is
-    learnt from once, in one of `rounds`, by a task that takes about `tokens_per_task`; the tasks' updates are combined
-    after each round.
+    learnt from once, in one of `phases`, by a task that takes about `tokens_per_task`; the tasks' updates are combined
+    after each phase.
     """
 
     features: Sequence[Sequence[int]] = ((1,), (1, 2), (2,), (3,))
     table_bits: int = 18
     frequent_words: int = 1 << 17
-    rounds: int = 3
+    phases: int = 3
     tokens_per_task: int = 3_500_000
 
 
@@ -90,9 +90,9 @@ class LanguageModel:
         masses = np.append(vocabulary.counts + SMOOTHING, rare_mass)
 
         maxent = MaxEnt.untrained(masses, training.features, training.table_bits)
-        tasks = tokens // (training.rounds * training.tokens_per_task) + 1
-        for number in range(training.rounds):
-            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number).select(text_or_empty())
+        tasks = tokens // (training.phases * training.tokens_per_task) + 1
+        for number in range(training.phases):
+            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.phases)) == number).select(text_or_empty())
             learn, shape = partial(_learn, vocabulary, maxent), (len(maxent.visits), MEMBERS + 1)
             maxent = maxent.updated(sum_over_tasks(share.coalesce(tasks), learn, shape, compact=True))
         return cls(counts, tokens, distinct, vocabulary, maxent)

@@ -54,12 +54,15 @@ class WordClasses:
             classes += len(mass)
         shares = np.vstack(shares)
         log_shares = np.log(shares, out=np.full(shares.shape, _NO_MEMBER), where=shares > 0)
-        return cls(choices, bounds, log_shares.astype(np.float32))
+        return cls(choices, bounds.astype(np.int32), log_shares.astype(np.float32))
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The model. A feature is a tuple of distances: (1, 2) makes trigrams, and (2,) skips the previous token."""
+    """The model. A feature is a tuple of distances: (1, 2) makes trigrams, and (2,) skips the previous token.
+
+    The weights go to the tasks in half precision, and are computed with in single precision.
+    """
 
     classes: WordClasses
     features: Sequence[Sequence[int]]
@@ -70,7 +73,7 @@ class MaxEnt:
     def untrained(cls, masses: np.ndarray, features: Sequence[Sequence[int]], table_bits: int) -> "MaxEnt":
         """The unigram model of tokens with these masses."""
         rows = 1 << table_bits
-        return cls(WordClasses.of(masses), features, np.zeros((rows, MEMBERS), np.float32), np.zeros(rows))
+        return cls(WordClasses.of(masses), features, np.zeros((rows, MEMBERS), np.half), np.zeros(rows, np.float32))
 
     def lifts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, log10 of how much likelier it is than under the unigram model."""
@@ -94,10 +97,12 @@ class MaxEnt:
     def updated(self, update: np.ndarray) -> "MaxEnt":
         """The model after a sum of updates: those of a rare row add up, and those of a frequent row average out."""
         visits = self.visits + update[:, -1]
-        return MaxEnt(self.classes, self.features, self.weights + update[:, :-1] / _inertia(visits)[:, None], visits)
+        weights = self.weights + update[:, :-1] / _inertia(visits)[:, None]
+        return MaxEnt(self.classes, self.features, weights.astype(np.half), visits)
 
     def _copy(self) -> "MaxEnt":
-        return MaxEnt(self.classes, self.features, _aligned(self.weights), self.visits.copy())
+        """A copy to compute with. Its types are numpy's own: on unpickled ones, `np.add.at` is many times slower."""
+        return MaxEnt(self.classes, self.features, _aligned(self.weights), self.visits.astype(np.float64))
 
     @cached_property
     def _working_copy(self) -> "MaxEnt":
@@ -143,8 +148,8 @@ class MaxEnt:
 
 def _aligned(table: np.ndarray) -> np.ndarray:
     """A copy in which each row is one line of the processor's cache, not parts of two."""
-    space = np.empty(table.size + MEMBERS, table.dtype)
-    copy = space[-space.ctypes.data % _LINE.itemsize // table.itemsize :][: table.size].reshape(table.shape)
+    space = np.empty(table.size + MEMBERS, np.float32)
+    copy = space[-space.ctypes.data % _LINE.itemsize // space.itemsize :][: table.size].reshape(table.shape)
     copy[:] = table
     return copy
 
