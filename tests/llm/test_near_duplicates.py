@@ -65,7 +65,8 @@ def test_components_of_chains_and_stars_are_found_across_tasks(spark):
     assert_same_rows(found, [(node, root) for node, root in least_linked(ids, links).items() if node != root])
 
 
-def test_classes_match_brute_force_with_crowded_buckets_and_odd_rows(spark, monkeypatch):
+@pytest.mark.parametrize("tally_cells", [1 << 21, 997])
+def test_classes_match_brute_force_with_crowded_buckets_and_odd_rows(spark, monkeypatch, tally_cells):
     random, base, passage = Random(5), words("base", 150), words("passage", 100)
 
     def edited(text, edits):
@@ -82,6 +83,7 @@ def test_classes_match_brute_force_with_crowded_buckets_and_odd_rows(spark, monk
     texts += [["same"] * count for count in (100, 110, 200)]
     random.shuffle(texts)
     rows = [*enumerate(map(" ".join, texts)), *odd_rows(), (2000, prose("x")), (2000, prose("y")), (2001, prose("y"))]
+    monkeypatch.setattr("webcorpus.llm.rare_shingles.TALLY_CELLS", tally_cells)
     monkeypatch.setattr("webcorpus.llm.near_duplicates.broadcast_if_small", lambda lookup: lookup)
     assert_same_rows(duplicate_classes(documents(as_if_large(spark), rows), Similarity(crowd=8)), classes(rows))
 

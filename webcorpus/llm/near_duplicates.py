@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcorpus.llm.arrays import as_lists, as_structs, mix
@@ -24,6 +24,7 @@ from webcorpus.llm.bag_minhash import Bags
 from webcorpus.llm.batches import sliced_udf
 from webcorpus.llm.components import connected_components
 from webcorpus.llm.frames import text_or_empty, with_fields
+from webcorpus.llm.rare_shingles import rare_shingle_buckets
 from webcorpus.operators.frames import broadcast_if_small, lookup_join
 from webcorpus.sources.scratch import materialize
 
@@ -173,31 +174,14 @@ def _next_turn(members: DataFrame, pivots: int, similarity: Similarity) -> DataF
 
 
 def _crowds_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Move the members of crowded buckets into one bucket for each of their rarest shingles (Xiao et al., 2008).
-
-    Bags of sizes a and b are similar if they share t / (1 + t) * (a + b) shingles. If a shingle is the rarest that two
-    bags share, they share at most those from it on, which bounds the reach of both in its bucket. Similar bags thus
-    always meet, while a passage that many documents quote comes too late in each to bring them together.
-    """
-    crowded, columns = F.col("members") > similarity.crowd, ["bucket", "doc_id", "size", "reach", "class_id"]
-    bag = sliced_udf(partial(_bag, similarity), "size bigint, shingles array<struct<bucket: bigint, weight: bigint>>")
-    crowd = with_fields(members.where(crowded).select("doc_id", "class_id").distinct().join(texts, "doc_id"), bag("text"))
-    shingles = crowd.select("doc_id", "class_id", "size", F.inline("shingles"))
-    spread = (F.min("class_id") < F.max("class_id")).alias("spread")
-    shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), spread).where("spread")
-    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "bucket")
-    reach = F.sum("weight").over(commonest_first) * (1 + 1 / similarity.threshold) - F.col("size") + _ROUNDING
-    moved = lookup_join(shingles, shared, ["bucket"], "inner").withColumn("reach", reach)
-    within_reach = moved.where(F.col("reach") >= F.col("size") * similarity.threshold)
-    return members.where(~crowded).select(*columns).union(within_reach.select(*columns))
-
-
-def _bag(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    bags = Bags.of(texts, similarity.shingle_words)
-    order = np.argsort(bags.owners)
-    elements = as_structs(bucket=bags.shingles[order].view(np.int64), weight=bags.weights[order])
-    bounds = np.searchsorted(bags.owners[order], np.arange(len(texts) + 1))
-    return as_structs(size=bags.sizes, shingles=as_lists(elements, bounds))
+    """Move the members of crowded buckets into `rare_shingle_buckets`, where what they have left bounds their reach."""
+    crowded, threshold = F.col("members") > similarity.crowd, similarity.threshold
+    crowd = materialize(members.where(crowded).select("doc_id", "class_id").distinct())
+    own_texts = materialize(texts.join(broadcast_if_small(crowd), "doc_id"))
+    moved = rare_shingle_buckets(own_texts, threshold, similarity.shingle_words, similarity.crowd)
+    reaching = moved.withColumn("reach", F.col("left") * (1 + 1 / threshold) - F.col("size") + _ROUNDING)
+    columns = ["bucket", "doc_id", "size", "reach", "class_id"]
+    return members.where(~crowded).select(columns).union(reaching.where(f"reach >= size * {threshold}").select(columns))
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
