@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, a bounded slice of rows at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import Tuple
 
 import numpy as np
@@ -94,21 +95,29 @@ def sum_over_tasks(
 def fit_by_averaging(
     examples: DataFrame,
     weights: np.ndarray,
-    improve: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
+    improve: Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray],
     passes: int,
+    repeats: int,
 ) -> np.ndarray:
-    """Iterative parameter mixing: in each pass every task improves the weights on its own examples, batch by batch,
-    and the results are averaged in proportion to those examples. Without examples the weights stay as they are.
+    """Iterative parameter mixing: in each pass every task improves the weights on its own examples, and the results are
+    averaged in proportion to those examples. Without examples the weights stay as they are.
+
+    A task goes through each batch `repeats` times, so that few examples still give enough steps.
     """
-    for _ in range(passes):
 
-        def contribute(batches: Iterator[pa.RecordBatch], own: np.ndarray = weights) -> np.ndarray:
-            count = 0
+    def contribute(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sizes = []
+
+        def repeated() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own, count = improve(own, batch), count + len(batch)
-            return np.append(own * count, count)
+                sizes.append(len(batch))
+                yield from [batch] * repeats
 
-        total = sum_over_tasks(examples, contribute, (weights.size + 1,))
+        improved = improve(start, repeated())
+        return np.append(improved * sum(sizes), sum(sizes))
+
+    for _ in range(passes):
+        total = sum_over_tasks(examples, partial(contribute, weights), (weights.size + 1,))
         if total[-1]:
             weights = total[:-1].reshape(weights.shape) / total[-1]
     return weights

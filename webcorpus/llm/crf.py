@@ -4,7 +4,7 @@ The weights are one vector: what each hashed feature adds to the score of label
 transition scores for each kind of joint between neighbours. A chain starts from label 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,6 @@ JOINTS = 3
 WEIGHTS = FEATURES + 4 * JOINTS
 
 _RATE = 0.1
-_LEAST_STEPS = 500
 
 
 class Chain(NamedTuple):
@@ -65,11 +64,10 @@ def marginals(weights: np.ndarray, chain: Chain) -> np.ndarray:
     return np.exp(forward[:-1, :, None] + steps + backward[1:, None, :] - backward[0, 0])
 
 
-def ascend(weights: np.ndarray, chains: Sequence[Chain], labellings: Sequence[Sequence[int]]) -> np.ndarray:
-    """The weights after AdaGrad on the log-likelihood has gone through the chains, several times if they are few."""
+def ascend(weights: np.ndarray, examples: Iterable[tuple[Chain, Sequence[int]]]) -> np.ndarray:
+    """The weights after one step of AdaGrad on the log-likelihood of each labelled chain."""
     weights, squares = weights.copy(), np.ones_like(weights)
-    for number in np.random.default_rng(0).permutation(max(len(chains), _LEAST_STEPS)) % len(chains):
-        chain, labels = chains[number], labellings[number]
+    for chain, labels in examples:
         surplus = -marginals(weights, chain)
         surplus[np.arange(len(labels)), [0, *labels[:-1]], labels] += 1
         touched = np.r_[chain.features, (FEATURES + 4 * chain.joints[:, None] + np.arange(4)).ravel()]

@@ -6,6 +6,7 @@ The weights are one matrix with a column for each feature: `w` in its first row
 column holds the bias.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,6 @@ import numpy as np
 from webcorpus.llm.arrays import bounds_of, ranges
 
 _BATCH_ROWS = 64
-_LEAST_STEPS = 300
 _LINEAR_RATE = 0.5
 _FACTOR_RATE = 0.2
 _LINEAR_DECAY = 1e-5
@@ -55,18 +55,18 @@ def probabilities(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
     return _forward(weights, rows)[0]
 
 
-def descend(weights: np.ndarray, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """The weights after AdaGrad has gone through the rows once, or several times if they are few."""
+def descend(weights: np.ndarray, examples: Iterable[tuple[SparseRows, np.ndarray]]) -> np.ndarray:
+    """The weights after AdaGrad has gone through each lot of rows and labels, in random order."""
     weights, squares = weights.astype(np.float32), np.full(weights.shape, _FIRST_SQUARES, np.float32)
     linear = np.arange(len(weights))[:, None] == 0
     rates = np.where(linear, _LINEAR_RATE, _FACTOR_RATE).astype(np.float32)
     decays = np.where(linear, _LINEAR_DECAY, _FACTOR_DECAY).astype(np.float32)
-    order = np.random.default_rng(0).permutation(len(labels))
-    batches = [(rows.take(part), labels[part]) for part in np.array_split(order, len(order) // _BATCH_ROWS + 1)]
-    for batch, truth in batches * (_LEAST_STEPS // len(batches) + 1):
-        step = gradient(weights, batch, truth) + decays * weights
-        squares += step * step
-        weights -= rates * step / np.sqrt(squares)
+    random = np.random.default_rng(0)
+    for rows, labels in examples:
+        for part in np.array_split(random.permutation(len(labels)), len(labels) // _BATCH_ROWS + 1):
+            step = gradient(weights, rows.take(part), labels[part]) + decays * weights
+            squares += step * step
+            weights -= rates * step / np.sqrt(squares)
     return weights
 
 

@@ -4,6 +4,7 @@ A block is judged by its ancestors' tags and names, by its text and links, and b
 short line within an article stays while a long one among the comments goes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
@@ -21,6 +22,8 @@ from webcorpus.sources.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
+# Each pass goes through at least about so many pages.
+_LEAST_PAGES = 500
 _NUMBERS = pa.list_(pa.int32())
 _EXAMPLE = pa.struct({"features": pa.list_(_NUMBERS), "joints": _NUMBERS, "labels": _NUMBERS})
 
@@ -48,8 +51,9 @@ class BlockModel:
         describe = sliced_udf(_examples, "features array<array<int>>, joints array<int>, labels array<int>")
         pages = labelled.select(text_or_empty("html").alias("html"), "main_text").dropna()
         examples = materialize(pages.select(F.inline(F.array(describe("html", "main_text")))).where("size(labels) > 0"))
-        tasks = examples.count() // training.pages_per_task + 1
-        return cls(fit_by_averaging(examples.repartition(tasks), np.zeros(WEIGHTS), _improve, training.passes))
+        count = examples.count()
+        shares, repeats = examples.repartition(count // training.pages_per_task + 1), _LEAST_PAGES // (count + 1) + 1
+        return cls(fit_by_averaging(shares, np.zeros(WEIGHTS), _improve, training.passes, repeats))
 
     def main_text(self, html: Column) -> Column:
         """The blocks of the best labelling, in page order and joined by `BLOCK_SEPARATOR`."""
@@ -102,9 +106,10 @@ def _labels(page: Page, main_text: str) -> list[int]:
     return labels
 
 
-def _improve(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    features, joints, labels = (column.to_pylist() for column in batch.columns)
-    return ascend(weights, list(map(Chain.of, features, joints)), labels)
+def _improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    random = np.random.default_rng(0)
+    pages = (page for batch in batches for page in batch.take(random.permutation(len(batch))).to_pylist())
+    return ascend(weights, ((Chain.of(page["features"], page["joints"]), page["labels"]) for page in pages))
 
 
 def _extract(weights: np.ndarray, htmls: pa.Array) -> pa.Array:

@@ -31,6 +31,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _CLEAR_EVIDENCE = 12.0
 _FIRST_WEIGHT = 2.0
 _COPY_SHINGLE_WORDS = 5
+# A task goes through at least about so many examples in each pass.
+_LEAST_EXAMPLES = 16_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,8 @@ class ToxicityModel:
         encoded = materialize(with_fields(examples, encode("text")).drop("text"))
         weights = first_weights(_FIRST_WEIGHT * leanings, np.log((toxic + 1) / (count - toxic + 1)), training.factors)
         tasks = count // training.examples_per_task + 1
-        return cls(terms, fit_by_averaging(encoded.coalesce(tasks), weights, _improve, training.passes))
+        repeats = _LEAST_EXAMPLES * tasks // max(count, 64) + 1
+        return cls(terms, fit_by_averaging(encoded.coalesce(tasks), weights, _improve, training.passes, repeats))
 
     def score(self, text: Column) -> Column:
         """How likely each whole text is toxic, from 0 to 1. A null or empty text gets the model's prior."""
@@ -182,10 +185,12 @@ def _encode(terms: _Terms, texts: pa.Array) -> pa.Array:
     return as_structs(features=features, values=as_lists(rows.values, rows.bounds))
 
 
-def _improve(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    (features, bounds), (values, _) = flat_lists(batch["features"]), flat_lists(batch["values"])
-    labels = batch["toxic"].to_numpy(zero_copy_only=False)
-    return descend(weights, SparseRows(features.astype(np.int64), values, bounds), labels)
+def _improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def decoded(batch: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
+        (features, bounds), (values, _) = flat_lists(batch["features"]), flat_lists(batch["values"])
+        return SparseRows(features.astype(np.int64), values, bounds), batch["toxic"].to_numpy(zero_copy_only=False)
+
+    return descend(weights, map(decoded, batches))
 
 
 def _score(terms: _Terms, weights: np.ndarray, texts: pa.Array) -> pa.Array:
