@@ -81,12 +81,8 @@ class LanguageModel:
         texts = docs.select(text_or_empty().alias("text"))
         partial_counts = texts.mapInArrow(_count_tokens, "word binary, count bigint")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-        frequent = counts.orderBy(F.length("word") > 0, F.desc("count"), "word").limit(training.frequent_words + 1)
-        table = frequent.toArrow().sort_by("word") if tokens else pa.table({"word": [_END], "count": [0]})
-        vocabulary = _Vocabulary(table["word"].combine_chunks().cast(pa.large_binary()), table["count"].to_numpy())
-        rare_mass = tokens - vocabulary.counts.sum() + SMOOTHING * (max(distinct - len(table), 0) + 1)
+        tokens, distinct, vocabulary = _summary(counts, training.frequent_words)
+        rare_mass = tokens - vocabulary.counts.sum() + SMOOTHING * (max(distinct - len(vocabulary.words), 0) + 1)
         masses = np.append(vocabulary.counts + SMOOTHING, rare_mass)
 
         maxent = MaxEnt.untrained(masses, training.features, training.table_bits)
@@ -133,6 +129,20 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": [_END], "count": [len(texts)]})
 
 
+def _summary(counts: DataFrame, frequent_words: int) -> tuple[int, int, _Vocabulary]:
+    """The number of tokens, of distinct ones, and the most frequent. A histogram tells which are worth sorting."""
+    bands = counts.groupBy(F.length(F.bin("count"))).agg(F.min("count"), F.sum("count"), F.count("*"))
+    tokens, distinct, least = 0, 0, 0
+    for _, lowest, occurrences, words in sorted(bands.collect(), reverse=True):
+        least = lowest if distinct <= frequent_words else least
+        tokens, distinct = tokens + occurrences, distinct + words
+    is_word = F.length("word") > 0
+    frequent = counts.where((F.col("count") >= least) | ~is_word).orderBy(is_word, F.desc("count"), "word")
+    table = frequent.limit(frequent_words + 1).toArrow() if tokens else pa.table({"word": [_END], "count": [0]})
+    words, numbers = table.sort_by("word").columns
+    return tokens, distinct, _Vocabulary(words.combine_chunks().cast(pa.large_binary()), numbers.to_numpy())
+
+
 def _learn(vocabulary: _Vocabulary, maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return maxent.update_from(vocabulary.encode(texts)[:2] for (texts,) in record_slices(batches, _SLICE_BYTES))
 

@@ -23,6 +23,8 @@ _BATCH_TOKENS = 2048
 # A row's learning rate is 1 / (_INERTIA + _INERTIA_PER_VISIT * visits), as for a running mean with a prior.
 _INERTIA = 16.0
 _INERTIA_PER_VISIT = 0.125
+# Odds stay finite and above zero, whatever a text does to the weights.
+_MAX_LOGIT = 30.0
 _NO_MEMBER = -1e4
 
 
@@ -118,22 +120,22 @@ class MaxEnt:
                 _add_lines(self.weights, row, _scaled(gradients, rates), claims)
 
     def _batches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For interleaved parts of the tokens: the part, its depths, its choices, their table rows and their logits."""
+        """For each part of the tokens: its slice, its tokens' depths, their choices, and the table rows and logits.
+
+        The parts are interleaved, so that one repetitive text does not fill a whole step of training.
+        """
         parts = len(tokens) // _BATCH_TOKENS + 1
         paths = self.classes.bounds.take(tokens), np.diff(self.classes.bounds).take(tokens)
-        facts = np.zeros((len(self.features) + 2, _BATCH_TOKENS * parts), np.int32)
-        for fact, values in zip(facts, chain(paths, self._hashes(tokens, bounds))):
-            fact[: len(tokens)] = values
-        for first, own in enumerate(np.ascontiguousarray(facts.reshape(len(facts), -1, parts).transpose(2, 0, 1))):
-            depths = own[1, : len(range(first, len(tokens), parts))]
-            choices = self.classes.choices.take(ranges(own[0], own[1])).astype(np.int64)
+        dealt = [_dealt(values, parts) for values in chain(paths, self._hashes(tokens, bounds))]
+        for first, (starts, depths, *hashes) in enumerate(zip(*dealt)):
+            choices = self.classes.choices.take(ranges(starts, depths)).astype(np.int64)
             classes = choices >> _MEMBER_BITS
-            rows = np.repeat(own[2:], own[1], axis=1) + classes
+            rows = np.repeat(hashes, depths, axis=1) + classes
             rows &= len(self.weights) - 1
             logits = self.classes.log_shares.take(classes, axis=0)
             for row in rows:
                 logits += self.weights.take(row, axis=0)
-            yield slice(first, None, parts), depths, choices, rows, logits
+            yield slice(first, None, parts), depths, choices, rows, logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
 
     def _hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """For each feature, a hash of each token's history. Before a text's start lies a token of its own."""
@@ -146,6 +148,14 @@ class MaxEnt:
             yield mix(history)
 
 
+def _dealt(values: np.ndarray, parts: int) -> list[np.ndarray]:
+    """`values[first::parts]` for each `first`, as contiguous 32-bit numbers."""
+    padded = np.zeros(_BATCH_TOKENS * parts, np.int32)
+    padded[: len(values)] = values
+    hands = np.ascontiguousarray(padded.reshape(-1, parts).T)
+    return [hand[: len(range(first, len(values), parts))] for first, hand in enumerate(hands)]
+
+
 def _aligned(table: np.ndarray) -> np.ndarray:
     """A copy in which each row is one line of the processor's cache, not parts of two."""
     space = np.empty(table.size + MEMBERS, np.float32)
