@@ -59,5 +59,10 @@ def test_junk_goes_while_one_weak_objection_does_not_reject(spark):
     assert judged.where("kept AND array_contains(objections, 'length')").count() == 10
 
 
+def test_a_corpus_without_junk_is_kept_whole(spark):
+    rows = [(doc_id, prose(doc_id, 25 if doc_id % 3 else 300)) for doc_id in range(300)]
+    assert judge_quality(documents(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []

@@ -1,8 +1,9 @@
 """Judging text quality by weak supervision: rules vote or abstain, and a label model weighs their votes.
 
 No labels are needed. Taking the votes as independent given the true quality (Dawid and Skene, 1979),
-expectation-maximisation learns from their agreement how each rule votes on good and on bad texts. A text is then kept
-by its posterior probability of being good, so one unreliable rule cannot reject it as it would if all had to pass.
+expectation-maximisation learns from their agreement how accurate each rule is on good and on bad texts. A text is then
+kept by its posterior probability of being good, so one unreliable rule cannot reject it as it would if all had to pass.
+Abstaining counts for nothing; else a corpus without junk would be split into long texts and short ones.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,13 @@ from webcorpus.llm.frames import text_or_empty, with_fields
 from webcorpus.llm.text_statistics import text_statistics
 from webcorpus.sources.scratch import materialize
 
-BAD, ABSTAIN, GOOD = range(3)
+BAD, GOOD, ABSTAIN = range(3)
 
 # The fit collects a count for each pattern of votes, of which there are at most 3 ** MAX_RULES.
 MAX_RULES = 12
 
 # Each rule is taken to have voted on a few more texts, and rightly on most: pseudo-counts for bad and for good texts.
-_BELIEF = np.array([[2.0, 1.0, 0.5], [0.5, 1.0, 2.0]])[:, None, :]
+_BELIEF = np.array([[2.0, 0.5], [0.5, 2.0]])[:, None, :]
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
@@ -36,7 +37,7 @@ class Rule:
     good: str
 
     def vote(self) -> Column:
-        """`BAD`, `ABSTAIN` or `GOOD`."""
+        """`BAD`, `GOOD` or `ABSTAIN`."""
         return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
@@ -61,7 +62,7 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and `likelihoods[quality, rule, vote]`, where quality 0 is bad and 1 is good."""
+    """The share of good texts, and `likelihoods[quality, rule, vote]` of the votes cast, both `BAD` or `GOOD`."""
 
     rules: Sequence[Rule]
     good_share: float
@@ -79,7 +80,8 @@ class LabelModel:
         # The search starts from the verdict that all rules must pass.
         good = 1.0 * (votes != BAD).all(axis=0)
         for _ in range(_MAX_ITERATIONS):
-            seen = _BELIEF + [[np.bincount(cast, counts * share, 3) for cast in votes] for share in (1 - good, good)]
+            tallies = [[np.bincount(cast, counts * share, 3) for cast in votes] for share in (1 - good, good)]
+            seen = _BELIEF + np.array(tallies)[:, :, :ABSTAIN]
             model = cls(rules, (counts @ good + 1) / (counts.sum() + 2), seen / seen.sum(axis=2, keepdims=True))
             log_odds = model._prior_log_odds() + np.take_along_axis(model._evidence(), votes, axis=1).sum(axis=0)
             before, good = good, np.exp(-np.logaddexp(0, -log_odds))
@@ -90,7 +92,7 @@ class LabelModel:
     def accuracies(self) -> dict[str, float]:
         """For each rule, the estimated share of its votes that are right."""
         joint = self.likelihoods * np.array([1 - self.good_share, self.good_share])[:, None, None]
-        right, wrong = joint[0, :, BAD] + joint[1, :, GOOD], joint[0, :, GOOD] + joint[1, :, BAD]
+        right, wrong = joint[BAD, :, BAD] + joint[GOOD, :, GOOD], joint[BAD, :, GOOD] + joint[GOOD, :, BAD]
         return {rule.name: float(share) for rule, share in zip(self.rules, right / (right + wrong))}
 
     def probability(self) -> Column:
@@ -102,18 +104,18 @@ class LabelModel:
         return float(np.log(self.good_share / (1 - self.good_share)))
 
     def _evidence(self) -> np.ndarray:
-        return np.log(self.likelihoods[1] / self.likelihoods[0])
+        return np.c_[np.log(self.likelihoods[GOOD] / self.likelihoods[BAD]), np.zeros(len(self.rules))]
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, keep_from: float = 0.5) -> DataFrame:
     """For each row its `doc_id`, its `text_statistics`, `base_failed`, `objections` (the rules that vote it bad),
     `quality` (the posterior probability) and `kept` (not failed, and of at least the quality `keep_from`).
 
-    The texts are read once. Null and empty texts have no words and fail. Repeated rows and null ids stay and count in
-    the fit, no rows give no rows, and other columns are ignored.
+    The texts are read once, and the model is fitted to all that have not failed. Null and empty texts have no words
+    and fail. Repeated rows and null ids stay and count in the fit, no rows give no rows, and other columns are ignored.
     """
     measured = materialize(with_fields(docs.select("doc_id", "text"), text_statistics(text_or_empty())).drop("text"))
-    model = LabelModel.fit(measured, rules)
+    model = LabelModel.fit(measured.where(~F.expr(BASE_FAILED)), rules)
     objections = F.array_compact(F.array(*(F.when(rule.vote() == BAD, rule.name) for rule in rules)))
     judged = {"base_failed": F.expr(BASE_FAILED), "objections": objections, "quality": model.probability()}
     return measured.withColumns(judged).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_from))
