@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from webcorpus.functions.basics import hash_bucket
+
 MIN_FILES = 32
 FILE_BYTES = 256 << 20
 
 _SAMPLE_ROWS_PER_CELL = 64
+_MAX_SAMPLE_ROWS = 1 << 23
 _MAX_BITS = 12
+_TIE_BITS = 20
 
 
 def files_for(table_bytes: int) -> int:
@@ -25,12 +29,12 @@ def _cell_boundaries(rows: DataFrame, count: int, columns: Sequence[str], cells:
 
     They come from a sample of fixed size. It only decides where the cuts fall; every row is placed afterwards.
     """
-    sample_size = cells * _SAMPLE_ROWS_PER_CELL
+    sample_size = min(cells * _SAMPLE_ROWS_PER_CELL, _MAX_SAMPLE_ROWS)
     sample = rows.select(*columns).sample(sample_size / max(count, sample_size), seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
 
     def cuts(values: str) -> Column:
-        places = F.sequence(F.lit(1), F.lit(cells - 1))
+        places = F.slice(F.sequence(F.lit(1), F.lit(cells)), 1, cells - 1)
         return F.to_json(F.transform(places, lambda cut: F.get(values, (cut / cells * F.size(values)).cast("int"))))
 
     found = ordered.select(*map(cuts, columns)).first()
@@ -43,7 +47,7 @@ def _cell(value: Column, boundaries: Column, bits: int) -> Column:
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda cell, step: F.when(value >= F.element_at(boundaries, cell + step), cell + step).otherwise(cell),
+        lambda cell, step: F.when(value >= F.get(boundaries, cell + step - 1), cell + step).otherwise(cell),
     )
 
 
@@ -63,16 +67,15 @@ def cluster_in_zorder(
     """The same rows in `files` partitions of even size along the Z curve of `columns`.
 
     Columns are placed by rank, so text and skewed values spread evenly. The unique `key` breaks ties, so that even
-    identical values can span files. Pass the `count` of the rows if it is known already.
+    identical values can span files. All cuts are found on these few columns, where range partitioning would read whole
+    rows once more to sample them. Pass the `count` of the rows if it is known already.
     """
-    bits = min(-(-files.bit_length() // len(columns)) + 3, _MAX_BITS, 62 // len(columns))
-    boundaries = _cell_boundaries(rows, rows.count() if count is None else count, columns, 1 << bits)
+    count = rows.count() if count is None else count
+    bits = min(-(-files.bit_length() // len(columns)) + 3, _MAX_BITS, (62 - _TIE_BITS) // len(columns))
+    boundaries = _cell_boundaries(rows, count, columns, 1 << bits)
     cells = {f"_cell_{name}": _cell(F.col(name), cuts, bits) for name, cuts in zip(columns, boundaries)}
-    order = ["_z", key]
-    return (
-        rows.withColumns(cells)
-        .withColumn("_z", interleave_bits([F.col(name) for name in cells], bits))
-        .repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
-        .select(*rows.columns)
-    )
+    z = interleave_bits([F.col(name) for name in cells], bits)
+    placed = rows.withColumns(cells).withColumn("_z", F.shiftleft(z, _TIE_BITS) + hash_bucket(key, 1 << _TIE_BITS))
+    (file_cuts,) = _cell_boundaries(placed, count, ["_z"], files)
+    numbered = placed.withColumn("_file", _cell(F.col("_z"), file_cuts, files.bit_length()))
+    return numbered.repartitionById(files, "_file").sortWithinPartitions("_z").select(*rows.columns)
