@@ -63,7 +63,7 @@ def test_results_are_filed_with_one_shuffle_that_splits_a_large_division(spark,
     monkeypatch.setattr("webcorpus.sources.dataset.FETCHES_PER_TASK", 10)
     with written_frames() as written:
         filed = partitioned_results_write(as_if_large(spark), inputs(page_fetches=[fetch(n % 90) for n in range(100)]))
-    assert [len(shuffles_of(rows)) for rows in written if "html" in rows.columns] == [1, 1, 1]
+    assert sum(len(shuffles_of(rows)) for rows in written if "html" in rows.columns) == 1
     assert_same_rows(filed.select("fetches", F.col("files") > 1), [(90, True)])
 
 

@@ -16,7 +16,7 @@ from webcorpus.functions.basics import hash_bucket
 from webcorpus.functions.times import date_of
 from webcorpus.operators.frames import broadcast_if_small
 from webcorpus.session import side_by_side
-from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.outputs import Outputs, distinct_partitions
 from webcorpus.sources.scratch import materialize
 from webcorpus.sources.versioned import VersionedTable
 
@@ -62,11 +62,12 @@ class ResultStore:
         placed = fetches.withColumns({"env": env, **division})
         salts = materialize(placed.groupBy("env", *division).agg(F.ceil(F.count("*") / FETCHES_PER_TASK).alias("salt")))
         salted = placed.join(broadcast_if_small(salts), ["env", *division], "left")
+        present = distinct_partitions(salts, "env")
         in_file = Window.partitionBy(*division, "salt").orderBy("domain", "fetched_at", "fetch_id")
 
         def write_environment(name: str) -> None:
             rows = (
-                salted.where(F.col("env") == name)
+                salted.where((F.col("env") == name) & (name in present))
                 .withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.col("salt")))
                 .withColumn("is_copy", F.lag("fetch_id").over(in_file).eqNullSafe(F.col("fetch_id")))
                 .where(~F.col("is_copy"))
