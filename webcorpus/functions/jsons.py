@@ -6,10 +6,12 @@ value of the wrong shape is null on its own. Declare a field as `variant` where
 with `json_string`, `json_integer` or `is_json_true`.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webcorpus.functions.basics import ColumnOrName, as_column, let, or_false, running_totals
+from webcorpus.functions.basics import ColumnOrName, let, or_false, running_totals
 
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
@@ -32,7 +34,16 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     No string, number or nesting is too long for that. But in a document that nests over 1,000 deep, arrays and objects
     below level 900 read as empty, and a key of over 50,000 characters reads as the empty key.
     """
+    return F.try_variant_get(_variant_of_named(text) if isinstance(text, str) else _variant_of(text), "$", schema)
+
+
+@cache
+def _variant_of_named(name: str) -> Column:
+    """The expression takes a while to build, and most jobs parse the same few columns."""
+    return _variant_of(F.col(name))
+
 
+def _variant_of(text: Column) -> Column:
     # The parser stops after the first value. It reaches a mark behind the text only if nothing else follows, and no
     # text can spell that mark, which is its own hash.
     def before_mark(values: Column, mark: Column) -> Column:
@@ -44,12 +55,12 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 
     def parsed(document: Column, mark: Column) -> Column:
         second_try = F.when(F.length(document) > _DEEPEST, before_mark(_in_layers(document, mark), mark))
-        return F.try_variant_get(F.coalesce(before_mark(document, mark), second_try), "$", schema)
+        return F.coalesce(before_mark(document, mark), second_try)
 
     def with_mark(document: Column) -> Column:
         return let(F.concat(F.lit('"'), F.sha2(document, 256), F.lit('"')), lambda mark: parsed(document, mark))
 
-    return let(as_column(text), with_mark)
+    return let(text, with_mark)
 
 
 def _in_layers(document: Column, mark: Column) -> Column:

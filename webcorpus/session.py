@@ -21,6 +21,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Listing a few dozen folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Markup takes over a third less space than with the default codec.
     "spark.sql.parquet.compression.codec": "zstd",
     # Loading the ICU tables would stall the first `lower` in each JVM for seconds.

@@ -17,6 +17,7 @@ from webcorpus.operators.frames import stack
 from webcorpus.session import in_background
 from webcorpus.sources.logs import EVENT_DATE, EventLog
 from webcorpus.sources.outputs import Outputs, arrange_files
+from webcorpus.sources.scratch import cached
 from webcorpus.sources.tables import stream_table
 from webcorpus.sources.versioned import Batch, empty_frame
 from webcorpus.streaming.revisions import revise_episodes, revise_metrics, revise_nodes, revise_silences
@@ -34,7 +35,12 @@ def _events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def _maintain(result: str, stream: DataFrame, apply: BatchHandler, outputs: Outputs, pace: Pace) -> DataFrame:
     """Run the stream and return the table `result`, which is created empty if no file has ever arrived."""
-    for_each_batch(result, stream, apply, outputs, pace)
+
+    def read_once_and_apply(events: DataFrame, batch: Batch) -> None:
+        with cached(events):
+            apply(events, batch)
+
+    for_each_batch(result, stream, read_once_and_apply, outputs, pace)
     if not outputs.table(result).exists():
         apply(empty_frame(outputs.spark, stream.schema), Batch("no input", 0))
     return outputs.read(result).drop(EVENT_DATE)
