@@ -43,7 +43,7 @@ class Contamination:
 
     window: int = 13
     one_word_in: int = 20
-    shard_bytes: int = 4 * MEGABYTE
+    shard_bytes: int = 2 * MEGABYTE
     block_bytes: int = 8 * MEGABYTE
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from webcorpus.llm.arrays import as_binaries, as_lists, as_structs, bounds_of, bytes_of, flat_lists
-from webcorpus.llm.batches import MEGABYTE, sliced_udf
+from webcorpus.llm.batches import sliced_udf
 from webcorpus.llm.frames import text_or_empty, with_fields
 from webcorpus.llm.piece_lattice import Lattice
 
@@ -70,7 +70,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, seed: int = 0, key: str = "d
     repeated rows get equal ids, and null is a key like any other. A null or empty text has no pieces.
     """
     fields = "piece_ids array<int>, n_pieces bigint, lossless boolean"
-    encode = sliced_udf(partial(_encode, model), fields, 2 * MEGABYTE)
+    encode = sliced_udf(partial(_encode, model), fields)
     return with_fields(docs, encode(text_or_empty(), F.xxhash64(F.lit(str(seed)), F.col(key).cast("string"))))
 
 

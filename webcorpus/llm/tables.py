@@ -11,9 +11,13 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# A task holds each batch several times over outside the heap, in the JVM and in Python.
+ARROW_BATCH = "8m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema, and have the session hand texts to Python in modest batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

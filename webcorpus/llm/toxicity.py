@@ -147,7 +147,7 @@ def _family(texts: pa.Array) -> pa.Array:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of each slice a term occurs."""
-    for texts, labels in record_slices(batches, 4 * MEGABYTE):
+    for texts, labels in record_slices(batches, 2 * MEGABYTE):
         found = [hashes << 32 | owners for owners, hashes in _hashed_terms(Words.of(texts, ALPHANUMERIC))]
         keys, _ = np.unique(np.concatenate(found), return_counts=True)
         terms, counts = np.unique(keys >> 32, return_counts=True)
