@@ -15,7 +15,8 @@ FEATURES = 1 << 16
 JOINTS = 3
 WEIGHTS = FEATURES + 4 * JOINTS
 
-_RATE = 0.1
+_RATE = 0.3
+_DROPOUT = 0.1
 
 
 class Chain(NamedTuple):
@@ -65,9 +66,14 @@ def marginals(weights: np.ndarray, chain: Chain) -> np.ndarray:
 
 
 def ascend(weights: np.ndarray, examples: Iterable[tuple[Chain, Sequence[int]]]) -> np.ndarray:
-    """The weights after one step of AdaGrad on the log-likelihood of each labelled chain."""
-    weights, squares = weights.copy(), np.ones_like(weights)
-    for chain, labels in examples:
+    """The weights after one step of AdaGrad on the log-likelihood of each labelled chain.
+
+    Some features are left out at random, so that the model leans on none alone and copes with tags that it never saw.
+    """
+    weights, squares, random = weights.copy(), np.ones_like(weights), np.random.default_rng(0)
+    for whole, labels in examples:
+        kept = random.random(len(whole.features)) >= _DROPOUT
+        chain = Chain(whole.features[kept], whole.positions[kept], whole.joints)
         surplus = -marginals(weights, chain)
         surplus[np.arange(len(labels)), [0, *labels[:-1]], labels] += 1
         touched = np.r_[chain.features, (FEATURES + 4 * chain.joints[:, None] + np.arange(4)).ravel()]

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 from zlib import crc32
 
 # Elements that end a block of text, that have no content, and whose content is never shown as text.
@@ -33,9 +34,9 @@ _MAIN_WORDS = frozenset("article articlebody content entry main post story".spli
 _SURROUNDING_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion footer header masthead menu modal nav "
+    "complementary consent contentinfo cookie cookies copyright discussion footer header masthead menu meta modal nav "
     "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -98,8 +99,11 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
     @classmethod
-    def of(cls, html: str) -> "Page":
-        """Read any text in linear time. Like a browser, this supplies missing end tags and ignores stray ones."""
+    def of(cls, html: str, blind: bool = False) -> "Page":
+        """Read any text in linear time. Like a browser, this supplies missing end tags and ignores stray ones.
+
+        If `blind`, the page is read as if its author had used no telling tags and names.
+        """
         reader, position = _Reader(cls()), 0
         for markup in _MARKUP.finditer(html):
             reader.add_text(html[position : markup.start()])
@@ -112,39 +116,45 @@ class Page:
                 reader.page.title = reader.page.title or " ".join(_decoded(markup["inside"]).split())
         reader.add_text(html[position:])
         reader.end_block()
-        _assign_regions(reader.elements)
+        (_erase_marks if blind else _assign_regions)(reader.elements)
         return reader.page
 
+    def is_marked(self) -> bool:
+        """Whether the markup points out any block as part of the article."""
+        return any(block.element.region == "main" for block in self.blocks)
+
     def joints(self) -> list[int]:
-        """For each block: 0 if it is the first, 1 if it lies in the same container as the one before, else 2."""
-        containers = [block.container for block in self.blocks]
-        return [0, *(1 if one is other else 2 for one, other in zip(containers, containers[1:]))][: len(containers)]
+        """For each block: 2 if its region is not that of the one before, 1 if it shares its container, else 0."""
+        return [
+            2 if block.element.region != before.element.region else int(block.container is before.container)
+            for before, block in pairwise([Block("", Element(), 0), *self.blocks])
+        ]
 
     def features(self, size: int) -> list[list[int]]:
-        """The features of each block, hashed to numbers below `size`."""
+        """The features of each block, hashed to numbers below `size`. Each kind of region has features of its own."""
         prose = max(sum(len(block.text) * (1 - block.linked) for block in self.blocks), 1)
-        described, after_headline = [], False
+        described, after_headline, is_marked = [], False, self.is_marked()
         for block in self.blocks:
-            element, container, length = block.element, block.container, min(len(block.text).bit_length(), 10)
+            element, container = block.element, block.container
             after_headline |= element.tag == "h1"
-            layout = [
+            named = [
                 f"tag {element.tag}",
                 f"container {container.tag}",
+                *(f"in {tag}" for tag in sorted(element.tags)),
+                *(f"name {name}" for name in element.names),
                 f"container's share {int(4 * container.prose / prose)}",
+                f"container's whole share {int(4 * container.all_prose / prose)} headline {container.has_headline}",
                 f"links {int(3 * block.linked + 0.9)}",
-                f"length {length}",
+                f"length {min(len(block.text).bit_length(), 10)}",
                 f"sentence {block.text[-1] in '.!?。'}",
-                f"headline {after_headline}",
-                f"title {element.tag in _HEADINGS and self.title.startswith(block.text)}",
-            ]
-            named = [
-                *layout,
-                *(f"{element.region} {feature}" for feature in layout),
-                *(f"in {tag}" for tag in sorted(element.tags)),
-                *(f"name {name}" for name in element.names),
                 f"copyright {'©' in block.text}",
+                f"title {self.title.startswith(block.text)} heading {element.tag in _HEADINGS}",
+                f"after the headline {after_headline}",
+                f"page marks its article {is_marked}",
+                f"page of {min(len(self.blocks), 4)} blocks",
             ]
-            described.append([crc32(feature.encode()) % size for feature in named])
+            region = crc32(element.region.encode())
+            described.append([crc32(feature.encode(), region) % size for feature in named])
         return described
 
 
@@ -222,6 +232,13 @@ def _child(parent: Element, container: Element, tag: str, attributes: str) -> El
     )
 
 
+def _erase_marks(elements: list[Element]) -> None:
+    telling = _MAIN_TAGS | _SURROUNDING_TAGS
+    for element in elements:
+        element.tag, element.names = "div" if element.tag in telling else element.tag, ()
+        element.tags = frozenset("div" if tag in telling else tag for tag in element.tags)
+
+
 def _assign_regions(elements: list[Element]) -> None:
     """Hand the marks down. What surrounds the article stays so whatever is marked within it, as in a comment's
     `<article>`, except for the headline in an article's own header. An element that holds the headline and most of the

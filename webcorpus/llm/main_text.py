@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from webcorpus.llm.batches import fit_by_averaging, sliced_udf
 from webcorpus.llm.crf import FEATURES, WEIGHTS, Chain, ascend, viterbi
@@ -48,9 +49,9 @@ class BlockModel:
 
         Rows with a null `main_text` or without blocks teach nothing. A model that has learnt nothing keeps no block.
         """
-        describe = sliced_udf(_examples, "features array<array<int>>, joints array<int>, labels array<int>")
+        describe = sliced_udf(_examples, f"array<{from_arrow_type(_EXAMPLE).simpleString()}>")
         pages = labelled.select(text_or_empty("html").alias("html"), "main_text").dropna()
-        examples = materialize(pages.select(F.inline(F.array(describe("html", "main_text")))).where("size(labels) > 0"))
+        examples = materialize(pages.select(F.inline(describe("html", "main_text"))).where("size(labels) > 0"))
         count = examples.count()
         shares, repeats = examples.repartition(count // training.pages_per_task + 1), _LEAST_PAGES // (count + 1) + 1
         return cls(fit_by_averaging(shares, np.zeros(WEIGHTS), _improve, training.passes, repeats))
@@ -80,8 +81,9 @@ def labelled_by_markup(pages: DataFrame, sample_pages: int = 1000) -> DataFrame:
     return materialize(marked.where(F.col("main_text") != ""))
 
 
-def _pages(htmls: pa.Array) -> list[Page]:
-    return [Page.of((html or b"").decode(errors="replace")) for html in htmls.cast(pa.large_binary()).to_pylist()]
+def _pages(htmls: pa.Array, blind: bool = False) -> Iterator[Page]:
+    for html in htmls.cast(pa.large_binary()).to_pylist():
+        yield Page.of((html or b"").decode(errors="replace"), blind)
 
 
 def _marked(htmls: pa.Array) -> pa.Array:
@@ -90,8 +92,13 @@ def _marked(htmls: pa.Array) -> pa.Array:
 
 
 def _examples(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:
-    pairs = zip(_pages(htmls), main_texts.to_pylist())
-    return pa.array([(page.features(FEATURES), page.joints(), _labels(page, text)) for page, text in pairs], _EXAMPLE)
+    """Each page as it is and, if it marks its article, also without its marks, to learn about pages without any."""
+
+    def views(page: Page, blind: Page, main_text: str) -> list[tuple]:
+        labels = _labels(page, main_text)
+        return [(view.features(FEATURES), view.joints(), labels) for view in [page, blind][: 1 + page.is_marked()]]
+
+    return pa.array(map(views, _pages(htmls), _pages(htmls, blind=True), main_texts.to_pylist()), pa.list_(_EXAMPLE))
 
 
 def _labels(page: Page, main_text: str) -> list[int]:
