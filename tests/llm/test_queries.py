@@ -49,6 +49,11 @@ def test_benchmark_overlap(run):
     assert any(row[-1] for row in expected)
 
 
+def test_longest_benchmark_matches(run):
+    leaked = {item for *_, ids, _ in overlaps(texts(), table("benchmark", "item_id", "text")) for item in ids}
+    assert {row["item_id"] for row in run(queries.longest_benchmark_matches) if row["length"] >= 13} == leaked
+
+
 def test_near_duplicate_classes(run):
     assert_same_rows([row[:2] for row in run(queries.near_duplicate_classes)], classes(texts()))
 

@@ -22,12 +22,12 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     task holds much more than `links_per_task` links at a time.
     """
     tasks = links.count() // links_per_task + 1
-    contract = partial(_contract, links_per_task)
-    stars = materialize(links.coalesce(tasks).mapInArrow(contract, _STARS))
+    to_stars = partial(_in_stars, links_per_task)
+    stars = materialize(links.coalesce(tasks).mapInArrow(to_stars, _STARS))
     while not _are_disjoint(stars):
         parents = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
         jumped = lookup_join(stars, parents, ["root"]).select("node", F.coalesce("parent", "root"))
-        stars = materialize(jumped.repartition(tasks, "node").sortWithinPartitions("node").mapInArrow(contract, _STARS))
+        stars = materialize(jumped.repartition(tasks, "node").sortWithinPartitions("node").mapInArrow(to_stars, _STARS))
     return stars
 
 
@@ -37,7 +37,7 @@ def _are_disjoint(stars: DataFrame) -> bool:
     return ids.groupBy("id").agg((F.min("root") < F.max("root")).alias("torn")).where("torn").count() == 0
 
 
-def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_stars(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(np.array([column.to_numpy() for column in batch.columns], np.int64))

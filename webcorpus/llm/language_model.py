@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webcorpus.llm.arrays import as_lists, as_structs, numbered, owners_of, positions_in
+from webcorpus.llm.arrays import as_lists, as_structs, owners_of, positions_in
 from webcorpus.llm.batches import MEGABYTE, record_slices, sliced_udf, sum_over_tasks
 from webcorpus.llm.frames import text_or_empty, with_fields
 from webcorpus.llm.maxent import MEMBERS, MaxEnt

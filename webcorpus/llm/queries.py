@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from webcorpus.llm import language_model, toxicity
 from webcorpus.llm.batches import MEGABYTE
-from webcorpus.llm.decontamination import Contamination, with_overlaps
+from webcorpus.llm.decontamination import Contamination, longest_matches, with_overlaps
 from webcorpus.llm.main_text import BlockModel, labelled_by_markup, with_main_text
 from webcorpus.llm.near_duplicates import Similarity, duplicate_classes
 from webcorpus.llm.pieces import PieceModel, with_pieces
 from webcorpus.llm.quality import judge_quality
 from webcorpus.llm.secret_scans import BASE_RULES, listed, with_secrets
-from webcorpus.llm.sharding import ShardTable, with_shards
+from webcorpus.llm.sharding import ShardTable, with_shards, write_shards
 from webcorpus.llm.tables import read_table, read_texts
 from webcorpus.llm.token_files import TokenFiles, ids_crc32
 from webcorpus.llm.tokenizing import vocabulary_file
+from webcorpus.operators.frames import latest_per_key
 from webcorpus.sources.scratch import scratch_folder
 from webcorpus.sources.tables import table_bytes
 
@@ -37,16 +38,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, rule: Contamination =
     )
 
 
+def longest_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each benchmark item its longest passage in any document, and where, to tell which items have leaked."""
+    matches = longest_matches(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return latest_per_key(matches, ["item_id"], ["length", "item_word"])
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
     """Give each document the least doc_id among its exact and near copies, and mark that one as kept."""
     classes = duplicate_classes(read_texts(spark, data_dir), similarity)
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def shard_placement(spark: SparkSession, data_dir: str, shards: int = 256, slots: int = 65_537) -> DataFrame:
-    """Assign each document to one of some even shards, so that few move when shards are added."""
-    placed = with_shards(read_table(spark, data_dir, "documents"), ShardTable.numbered(shards, slots))
-    return placed.select("doc_id", "shard", "source", "n_chars")
+def shard_placement(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 256, slots: int = 65_537
+) -> DataFrame:
+    """Assign each document to one of some even shards, so that few move when shards are added.
+
+    With `output`, the documents are also written there, in a folder for each shard.
+    """
+    docs, table = read_table(spark, data_dir, "documents"), ShardTable.numbered(shards, slots)
+    if output:
+        write_shards(docs, table, output)
+    return with_shards(docs, table).select("doc_id", "shard", "source", "n_chars")
 
 
 def language_model_scores(
