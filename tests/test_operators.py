@@ -122,11 +122,11 @@ def test_a_bystander_that_is_never_flagged_alone_is_cleared_however_often_it_sha
 
 
 def test_a_gap_of_years_is_filled_by_all_tasks(spark):
-    events = frame(as_if_large(spark), "monitor_events", [event(1, "exit", -5 * 10**6), event(2, "exit", 0)])
+    events = frame(spark, "monitor_events", [event(1, "exit", -5 * 10**6), event(2, "exit", 0)])
     shares = metrics.cluster_metrics(metrics.period_counts(events), metrics.node_changes(metrics.node_lives(events)))
     sizes = [row["count"] for row in shares.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 10**6 + 1
-    assert max(sizes) < 10**6 / 6
+    assert max(sizes) < 1.5 * 10**6 / spark.sparkContext.defaultParallelism
 
 
 def test_large_sitemaps_are_decoded_in_bounded_memory_and_judged_by_their_very_end():

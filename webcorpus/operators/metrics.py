@@ -115,13 +115,15 @@ def cluster_metrics(*steps: DataFrame) -> DataFrame:
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("period").over(timeline) - 1, F.col("period"))
     is_own = F.col("covered") == F.col("period")
+    # The days are tiny until they are filled, so adaptive execution would gather them again if it were free to.
+    tasks = steps[0].sparkSession.sparkContext.defaultParallelism
     return (
         stack(*steps)
         .groupBy("cluster_name", "period")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in COUNTERS + LEVELS))
         .withColumns({"until": until, **{name: F.sum(name).over(so_far) for name in LEVELS}})
         .withColumn("day_start", F.explode(F.sequence("period", "until", F.lit(periods_a_day))))
-        .repartition("cluster_name", F.floor(F.col("day_start") / periods_a_day))
+        .repartition(tasks, "cluster_name", F.floor(F.col("day_start") / periods_a_day))
         .withColumn("day_end", F.least("until", F.col("day_start") + periods_a_day - 1))
         .withColumn("covered", F.explode(F.sequence("day_start", "day_end")))
         .select(
