@@ -1,5 +1,6 @@
 """The command line."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -74,3 +75,11 @@ def test_the_seed_files_of_one_iteration_start_the_next(inputs, outputs):
     cli.main([*command, "--set", "iteration=2", "--set", f"seed_files={outputs.path('update/seed')}"])
     seeds = outputs.read("update/iterations/2/seeds").select("execution_id", "url_key", "hidden")
     assert_same_rows(seeds, [(2, "https://a.example/a,b", False), (2, "https://a.example/c", True)])
+
+
+def test_loose_sitemap_files_become_seeds(tmp_path, inputs, outputs):
+    loose = tmp_path / "map.xml.gz"
+    loose.write_bytes(gzip.compress(sitemap(1, "https://a.example/new")["body"].encode()))
+    options = ["--data", inputs(), "--output", outputs.folder, "--set", f"sitemap_files={loose}"]
+    cli.main(["run", "sitemap_seed_generation", *options])
+    assert_same_rows(outputs.read("seed_lists").select("url"), [["https://a.example/new"]])

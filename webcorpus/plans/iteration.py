@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from webcorpus.functions.urls import DomainPatterns, url_host
 from webcorpus.operators.frames import stack
 from webcorpus.plans.page_table import merge_results, open_page_store
-from webcorpus.plans.seeds import generate_seeds, ingest_seed_lists, seed_lines
+from webcorpus.plans.seeds import generate_seeds, ingest_seed_lists
 from webcorpus.sources.checkpoints import CheckpointLog
 from webcorpus.sources.dataset import environment_folder
 from webcorpus.sources.outputs import Outputs
+from webcorpus.sources.raw_files import seed_lines
 from webcorpus.sources.tables import read_table
 from webcorpus.sources.versioned import Batch
 

@@ -8,18 +8,11 @@ from webcorpus.operators import merge, robots, seeds, sitemaps, wordpress
 from webcorpus.operators.fetches import exclude_listed_domains
 from webcorpus.operators.pages import page_links
 from webcorpus.sources.outputs import Outputs, visibility
-from webcorpus.sources.raw_files import read_seed_lists
+from webcorpus.sources.raw_files import seed_lines, sitemap_responses
 from webcorpus.sources.scratch import cached, materialize
 from webcorpus.sources.tables import read_for_parsing, read_table
 
 
-def seed_lines(spark: SparkSession, seed_files: str | None, execution_id: int, data_dir: str) -> DataFrame:
-    """The lines of `seed_files` if those are given, else those of `url_lists` in `data_dir`."""
-    if seed_files:
-        return read_seed_lists(spark, seed_files, execution_id)
-    return read_for_parsing(spark, data_dir, "url_lists")
-
-
 def ingest_seed_lists(url_lists: DataFrame, outputs: Outputs) -> DataFrame:
     """Write `seeds`, hidden and visible apart, and `rejected_lines`; return the seeds."""
     lines = seeds.parse_seed_lines(url_lists)
@@ -57,15 +50,20 @@ def seed_list_ingest(
 
 
 def sitemap_seed_generation(
-    spark: SparkSession, data_dir: str, output: str | None = None, patterns: DomainPatterns = DomainPatterns()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patterns: DomainPatterns = DomainPatterns(),
+    sitemap_files: str | None = None,
 ) -> DataFrame:
     """Make the next crawl's seeds: the valid URLs in sitemaps that the `patterns` admit and that are not stored yet.
 
     One row per URL key with the newest date and highest priority listed for it. Writes `next_seeds`, the same as CSV
-    `seed_lists` by domain, `unreadable_sitemaps` and `invalid_urls`.
+    `seed_lists` by domain, `unreadable_sitemaps` and `invalid_urls`. `sitemap_files` names a folder of plain or
+    compressed sitemaps to read in place of `site_fetches`.
     """
     outputs = Outputs(spark, output)
-    responses, pages = read_table(spark, data_dir, "site_fetches"), read_table(spark, data_dir, "stored_pages")
+    responses, pages = sitemap_responses(spark, sitemap_files, data_dir), read_table(spark, data_dir, "stored_pages")
     found = generate_seeds(responses, pages, patterns, outputs)
     outputs.publish_seed_lists("seed_lists", found.withColumnRenamed("url_key", "url"))
     return found

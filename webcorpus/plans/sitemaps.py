@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webcorpus.operators import robots, sitemaps
 from webcorpus.sources.outputs import Outputs, visibility
+from webcorpus.sources.raw_files import sitemap_responses
 from webcorpus.sources.scratch import cached
 from webcorpus.sources.tables import read_table
 
 
-def sitemap_entry_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sitemap_entry_extraction(
+    spark: SparkSession, data_dir: str, output: str | None = None, sitemap_files: str | None = None
+) -> DataFrame:
     """List the entries of all sitemaps and sitemap indexes, plain or compressed.
 
     One row per entry with an address; a junk date or priority becomes null. Writes `sitemap_entries`, hidden and
-    visible ones apart, and `unreadable_sitemaps`.
+    visible ones apart, and `unreadable_sitemaps`. `sitemap_files` names a folder to read in place of `site_fetches`.
     """
     outputs = Outputs(spark, output)
     with (
-        cached(sitemaps.parse_sitemaps(read_table(spark, data_dir, "site_fetches"))) as documents,
+        cached(sitemaps.parse_sitemaps(sitemap_responses(spark, sitemap_files, data_dir))) as documents,
         outputs.publishing(unreadable_sitemaps=sitemaps.unreadable_sitemaps(documents)),
     ):
         entries = sitemaps.sitemap_entries(documents).drop("execution_id", "sitemap_url")

@@ -8,6 +8,7 @@ from webcorpus.operators.frames import explode_numbered
 from webcorpus.operators.ordered import SlicedGroups
 from webcorpus.session import prepare
 from webcorpus.sources.filesystem import Location
+from webcorpus.sources.tables import read_for_parsing, read_table
 from webcorpus.sources.versioned import VersionedTable
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -42,6 +43,13 @@ def read_seed_lists(spark: SparkSession, paths: str | list[str], execution_id: i
     )
 
 
+def seed_lines(spark: SparkSession, seed_files: str | None, execution_id: int, data_dir: str) -> DataFrame:
+    """The lines of `seed_files` if those are given, else those of `url_lists` in `data_dir`."""
+    if seed_files:
+        return read_seed_lists(spark, seed_files, execution_id)
+    return read_for_parsing(spark, data_dir, "url_lists")
+
+
 def read_sitemap_files(spark: SparkSession, path: str, execution_id: int, hidden: bool = False) -> DataFrame:
     """Plain and gzip-compressed sitemap files as `site_fetches`. Compression is told by content, not by name."""
     content = F.col("content")
@@ -60,6 +68,11 @@ def read_sitemap_files(spark: SparkSession, path: str, execution_id: int, hidden
     )
 
 
+def sitemap_responses(spark: SparkSession, sitemap_files: str | None, data_dir: str) -> DataFrame:
+    """The `sitemap_files` if those are given, else `site_fetches` in `data_dir`."""
+    return read_sitemap_files(spark, sitemap_files, 0) if sitemap_files else read_table(spark, data_dir, "site_fetches")
+
+
 def read_markdown_files(spark: SparkSession, path: str) -> DataFrame:
     """The `.md` files below a folder as `runbooks`."""
     return (
