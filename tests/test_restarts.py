@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_before_creating, stopped_before_publishing
 from tests.support.rows import event, fetch, seed_list, sitemap, stored
-from tests.support.tables import at, frame, rows_of, write_tables
+from tests.support.tables import at, frame, write_tables
 from webcorpus.plans.iteration import crawl_iteration
 from webcorpus.plans.monitoring import blocked_ip_upsert
 from webcorpus.plans.page_table import crawl_results_upsert, incremental_upsert, open_page_store, optimised_page_upsert

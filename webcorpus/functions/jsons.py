@@ -25,14 +25,14 @@ _DEEPEST = 1000
 _LAYER_DEPTH = 900
 _LONGEST_KEY = 50_000
 # A string with any colon after it, a bracket, or a run of anything else.
-_TOKEN = r'''(?s)"(?:[^"\\]++|\\.?)*+"?(?:[ \t\r\n]*+:)?|[\[\]{}]|[^"\[\]{}]++'''
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?(?:[ \t\r\n]*+:)?|[\[\]{}]|[^"\[\]{}]++'
 
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """The text as a value of `schema`; null unless it is one well-formed JSON document of that outer shape.
 
-    No string, number or nesting is too long for that. But in a document that nests over 1,000 deep, arrays and objects
-    below level 900 read as empty, and a key of over 50,000 characters reads as the empty key.
+    Strings, numbers and nesting may be of any length within the 128 MB of a variant. But in a document that nests over
+    1,000 deep, arrays and objects below level 900 read as empty, as does a key of over 50,000 characters.
     """
     return F.try_variant_get(_variant_of_named(text) if isinstance(text, str) else _variant_of(text), "$", schema)
 

@@ -131,25 +131,29 @@ class PageStore:
         decided = materialize(winning_pages(placed, incoming, ties_replace, of_replaced=[TILE, "place"]))
         winners, replaced = decided.drop(TILE, "place"), decided.where(F.col(TILE).isNotNull())
 
-        # One row per tile. Inserted pages replace nothing, and count as lost by the null tile.
-        tally = stack(stored.select(TILE), decided.select(TILE, F.lit(1).alias("lost"))).groupBy(TILE)
-        tiles = tally.agg(F.count("lost").alias("lost"), (F.count("*") - 2 * F.count("lost")).alias("left")).collect()
-        sizes, won = [row["left"] for row in tiles if row["left"] > 0], sum(row["lost"] for row in tiles)
+        # One row per tile, and one for the inserts, which replace a page in no tile.
+        steps = stack(stored.select(TILE, F.lit(1).alias("held")), decided.select(TILE, F.lit(1).alias("lost")))
+        tiles = steps.groupBy(TILE).agg(F.count("held"), F.count("lost")).collect()
+        sizes, won = [held - lost for _, held, lost in tiles if held > lost], sum(lost for *_, lost in tiles)
         pages = sum(sizes) + won
-        needed = self._tiles_for(pages)
-        added = ceil(needed * won / max(pages, 1))
-        count = len(sizes) + added
-        untidy = not needed / _MOST_TILES <= count <= needed * _MOST_TILES
-        if recluster or untidy or not self.table.exists() or max(sizes, default=0) * count > _LARGEST_TILE * pages:
-            survivors = rows_at(stored, replaced, keep=False)
-            kept = stack(*(survivors if len(survivors) == 1 else map(materialize, survivors)))
-            merged = kept.drop(TILE).withColumn("op", F.lit("keep")).unionByName(winners)
-            self.table.replace(self._in_new_tiles(merged, pages, needed), [TILE], batch)
-        else:
-            thinned = [row[TILE] for row in tiles if row["lost"] and row[TILE] is not None]
+        added = ceil(self._tiles_for(pages) * won / max(pages, 1))
+
+        if self.table.exists() and not recluster and self._stays_tidy(pages, sizes, added):
+            thinned = [tile for tile, held, lost in tiles if held and lost]
             copies = rows_at(self._stored(thinned), replaced, keep=False) if thinned else []
             parts = [*copies, self._in_new_tiles(winners, won, max(added, 1))]
             self.table.replace_partitions(parts, [TILE], [*thinned, _WAITING], batch)
+        else:
+            survivors = rows_at(stored, replaced, keep=False)
+            kept = stack(*(survivors if len(survivors) == 1 else map(materialize, survivors)))
+            merged = kept.drop(TILE).withColumn("op", F.lit("keep")).unionByName(winners)
+            self.table.replace(self._in_new_tiles(merged, pages, self._tiles_for(pages)), [TILE], batch)
+
+    def _stays_tidy(self, pages: int, sizes: list[int], added: int) -> bool:
+        """Whether stored tiles of these sizes and some added ones are about as many and as even as fresh ones."""
+        count, needed = len(sizes) + added, self._tiles_for(pages)
+        is_even = max(sizes, default=0) * count <= _LARGEST_TILE * pages
+        return is_even and needed / _MOST_TILES <= count <= needed * _MOST_TILES
 
     def _in_new_tiles(self, pages: DataFrame, count: int, tiles: int) -> DataFrame:
         first = self.table.layout.get("next_tile", 0)
