@@ -52,6 +52,8 @@ def test_stems_carry_over_to_new_endings_and_odd_rows_are_scored(spark):
     assert scored.where("score BETWEEN 0 AND 1").count() == docs.count()
     assert_same_rows(scored.where("predicted = 1").select("doc_id"), [[n] for n in range(0, 400, 5)])
     assert_same_rows(drop_toxic(docs, model), docs.where("NOT (doc_id BETWEEN 0 AND 399 AND doc_id % 5 = 0) <=> true"))
+    toxic_at_the_end = documents(spark, [(1, " ".join(words("long", 50_000) + ["snarglibs"] * 20))])
+    assert drop_toxic(toxic_at_the_end, model).count() == 0
 
 
 def test_without_labels_every_score_is_one_half(spark):

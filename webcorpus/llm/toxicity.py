@@ -7,7 +7,7 @@ long texts comparable, and terms that clearly lean to one label are amplified by
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcorpus.llm.arrays import as_lists, as_structs, flat_lists, mix
+from webcorpus.llm.arrays import as_lists, as_structs, bounds_of, flat_lists, mix, owners_of, ranges
 from webcorpus.llm.batches import MEGABYTE, fit_by_averaging, record_slices, sliced_udf
 from webcorpus.llm.factorization import SparseRows, descend, first_weights, probabilities
 from webcorpus.llm.frames import text_or_empty, with_fields
@@ -24,6 +24,7 @@ from webcorpus.operators.frames import broadcast_if_small
 from webcorpus.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
+PASSAGE_WORDS = 500
 
 _TERM_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
@@ -59,8 +60,7 @@ class _Terms:
     hashes: np.ndarray
     scales: np.ndarray
 
-    def rows(self, texts: pa.Array) -> SparseRows:
-        words = Words.of(texts, ALPHANUMERIC)
+    def rows(self, words: Words) -> SparseRows:
         found = []
         for owners, hashes in _hashed_terms(words):
             features = self._features[hashes]
@@ -69,7 +69,7 @@ class _Terms:
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
         owners, features = keys >> _TERM_BITS, keys & ((1 << _TERM_BITS) - 1)
         values = (np.sqrt(counts / words.counts[owners]) * self.scales[features]).astype(np.float32)
-        return SparseRows(features, values, np.searchsorted(owners, np.arange(len(texts) + 1)))
+        return SparseRows(features, values, np.searchsorted(owners, np.arange(len(words.bounds))))
 
     @cached_property
     def _features(self) -> np.ndarray:
@@ -103,7 +103,10 @@ class ToxicityModel:
         return cls(terms, fit_by_averaging(encoded.coalesce(tasks), weights, _improve, training.passes, repeats))
 
     def score(self, text: Column) -> Column:
-        """How likely each whole text is toxic, from 0 to 1. A null or empty text gets the model's prior."""
+        """How likely each whole text is toxic, from 0 to 1. A null or empty text gets the model's prior.
+
+        A text of `PASSAGE_WORDS` or more scores as its worst passage, which harmless words elsewhere cannot dilute.
+        """
         return sliced_udf(partial(_score, self.terms, self.weights), "double")(text)
 
 
@@ -180,7 +183,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> tuple[_Terms, np.n
 
 
 def _encode(terms: _Terms, texts: pa.Array) -> pa.Array:
-    rows = terms.rows(texts)
+    rows = terms.rows(Words.of(texts, ALPHANUMERIC))
     features = as_lists(rows.features.astype(np.int32), rows.bounds)
     return as_structs(features=features, values=as_lists(rows.values, rows.bounds))
 
@@ -194,4 +197,15 @@ def _improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarr
 
 
 def _score(terms: _Terms, weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    return pa.array(probabilities(weights, terms.rows(texts)))
+    """A long text is cut into even passages in two ways, so that one mostly keeps together what the other parts."""
+    words = Words.of(texts, ALPHANUMERIC)
+
+    def worst_of(passages: np.ndarray) -> np.ndarray:
+        bounds = bounds_of(passages)
+        text, number = owners_of(bounds), ranges(np.zeros_like(passages), passages)
+        starts = words.bounds[text] + number * words.counts[text] // passages[text]
+        rows = terms.rows(replace(words, bounds=np.append(starts, words.bounds[-1])))
+        return np.maximum.reduceat(probabilities(weights, rows), bounds[:-1])
+
+    passages = words.counts // PASSAGE_WORDS + 1
+    return pa.array(np.maximum(worst_of(passages), worst_of(passages + (passages > 1))))
