@@ -45,7 +45,7 @@ class Training:
     `examples_per_task` train side by side and are averaged after each of `passes`.
     """
 
-    max_labels: int = 500_000
+    max_labels: int = 400_000
     telling_terms: int = 4096
     frequent_terms: int = 1024
     factors: int = 8
