@@ -1,6 +1,7 @@
 """The indexed scan against Python's regular expressions. All credentials here are made up for the tests."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
+from webcorpus.llm.queries import secret_findings
 from webcorpus.llm.secret_scans import RULES, Rule, redact_secrets, with_secrets
 from webcorpus.llm.trigrams import build_index, candidates, required_trigrams
 from webcorpus.sources.scratch import materialize
@@ -23,7 +25,7 @@ PATTERNS += [r"ab(?!x)cde", r"é(ab){2,}c", r"a[b-d]e"]
 def base_spans(text):
     """The kind, start and end of each secret of the base rules, in order."""
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,6 +72,24 @@ def test_spans_match_brute_force(spark):
     assert with_secrets(redact_secrets(docs)).where("size(secrets) > 0").count() == 0
 
 
+def test_an_assignment_is_reported_with_its_name(spark, tmp_path):
+    # Made-up credentials, each text with its counts, its base spans and its further spans.
+    cases = [
+        ('👍 Token = "madeup-value"', (1, 0, 0), ["assign:2:23"], []),
+        ("password=1234567 passwd:12345678", (1, 0, 0), ["assign:17:32"], []),
+        ("api_key:" + "ab12" * 8, (1, 0, 1), ["assign:0:40", "hex:8:40"], []),
+        ("secret=AKIA" + "MADEUP" * 2, (1, 1, 0), ["assign:0:23", "access:7:23"], []),
+        ("token=12345678 db://me:made-up@host.example/", (1, 0, 0), ["assign:0:14"], ["url_password:23:30"]),
+        (None, (0, 0, 0), [], []),
+    ]
+    documents(spark, [(n, case[0]) for n, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (n, *counts, sha256(",".join(base).encode()).hexdigest(), ",".join(base + further))
+        for n, (_, counts, base, further) in enumerate(cases)
+    ]
+    assert_same_rows(secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_further_kinds_are_masked_and_the_rest_is_left_alone(spark):
     secrets = {
         "private_key": "-----BEGIN RSA " + "PRIVATE KEY-----\nbWFkZSB1cA==\nbWFkZSB1cA==",

@@ -5,7 +5,7 @@ a mandatory trigram runs on all of them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,14 @@ class Rule:
     """A kind of secret. `pattern` is a Java regular expression that cannot match the empty text.
 
     Its matches are taken from the left, without overlap. The secret is the `group` that ends a match, and is dropped
-    if it has fewer than `min_length` characters.
+    if it has fewer than `min_length` characters. The span reported is the secret's, or with `whole_match` the match's.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -41,6 +42,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -74,8 +76,11 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, mask: str = MASK
 ) -> DataFrame:
-    """All rows, with `mask` in their `text` in place of what `with_secrets` finds. A null text stays null."""
-    searched, found, helpers = _search(docs, rules, index)
+    """All rows, with `mask` in their `text` in place of each secret that `with_secrets` finds.
+
+    The rest of a match, such as the name that a value is assigned to, is kept. A null text stays null.
+    """
+    searched, found, helpers = _search(docs, [replace(rule, whole_match=False) for rule in rules], index)
     return searched.withColumn("text", let(found, lambda spans: masked(F.col("text"), spans, mask))).drop(*helpers)
 
 
@@ -116,7 +121,11 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
 
     def span(end: Column, length: Column) -> Column:
         start, kind = (end - length).alias("start"), F.lit(rule.kind).alias("kind")
-        return F.when(length >= rule.min_length, F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind))
+        return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind)
+
+    def if_long_enough(found: Column, secret_length: Column) -> Column:
+        return F.when(secret_length >= rule.min_length, found)
 
     steps = F.zip_with(F.split(text, rule.pattern), lengths(0), lambda gap, match: F.length(gap) + match)
-    return F.array_compact(F.zip_with(running_totals(F.array_compact(steps)), lengths(rule.group), span))
+    spans = F.zip_with(running_totals(F.array_compact(steps)), lengths(0 if rule.whole_match else rule.group), span)
+    return F.array_compact(F.zip_with(spans, lengths(rule.group), if_long_enough))
